@@ -1,0 +1,153 @@
+"""An invented shop of any size, with the defects of real exports, for trying the library out.
+
+Every cell is drawn from the seed and the row's own number, so a seed gives the same data on any cluster.
+"""
+
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.detail.cleaning import clean_orders, is_attributable
+from tallyhouse.functions.measures import named
+from tallyhouse.functions.sampling import draw, draw_below, pick
+from tallyhouse.functions.times import day_of
+from tallyhouse.operators.ranking import over_report
+from tallyhouse.schema import CANCELLED, COMPLETED, DETAIL_FIELDS, ON_SALE, REFUNDED, TRAFFIC_FIELDS
+from tallyhouse.sinks.publication import Record, write_json
+from tallyhouse.storage import checkpointed, stored
+
+YEAR = 2024
+SHIPPED = "已发货"
+
+# Relative weights of the values drawn. June, November and December are promotion months.
+STATUSES = {COMPLETED: 62, SHIPPED: 14, "待发货": 6, CANCELLED: 9, REFUNDED: 9}
+MONTHS = {month: {6: 16, 11: 22, 12: 17}.get(month, 10) for month in range(1, 13)}
+CHANNELS = {"Web Shop": 8, "Marketplace": 6, "App": 4, "Live Stream": 2, "Group Buy": 1}
+CATEGORIES = {"Kitchen": 5, "Clothing": 5, "Food": 4, "Beauty": 3, "Office": 2, "Electronics": 1}
+REFUND_REASONS = {"changed mind": 5, "defective": 2, "too slow": 2, "wrong item": 1}
+QUANTITIES = {1: 60, 2: 24, 3: 9, 5: 5, 0: 2}
+# Carriers by the days within which they promise to ship, and the days by which reality differs from a promise.
+CARRIER_PROMISES = {1: 4, 2: 5, 3: 2}
+DELAYS = {-1: 40, 0: 54, 1: 4, 3: 2}
+
+REPEATED_SHARE = 0.03
+
+
+@dataclass(frozen=True)
+class DemoShop:
+    """``orders`` orders of half as many buyers over ``products`` products, whose last tenth never sells."""
+
+    orders: int = 3_000
+    products: int = 50
+    seed: int = 1
+
+    def product_master(self, spark: SparkSession) -> DataFrame:
+        """The raw product list."""
+        product = {name: cell.cast("string") for name, cell in self._product(F.col("id")).items()}
+        listing = {"row_no": F.col("id") + 1, **product, "sale_status": F.lit(ON_SALE)}
+        return spark.range(self.products).select(*named(listing), _received(F.lit(f"{YEAR - 1}-12-30")))
+
+    def order_sheet(self, spark: SparkSession) -> DataFrame:
+        """The raw order sheet. A few orders are exported twice, half a sheet apart."""
+        key = F.col("key")
+        orders = spark.range(self.orders).withColumn("key", F.xxhash64(F.lit(self.seed), "id"))
+        cells = _exported_cells(key)
+        copy_row = F.when(draw(key, "repeat") < REPEATED_SHARE, (F.col("id") + self.orders // 2) % self.orders * 2 + 2)
+        row_no = F.explode(F.array_compact(F.array(F.col("id") * 2 + 1, copy_row))).alias("row_no")
+        texts = [cells[name].cast("string").alias(name) for name in DETAIL_FIELDS]
+        return orders.withColumns(self._facts(key)).select(row_no, *texts, _received(F.col("day")))
+
+    def write(self, spark: SparkSession, folder: str) -> Record:
+        """Write the three raw tables and a manifest into ``folder``, which must not hold them yet."""
+        sheet = stored(self.order_sheet(spark), f"{folder}/order_sheet.parquet")
+        traffic = stored(matching_traffic(clean_orders(sheet), self.seed), f"{folder}/traffic_counts.parquet")
+        catalog = stored(self.product_master(spark), f"{folder}/product_master.parquet")
+        rows = {"order_sheet": sheet.count(), "traffic_counts": traffic.count(), "product_master": catalog.count()}
+        manifest = {"notice": "Invented data.", **asdict(self), "rows": rows, "repeats": rows["order_sheet"] - self.orders}
+        write_json(spark, f"{folder}/manifest.json", manifest)
+        return manifest
+
+    def _product(self, number: Column) -> dict[str, Column]:
+        """A product follows from its number alone, so orders need no join with the list."""
+        key = F.xxhash64(F.lit(self.seed), number)
+        brand = F.format_string("Brand %d", draw_below(self.products // 4 + 1, key, "brand") + 1)
+        return {
+            "product_id": F.format_string("P%06d", number + 1),
+            "product_name": F.format_string("%s Model %d", brand, number + 1),
+            "category": pick(CATEGORIES, key, "category"),
+            "brand": brand,
+            "unit_price": F.pow(10.0, 1 + 2.5 * draw(key, "price")).cast("decimal(8, 1)"),
+        }
+
+    def _facts(self, key: Column) -> dict[str, Column]:
+        """What really happened, before the export garbles it."""
+        selling = self.products - self.products // 10
+        month = F.make_date(F.lit(YEAR), pick(MONTHS, key, "month"), F.lit(1))
+        status = pick(STATUSES, key, "status")
+        return {
+            **self._product(F.floor(F.pow(draw(key, "product"), 2) * selling)),
+            "day": F.date_add(month, (draw(key, "day") * F.day(F.last_day(month))).cast("int")),
+            "user_id": F.format_string("U%d", draw_below(self.orders // 2 + 1, key, "buyer")),
+            "status": status,
+            "quantity": pick(QUANTITIES, key, "quantity") * F.when(status == REFUNDED, -1).otherwise(1),
+            "promise": F.when(status.isin(COMPLETED, SHIPPED), pick(CARRIER_PROMISES, key, "carrier")),
+        }
+
+
+def matching_traffic(orders: DataFrame, seed: int = 1) -> DataFrame:
+    """A raw traffic table for every channel and day of the clean ``orders``, which reconciles with them.
+
+    Orders are counted; carts, visitors and exposure are invented on top, each at least the step after it.
+    """
+    counts = orders.where(is_attributable()).groupBy(day_of("order_ts").alias("day"), "channel")
+    counts = checkpointed(counts.agg(F.count("*").alias("orders")))
+    span = F.sequence(over_report(F.min(F.min("day"))), over_report(F.max(F.max("day"))))
+    calendar = counts.groupBy("channel").agg(span.alias("days")).select(F.explode("days").alias("day"), "channel")
+    cells = calendar.join(counts, ["day", "channel"], "left").fillna({"orders": 0})
+    key = F.xxhash64(F.lit(seed), "day", "channel")
+    for step, narrower, factor in (("carts", "orders", 3), ("visitors", "carts", 5), ("exposure", "visitors", 6)):
+        cells = cells.withColumn(step, F.ceil((F.col(narrower) + 1) * factor * (0.7 + 0.6 * draw(key, step))))
+    return cells.select(*[F.col(name).cast("string") for name in TRAFFIC_FIELDS], _received(F.col("day")))
+
+
+def _exported_cells(key: Column) -> dict[str, Column]:
+    """The facts as an export shows them: in mixed formats, with gaps and some wrong totals."""
+
+    def lost(share: float, name: str, cell: Column) -> Column:
+        return F.when(draw(key, f"lose {name}") >= share, cell)
+
+    def spelt(name: str, usual: Column, *variants: Column) -> Column:
+        forms = F.array(*[form.cast("string") for form in (usual, *variants)])
+        return forms[pick({0: 6, **dict.fromkeys(range(1, len(variants) + 1), 1)}, key, f"spell {name}")]
+
+    def dated(name: str, day: Column) -> Column:
+        return spelt(name, day, F.date_format(day, "yyyy/M/d"), F.date_format(day, "yyyyMMdd"))
+
+    name, price, promise, status = map(F.col, ("product_name", "unit_price", "promise", "status"))
+    shipped = F.date_add("day", promise + pick(DELAYS, key, "shipping"))
+    delivered = F.when(status == COMPLETED, F.date_add(shipped, promise + 2 + pick(DELAYS, key, "delivery")))
+    return {
+        "order_id": F.format_string(f"{YEAR}%012d", F.col("id") + 1),
+        "order_ts": lost(0.02, "day", dated("day", F.col("day"))),
+        "channel": lost(0.01, "channel", pick(CHANNELS, key, "channel")),
+        "product_id": lost(0.02, "product", F.col("product_id")),
+        "product_name": spelt("name", name, F.upper(name), F.replace(name, F.lit(" "))),
+        "unit_price": lost(0.04, "price", spelt("price", price, F.concat(F.lit("¥"), F.format_number(price, 2)))),
+        "quantity": lost(0.02, "quantity", F.col("quantity")),
+        "amount": lost(0.03, "amount", price * F.col("quantity") * pick({1: 39, 2: 1}, key, "wrong total")),
+        "user_id": lost(0.02, "buyer", F.col("user_id")),
+        "province": lost(0.01, "region", F.format_string("Region %02d", F.ceil(F.pow(30.0, draw(key, "region"))))),
+        "status": status,
+        "category": F.col("category"),
+        "ship_promise_days": promise,
+        "carrier": F.concat(F.lit("Carrier "), promise),
+        "delivery_promise_days": promise + 2,
+        "ship_ts": dated("shipping", shipped),
+        "delivered_ts": dated("delivery", delivered),
+        "refund_reason": F.when(status == REFUNDED, pick(REFUND_REASONS, key, "reason")),
+    }
+
+
+def _received(day: Column) -> Column:
+    return F.date_add(day, 1).cast("timestamp_ntz").alias("received_at")

@@ -1,0 +1,26 @@
+"""Random draws that depend only on a row's key, so that any partitioning and any retry gives the same."""
+
+from collections.abc import Mapping
+from itertools import accumulate
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_STEPS = 1 << 53
+
+
+def draw_below(limit: int, key: Column, purpose: str) -> Column:
+    """A uniform whole number from 0 to ``limit`` - 1. Draws for different purposes are independent."""
+    return F.pmod(F.xxhash64(F.lit(purpose), key), F.lit(limit))
+
+
+def draw(key: Column, purpose: str) -> Column:
+    """A uniform number in [0, 1)."""
+    return draw_below(_STEPS, key, purpose) / _STEPS
+
+
+def pick(weights: Mapping[Any, int], key: Column, purpose: str) -> Column:
+    """One of the keys of ``weights``, in proportion to its weight. Whole weights leave no rounding edge."""
+    ticket = draw_below(sum(weights.values()), key, purpose)
+    return F.coalesce(*[F.when(ticket < bound, value) for value, bound in zip(weights, accumulate(weights.values()))])

@@ -20,7 +20,7 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     points = _standardised(customers)
     snapped = {name: F.rint(F.col(name) * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for name in _COORDINATES}
     grid = weighted_cells(points.withColumns(snapped), list(_COORDINATES))
-    if grid.isEmpty():
+    if grid.count() < 2:
         return points.withColumn("cluster", F.lit(0))
 
     learner = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=1e-3)

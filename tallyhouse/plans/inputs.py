@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -14,7 +15,7 @@ from tallyhouse.detail.products import load_catalog
 from tallyhouse.detail.traffic import load_traffic
 from tallyhouse.operators.reshape import empty_table
 from tallyhouse.sinks.publication import Publication
-from tallyhouse.sources.tables import SCHEMAS, read_table
+from tallyhouse.sources.tables import SCHEMAS, read_optional_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +41,7 @@ class DetailInputs:
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "DetailInputs":
         """The inputs in a folder of Parquet tables."""
-        return cls.of(read_table(spark, data_dir, "order_sheet"), lambda name: read_table(spark, data_dir, name))
+        return cls.of(read_table(spark, data_dir, "order_sheet"), partial(read_optional_table, spark, data_dir))
 
     def cleaned_into(self, publication: Publication) -> DetailAnalysis:
         """Clean the sheet once, into a published table that all results then read."""
@@ -53,7 +54,7 @@ def _companion(spark: SparkSession, name: str, read: Callable[[str], DataFrame |
     try:
         if (raw := read(name)) is not None:
             return load(raw)
-        log.info("No %s was supplied.", name)
-    except (AnalysisException, Py4JJavaError, FileNotFoundError, ValueError) as error:
+        log.warning("Skipping %s: it was not supplied.", name)
+    except (AnalysisException, Py4JJavaError, ValueError) as error:
         log.warning("Skipping %s: %s", name, str(getattr(error, "java_exception", error)).splitlines()[0])
     return load(empty_table(spark, SCHEMAS[name]))

@@ -1,5 +1,7 @@
 """The batch run over a line-grain upload."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tallyhouse.sinks.publication import Publication, Record, as_record, as_reco
 from tallyhouse.sources.upload_files import ANALYSES
 from tallyhouse.upload import metrics
 from tallyhouse.upload.cleaning import clean_lines, quality_profile
+from tallyhouse.views import EVERYTHING, View
 
 _NEEDS_A_COMPANION = {
     "conversion": "An upload comes without a traffic table.",
@@ -17,13 +20,13 @@ _NEEDS_A_COMPANION = {
 }
 
 
-def run_upload_analysis(upload: DataFrame, output_dir: str) -> RunResult:
-    """Clean the upload and publish its lines, its quality profile and a JSON summary.
+def run_upload_analysis(upload: DataFrame, output_dir: str, view: View = EVERYTHING) -> RunResult:
+    """Clean the upload and publish its quality profile, and the lines and a JSON summary of ``view``.
 
     An upload without order ids, or with neither amounts nor prices and quantities, is rejected.
     """
     with Publication(upload.sparkSession, output_dir) as publication:
-        lines = publication.table("clean_lines", clean_lines(upload))
+        lines = publication.table("clean_lines", clean_lines(upload).where(view.keeps("channel", undated=True)))
         figures = side_by_side(upload.agg(F.count("*").alias("raw_rows")), metrics.headline_figures(lines))
         jobs = {
             "quality_profile": lambda: as_records(publication.table("quality_profile", quality_profile(upload))),
@@ -33,7 +36,7 @@ def run_upload_analysis(upload: DataFrame, output_dir: str) -> RunResult:
             "rfm_segments": lambda: as_records(metrics.rfm_segments(lines).orderBy(F.desc("gmv"))),
         }
         done = concurrently(upload.sparkSession, jobs)
-        summary = {**done, "figures": as_record(done["figures"]), "unavailable": _unavailable(upload)}
+        summary = {"filters": asdict(view), **done, "figures": as_record(done["figures"]), "unavailable": _unavailable(upload)}
         publication.json("summary.json", summary)
     return RunResult(publication.folder, done["figures"])
 

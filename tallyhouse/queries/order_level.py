@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.order_level import checks, cleaning, metrics
-from tallyhouse.plans.order_level_run import analyse_folder
+from tallyhouse.plans.entry_points import analyse_order_level
 from tallyhouse.plans.view_run import order_level_views
 from tallyhouse.queries.inputs import order_level_clean
 from tallyhouse.sources.tables import read_table
@@ -22,7 +22,7 @@ REGION_VIEWS = (
 
 def order_level_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole order-level run; returns its headline figures."""
-    return analyse_folder(spark, data_dir, new_work_folder(spark, "order-level-run")).summary
+    return analyse_order_level(spark, data_dir, new_work_folder(spark, "order-level-run")).summary
 
 
 def order_level_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:

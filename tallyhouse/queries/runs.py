@@ -4,8 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.detail_run import analyse_folder
-from tallyhouse.plans.document import publish_analysis_document
+from tallyhouse.plans.entry_points import analyse, document
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.view_run import run_filtered_views
 from tallyhouse.storage import new_work_folder
@@ -21,13 +20,12 @@ CHANNEL_VIEWS = (
 
 def detail_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, analyse, publish and validate; returns the published summary."""
-    return analyse_folder(spark, data_dir, new_work_folder(spark, "detail-run")).summary.drop("reason")
+    return analyse(spark, data_dir, new_work_folder(spark, "detail-run")).summary.drop("reason")
 
 
 def analysis_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the whole analysis as one JSON document; returns its entries."""
-    inputs = DetailInputs.from_folder(spark, data_dir)
-    return publish_analysis_document(inputs, new_work_folder(spark, "analysis-document")).summary
+    return document(spark, data_dir, new_work_folder(spark, "analysis-document")).summary
 
 
 def filtered_view_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.detail import products, traffic
 from tallyhouse.plans.exports import export_upload_view
 from tallyhouse.plans.upload_run import run_upload_analysis
-from tallyhouse.queries.inputs import load_catalog, upload_clean_lines
+from tallyhouse.queries.inputs import load_catalog, load_traffic, upload_clean_lines
 from tallyhouse.schema import UNKNOWN
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_work_folder
@@ -71,6 +72,16 @@ def upload_report_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.report_observations(upload_clean_lines(spark, data_dir))
 
 
+def upload_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the listed products on sale that occur in a valid line."""
+    return products.sell_through(upload_clean_lines(spark, data_dir), load_catalog(spark, data_dir))
+
+
+def upload_traffic_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's funnel beside its GMV in the upload."""
+    return traffic.traffic_channel_quality(load_traffic(spark, data_dir), upload_clean_lines(spark, data_dir))
+
+
 def upload_filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of three channels in the second half of 2024, as read back from their CSV export."""
     upload = read_table(spark, data_dir, "upload_lines")

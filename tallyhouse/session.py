@@ -9,13 +9,19 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark's CSV reader take GB18030.
+    "spark.sql.legacy.javaCharsets": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and for tests. The library itself works with any session."""
-    builder = SparkSession.builder.appName("tallyhouse").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def concurrently(spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]]) -> dict[Hashable, Any]:

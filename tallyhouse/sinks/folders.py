@@ -16,13 +16,13 @@ _NUMBERED = "[0-9]" * _DIGITS + "-*"
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The completely written folders in ``parent``, oldest first."""
-    markers = matching_paths(spark, f"{parent}/{_NUMBERED}/{SUCCESS_MARKER}")
+    markers = matching_paths(spark, parent, f"{_NUMBERED}/{SUCCESS_MARKER}")
     return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
 
 
 def next_folder(spark: SparkSession, parent: str, label: str) -> str:
     """The path for a new folder in ``parent``, numbered after all that were ever begun."""
-    numbers = [int(_name(path)[:_DIGITS]) for path in matching_paths(spark, f"{parent}/{_NUMBERED}")]
+    numbers = [int(_name(path)[:_DIGITS]) for path in matching_paths(spark, parent, _NUMBERED)]
     return f"{parent}/{max(numbers, default=0) + 1:0{_DIGITS}d}-{label}"
 
 

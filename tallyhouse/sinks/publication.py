@@ -59,7 +59,7 @@ class Publication:
 
     def json(self, name: str, document: Record) -> None:
         """Write one JSON file."""
-        write_text(self.spark, self.path(name), json.dumps(document, ensure_ascii=False, indent=2, default=str) + "\n")
+        write_json(self.spark, self.path(name), document)
 
     def text(self, name: str, lines: Iterable[str]) -> None:
         """Write one text file."""
@@ -82,6 +82,11 @@ def current_outputs(spark: SparkSession, output_dir: str) -> str:
     return folders[-1]
 
 
+def write_json(spark: SparkSession, target: str, document: Record) -> None:
+    """Create a readable JSON file."""
+    write_text(spark, target, json.dumps(document, ensure_ascii=False, indent=2, default=str) + "\n")
+
+
 def as_records(rows: DataFrame, limit: int = MAX_EMBEDDED_ROWS) -> list[Record]:
     """Up to ``limit`` rows as JSON values, for tables whose length is fixed by their definition."""
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})

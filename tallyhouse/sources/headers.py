@@ -1,42 +1,59 @@
-"""The header spellings that each kind of export may use for a field."""
+"""Looking up which field a column header stands for."""
 
 import json
-from collections.abc import Callable
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import header_key, trimmed
-
-DETAIL = "detail"
-ORDER_LEVEL = "order_level"
-UPLOAD = "upload"
+from tallyhouse.sources.spellings import ORDER_LEVEL, SPELLINGS, UPLOAD, spellings_of
 
 # The alias list is hand-kept configuration. This guards against a data table being passed in its place.
 MAX_ALIASES = 10_000
 
-# How each profile normalises a header before looking it up.
-_LOOKUP_KEYS: dict[str, Callable[[Column], Column]] = {
-    DETAIL: lambda header: header,
-    ORDER_LEVEL: trimmed,
-    UPLOAD: header_key,
-}
+# How a profile normalises a header before looking it up. The others match exactly.
+_NORMALISERS = {ORDER_LEVEL: trimmed, UPLOAD: header_key}
 
 
 class HeaderAliases:
     """Maps headers to fields inside a column expression, so that files are recognised without a shuffle."""
 
     def __init__(self, aliases: DataFrame):
-        """``aliases`` has the columns ``header``, ``profile`` and ``field``."""
+        """``aliases`` has a ``header``, ``profile`` and ``field`` per row. Of two fields, the smaller wins."""
         key = F.when(F.col("profile") == UPLOAD, header_key("header")).otherwise(F.col("header"))
         rows = aliases.select("profile", key, "field").limit(MAX_ALIASES + 1).collect()
         if len(rows) > MAX_ALIASES:
             raise ValueError(f"A header alias list may have at most {MAX_ALIASES} rows.")
-        self._fields: dict[str, dict[str, str]] = {profile: {} for profile in _LOOKUP_KEYS}
-        for profile, key, field in sorted(rows):
-            self._fields.setdefault(profile, {}).setdefault(key, field)
+        self._fields: dict[str, dict[str, str]] = defaultdict(dict)
+        for profile, header, field in sorted(rows):
+            self._fields[profile].setdefault(header, field)
+
+    @classmethod
+    def built_in(cls, spark: SparkSession) -> "HeaderAliases":
+        """The spellings that come with the library."""
+        rows = [
+            {"header": header, "profile": profile, "field": field}
+            for profile, fields in SPELLINGS.items()
+            for field in fields
+            for header in spellings_of(profile, field)
+        ]
+        return cls(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
     def fields(self, headers: Column, profile: str) -> Column:
         """For an array of headers, the array of the fields they give in ``profile``, null where none."""
         lookup = F.from_json(F.lit(json.dumps(self._fields[profile])), "map<string, string>")
-        return F.transform(headers, lambda header: F.try_element_at(lookup, _LOOKUP_KEYS[profile](header)))
+        normalised = _NORMALISERS.get(profile, lambda header: header)
+        return F.transform(headers, lambda header: F.try_element_at(lookup, normalised(header)))
+
+
+def has_repeats(fields: Column) -> Column:
+    """Whether two columns of a file give the same field."""
+    given = F.array_compact(fields)
+    return F.size(F.array_distinct(given)) < F.size(given)
+
+
+def position_of(field: str, fields: str) -> Column:
+    """The index of the leftmost file column that gives ``field``, or -1."""
+    return F.array_position(fields, field).cast("int") - 1

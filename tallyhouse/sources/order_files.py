@@ -5,45 +5,59 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import empty_as_null
 from tallyhouse.schema import DETAIL_FIELDS, DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_FIELDS, ORDER_LEVEL_REQUIRED
 from tallyhouse.sources import delimited
-from tallyhouse.sources.headers import DETAIL, ORDER_LEVEL, HeaderAliases
+from tallyhouse.sources.headers import HeaderAliases, has_repeats, position_of
+from tallyhouse.sources.spellings import DETAIL, ORDER_LEVEL
 
 ROUTING_COLUMNS = ("file_id", "encoding", "outcome", "missing_detail", "missing_order_level")
 
 
+def files_in(spark: SparkSession, path: str) -> DataFrame:
+    """The files under a folder or pattern as a table. A file's id is the hash of its path."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
+
+
 def route_files(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
     """Add each file's ``outcome``: the profile that fits it, or the reason why none does.
 
-    The detail profile is tried first. For ``missing_columns``, the two ``missing_`` columns name
-    what each profile lacks. The decoded text and the recognised fields stay for the readers below.
+    Only order-level exports may be in GB18030. The decoded text stays for the readers below.
     """
     comma = F.lit(",")
     header = delimited.first_record(F.col("text"), comma, skip_empty_lines=True)
-    recognised = (
-        delimited.with_text(files)
-        .withColumns({"delimiter": comma, "header": header})
-        .withColumn("headers", delimited.cells(F.col("header"), comma))
-        .withColumns({f"{profile}_fields": aliases.fields(F.col("headers"), profile) for profile in (DETAIL, ORDER_LEVEL)})
+    decoded = delimited.with_text(files).withColumns({"delimiter": comma, "header": header})
+    unreadable = F.when(~F.col("file_name").rlike(r"(?i)\.csv\z"), "bad_suffix").when(F.isnull("encoding"), "bad_encoding")
+    return with_outcome(
+        decoded.withColumn("headers", delimited.cells(F.col("header"), comma)),
+        aliases,
+        unreadable,
+        may_be_detail=F.col("encoding") == delimited.UTF_8,
     )
-    lacks_detail = _joined(F.array_except(_sorted_array(DETAIL_REQUIRED), "detail_fields"))
-    lacks_order_level = _joined(F.array_except(_sorted_array(ORDER_LEVEL_REQUIRED), "order_level_fields"))
-    outcome = (
-        F.when(~F.col("file_name").rlike(r"(?i)\.csv\z"), "bad_suffix")
-        .when(F.isnull("encoding"), "bad_encoding")
-        .when((F.col("encoding") == delimited.UTF_8) & (lacks_detail == ""), DETAIL)
+
+
+def with_outcome(files: DataFrame, aliases: HeaderAliases, unreadable: Column, may_be_detail: Column) -> DataFrame:
+    """Route files by their ``headers``, unless ``unreadable`` gives a reason to reject them first.
+
+    The detail profile is tried before the order-level one. For the outcome ``missing_columns``, the
+    two ``missing_`` columns name what each profile lacks.
+    """
+    layouts = {f"{profile}_fields": aliases.fields(F.col("headers"), profile) for profile in (DETAIL, ORDER_LEVEL)}
+    lacks = {
+        "missing_detail": _listed(F.array_except(F.lit(list(DETAIL_REQUIRED)), "detail_fields")),
+        "missing_order_level": _listed(F.array_except(F.lit(list(ORDER_LEVEL_REQUIRED)), "order_level_fields")),
+    }
+    by_headers = (
+        F.when(may_be_detail & (F.col("missing_detail") == ""), DETAIL)
         .when(has_repeats(F.col("order_level_fields")), "duplicate_columns")
-        .when(lacks_order_level != "", "missing_columns")
+        .when(F.col("missing_order_level") != "", "missing_columns")
         .otherwise(ORDER_LEVEL)
     )
-    incomplete = F.col("outcome") == "missing_columns"
-    return recognised.withColumn("outcome", outcome).withColumns(
-        {"missing_detail": F.when(incomplete, lacks_detail), "missing_order_level": F.when(incomplete, lacks_order_level)}
-    )
+    routed = files.withColumns(layouts).withColumns(lacks).withColumn("outcome", F.coalesce(unreadable, by_headers))
+    return routed.withColumns({name: F.when(F.col("outcome") == "missing_columns", F.col(name)) for name in lacks})
 
 
 def is_accepted() -> Column:
@@ -58,14 +72,15 @@ def file_log(routed: DataFrame) -> DataFrame:
     return routed.select(*ROUTING_COLUMNS, "file_name", size.alias("bytes"), records.cast("long").alias("records"))
 
 
-def detail_records(routed: DataFrame) -> DataFrame:
-    """The records of the detail sheets as text.
+def detail_sheets(routed: DataFrame) -> DataFrame:
+    """The routed detail sheets. ``optional_supplied`` lists their optional fields, to tell blank from absent."""
+    supplied = _listed(F.array_intersect(F.lit(list(DETAIL_OPTIONAL)), "detail_fields"))
+    return routed.where(F.col("outcome") == DETAIL).withColumn("optional_supplied", supplied)
 
-    ``optional_supplied`` lists the optional fields that a file has, which tells blank from absent.
-    """
-    supplied = _joined(F.array_intersect(_sorted_array(DETAIL_OPTIONAL), "detail_fields"))
-    sheets = routed.where(F.col("outcome") == DETAIL).withColumn("optional_supplied", supplied)
-    return read_records(sheets, "detail_fields", DETAIL_FIELDS, keep=["optional_supplied"])
+
+def detail_records(routed: DataFrame) -> DataFrame:
+    """The records of the detail sheets as text."""
+    return read_records(detail_sheets(routed), "detail_fields", DETAIL_FIELDS, keep=["optional_supplied"])
 
 
 def order_level_records(routed: DataFrame) -> DataFrame:
@@ -76,31 +91,29 @@ def order_level_records(routed: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, layout: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per data record of decoded ``files``, with a text column for each of ``fields``.
 
-    ``layout`` is the array column that gives the field of each file column. Empty, missing and absent
-    cells are null. The records are spread before they are split, so one huge file occupies all tasks.
+    The records are spread before they are split into cells, so that one huge file occupies all tasks.
     """
     numbered = F.posexplode(delimited.records(F.col("text"), F.col("delimiter"))).alias("record_no", "record")
-    positions = F.array(*[F.array_position(layout, field).cast("int") - 1 for field in fields])
     records = (
-        files.withColumn("positions", positions)
+        with_positions(files, layout, fields)
         .select("file_id", "delimiter", "positions", *keep, numbered)
         .where("record_no > 0")
         .repartition("file_id", "record_no")
         .withColumn("cells", delimited.cells(F.col("record"), F.col("delimiter")))
     )
-    cells = [empty_as_null(F.expr(f"get(cells, positions[{place}])")).alias(name) for place, name in enumerate(fields)]
-    return records.select("file_id", F.col("record_no").cast("long"), *cells, *keep)
+    return picked_cells(records, fields, keep)
 
 
-def has_repeats(fields: Column) -> Column:
-    """Whether two columns of a file give the same field."""
-    given = F.array_compact(fields)
-    return F.size(F.array_distinct(given)) < F.size(given)
+def with_positions(files: DataFrame, layout: str, fields: Sequence[str]) -> DataFrame:
+    """Add the ``positions`` of ``fields`` in each file, whose array ``layout`` gives the field of each column."""
+    return files.withColumn("positions", F.array(*[position_of(field, layout) for field in fields]))
 
 
-def _sorted_array(fields: Sequence[str]) -> Column:
-    return F.lit(sorted(fields))
+def picked_cells(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``fields`` taken from each record's ``cells`` by its file's ``positions``; null if empty or not there."""
+    cells = [f"nullif(get(cells, positions[{place}]), '') AS {name}" for place, name in enumerate(fields)]
+    return records.selectExpr("file_id", "bigint(record_no) AS record_no", *cells, *keep)
 
 
-def _joined(fields: Column) -> Column:
-    return F.array_join(fields, ",")
+def _listed(fields: Column) -> Column:
+    return F.array_join(F.sort_array(fields), ",")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import CATALOG_FIELDS, DETAIL_FIELDS, ORDER_LEVEL_FIELDS, TRAFFIC_FIELDS, text_columns
+from tallyhouse.storage import matching_paths
 
 SCHEMAS = {
     "order_sheet": f"row_no bigint, {text_columns(DETAIL_FIELDS)}, received_at timestamp_ntz",
@@ -20,6 +21,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """A table that the folder need not have."""
+    return read_table(spark, data_dir, name) if matching_paths(spark, data_dir, f"{name}.parquet") else None
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
     """A table as a stream of its files, with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)

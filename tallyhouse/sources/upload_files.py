@@ -10,8 +10,9 @@ from tallyhouse.functions.numbers import lenient_number
 from tallyhouse.functions.text import header_key, trimmed
 from tallyhouse.schema import DETAIL_FIELDS
 from tallyhouse.sources import delimited
-from tallyhouse.sources.headers import UPLOAD, HeaderAliases
-from tallyhouse.sources.order_files import has_repeats, read_records
+from tallyhouse.sources.headers import HeaderAliases, has_repeats, position_of
+from tallyhouse.sources.order_files import read_records
+from tallyhouse.sources.spellings import UPLOAD
 
 ACCEPTED = "accepted"
 
@@ -95,7 +96,7 @@ def _states_an_amount(record: Column) -> Column:
 
     def has_numbers(cells: Column) -> Column:
         amount, price, quantity = (
-            lenient_number(F.get(cells, F.array_position("fields", field).cast("int") - 1)).isNotNull()
+            lenient_number(F.get(cells, position_of(field, "fields"))).isNotNull()
             for field in ("amount", "unit_price", "quantity")
         )
         return amount | (price & quantity)

@@ -1,5 +1,6 @@
 """The cluster's shared folder, and small file operations that work on any Hadoop file system."""
 
+import re
 import tempfile
 import uuid
 
@@ -44,9 +45,10 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob ``pattern``, sorted."""
-    file_system, path = _locate(spark, pattern)
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match the glob ``pattern``, sorted."""
+    literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 

@@ -10,8 +10,9 @@ from tallyhouse.functions.measures import total
 from tallyhouse.operators.reshape import empty_table, stacked
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.batch_tables import BatchTable
-from tallyhouse.sources.headers import DETAIL, ORDER_LEVEL, HeaderAliases
+from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.order_files import detail_records, file_log, order_level_records, route_files
+from tallyhouse.sources.spellings import DETAIL, ORDER_LEVEL
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.streaming.job import StreamJob
 

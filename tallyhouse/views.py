@@ -38,6 +38,9 @@ class View:
         return replace(view, first_day=None, last_day=None) if is_full_range else view
 
 
+EVERYTHING = View("everything")
+
+
 def filter_choices(**sources: tuple[DataFrame, str]) -> DataFrame:
     """What views can choose from: per named (clean table, dimension), its values and its range of days."""
     rows = stacked(
