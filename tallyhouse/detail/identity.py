@@ -7,6 +7,7 @@ from tallyhouse.detail.cleaning import is_sale
 from tallyhouse.functions.measures import total
 from tallyhouse.functions.text import is_known, product_key
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.storage import checkpointed
 
 
@@ -22,8 +23,9 @@ def product_identity_groups(orders: DataFrame) -> DataFrame:
 
     # Tying each id to the smallest id of its name takes one edge per id, not one per pair.
     named = listings.where(F.col("name_key") != "")
-    hubs = checkpointed(named.groupBy("name_key").agg(F.min("product_id").alias("b")))
-    components = connected_components(named.join(hubs, "name_key").select(F.col("product_id").alias("a"), "b"))
+    hubs = checkpointed(named.groupBy("name_key").agg(F.min("product_id").alias("hub"), F.count("*").alias("uses")))
+    links = salted_lookup(named, hubs, "name_key", "uses", "product_id")
+    components = connected_components(links.selectExpr("product_id AS a", "hub AS b"))
 
     products = listings.groupBy("product_id").agg(F.sum("gmv").alias("gmv"))
     members = products.join(components.toDF("product_id", "component"), "product_id", "left")
@@ -31,5 +33,5 @@ def product_identity_groups(orders: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("product_id").alias("group_id"), F.count("*").alias("group_size"), F.sum("gmv").alias("group_gmv")
     )
-    # Spark can split a skewed join, as for one giant group, only if neither side ends in an aggregation.
-    return members.join(checkpointed(groups), "component").select("product_id", "group_id", "group_size", "group_gmv")
+    grouped = salted_lookup(members, checkpointed(groups), "component", "group_size", "product_id")
+    return grouped.select("product_id", "group_id", "group_size", "group_gmv")

@@ -11,8 +11,9 @@ from tallyhouse.functions.numbers import money, plain_number
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import sheet_time
 from tallyhouse.operators.reshape import as_rows, side_by_side
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.schema import DETAIL_FIELDS, DETAIL_OPTIONAL, with_absent_as_null
-from tallyhouse.storage import checkpointed
+from tallyhouse.storage import checkpointed, stored
 
 PROFILED_DEFECTS = (
     "missing_dates",
@@ -40,9 +41,6 @@ UNAVAILABLE_BECAUSE = {
     "refund_reasons": "No refunded order gives a reason.",
 }
 
-# The copies of one order id are spread over up to this many join keys.
-_COPY_SALTS = 1_024
-
 
 def defect_flags(sheet: DataFrame, defects: Sequence[str], *kept: Column | str) -> DataFrame:
     """One row per raw row: the ``kept`` columns, and a flag for each of the named ``defects``."""
@@ -107,22 +105,22 @@ def cleaning_log(sheet: DataFrame, orders: DataFrame) -> DataFrame:
 def duplicate_order_audit(sheet: DataFrame) -> DataFrame:
     """Every row that deduplication drops, with the raw cells in which it differs from the kept row."""
     fields = sorted(set(DETAIL_FIELDS) - {"order_id"})
-    copies = checkpointed(_rows_of_repeated_orders(with_absent_as_null(sheet, DETAIL_OPTIONAL), fields))
+    ids = sheet.groupBy("order_id").agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("copies"))
+    rows = with_absent_as_null(sheet, DETAIL_OPTIONAL).select("row_no", "order_id", *fields)
+    repeats = checkpointed(salted_lookup(rows, stored(ids.where("copies > 1")), "order_id", "copies", "row_no"))
+
     is_kept = F.col("row_no") == F.col("kept_row_no")
-    kept = copies.where(is_kept).select("kept_row_no", F.explode("salts").alias("salt"), F.struct(*fields).alias("kept"))
-    changed = F.concat_ws(",", *[F.when(~F.col(name).eqNullSafe(F.col("kept")[name]), name) for name in fields])
-    return (
-        copies.where(~is_kept)
-        .join(kept, ["kept_row_no", "salt"])
-        .select(
-            "row_no",
-            "order_id",
-            "kept_row_no",
-            changed.alias("changed_fields"),
-            (changed == "").alias("is_exact_copy"),
-            F.col("kept.status").alias("kept_status"),
-            F.col("status").alias("dropped_status"),
-        )
+    kept = repeats.where(is_kept).select("order_id", "copies", F.struct(*fields).alias("kept"))
+    pairs = salted_lookup(repeats.where(~is_kept).drop("copies"), kept, "order_id", "copies", "row_no")
+    changed = F.concat_ws(",", *[F.expr(f"if({name} <=> kept.{name}, NULL, '{name}')") for name in fields])
+    return pairs.select(
+        "row_no",
+        "order_id",
+        "kept_row_no",
+        changed.alias("changed_fields"),
+        (changed == "").alias("is_exact_copy"),
+        F.col("kept.status").alias("kept_status"),
+        F.col("status").alias("dropped_status"),
     )
 
 
@@ -149,24 +147,3 @@ def metric_availability(orders: DataFrame, traffic: DataFrame, catalog: DataFram
         .select(as_rows(("topic", "support_rows", "reason"), topics))
         .select("topic", "support_rows", available.alias("available"), F.when(~available, F.col("reason")).alias("reason"))
     )
-
-
-def _rows_of_repeated_orders(sheet: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """All rows of the ids that occur more than once, each with its salt and its order's first row number.
-
-    The first row also lists the salts of its order, so that it can be sent to just those.
-    """
-    salted = sheet.select("row_no", "order_id", *fields, _salt("row_no").alias("salt"))
-    repeated = (
-        salted.groupBy(F.col("order_id").alias("repeated_id"))
-        .agg(F.min("row_no").alias("kept_row_no"), F.count("*").alias("copies"), F.collect_set("salt").alias("salts"))
-        .where("copies > 1")
-        .withColumn("repeated_salt", F.explode("salts"))
-        .withColumn("salts", F.when(F.col("repeated_salt") == _salt("kept_row_no"), F.col("salts")))
-    )
-    same_group = F.col("order_id").eqNullSafe(F.col("repeated_id")) & (F.col("salt") == F.col("repeated_salt"))
-    return salted.join(repeated, same_group).select(*salted.columns, "kept_row_no", "salts")
-
-
-def _salt(row_no: str) -> Column:
-    return F.pmod(F.hash(row_no), F.lit(_COPY_SALTS))

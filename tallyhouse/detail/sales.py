@@ -10,6 +10,7 @@ from tallyhouse.functions.measures import ratio, to_the_cent, total
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.ranking import over_report, report_rank, report_share
+from tallyhouse.operators.skew import spread
 from tallyhouse.schema import ALL, UNKNOWN
 
 CUBE_DIMENSIONS = ("order_month", "channel", "category", "province")
@@ -83,7 +84,7 @@ def gmv_cube(orders: DataFrame) -> DataFrame:
         for place, name in enumerate(CUBE_DIMENSIONS, start=1)
     }
     return (
-        cells.repartition("buyer")
+        spread(cells, "buyer")
         .withColumn("grain", F.explode(F.lit(grains)))
         .withColumns(sliced)
         .groupBy("buyer", "grain", *CUBE_DIMENSIONS)

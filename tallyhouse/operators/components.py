@@ -1,22 +1,26 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage import checkpointed
+from tallyhouse.storage import checkpointed, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges ``(a, b)``, each ``node`` that has a neighbour and a ``component`` label, one of its members.
 
-    In each pass every node takes the name of the one with the lowest hash among itself and its
-    neighbours. That removes a constant share of the nodes whatever the graph's shape, so even a long
-    chain takes only logarithmically many passes, each smaller than the last.
+    In each pass the nodes draw lots, and every node takes the name of a nearby one with a low lot.
+    That removes a constant share of the nodes whatever the graph's shape, so even a long chain takes
+    only logarithmically many passes, each smaller than the last.
+
+    Every join reads materialised tables, which lets adaptive execution split the edges of a hub. The
+    edges are stored as Parquet: a checkpoint would keep Spark's size estimate, which each join
+    multiplies, until planning alone takes longer than the work.
     """
     renamings = []
     edges = _simplified(edges)
     while not edges.isEmpty():
-        renamings.append(checkpointed(_leaders(edges, seed=len(renamings))))
+        renamings.append(_new_names(edges, seed=len(renamings)))
         for end in ("a", "b"):
             edges = edges.join(renamings[-1].toDF(end, "renamed"), end).drop(end).withColumnRenamed("renamed", end)
         edges = _simplified(edges)
@@ -30,10 +34,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpointed(ordered.distinct())
+    return stored(ordered.distinct())
+
+
+def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+    """The lower of a node's lowest neighbour and that one's lowest neighbour; a star collapses at once."""
 
+    def lot(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("name"))
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["name"].alias("component"))
+    both_ways = edges.union(edges.select("b", "a")).toDF("node", "neighbour")
+    lowest = checkpointed(both_ways.groupBy("node").agg(F.min(lot("neighbour"))["name"].alias("near")))
+    two_steps = lowest.join(lowest.toDF("near", "far"), "near")
+    return checkpointed(two_steps.select("node", F.least(lot("near"), lot("far"))["name"].alias("component")))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import spread
 from tallyhouse.schema import DETAIL_FIELDS, DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_FIELDS, ORDER_LEVEL_REQUIRED
 from tallyhouse.sources import delimited
 from tallyhouse.sources.headers import HeaderAliases, has_repeats, position_of
@@ -72,41 +73,46 @@ def file_log(routed: DataFrame) -> DataFrame:
     return routed.select(*ROUTING_COLUMNS, "file_name", size.alias("bytes"), records.cast("long").alias("records"))
 
 
-def detail_sheets(routed: DataFrame) -> DataFrame:
-    """The routed detail sheets. ``optional_supplied`` lists their optional fields, to tell blank from absent."""
+def as_detail_sheets(routed: DataFrame) -> DataFrame:
+    """Choose the routed detail sheets. ``optional_supplied`` lists their optional fields, to tell blank from absent."""
     supplied = _listed(F.array_intersect(F.lit(list(DETAIL_OPTIONAL)), "detail_fields"))
-    return routed.where(F.col("outcome") == DETAIL).withColumn("optional_supplied", supplied)
+    sheets = with_positions(routed, F.col("outcome") == DETAIL, "detail_fields", DETAIL_FIELDS)
+    return sheets.withColumn("optional_supplied", supplied)
+
+
+def as_order_level_exports(routed: DataFrame) -> DataFrame:
+    """Choose the routed order-level exports."""
+    return with_positions(routed, F.col("outcome") == ORDER_LEVEL, "order_level_fields", ORDER_LEVEL_FIELDS)
 
 
 def detail_records(routed: DataFrame) -> DataFrame:
     """The records of the detail sheets as text."""
-    return read_records(detail_sheets(routed), "detail_fields", DETAIL_FIELDS, keep=["optional_supplied"])
+    return read_records(as_detail_sheets(routed), DETAIL_FIELDS, keep=["optional_supplied"])
 
 
 def order_level_records(routed: DataFrame) -> DataFrame:
     """The records of the order-level exports as text."""
-    return read_records(routed.where(F.col("outcome") == ORDER_LEVEL), "order_level_fields", ORDER_LEVEL_FIELDS)
+    return read_records(as_order_level_exports(routed), ORDER_LEVEL_FIELDS)
 
 
-def read_records(files: DataFrame, layout: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per data record of decoded ``files``, with a text column for each of ``fields``.
+def with_positions(files: DataFrame, chosen: Column, layout: str, fields: Sequence[str]) -> DataFrame:
+    """Add the ``positions`` of ``fields`` in the ``chosen`` files; ``layout`` gives the field of each column.
 
-    The records are spread before they are split into cells, so that one huge file occupies all tasks.
+    The other files get null and so yield no records. A filter would do the same, but Spark would push
+    it down together with a copy of all the recognition that it rests on.
     """
-    numbered = F.posexplode(delimited.records(F.col("text"), F.col("delimiter"))).alias("record_no", "record")
-    records = (
-        with_positions(files, layout, fields)
-        .select("file_id", "delimiter", "positions", *keep, numbered)
-        .where("record_no > 0")
-        .repartition("file_id", "record_no")
-        .withColumn("cells", delimited.cells(F.col("record"), F.col("delimiter")))
-    )
-    return picked_cells(records, fields, keep)
+    return files.withColumn("positions", F.when(chosen, F.array(*[position_of(field, layout) for field in fields])))
 
 
-def with_positions(files: DataFrame, layout: str, fields: Sequence[str]) -> DataFrame:
-    """Add the ``positions`` of ``fields`` in each file, whose array ``layout`` gives the field of each column."""
-    return files.withColumn("positions", F.array(*[position_of(field, layout) for field in fields]))
+def read_records(files: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per data record of the decoded ``files`` that have positions, with ``fields`` as text.
+
+    The records are spread before they are split into cells, so that one huge file occupies all tasks.
+    """
+    texts = F.when(F.isnotnull("positions"), delimited.records(F.col("text"), F.col("delimiter")))
+    records = files.select("file_id", "delimiter", "positions", *keep, F.posexplode(texts).alias("record_no", "record"))
+    records = spread(records.where("record_no > 0"), "file_id", "record_no")
+    return picked_cells(records.withColumn("cells", delimited.cells(F.col("record"), F.col("delimiter"))), fields, keep)
 
 
 def picked_cells(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.schema import CATALOG_FIELDS, DETAIL_FIELDS, ORDER_LEVEL_FIELDS, TRAFFIC_FIELDS, text_columns
-from tallyhouse.storage import matching_paths
+from tallyhouse.storage import files_and_bytes, matching_paths
 
 SCHEMAS = {
     "order_sheet": f"row_no bigint, {text_columns(DETAIL_FIELDS)}, received_at timestamp_ntz",
@@ -15,10 +15,24 @@ SCHEMAS = {
     "header_aliases": "header string, profile string, field string",
 }
 
+_WORTH_SPREADING_BYTES = 1 << 20
+_ROW_GROUP_BYTES = 128 << 20
+_FEW_SPLITS = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with the columns it really has, so that absent ones can be told from blank ones."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """A table with the columns it really has, so that absent ones can be told from blank ones.
+
+    Parquet splits only between row groups, so one export in one file would be parsed on one core.
+    Such a table is spread first. One with enough files or bytes to occupy the cores is left as it is.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    table = spark.read.parquet(path)
+    files, size = files_and_bytes(spark, path)
+    cores = spark.sparkContext.defaultParallelism
+    if size >= _WORTH_SPREADING_BYTES and max(files, size / _ROW_GROUP_BYTES) < min(cores / 2, _FEW_SPLITS):
+        return table.repartition(cores, table.columns[0])
+    return table
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:

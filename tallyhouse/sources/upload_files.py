@@ -11,7 +11,7 @@ from tallyhouse.functions.text import header_key, trimmed
 from tallyhouse.schema import DETAIL_FIELDS
 from tallyhouse.sources import delimited
 from tallyhouse.sources.headers import HeaderAliases, has_repeats, position_of
-from tallyhouse.sources.order_files import read_records
+from tallyhouse.sources.order_files import read_records, with_positions
 from tallyhouse.sources.spellings import UPLOAD
 
 ACCEPTED = "accepted"
@@ -58,7 +58,8 @@ def upload_acceptance(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
 
 def upload_records(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
     """The lines of the accepted uploads as text, under the field names."""
-    return read_records(_judged(files, aliases).where(F.col("verdict") == ACCEPTED), "fields", DETAIL_FIELDS)
+    uploads = with_positions(_judged(files, aliases), F.col("verdict") == ACCEPTED, "fields", DETAIL_FIELDS)
+    return read_records(uploads, DETAIL_FIELDS)
 
 
 def _recognised(files: DataFrame, aliases: HeaderAliases) -> DataFrame:

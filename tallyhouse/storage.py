@@ -52,6 +52,13 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def files_and_bytes(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at or under ``location``, and their total size."""
+    file_system, path = _locate(spark, location)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def write_text(spark: SparkSession, target: str, text: str) -> None:
     """Create the UTF-8 file ``target``, which must not exist yet."""
     file_system, path = _locate(spark, target)

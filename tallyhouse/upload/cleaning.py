@@ -51,6 +51,16 @@ _NUMBERS = ("unit_price", "quantity", "stated_amount")
 _TEXT_FIELDS = ("channel", "product_id", "product_name", "user_id", "province", "category", "carrier", "refund_reason")
 _TYPED_AND_TEXT_FIELDS = (*TIME_FIELDS, *PROMISE_FIELDS)
 
+# What two lines must share to be repeats. A line without an id of its own repeats no other.
+_LINE_IDENTITY = (
+    "order_id",
+    "has_id",
+    "status",
+    *[f"{name}_rounded" for name in _NUMBERS],
+    *_TEXT_FIELDS,
+    *[f"{name}_text" for name in _TYPED_AND_TEXT_FIELDS],
+)
+
 
 def missing_fields(fields: Iterable[str]) -> list[str]:
     """What an upload with these fields lacks. It needs order ids, and amounts or prices and quantities."""
@@ -82,7 +92,7 @@ def typed_lines(upload: DataFrame) -> DataFrame:
 
 def distinct_lines(upload: DataFrame) -> DataFrame:
     """The first of each set of typed lines that agree in every cell."""
-    return keep_first(_with_identity(typed_lines(upload)), ["identity"]).drop("identity")
+    return keep_first(_with_rounded_numbers(typed_lines(upload)), _LINE_IDENTITY)
 
 
 def clean_lines(upload: DataFrame) -> DataFrame:
@@ -116,7 +126,7 @@ def quality_profile(upload: DataFrame) -> DataFrame:
         "missing_product_ids": F.isnull("product_id"),
         "missing_user_ids": F.isnull("user_id"),
     }
-    repeats = _with_identity(typed_lines(upload)).groupBy("order_id", "identity")
+    repeats = _with_rounded_numbers(typed_lines(upload)).groupBy(*_LINE_IDENTITY)
     repeats = repeats.agg(F.count("*").alias("copies"), *[F.count_if(flag).alias(name) for name, flag in defects.items()])
     tallies = repeats.agg(
         total("copies").alias("rows"),
@@ -128,11 +138,8 @@ def quality_profile(upload: DataFrame) -> DataFrame:
     return measures.select("measure", "tally", ratio("tally", "rows").alias("share"))
 
 
-def _with_identity(lines: DataFrame) -> DataFrame:
-    """Add what two lines must share to be repeats. A line without an id repeats no other."""
-    numbers = [f"round({name}, 6)" for name in _NUMBERS]
-    texts = [*_TEXT_FIELDS, *[f"{name}_text" for name in _TYPED_AND_TEXT_FIELDS]]
-    return lines.withColumn("identity", F.expr(f"struct({', '.join(['order_id', 'has_id', 'status', *numbers, *texts])})"))
+def _with_rounded_numbers(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({f"{name}_rounded": F.round(name, 6) for name in _NUMBERS})
 
 
 @cache

@@ -17,7 +17,7 @@ from tallyhouse.detail.refunds import refund_amount
 from tallyhouse.functions.measures import ratio, to_the_cent, total
 from tallyhouse.functions.text import product_key, trimmed, trimmed_or_null
 from tallyhouse.functions.times import month_of
-from tallyhouse.operators.ranking import grand_total, over_report, ranked, report_rank, report_share, top
+from tallyhouse.operators.ranking import grand_total, ranked, report_rank, report_share, top
 from tallyhouse.operators.reshape import as_rows, side_by_side, stacked
 from tallyhouse.schema import UNKNOWN
 from tallyhouse.storage import checkpointed

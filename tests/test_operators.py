@@ -15,6 +15,7 @@ from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.reshape import side_by_side
 from tallyhouse.operators.selection import among_lowest
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.storage import checkpointed
 
 
@@ -60,6 +61,19 @@ def test_quantiles_equal_linear_interpolation(spark, count):
     assert list(found) == pytest.approx(np.quantile(values, list(wanted.values())))
 
 
+def test_a_salted_lookup_splits_hot_keys_and_matches_each_row_once(spark):
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    shuffling.conf.set("spark.sql.adaptive.enabled", False)
+    rows = shuffling.range(3_000).selectExpr("id", "if(id < 2000, NULL, string(id % 500)) AS key")
+    lookup = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("first")).where("first != 2007")
+    joined = salted_lookup(rows, lookup, "key", "uses", "id", rows_per_salt=50).withColumn("task", F.spark_partition_id())
+    found = joined.collect()
+    expected = [(number, 0 if number < 2000 else 2000 + number % 500) for number in range(3_000)]
+    assert sorted((row.id, row.first) for row in found) == [pair for pair in expected if pair[1] != 2007]
+    assert max(Counter(row.task for row in found).values()) < 750
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = [(f"c{number:04d}", f"c{number + 1:04d}") for number in range(400)]
     star = [("hub", f"s{number}") for number in range(300)]
