@@ -34,15 +34,19 @@ def lenient_number(cell: Column) -> Column:
 
 def whole_count(cell: Column) -> Column:
     """A plain number cut toward zero; 0 if it is unreadable or does not fit 64 bits."""
-    value = plain_number(cell)
-    truncated = F.when(F.abs(value) < 2.0**63, value.try_cast("long"))
     # Bare integers skip the floating-point step, which would lose digits beyond 2**53.
-    return F.coalesce(F.when(cell.rlike(_BARE_INTEGER), cell.try_cast("long")).otherwise(truncated), F.lit(0))
+    is_bare = cell.rlike(_BARE_INTEGER)
+    truncated = _as_double(cell, cell).try_cast("decimal(38, 18)").try_cast("long")
+    return F.coalesce(F.when(is_bare, cell.try_cast("long")).otherwise(truncated), F.lit(0))
 
 
 def _number(cell: Column, undecorated: Column) -> Column:
-    # Most cells are bare digits, which need no cleaning.
-    digits = F.when(cell.rlike(_BARE_NUMBER), cell)
-    value = digits.when(undecorated.rlike(_NUMBER), F.regexp_extract(undecorated, _NUMBER, 1)).cast("double")
+    value = _as_double(cell, undecorated)
     # Only a finite value minus itself is 0. Naming it twice also makes Spark parse the cell just once.
     return F.when(value - value == 0, value)
+
+
+def _as_double(cell: Column, undecorated: Column) -> Column:
+    # Most cells are bare digits, which need no cleaning.
+    digits = F.when(cell.rlike(_BARE_NUMBER), cell)
+    return digits.when(undecorated.rlike(_NUMBER), F.regexp_extract(undecorated, _NUMBER, 1)).cast("double")

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets Spark's CSV reader take GB18030.
     "spark.sql.legacy.javaCharsets": "true",
+    # Recording the Python line behind every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -43,12 +43,12 @@ class BatchTable:
         return [label.removeprefix("batch-") for label in labels if label != _SNAPSHOT]
 
     def apply(self, batch: int | str, rows: DataFrame) -> bool:
-        """Store the rows of a batch. Does nothing and returns False if one of that name is already in."""
+        """Store a batch of already merged rows. Does nothing and returns False if one of that name is in."""
         if str(batch) in self.applied_batches():
             return False
         self._write(f"batch-{batch}", rows)
         if len(self._live_folders()) > self.max_pending:
-            self._write(_SNAPSHOT, self.merge(self._scan(self._live_folders())))
+            self._write(_SNAPSHOT, self.read())
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -56,11 +56,12 @@ class BatchTable:
 
         Rows are matched before they are merged, so match only on columns that a key never changes.
         """
-        rows = self._scan(self._live_folders())
+        folders = self._live_folders()
+        rows = self._scan(folders)
         if matching is not None:
             same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
             rows = rows.alias("stored").join(matching.distinct().alias("wanted"), same, "left_semi")
-        return self.merge(rows)
+        return self.merge(rows) if len(folders) > 1 else rows
 
     def batch_rows(self, batch: int | str) -> DataFrame:
         """The rows that were stored for one batch."""

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import empty_as_null
 from tallyhouse.operators.skew import spread
 from tallyhouse.schema import DETAIL_FIELDS, DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_FIELDS, ORDER_LEVEL_REQUIRED
 from tallyhouse.sources import delimited
@@ -117,8 +118,9 @@ def read_records(files: DataFrame, fields: Sequence[str], keep: Sequence[str] =
 
 def picked_cells(records: DataFrame, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """``fields`` taken from each record's ``cells`` by its file's ``positions``; null if empty or not there."""
-    cells = [f"nullif(get(cells, positions[{place}]), '') AS {name}" for place, name in enumerate(fields)]
-    return records.selectExpr("file_id", "bigint(record_no) AS record_no", *cells, *keep)
+    picked = records.withColumn("picked", F.transform("positions", lambda place: empty_as_null(F.get("cells", place))))
+    columns = [f"get(picked, {place}) AS {name}" for place, name in enumerate(fields)]
+    return picked.selectExpr("file_id", "bigint(record_no) AS record_no", *columns, *keep)
 
 
 def _listed(fields: Column) -> Column:
