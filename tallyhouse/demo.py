@@ -64,7 +64,8 @@ class DemoShop:
         traffic = stored(matching_traffic(clean_orders(sheet), self.seed), f"{folder}/traffic_counts.parquet")
         catalog = stored(self.product_master(spark), f"{folder}/product_master.parquet")
         rows = {"order_sheet": sheet.count(), "traffic_counts": traffic.count(), "product_master": catalog.count()}
-        manifest = {"notice": "Invented data.", **asdict(self), "rows": rows, "repeats": rows["order_sheet"] - self.orders}
+        repeats = rows["order_sheet"] - self.orders
+        manifest = {"notice": "Invented data.", **asdict(self), "rows": rows, "repeats": repeats}
         write_json(spark, f"{folder}/manifest.json", manifest)
         return manifest
 

@@ -23,16 +23,22 @@ class DetailAnalysis:
     traffic: DataFrame
     catalog: DataFrame
 
+    @property
+    def buyers(self) -> DataFrame:
+        """Valid orders and spend per buyer."""
+        return customers.buyer_totals(self.orders)
+
     def table(self, name: str) -> DataFrame:
         """One of the :data:`RESULT_TABLES`."""
         return RESULT_TABLES[name](self)
 
     def summary(self) -> DataFrame:
         """The ten leading metrics with their definitions. One without a value says what it lacks."""
+        shipping = fulfilment.with_lags(self.orders).agg(*fulfilment.fulfilment_measures())
         figures = side_by_side(
             self.table("headline_kpis"),
             self.table("traffic_funnel").select("order_rate"),
-            fulfilment.with_lags(self.orders).agg(*fulfilment.fulfilment_measures()).select("late_rate", "overdue_rate"),
+            shipping.select("late_rate", "overdue_rate"),
             self.table("sell_through").select("sell_through_rate"),
             self.table("repurchase_summary").select("repeat_rate"),
         )
@@ -61,9 +67,9 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "refunds_by_channel": lambda data: refunds.refunds_by_channel(data.orders),
     "refund_reasons": lambda data: refunds.refund_reasons(data.orders),
     "rfm_segments": lambda data: rfm.rfm_segments(rfm.rfm_customers(data.orders)),
-    "repurchase_summary": lambda data: customers.repurchase_summary(customers.buyer_totals(data.orders)),
-    "purchase_frequency_buckets": lambda data: customers.purchase_frequency_buckets(customers.buyer_totals(data.orders)),
-    "customer_concentration": lambda data: customers.customer_concentration(customers.buyer_totals(data.orders)),
+    "repurchase_summary": lambda data: customers.repurchase_summary(data.buyers),
+    "purchase_frequency_buckets": lambda data: customers.purchase_frequency_buckets(data.buyers),
+    "customer_concentration": lambda data: customers.customer_concentration(data.buyers),
     "customer_acquisition": lambda data: customers.customer_acquisition(data.orders),
     "traffic_funnel": lambda data: traffic.traffic_funnel(data.traffic),
     "traffic_channel_quality": lambda data: traffic.traffic_channel_quality(data.traffic, data.orders),

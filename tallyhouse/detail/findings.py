@@ -77,7 +77,11 @@ def report_highlights(channels: DataFrame, categories: DataFrame, traffic: DataF
     converting = traffic.where(is_known("channel") & F.isnotnull("order_rate"))
     return stacked(
         [
-            _findings(channels, top_channel=_highest("channel", "gmv_share"), best_aov_channel=_highest("channel", "aov")),
+            _findings(
+                channels,
+                top_channel=_highest("channel", "gmv_share"),
+                best_aov_channel=_highest("channel", "aov"),
+            ),
             _findings(
                 categories,
                 top_category=_highest("category", "gmv_share"),

@@ -74,7 +74,8 @@ def raw_quality_profile(sheet: DataFrame) -> DataFrame:
     flags = defect_flags(sheet, PROFILED_DEFECTS)
     defects = flags.agg(F.count("*").alias("row_count"), *[F.count_if(name).alias(name) for name in PROFILED_DEFECTS])
     # Counted apart from the defects, so that only the ids are shuffled.
-    ids = sheet.select("order_id").distinct().agg(F.count("order_id").alias("unique_orders"), F.count("*").alias("kept"))
+    distinct_ids = sheet.select("order_id").distinct()
+    ids = distinct_ids.agg(F.count("order_id").alias("unique_orders"), F.count("*").alias("kept"))
     duplicate_rows = (F.col("row_count") - F.col("kept")).alias("duplicate_rows")
     return side_by_side(defects, ids).select("row_count", "unique_orders", duplicate_rows, *PROFILED_DEFECTS)
 
@@ -142,8 +143,6 @@ def metric_availability(orders: DataFrame, traffic: DataFrame, catalog: DataFram
     )
     topics = {topic: (topic, F.lit(reason)) for topic, reason in UNAVAILABLE_BECAUSE.items()}
     available = F.col("support_rows") > 0
-    return (
-        side_by_side(*counts)
-        .select(as_rows(("topic", "support_rows", "reason"), topics))
-        .select("topic", "support_rows", available.alias("available"), F.when(~available, F.col("reason")).alias("reason"))
-    )
+    reason = F.when(~available, F.col("reason")).alias("reason")
+    rows = side_by_side(*counts).select(as_rows(("topic", "support_rows", "reason"), topics))
+    return rows.select("topic", "support_rows", available.alias("available"), reason)

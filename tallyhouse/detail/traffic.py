@@ -45,8 +45,8 @@ def traffic_channel_quality(traffic: DataFrame, orders: DataFrame) -> DataFrame:
 
     GMV shares are of all valid orders, so they stop short of 1 if a selling channel reports no traffic.
     """
-    both = stacked([traffic, valid_orders(orders).select("channel", "amount")])
-    channels = both.groupBy("channel").agg(*_step_totals(), total("amount").alias("gmv"), F.count("day").alias("reports"))
+    both = stacked([traffic, valid_orders(orders).select("channel", "amount")]).groupBy("channel")
+    channels = both.agg(*_step_totals(), total("amount").alias("gmv"), F.count("day").alias("reports"))
     shares = channels.withColumns({"exposure_share": report_share("exposure"), "gmv_share": report_share("gmv")})
     return shares.where("reports > 0").select(
         "channel",
@@ -61,7 +61,8 @@ def traffic_channel_quality(traffic: DataFrame, orders: DataFrame) -> DataFrame:
 
 def traffic_cell_reconciliation(traffic: DataFrame, orders: DataFrame) -> DataFrame:
     """Orders per day and channel as the channel reports them and as the order sheet has them."""
-    placed = orders.where(is_attributable()).select(day_of("order_ts").alias("day"), "channel", F.lit(1).alias("placed"))
+    placed = orders.where(is_attributable())
+    placed = placed.select(day_of("order_ts").alias("day"), "channel", F.lit(1).alias("placed"))
     cells = stacked([traffic, placed]).groupBy("day", "channel")
     cells = cells.agg(
         F.count("orders").alias("traffic_rows"),

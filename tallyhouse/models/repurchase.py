@@ -20,7 +20,7 @@ def repurchase_propensity(orders: DataFrame, start: date, horizon_days: int = 90
     to ``start``. Nothing later affects it. ``ordered_again`` shows what then happened.
     """
     day = F.col("day")
-    purchases = dated_purchases(orders).select("user_id", F.datediff(day_of("order_ts"), day_literal(start)).alias("day"))
+    purchases = dated_purchases(orders).withColumn("day", F.datediff(day_of("order_ts"), day_literal(start)))
     customers = purchases.groupBy("user_id").agg(
         F.count_if(day < 0).alias("past_orders"),
         F.bool_or(day.between(0, horizon_days - 1)).alias("ordered_again"),

@@ -29,7 +29,13 @@ def weighted_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.repartition(tasks, *columns).sortWithinPartitions(*columns)
 
 
-def with_probability(examples: DataFrame, rows: DataFrame, features: Sequence[str], outcome: str, name: str) -> DataFrame:
+def with_probability(
+    examples: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str],
+    outcome: str,
+    name: str,
+) -> DataFrame:
     """Add to ``rows`` the probability of ``outcome``, learned from ``examples``, as the column ``name``.
 
     Text and boolean features are categories and numeric ones are slopes; null and unseen values add

@@ -35,7 +35,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
         frequent = checkpointed(counts.agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets))
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
         extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        branches = _grown(branches.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "extensions")))
+        pruned = branches.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "extensions"))
+        branches = _grown(pruned)
     return stacked(levels)
 
 

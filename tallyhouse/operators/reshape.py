@@ -29,5 +29,9 @@ def as_rows(columns: Sequence[str], rows: Mapping[str, Sequence[Column | str]])
 
     The first of ``columns`` takes a key of ``rows``, and the others take that key's values.
     """
-    layout = [[F.lit(label), *[F.col(v) if isinstance(v, str) else v for v in values]] for label, values in rows.items()]
-    return F.inline(F.array(*[F.struct(*[v.alias(name) for name, v in zip(columns, row)]) for row in layout]))
+
+    def row(label: str, values: Sequence[Column | str]) -> Column:
+        cells = [F.lit(label), *[F.col(value) if isinstance(value, str) else value for value in values]]
+        return F.struct(*[cell.alias(name) for name, cell in zip(columns, cells, strict=True)])
+
+    return F.inline(F.array(*[row(label, values) for label, values in rows.items()]))

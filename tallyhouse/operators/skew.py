@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
+HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+# Shares reach their tasks by hash, so they must be many and small to even out.
+_SHARES_PER_HOT_ROWS = 8
+_MAX_SHARES = 1_000_000
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -23,7 +26,7 @@ def salted_lookup(
     key: str,
     frequency: str,
     spread_by: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``lookup``, with its columns added. Null keys match each other.
 
@@ -32,8 +35,9 @@ def salted_lookup(
     ``spread_by``, and each share meets its own copy of the lookup row. Only the most frequent keys are
     broadcast for this; any other is joined whole, and can hold no more than a ten-thousandth of the rows.
     """
-    frequent = lookup.where(F.col(frequency) > rows_per_salt).orderBy(F.desc(frequency), key).limit(MAX_HOT_KEYS)
-    hot = frequent.select(F.col(key).alias("_hot_key"), F.ceil(F.col(frequency) / rows_per_salt).alias("_salts"))
+    frequent = lookup.where(F.col(frequency) > hot_rows).orderBy(F.desc(frequency), key).limit(MAX_HOT_KEYS)
+    salts = F.ceil(F.col(frequency) / hot_rows * _SHARES_PER_HOT_ROWS)
+    hot = frequent.select(F.col(key).alias("_hot_key"), F.least(salts, F.lit(_MAX_SHARES)).alias("_salts"))
 
     def with_salts(table: DataFrame) -> DataFrame:
         marked = table.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")

@@ -91,7 +91,10 @@ def payment_lag(orders: DataFrame) -> DataFrame:
     timed = orders.where("order_ts IS NOT NULL AND pay_ts IS NOT NULL")
     lags = checkpointed(timed.groupBy(_hours_to_payment().alias("hours")).agg(F.count("*").alias("orders")))
     negative = F.col("hours") < 0
-    counts = lags.agg(total("orders").alias("timed_orders"), total(F.when(negative, F.col("orders"))).alias("negative_lags"))
+    counts = lags.agg(
+        total("orders").alias("timed_orders"),
+        total(F.when(negative, F.col("orders"))).alias("negative_lags"),
+    )
     quantiles = exact_quantiles(lags.where(~negative), "hours", "orders", {"median_hours": 0.5, "p90_hours": 0.9})
     return side_by_side(counts, quantiles)
 

@@ -19,6 +19,8 @@ from tallyhouse.sources.tables import SCHEMAS, read_optional_table, read_table
 
 log = logging.getLogger(__name__)
 
+CompanionReader = Callable[[str], DataFrame | None]
+
 _COMPANIONS = {"traffic_counts": load_traffic, "product_master": load_catalog}
 
 
@@ -31,7 +33,7 @@ class DetailInputs:
     catalog: DataFrame
 
     @classmethod
-    def of(cls, sheet: DataFrame, read_companion: Callable[[str], DataFrame | None] = lambda name: None) -> "DetailInputs":
+    def of(cls, sheet: DataFrame, read_companion: CompanionReader = lambda name: None) -> "DetailInputs":
         """``read_companion`` gives the raw ``traffic_counts`` or ``product_master``, or None.
 
         A companion that is absent or malformed is skipped with a message; the sheet alone still has value.
@@ -49,7 +51,7 @@ class DetailInputs:
         return DetailAnalysis(self.sheet, orders, self.traffic, self.catalog)
 
 
-def _companion(spark: SparkSession, name: str, read: Callable[[str], DataFrame | None]) -> DataFrame:
+def _companion(spark: SparkSession, name: str, read: CompanionReader) -> DataFrame:
     load = _COMPANIONS[name]
     try:
         if (raw := read(name)) is not None:

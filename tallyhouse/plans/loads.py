@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import CLEAN_COLUMNS, typed_rows
 from tallyhouse.detail.products import load_catalog
-from tallyhouse.functions.times import day_literal, day_of
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators.reshape import empty_table
 from tallyhouse.schema import CATALOG_FIELDS
 from tallyhouse.sinks.batch_tables import BatchTable
@@ -40,9 +40,8 @@ class DeliveredTable:
 
         A quarter is loaded once, so pass only quarters that are complete.
         """
-        entries = self._entries(raw)
-        for name, quarter in _quarters(entries):
-            self.table.apply(name, self.table.merge(quarter))
+        for name, entries in _quarters(self._entries(raw)):
+            self.table.apply(name, self.table.merge(entries))
         return self.table.read()
 
 
@@ -76,8 +75,8 @@ def _merge_products(entries: DataFrame) -> DataFrame:
 
 
 def _quarters(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Each calendar quarter of ``received_at`` with its rows, as a range that the scan can skip to."""
-    received = F.col("received_at")
-    for (first_day,) in sorted(rows.select(F.trunc(day_of("received_at"), "quarter")).distinct().collect()):
-        start, end = (F.add_months(day_literal(first_day), months).cast("timestamp_ntz") for months in (0, 3))
-        yield f"{first_day.year}Q{(first_day.month + 2) // 3}", rows.where((received >= start) & (received < end))
+    """Each calendar quarter of ``received_at``, named like ``2024Q3``, with its rows."""
+    day = day_of("received_at")
+    quarter = (F.year(day), F.quarter(day))
+    for year, number in sorted(rows.select(*quarter).distinct().collect()):
+        yield f"{year}Q{number}", rows.where((quarter[0] == year) & (quarter[1] == number))

@@ -31,18 +31,20 @@ def run_upload_analysis(upload: DataFrame, output_dir: str, view: View = EVERYTH
         jobs = {
             "quality_profile": lambda: as_records(publication.table("quality_profile", quality_profile(upload))),
             "figures": lambda: publication.table("headline_figures", figures),
-            "channels": lambda: publication.embed("channels", metrics.channel_refunds(lines).orderBy(F.desc("gmv"))),
+            "channels": lambda: publication.embed("channels", metrics.refunds_and_gmv(lines).orderBy(F.desc("gmv"))),
             "top_products": lambda: as_records(metrics.top_products(lines).orderBy("gmv_rank")),
             "rfm_segments": lambda: as_records(metrics.rfm_segments(lines).orderBy(F.desc("gmv"))),
         }
         done = concurrently(upload.sparkSession, jobs)
-        summary = {"filters": asdict(view), **done, "figures": as_record(done["figures"]), "unavailable": _unavailable(upload)}
-        publication.json("summary.json", summary)
+        summary = {"filters": asdict(view), **done, "figures": as_record(done["figures"])}
+        publication.json("summary.json", {**summary, "unavailable": _unavailable(upload)})
     return RunResult(publication.folder, done["figures"])
 
 
 def _unavailable(upload: DataFrame) -> Record:
     """The analyses that this upload does not allow, each with the reason."""
-    lacking = {name: [field for field in fields if field not in upload.columns] for name, fields in ANALYSES.items()}
-    reasons = {name.removeprefix("can_"): f"The upload lacks {', '.join(fields)}." for name, fields in lacking.items() if fields}
-    return {**_NEEDS_A_COMPANION, **reasons}
+    reasons = dict(_NEEDS_A_COMPANION)
+    for analysis, fields in ANALYSES.items():
+        if lacking := [field for field in fields if field not in upload.columns]:
+            reasons[analysis.removeprefix("can_")] = f"The upload lacks {', '.join(lacking)}."
+    return reasons

@@ -14,12 +14,13 @@ from tallyhouse.detail.sales import headline_kpis
 from tallyhouse.detail.traffic import traffic_funnel
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.reshape import side_by_side, stacked
-from tallyhouse.order_level.metrics import headline_figures
+from tallyhouse.order_level import metrics as order_level
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.outcome import RunResult, verdict
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.publication import Publication, as_record, as_records
-from tallyhouse.storage import checkpointed
+from tallyhouse.storage import checkpointed, stored
+from tallyhouse.upload import metrics as upload
 from tallyhouse.views import View
 
 VIEW_FIGURES = (
@@ -52,13 +53,10 @@ def run_filtered_views(inputs: DetailInputs, views: Sequence[View], output_dir:
             effective = view.without_defaults(*full_range)
             orders = all_orders.where(effective.keeps("channel"))
             traffic = all_traffic.where(effective.keeps("channel", time="day"))
-            jobs[view.name, "money"] = partial(_money_checks, orders)
-            jobs[view.name, "figures"] = partial(_publish_figures, publication, view, orders, traffic)
-            jobs[view.name, "csv"] = partial(publication.csv, f"{view.name}/orders_csv", orders)
-        done = concurrently(spark, jobs)
-        passed = [_publish_record(publication, view, done[view.name, "figures"], done[view.name, "money"]) for view in views]
-    summary = stacked(done[view.name, "figures"].select("view_name", *VIEW_FIGURES) for view in views)
-    return RunResult(publication.folder, summary, all(passed))
+            jobs[view.name] = partial(_publish_view, publication, view, orders, traffic)
+        results = concurrently(spark, jobs).values()
+    summary = stacked(result.summary for result in results)
+    return RunResult(publication.folder, summary, all(result.passed for result in results))
 
 
 def order_level_views(orders: DataFrame, views: Sequence[View]) -> DataFrame:
@@ -68,13 +66,52 @@ def order_level_views(orders: DataFrame, views: Sequence[View]) -> DataFrame:
     """
     orders = checkpointed(orders)
     return stacked(
-        headline_figures(orders.where(view.keeps("province", undated=True))).select(F.lit(view.name).alias("view_name"), "*")
+        _labelled(view, order_level.headline_figures(orders.where(view.keeps("province", undated=True))))
         for view in views
     )
 
 
-def _publish_figures(publication: Publication, view: View, orders: DataFrame, traffic: DataFrame) -> DataFrame:
-    figures = side_by_side(
+def upload_views(lines: DataFrame, traffic: DataFrame, views: Sequence[View]) -> DataFrame:
+    """The headline figures of an upload and the traffic funnel for each view, whose choices are channels.
+
+    Undated lines pass every window, and an empty choice keeps nothing.
+    """
+    lines, traffic = stored(lines), checkpointed(traffic)
+
+    def figures(view: View) -> DataFrame:
+        funnel = traffic_funnel(traffic.where(view.keeps("channel", time="day")))
+        return side_by_side(
+            upload.headline_figures(lines.where(view.keeps("channel", undated=True))),
+            funnel.selectExpr("exposure", "visitors", "carts", "orders AS traffic_orders", "order_rate"),
+        )
+
+    return stacked(_labelled(view, figures(view)) for view in views)
+
+
+def _publish_view(publication: Publication, view: View, orders: DataFrame, traffic: DataFrame) -> RunResult:
+    jobs = {
+        "reconciliation": lambda: as_records(gmv_reconciliation(orders)),
+        "figures": lambda: publication.table(f"{view.name}/figures", _figures(orders, traffic)),
+        "csv": lambda: publication.csv(f"{view.name}/orders_csv", orders),
+    }
+    done = concurrently(publication.spark, jobs)
+    figures = as_record(done["figures"])
+    reconciled = {check["check_name"]: check["passed"] for check in done["reconciliation"]}
+    checks = {
+        "price": reconciled["price_times_quantity"],
+        "channel": reconciled["channel"],
+        "month": reconciled["month"],
+        "traffic": figures["traffic_orders"] == figures["attributable_orders"] if figures["traffic_rows"] else None,
+        "fulfilment": figures["funnel_narrows"] if figures["rows_with_ship_ts"] else None,
+    }
+    verdicts = {name: verdict(passed) for name, passed in checks.items()}
+    publication.json(f"{view.name}/view.json", {"filters": asdict(view), "figures": figures, "checks": verdicts})
+    summary = _labelled(view, done["figures"].select(*VIEW_FIGURES))
+    return RunResult(publication.path(view.name), summary, False not in checks.values())
+
+
+def _figures(orders: DataFrame, traffic: DataFrame) -> DataFrame:
+    return side_by_side(
         orders.agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_dated()).alias("undated_rows"),
@@ -86,21 +123,7 @@ def _publish_figures(publication: Publication, view: View, orders: DataFrame, tr
         traffic.agg(F.count("*").alias("traffic_rows")),
         traffic_funnel(traffic).selectExpr("visitors", "orders AS traffic_orders", "order_rate"),
     )
-    return publication.table(f"{view.name}/figures", figures.withColumn("view_name", F.lit(view.name)))
 
 
-def _money_checks(orders: DataFrame) -> dict[str, bool]:
-    checks = {check["check_name"]: check["passed"] for check in as_records(gmv_reconciliation(orders))}
-    return {"price": checks["price_times_quantity"], "channel": checks["channel"], "month": checks["month"]}
-
-
-def _publish_record(publication: Publication, view: View, stored_figures: DataFrame, money: dict[str, bool]) -> bool:
-    figures = as_record(stored_figures)
-    checks = {
-        **money,
-        "traffic": figures["traffic_orders"] == figures["attributable_orders"] if figures["traffic_rows"] else None,
-        "fulfilment": figures["funnel_narrows"] if figures["rows_with_ship_ts"] else None,
-    }
-    verdicts = {name: verdict(passed) for name, passed in checks.items()}
-    publication.json(f"{view.name}/view.json", {"filters": asdict(view), "figures": figures, "checks": verdicts})
-    return False not in checks.values()
+def _labelled(view: View, figures: DataFrame) -> DataFrame:
+    return figures.select(F.lit(view.name).alias("view_name"), "*")

@@ -7,6 +7,8 @@ from tallyhouse.queries.inputs import header_aliases
 from tallyhouse.sources import order_files, upload_files
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_work_folder
+from tallyhouse.upload.cleaning import clean_lines
+from tallyhouse.upload.metrics import refunds_and_gmv
 
 
 def order_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +47,11 @@ def read_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_files.upload_records(read_table(spark, data_dir, "order_files"), header_aliases(spark, data_dir))
 
 
+def upload_file_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, refunds and GMV of each file that is usable as an upload, analysed on its own."""
+    lines = read_upload_files(spark, data_dir).withColumnRenamed("record_no", "row_no")
+    return refunds_and_gmv(clean_lines(lines, within=["file_id"]), by="file_id")
+
+
 def _routed(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_files.route_files(read_table(spark, data_dir, "order_files"), header_aliases(spark, data_dir))

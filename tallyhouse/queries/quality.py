@@ -27,7 +27,8 @@ def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleaning removed and what stays unresolved. Also published as JSON with the rules."""
-    return publish_cleaning_log(read_table(spark, data_dir, "order_sheet"), new_work_folder(spark, "cleaning-log")).summary
+    sheet = read_table(spark, data_dir, "order_sheet")
+    return publish_cleaning_log(sheet, new_work_folder(spark, "cleaning-log")).summary
 
 
 def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,21 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.detail import products, traffic
+from tallyhouse.plans.entry_points import analyse_upload
 from tallyhouse.plans.exports import export_upload_view
-from tallyhouse.plans.upload_run import run_upload_analysis
+from tallyhouse.plans.view_run import upload_views
 from tallyhouse.queries.inputs import load_catalog, load_traffic, upload_clean_lines
 from tallyhouse.schema import UNKNOWN
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import new_work_folder
 from tallyhouse.upload import baskets, cleaning, metrics
-from tallyhouse.views import View
+from tallyhouse.views import EVERYTHING, View
 
-EXPORTED_VIEW = View("second_half", date(2024, 7, 1), date(2024, 12, 31), choices=("雀屿购", "萤汀直播", UNKNOWN))
+SECOND_HALF = View("second_half", date(2024, 7, 1), date(2024, 12, 31), choices=("雀屿购", "萤汀直播", UNKNOWN))
 
 
 def upload_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole upload run; returns its sales, refund and fulfilment figures."""
-    return run_upload_analysis(read_table(spark, data_dir, "upload_lines"), new_work_folder(spark, "upload-run")).summary
+    return analyse_upload(spark, data_dir, new_work_folder(spark, "upload-run")).summary
 
 
 def upload_status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def upload_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_channel_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV and refund rate per channel, counting a multi-line order once."""
-    return metrics.channel_refunds(upload_clean_lines(spark, data_dir))
+    return metrics.refunds_and_gmv(upload_clean_lines(spark, data_dir))
 
 
 def upload_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +83,15 @@ def upload_traffic_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.traffic_channel_quality(load_traffic(spark, data_dir), upload_clean_lines(spark, data_dir))
 
 
+def upload_filtered_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload's figures and the traffic funnel, unfiltered and for three channels in the second half of 2024."""
+    return upload_views(upload_clean_lines(spark, data_dir), load_traffic(spark, data_dir), [EVERYTHING, SECOND_HALF])
+
+
 def upload_filtered_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of three channels in the second half of 2024, as read back from their CSV export."""
     upload = read_table(spark, data_dir, "upload_lines")
-    lines = export_upload_view(upload, EXPORTED_VIEW, new_work_folder(spark, "upload-export")).summary
+    lines = export_upload_view(upload, SECOND_HALF, new_work_folder(spark, "upload-export")).summary
     shown = ("order_id", "order_ts", "channel", "product_name", "quantity", "stated_amount", "status", "refund_reason")
     return lines.withColumnRenamed("amount", "stated_amount").select("row_no", *shown)
 

@@ -21,6 +21,7 @@ class BatchTable:
     ``merge`` folds the rows of one key into one. It must give the same result however the rows are
     grouped, so that storing a batch costs only as much as the batch, however large the table is.
     Reading merges the folders; once there are too many, the result is saved as the next snapshot.
+    Without ``merge``, batches are simply appended.
     """
 
     def __init__(
@@ -28,7 +29,7 @@ class BatchTable:
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
         max_pending: int = MAX_PENDING_BATCHES,
     ):
         self.spark = spark
@@ -47,7 +48,7 @@ class BatchTable:
         if str(batch) in self.applied_batches():
             return False
         self._write(f"batch-{batch}", rows)
-        if len(self._live_folders()) > self.max_pending:
+        if self.merge and len(self._live_folders()) > self.max_pending:
             self._write(_SNAPSHOT, self.read())
         return True
 
@@ -61,7 +62,7 @@ class BatchTable:
         if matching is not None:
             same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
             rows = rows.alias("stored").join(matching.distinct().alias("wanted"), same, "left_semi")
-        return self.merge(rows) if len(folders) > 1 else rows
+        return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
     def batch_rows(self, batch: int | str) -> DataFrame:
         """The rows that were stored for one batch."""
@@ -74,7 +75,9 @@ class BatchTable:
         return folders[max(snapshots, default=0) :]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else empty_table(self.spark, self.schema)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, label: str, rows: DataFrame) -> None:
         writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -67,7 +67,7 @@ class Publication:
 
     def embed(self, name: str, rows: DataFrame, max_rows: int = MAX_EMBEDDED_ROWS) -> list[Record] | Record:
         """A table for use in a JSON document: its rows, or if it is too long, where all of it is stored."""
-        head = as_records(rows, max_rows + 1)
+        head = _first_records(rows, max_rows + 1)
         if len(head) <= max_rows:
             return head
         location = f"attachments/{name}"
@@ -87,12 +87,19 @@ def write_json(spark: SparkSession, target: str, document: Record) -> None:
     write_text(spark, target, json.dumps(document, ensure_ascii=False, indent=2, default=str) + "\n")
 
 
-def as_records(rows: DataFrame, limit: int = MAX_EMBEDDED_ROWS) -> list[Record]:
-    """Up to ``limit`` rows as JSON values, for tables whose length is fixed by their definition."""
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return [json.loads(text) for (text,) in rows.limit(limit).select(as_json).collect()]
+def as_records(rows: DataFrame, max_rows: int = MAX_EMBEDDED_ROWS) -> list[Record]:
+    """The rows as JSON values, for a table whose length is fixed by its definition."""
+    records = _first_records(rows, max_rows + 1)
+    if len(records) > max_rows:
+        raise ValueError(f"Expected at most {max_rows} rows.")
+    return records
 
 
 def as_record(row: DataFrame) -> Record | None:
     """A table of at most one row as a JSON value."""
-    return next(iter(as_records(row, 1)), None)
+    return next(iter(as_records(row, max_rows=1)), None)
+
+
+def _first_records(rows: DataFrame, count: int) -> list[Record]:
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return [json.loads(text) for (text,) in rows.limit(count).select(as_json).collect()]

@@ -32,7 +32,8 @@ def route_files(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
     comma = F.lit(",")
     header = delimited.first_record(F.col("text"), comma, skip_empty_lines=True)
     decoded = delimited.with_text(files).withColumns({"delimiter": comma, "header": header})
-    unreadable = F.when(~F.col("file_name").rlike(r"(?i)\.csv\z"), "bad_suffix").when(F.isnull("encoding"), "bad_encoding")
+    is_csv = F.col("file_name").rlike(r"(?i)\.csv\z")
+    unreadable = F.when(~is_csv, "bad_suffix").when(F.isnull("encoding"), "bad_encoding")
     return with_outcome(
         decoded.withColumn("headers", delimited.cells(F.col("header"), comma)),
         aliases,

@@ -6,7 +6,7 @@ The result has a text column for each field that the export gives, and a ``row_n
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import ranked
@@ -67,8 +67,10 @@ class CsvExport:
             raise ValueError(f"{self.path} has several columns for one field: {', '.join(rivals)}")
         # Spark renames blank and repeated headers, and can compare the parts' headers only without those.
         distinct_headers = len({header.lower() for header in self.headers if header}) == len(self.headers)
-        records = self.spark.read.options(**self.options, header=True, enforceSchema=not distinct_headers).csv(self.path)
-        cells = [F.col(_quoted(records.columns[fields.index(field)])).alias(field) for field in dict.fromkeys(fields) if field]
+        reader = self.spark.read.options(**self.options, header=True, enforceSchema=not distinct_headers)
+        records = reader.csv(self.path)
+        columns = {field: records.columns[fields.index(field)] for field in fields if field}
+        cells = [F.col(_quoted(column)).alias(field) for field, column in columns.items()]
         return stored(_numbered(records, cells))
 
 
@@ -107,7 +109,7 @@ def _read_workbook(spark: SparkSession, path: str, aliases: HeaderAliases) -> tu
     return book.outcome, records.drop("file_id").withColumnRenamed("record_no", "row_no")
 
 
-def _numbered(records: DataFrame, cells: list) -> DataFrame:
+def _numbered(records: DataFrame, cells: list[Column]) -> DataFrame:
     """The ``cells`` with a row number that rises with the file name and the position in the file."""
     block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
     blocks = ranked(records.select(block).distinct(), ["block"], "block_no")

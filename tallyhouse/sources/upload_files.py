@@ -30,7 +30,7 @@ ANALYSES = {
 
 def upload_headers(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
     """One row per header cell, with the field it gives and whether another column gives it too."""
-    delimiter_names = F.create_map(*[F.lit(part) for name, sign in delimited.DELIMITERS.items() for part in (sign, name)])
+    delimiter_names = F.map_from_arrays(F.lit([*delimited.DELIMITERS.values()]), F.lit([*delimited.DELIMITERS]))
     field = F.get("fields", "place")
     rivals = F.size("fields") - F.size(F.array_remove("fields", field))
     columns = F.posexplode(F.when(F.col("header") != "", F.col("headers"))).alias("place", "cell")
@@ -53,7 +53,8 @@ def upload_acceptance(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
     """Each file's ``verdict`` as an upload and, if it is accepted, the analyses that its columns allow."""
     accepted = F.col("verdict") == ACCEPTED
     allowed = [F.when(accepted, _gives(*fields)).alias(analysis) for analysis, fields in ANALYSES.items()]
-    return _judged(files, aliases).select("file_id", F.array_size("data").cast("long").alias("data_rows"), "verdict", *allowed)
+    data_rows = F.array_size("data").cast("long").alias("data_rows")
+    return _judged(files, aliases).select("file_id", data_rows, "verdict", *allowed)
 
 
 def upload_records(files: DataFrame, aliases: HeaderAliases) -> DataFrame:

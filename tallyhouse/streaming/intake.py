@@ -1,6 +1,5 @@
 """Taking in order files as they arrive."""
 
-import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +28,7 @@ class FileIntake(StreamJob):
         self._aliases = aliases
         no_files = self.transform(empty_table(spark, SCHEMAS["order_files"]))
         self._tables = {
-            name: BatchTable(spark, f"{folder}/{name}", content(no_files).schema, lambda rows: rows, max_pending=sys.maxsize)
+            name: BatchTable(spark, f"{folder}/{name}", content(no_files).schema)
             for name, content in _CONTENTS.items()
         }
 
@@ -46,7 +45,7 @@ class FileIntake(StreamJob):
 
     def result(self) -> DataFrame:
         """Files, bytes and stored records per outcome."""
-        records = [self.table(profile).select(F.lit(profile).alias("outcome"), "record_no") for profile in (DETAIL, ORDER_LEVEL)]
+        records = [self.table(profile).withColumn("outcome", F.lit(profile)) for profile in (DETAIL, ORDER_LEVEL)]
         outcomes = stacked([self.table(FILE_LOG).select("outcome", "bytes"), *records]).groupBy("outcome")
         return outcomes.agg(
             F.count("bytes").alias("files"), total("bytes").alias("total_bytes"), F.count("record_no").alias("records")

@@ -46,8 +46,9 @@ class OrderLedger:
         arrivals = stored(arrivals)
         held = self.orders(arrivals.select("order_id")).withColumn("sign", F.lit(-1))
         new, old = (rows.select(F.struct("*").alias(name)) for name, rows in (("new", arrivals), ("old", held)))
-        pairs = new.join(old, F.expr("new.order_id <=> old.order_id"), "left").where("old IS NULL OR new.row_no < old.row_no")
-        return pairs.select(F.inline(F.array_compact(F.array("new", "old"))))
+        pairs = new.join(old, F.expr("new.order_id <=> old.order_id"), "left")
+        winners = pairs.where("old IS NULL OR new.row_no < old.row_no")
+        return winners.select(F.inline(F.array_compact(F.array("new", "old"))))
 
     def _cancel_out(self, entries: DataFrame) -> DataFrame:
         return entries.groupBy(*self.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")

@@ -66,7 +66,8 @@ class LateShipmentAlerts(StreamJob):
         self._weeks.add(batch, increments)
 
         weeks = self._weeks.changed_rows(batch).withColumn("late_rate", ratio("late_orders", "shipped_orders"))
-        weeks = weeks.withColumn("active", (F.col("shipped_orders") >= MIN_SHIPMENTS) & (F.col("late_rate") > LATE_LINE))
+        is_alarming = (F.col("shipped_orders") >= MIN_SHIPMENTS) & (F.col("late_rate") > LATE_LINE)
+        weeks = weeks.withColumn("active", is_alarming)
         withdrawn = weeks.where("NOT active").join(self.result(), self._alerts.keys, "left_semi")
         self._alerts.upsert(batch, weeks.where("active").unionByName(withdrawn))
 
@@ -93,7 +94,8 @@ class TrafficConservation(StreamJob):
         placed = entries.select(month_of("order_ts").alias("report_month"), "channel", "sign")
         both = stacked([reported, placed]).groupBy("report_month", "channel")
         # The traffic side stays null until a row reports it, which tells "no report" from a reported 0.
-        self._months.add(batch, both.agg(F.sum("orders").alias("traffic_orders"), total("sign").alias("attributable_orders")))
+        increments = both.agg(F.sum("orders").alias("traffic_orders"), total("sign").alias("attributable_orders"))
+        self._months.add(batch, increments)
 
     def result(self) -> DataFrame:
         difference = F.col("traffic_orders") - F.col("attributable_orders")

@@ -1,6 +1,6 @@
 """From raw uploaded lines to the clean line table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -79,27 +79,31 @@ def status_label(wording: Column) -> Column:
     return label
 
 
-def typed_lines(upload: DataFrame) -> DataFrame:
+def typed_lines(upload: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Every uploaded line, repeats included, with trimmed text, typed cells and a labelled status.
 
     Times and promises also keep their trimmed text, in ``<field>_text``.
     """
     if missing := missing_fields(upload.columns):
         raise MissingColumnsError("The upload", missing)
-    cells = with_absent_as_null(upload, DETAIL_FIELDS).select("row_no", *_typed_cells())
+    cells = with_absent_as_null(upload, DETAIL_FIELDS).select(*within, "row_no", *_typed_cells())
     return cells.withColumn("label", status_label(F.col("status"))).withColumns(_derived_cells()).drop("label")
 
 
-def distinct_lines(upload: DataFrame) -> DataFrame:
+def distinct_lines(upload: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The first of each set of typed lines that agree in every cell."""
-    return keep_first(_with_rounded_numbers(typed_lines(upload)), _LINE_IDENTITY)
+    return keep_first(_with_rounded_numbers(typed_lines(upload, within)), [*within, *_LINE_IDENTITY])
 
 
-def clean_lines(upload: DataFrame) -> DataFrame:
-    """The distinct lines with an amount, a validity flag and placeholders for blank dimensions."""
-    lines = distinct_lines(upload).withColumn("amount", F.expr("coalesce(unit_price * quantity, stated_amount)"))
+def clean_lines(upload: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The distinct lines with an amount, a validity flag and placeholders for blank dimensions.
+
+    ``within`` names columns that tell independent uploads apart, such as a file id.
+    """
+    amount = F.coalesce(F.col("unit_price") * F.col("quantity"), "stated_amount")
+    lines = distinct_lines(upload, within).withColumn("amount", amount)
     is_valid = F.isnotnull("amount") & ~F.col("status").isin(REFUNDED, CANCELLED, UNPAID)
-    return lines.withColumn("is_valid", is_valid).select(*CLEAN_COLUMNS).fillna(PLACEHOLDERS)
+    return lines.withColumn("is_valid", is_valid).select(*within, *CLEAN_COLUMNS).fillna(PLACEHOLDERS)
 
 
 def status_labels(upload: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ def quality_profile(upload: DataFrame) -> DataFrame:
         "missing_user_ids": F.isnull("user_id"),
     }
     repeats = _with_rounded_numbers(typed_lines(upload)).groupBy(*_LINE_IDENTITY)
-    repeats = repeats.agg(F.count("*").alias("copies"), *[F.count_if(flag).alias(name) for name, flag in defects.items()])
+    counts = [F.count_if(flag).alias(name) for name, flag in defects.items()]
+    repeats = repeats.agg(F.count("*").alias("copies"), *counts)
     tallies = repeats.agg(
         total("copies").alias("rows"),
         F.count_distinct("order_id").alias("unique_orders"),

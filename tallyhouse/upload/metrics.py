@@ -32,10 +32,15 @@ def headline_figures(lines: DataFrame) -> DataFrame:
     """One row on sales, refunds and fulfilment. An order can have both valid and refunded lines."""
     per_order = lines.groupBy("order_id").agg(F.max("is_valid").alias("valid"), F.max(is_refund()).alias("refunded"))
     order_counts = per_order.agg(
-        F.count("*").alias("orders"), F.count_if("valid").alias("valid_orders"), F.count_if("refunded").alias("refund_orders")
+        F.count("*").alias("orders"),
+        F.count_if("valid").alias("valid_orders"),
+        F.count_if("refunded").alias("refund_orders"),
     )
     line_sums = with_lags(lines).agg(
-        _valid_total("amount").alias("gmv"), _valid_total("quantity").alias("quantity"), refund_amount(), *fulfilment_measures()
+        _valid_total("amount").alias("gmv"),
+        _valid_total("quantity").alias("quantity"),
+        refund_amount(),
+        *fulfilment_measures(),
     )
     return side_by_side(order_counts, line_sums).select(
         "orders",
@@ -55,12 +60,12 @@ def headline_figures(lines: DataFrame) -> DataFrame:
     )
 
 
-def channel_refunds(lines: DataFrame) -> DataFrame:
-    """GMV and refund rate per channel. One refunded line makes a refunded order."""
-    per_order = lines.groupBy("channel", "order_id").agg(
+def refunds_and_gmv(lines: DataFrame, by: str = "channel") -> DataFrame:
+    """Refund rate and GMV per channel or other column. One refunded line makes a refunded order."""
+    per_order = lines.groupBy(by, "order_id").agg(
         F.max(is_refund()).alias("refunded"), refund_amount(), _valid_total("amount").alias("gmv")
     )
-    return per_order.groupBy("channel").agg(
+    return per_order.groupBy(by).agg(
         F.count("*").alias("orders"),
         F.count_if("refunded").alias("refund_orders"),
         ratio(F.count_if("refunded"), F.count("*")).alias("refund_rate"),
@@ -123,7 +128,9 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
     """Customers and GMV of all four RFM segments. Recency is rounded to the nearest day."""
     histories = dated_purchases(lines).groupBy("user_id")
     histories = histories.agg(
-        F.max("order_ts").alias("last_order"), F.count_distinct("order_id").alias("frequency"), F.sum("amount").alias("monetary")
+        F.max("order_ts").alias("last_order"),
+        F.count_distinct("order_id").alias("frequency"),
+        F.sum("amount").alias("monetary"),
     )
     customers = rfm.scored(checkpointed(histories), whole_days=lambda days: F.floor(days + 0.5))
     every_segment = lines.sparkSession.range(1).select(F.explode(F.lit(list(rfm.SEGMENTS))).alias("segment"))
@@ -205,5 +212,9 @@ def _brand_sums(product_sums: DataFrame, catalog: DataFrame) -> DataFrame:
     return (
         product_sums.join(brands, "label", "left")
         .groupBy(F.lit("brand").alias("dimension"), F.coalesce("brand", F.lit(UNKNOWN)).alias("label"))
-        .agg(F.sum("line_count").alias("line_count"), F.sum("amount").alias("amount"), F.min("first_row_no").alias("first_row_no"))
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.sum("amount").alias("amount"),
+            F.min("first_row_no").alias("first_row_no"),
+        )
     )

@@ -40,7 +40,8 @@ def tables(seed=7, size=900):
         return cell([*forms, time.isoformat()], ODD_TIMES)
 
     def order_id():
-        return "hot" if chance.random() < 1 / 3 else cell([f"{chance.randrange(size * 2):06d}"], [*BLANKS, " 000001"], 0.05)
+        ordinary = cell([f"{chance.randrange(size * 2):06d}"], [*BLANKS, " 000001"], 0.05)
+        return cell([ordinary], ["hot"], 1 / 3)
 
     def product_id():
         return cell([f"P{int(chance.random() ** 2 * 40)}"], [*ODD_LABELS, "p1", " P2"], 0.08)
@@ -83,7 +84,9 @@ def tables(seed=7, size=900):
 
     def traffic():
         odd_counts = [*ODD_NUMBERS, "14.6", "-2.5", "1e30", "9223372036854775808"]
-        counts = {step: cell([str(chance.randrange(50))], odd_counts) for step in ("exposure", "visitors", "carts", "orders")}
+        counts = {
+            step: cell([str(chance.randrange(50))], odd_counts) for step in ("exposure", "visitors", "carts", "orders")
+        }
         return {"day": time_cell(moment()), "channel": cell(["岚禾商城", "雀屿购", "ads only"], ODD_LABELS), **counts}
 
     def listing():
@@ -138,6 +141,8 @@ def file_tables():
         for header in spellings_of(profile, field)
     ]
     return {
-        "order_files": [{"file_id": n, "file_name": name, "content": content} for n, (name, content) in enumerate(files)],
+        "order_files": [
+            {"file_id": n, "file_name": name, "content": content} for n, (name, content) in enumerate(files)
+        ],
         "header_aliases": [*aliases, {"header": "STATUS", "profile": "upload", "field": "channel"}],
     }

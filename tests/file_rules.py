@@ -23,7 +23,10 @@ class HandedInFile:
 
     def routing(self):
         detail, order_level = self._csv_fields("detail"), self._csv_fields("order_level")
-        lacks = [",".join(sorted(set(DETAIL_REQUIRED) - set(detail))), ",".join(sorted(set(ORDER_LEVEL_REQUIRED) - set(order_level)))]
+        lacks = [
+            ",".join(sorted(set(DETAIL_REQUIRED) - set(detail))),
+            ",".join(sorted(set(ORDER_LEVEL_REQUIRED) - set(order_level))),
+        ]
         outcome = _first_true(
             bad_suffix=not self.name.lower().endswith(".csv"),
             bad_encoding=self.encoding is None,
@@ -32,7 +35,9 @@ class HandedInFile:
             missing_columns=lacks[1],
             order_level=True,
         )
-        missing = dict(zip(("missing_detail", "missing_order_level"), lacks if outcome == "missing_columns" else (None, None)))
+        missing = dict(
+            zip(("missing_detail", "missing_order_level"), lacks if outcome == "missing_columns" else (None, None))
+        )
         return {"file_id": self.file_id, "encoding": self.encoding, "outcome": outcome, **missing}
 
     def records(self, profile):
@@ -70,8 +75,12 @@ class HandedInFile:
             no_numbers=not any(_numbers(line, "amount") or _numbers(line, "unit_price", "quantity") for line in lines),
             accepted=True,
         )
-        flags = {name: set(fields) <= set(layout) if verdict == "accepted" else None for name, fields in ANALYSES.items()}
-        return {"file_id": self.file_id, "data_rows": len(lines) if self.encoding else None, "verdict": verdict, **flags}
+        flags = {
+            name: set(fields) <= set(layout) if verdict == "accepted" else None for name, fields in ANALYSES.items()
+        }
+        return {
+            "file_id": self.file_id, "data_rows": len(lines) if self.encoding else None, "verdict": verdict, **flags
+        }
 
     def upload_records(self):
         return self._as_upload()[3] if self.upload_acceptance()["verdict"] == "accepted" else []

@@ -77,10 +77,14 @@ def test_refunds_count_against_all_orders_by_their_size(orders):
     assert tuple(by_key(refunds.refunds_by_channel(clean), "channel")["*"]) == (True, "*", 4, 2, 0.5, 200)
 
 
-@pytest.mark.parametrize(("count", "tiers"), [(1, [1]), (2, [1, 1]), (3, [1, 2, 3]), (4, [1, 1, 2, 3]), (5, [1, 1, 2, 3, 3])])
+@pytest.mark.parametrize(
+    ("count", "tiers"), [(1, [1]), (2, [1, 1]), (3, [1, 2, 3]), (4, [1, 1, 2, 3]), (5, [1, 1, 2, 3, 3])]
+)
 def test_tied_customers_are_split_into_thirds_by_id(orders, count, tiers):
     scored = rfm.rfm_customers(orders(*[{"user_id": f"U{n}"} for n in range(count)], {"user_id": None}))
-    assert [(row.r_tier, row.f_tier, row.m_tier) for row in scored.orderBy("user_id").collect()] == [(t, t, t) for t in tiers]
+    assert [
+        (row.r_tier, row.f_tier, row.m_tier) for row in scored.orderBy("user_id").collect()
+    ] == [(t, t, t) for t in tiers]
 
 
 def test_an_unknown_segment_is_refused(orders):
@@ -110,5 +114,9 @@ def test_a_shipment_without_a_promise_is_counted_but_never_late(orders):
     ],
 )
 def test_what_moves_gmv_is_named_only_if_both_series_vary(orders, prices_by_month, cause):
-    rows = [{"order_ts": f"2024-{m}-1", "unit_price": price} for m, prices in enumerate(prices_by_month, 1) for price in prices]
+    rows = [
+        {"order_ts": f"2024-{month}-1", "unit_price": price}
+        for month, prices in enumerate(prices_by_month, 1)
+        for price in prices
+    ]
     assert findings.monthly_trend_drivers(sales.monthly_gmv(orders(*rows))).first().driver == cause

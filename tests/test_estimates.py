@@ -23,10 +23,14 @@ def test_distinct_customers_are_within_five_percent_at_every_grain(spark, data_d
     for order in run_sql(data_dir, statements.statement("valid_orders")):
         if order["order_ts"] and order["user_id"] != "未知":
             month, channel = f"{order['order_ts']:%Y-%m}", order["channel"]
-            for group in [("month_channel", month, channel), ("month", month, "*"), ("channel", "*", channel), ("total", "*", "*")]:
+            for group in [
+                ("month_channel", month, channel), ("month", month, "*"), ("channel", "*", channel), ("total", "*", "*")
+            ]:
                 buyers[group].append(order["user_id"])
     estimates = {row[:3]: row for row in customers.approx_distinct_customers(spark, data_dir).collect()}
-    assert {group: row.order_rows for group, row in estimates.items()} == {group: len(ids) for group, ids in buyers.items()}
+    assert {
+        group: row.order_rows for group, row in estimates.items()
+    } == {group: len(ids) for group, ids in buyers.items()}
     for group, ids in buyers.items():
         assert estimates[group].customers == pytest.approx(len(set(ids)), rel=0.05, abs=2)
 
@@ -39,7 +43,9 @@ def test_payment_lag_quantiles_are_near_their_ranks(spark, data_dir):
             for month in (f"{placed:%Y-%m}", "*"):
                 lags[month].append((paid - placed).total_seconds() / 3600)
     estimates = by_key(order_level.approx_payment_lag_quantiles(spark, data_dir), "order_month")
-    assert {month: row.lag_count for month, row in estimates.items()} == {month: len(hours) for month, hours in lags.items()}
+    assert {
+        month: row.lag_count for month, row in estimates.items()
+    } == {month: len(hours) for month, hours in lags.items()}
     for month, hours in lags.items():
         for percent in (50, 90, 99):
             assert_near_quantile(hours, percent / 100, estimates[month][f"p{percent}_hours"])

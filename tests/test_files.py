@@ -66,6 +66,18 @@ def test_each_file_is_totalled_as_if_it_were_alone(spark, data_dir, tmp_path):
     assert_same_rows(files.order_files_run(spark, data_dir), expected)
 
 
+def test_each_upload_is_totalled_as_if_it_were_alone(spark, data_dir, tmp_path):
+    sql = """-- uses: upload_analysis_run
+        SELECT orders, refund_orders, refund_rate, refund_amount, gmv FROM upload_analysis_run"""
+    expected = []
+    for file in handed_in(data_dir):
+        if lines := file.upload_records():
+            write_table(tmp_path / str(file.file_id), "upload_lines", lines)
+            (figures,) = run_sql(tmp_path / str(file.file_id), statements.with_dependencies(sql))
+            expected.append({"file_id": file.file_id, **figures})
+    assert_same_rows(files.upload_file_totals(spark, data_dir), expected)
+
+
 def test_the_run_publishes_clean_rows_logs_and_rejections(spark, awkward_dir, tmp_path):
     folder = analyse_files(spark, awkward_dir, str(tmp_path)).folder
     routings = [file.routing() for file in handed_in(awkward_dir)]
@@ -83,4 +95,6 @@ def test_the_stream_stores_every_record_of_every_accepted_file(spark, data_dir):
         outcome = file.routing()["outcome"]
         records = len(file.records(outcome)) if outcome in FIGURES else 0
         totals.setdefault(outcome, Counter()).update(files=1, total_bytes=len(file.content), records=records)
-    assert_same_rows(updates.stream_file_intake(spark, data_dir), [{"outcome": key, **sums} for key, sums in totals.items()])
+    assert_same_rows(
+        updates.stream_file_intake(spark, data_dir), [{"outcome": key, **sums} for key, sums in totals.items()]
+    )

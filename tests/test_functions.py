@@ -1,7 +1,7 @@
 """Cell parsers and scalar helpers, on hand-written cases."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pytest
@@ -63,7 +63,7 @@ def test_cells_are_read_as_documented(spark, read):
 def test_lags_are_elapsed_days_rounded_down(spark):
     start = datetime(2024, 3, 9, 23)
     # The clocks of the session's zone go forward in this night, which must not shorten a day.
-    ends = {datetime(2024, 3, 10, 1): 0, datetime(2024, 3, 10, 22): 0, datetime(2024, 3, 10, 23): 1, datetime(2024, 3, 9, 22): -1}
+    ends = {start + timedelta(hours=hours): days for hours, days in {2: 0, 23: 0, 24: 1, -1: -1}.items()}
     spans = spark.createDataFrame([(start, end) for end in ends], "start timestamp_ntz, end timestamp_ntz")
     assert dict(spans.select("end", times.days_between("start", "end")).collect()) == ends
 

@@ -31,7 +31,9 @@ def area_under_roc(outcomes, scores):
 def with_other_future(orders, start, **changes):
     """The orders in other partitions, with the given columns changed from ``start`` on."""
     is_future = F.col("order_ts") >= F.lit(start.isoformat()).cast("timestamp_ntz")
-    return orders.repartition(5).withColumns({name: F.when(is_future, new).otherwise(F.col(name)) for name, new in changes.items()})
+    return orders.repartition(5).withColumns(
+        {name: F.when(is_future, new).otherwise(F.col(name)) for name, new in changes.items()}
+    )
 
 
 @pytest.mark.parametrize(
@@ -86,7 +88,9 @@ def test_clusters_are_tighter_than_segments_and_repeatable(orders):
     assert list(centres.index) == [0, 1, 2, 3]
     assert (nearest == found.cluster).mean() >= 0.95
     assert scatter("cluster") < scatter("segment")
-    assert by_key(clusters.rfm_clusters(customers.repartition(3)), "user_id", "cluster") == dict(zip(found.user_id, found.cluster))
+    assert by_key(
+        clusters.rfm_clusters(customers.repartition(3)), "user_id", "cluster"
+    ) == dict(zip(found.user_id, found.cluster))
 
 
 def test_the_forecast_holds_up_against_a_flat_baseline_without_seeing_the_future(orders):
@@ -132,5 +136,7 @@ def test_a_history_with_nothing_to_learn_gives_a_flat_probability(spark, past):
 
 
 def test_identical_customers_form_one_cluster_at_the_origin(spark):
-    customers = rfm_customers(clean_orders(sheet(spark, *[{"user_id": f"U{n}", "unit_price": "0.7"} for n in range(7)])))
+    customers = rfm_customers(
+        clean_orders(sheet(spark, *[{"user_id": f"U{n}", "unit_price": "0.7"} for n in range(7)]))
+    )
     assert clusters.rfm_clusters(customers).select(*COORDINATES, "cluster").distinct().collect() == [(0, 0, 0, 0)]

@@ -67,7 +67,9 @@ def test_a_salted_lookup_splits_hot_keys_and_matches_each_row_once(spark):
     shuffling.conf.set("spark.sql.adaptive.enabled", False)
     rows = shuffling.range(3_000).selectExpr("id", "if(id < 2000, NULL, string(id % 500)) AS key")
     lookup = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("first")).where("first != 2007")
-    joined = salted_lookup(rows, lookup, "key", "uses", "id", rows_per_salt=50).withColumn("task", F.spark_partition_id())
+    joined = salted_lookup(
+        rows, lookup, "key", "uses", "id", hot_rows=50
+    ).withColumn("task", F.spark_partition_id())
     found = joined.collect()
     expected = [(number, 0 if number < 2000 else 2000 + number % 500) for number in range(3_000)]
     assert sorted((row.id, row.first) for row in found) == [pair for pair in expected if pair[1] != 2007]
@@ -86,10 +88,16 @@ def test_components_follow_long_chains_and_large_stars(spark):
 
 def test_frequent_sets_equal_a_count_of_all_subsets(spark):
     chance = random.Random(3)
-    baskets = [set(chance.choices("abcdefghij", weights=range(10, 0, -1), k=chance.randrange(1, 7))) for _ in range(150)]
+    baskets = [
+        set(chance.choices("abcdefghij", weights=range(10, 0, -1), k=chance.randrange(1, 7))) for _ in range(150)
+    ]
     baskets += [{*"abcdefghijklmnopqr", f"rare {number}"} for number in range(4)]
-    counts = Counter(items for basket in baskets for size in range(1, 5) for items in combinations(sorted(basket), size))
-    contents = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item string")
+    counts = Counter(
+        items for basket in baskets for size in range(1, 5) for items in combinations(sorted(basket), size)
+    )
+    contents = spark.createDataFrame(
+        [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item string"
+    )
     found = {tuple(row["items"]): row.baskets for row in frequent_sets(contents, min_baskets=4, max_size=4).collect()}
     assert found == {items: count for items, count in counts.items() if count >= 4}
 

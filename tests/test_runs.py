@@ -92,9 +92,21 @@ def test_a_failed_check_gives_a_failure_status_after_everything_is_published(spa
     assert len(csv_in(folder, "clean_orders_csv")) == 2
 
 
+def test_running_again_gives_equal_outputs_and_leaves_the_input_alone(spark, tmp_path):
+    source, output = tmp_path / "export.csv", str(tmp_path / "out")
+    text = "订单号,订单金额,实付金额,下单时间\nA1,100,90,2020/02/01\n"
+    source.write_text(text, encoding="utf-8")
+    first, second = (entry_points.analyse(spark, str(source), output) for _ in range(2))
+    assert first.summary.collect() == second.summary.collect()
+    assert current_outputs(spark, output).endswith(second.folder)
+    assert document_in(first.folder, "validation.json") == document_in(second.folder, "validation.json")
+    assert source.read_text(encoding="utf-8") == text
+
+
 def test_a_rejected_input_publishes_nothing(spark, tmp_path):
     (tmp_path / "orders.csv").write_text("订单号,备注\n1,x\n", encoding="utf-8")
-    assert cli.main(["analyse", "--input", str(tmp_path / "orders.csv"), "--output", str(tmp_path / "out")]) == cli.REJECTED
+    status = cli.main(["analyse", "--input", str(tmp_path / "orders.csv"), "--output", str(tmp_path / "out")])
+    assert status == cli.REJECTED
     assert not (tmp_path / "out").exists()
 
 
@@ -130,7 +142,9 @@ def test_the_document_holds_every_table_as_its_query_gives_it(spark, awkward_dir
 
 
 def test_a_view_drops_undated_orders_unless_its_window_is_the_full_range(spark, tmp_path):
-    rows = order_rows({"order_ts": "2024-01-05"}, {"order_ts": "2024-02-05 23:59", "channel": "app"}, {"order_ts": None})
+    rows = order_rows(
+        {"order_ts": "2024-01-05"}, {"order_ts": "2024-02-05 23:59", "channel": "app"}, {"order_ts": None}
+    )
     write_table(tmp_path, "order_sheet", rows)
     write_table(tmp_path, "traffic_counts", [{"day": "2024-02-05", "channel": "app", "visitors": "10", "orders": "1"}])
     views = [
@@ -143,7 +157,8 @@ def test_a_view_drops_undated_orders_unless_its_window_is_the_full_range(spark,
     assert [record["order_id"] for record in csv_in(run.folder, "february/orders_csv")] == ["O2"]
     checks = {view.name: document_in(run.folder, f"{view.name}/view.json")["checks"] for view in views}
     assert [check["traffic"] for check in checks.values()] == ["failed", "passed", "not applicable"]
-    assert checks["shop"] == {**dict.fromkeys(["price", "channel", "month"], "passed"), **dict.fromkeys(["traffic", "fulfilment"], "not applicable")}
+    assert list(checks["shop"]) == ["price", "channel", "month", "traffic", "fulfilment"]
+    assert list(checks["shop"].values()) == ["passed"] * 3 + ["not applicable"] * 2
 
 
 def test_a_segment_is_exported_biggest_spender_first(spark, small_dir, tmp_path):

@@ -23,16 +23,18 @@ def aliases(spark):
 
 def workbook(rows, strings=(), settings=""):
     """A workbook with a cover sheet and then the order sheet, whose rows are given as the XML of their cells."""
+    body = "".join(f"<row>{row}</row>" for row in rows)
     parts = {
         "xl/workbook.xml": f"""<workbook {MAIN} xmlns:r="urn:links">{settings}<sheets>
             <sheet name="Cover" r:id="a"/><sheet name="订单明细" r:id="b"/></sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": '<L><R Id="a" Target="cover.xml"/><R Id="b" Target="/xl/orders.xml"/></L>',
         "xl/cover.xml": f"<worksheet {MAIN}><sheetData><row><c><v>1</v></c></row></sheetData></worksheet>",
-        "xl/orders.xml": f"<worksheet {MAIN}><sheetData>{''.join(f'<row>{row}</row>' for row in rows)}</sheetData></worksheet>",
+        "xl/orders.xml": f"<worksheet {MAIN}><sheetData>{body}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {MAIN}>{''.join(f'<si>{item}</si>' for item in strings)}</sst>",
         "xl/styles.xml": f"""<styleSheet {MAIN}><numFmts><numFmt numFmtId="164" formatCode="yyyy/m/d h:mm"/>
             <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>
-            <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs></styleSheet>""",
+            <cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>
+            </styleSheet>""",
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -60,14 +62,18 @@ def test_an_export_that_is_no_detail_sheet_is_read_as_order_level(spark, aliases
     path.write_text("订单编号,总金额,买家实际支付金额,收货地址 ,订单创建时间\r\nA1,100,90,浙江,2020/02/01\r\n", encoding=encoding)
     profile, export = read_orders(spark, str(path), aliases)
     assert profile == "order_level"
-    assert export.select("order_id", "paid_amount", "province", "order_ts").collect() == [("A1", "90", "浙江", "2020/02/01")]
+    assert export.select(
+        "order_id", "paid_amount", "province", "order_ts"
+    ).collect() == [("A1", "90", "浙江", "2020/02/01")]
 
 
 def test_row_numbers_follow_file_order_across_parts_and_splits(spark, aliases, tmp_path):
     folder = tmp_path / "orders.csv"
     folder.mkdir()
     for part, numbers in enumerate([range(10), range(10, 900), range(900, 1_000)]):
-        (folder / f"part-{part}.csv").write_text("\n".join([HEADER, *[f"{n},{REST}" for n in numbers]]), encoding="utf-8")
+        (folder / f"part-{part}.csv").write_text(
+            "\n".join([HEADER, *[f"{n},{REST}" for n in numbers]]), encoding="utf-8"
+        )
     splitting = spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
     _, sheet = read_orders(splitting, str(folder), aliases)
@@ -121,9 +127,13 @@ def test_workbooks_may_count_days_from_1904():
 def test_a_damaged_workbook_does_not_stop_the_others(spark, aliases):
     long_book = workbook([text_cells(HEADER), *[text_cells(f"{number},{REST}") for number in range(1, 2_301)]])
     contents = [long_book, long_book[:-200], workbook([]), workbook([text_cells(HEADER)])]
-    files = frame(spark, "order_files", [{"file_id": number, "content": content} for number, content in enumerate(contents)])
+    files = frame(
+        spark, "order_files", [{"file_id": number, "content": content} for number, content in enumerate(contents)]
+    )
     routed = workbooks.route_workbooks(files, aliases)
-    assert by_key(routed.drop("records"), "file_id", "outcome") == {0: "detail", 1: "bad_workbook", 2: "missing_columns", 3: "detail"}
+    assert by_key(routed.drop("records"), "file_id", "outcome") == {
+        0: "detail", 1: "bad_workbook", 2: "missing_columns", 3: "detail"
+    }
     assert by_key(workbooks.detail_records(routed), "record_no", "order_id") == {n: str(n) for n in range(1, 2_301)}
 
 
@@ -131,5 +141,7 @@ def test_a_workbook_gives_the_same_sheet_as_its_csv(spark, aliases, tmp_path):
     lines = [HEADER, f"007,{REST}", f"008,{REST}"]
     (tmp_path / "orders.xlsx").write_bytes(workbook(map(text_cells, lines)))
     (tmp_path / "orders.csv").write_text("\n".join(lines), encoding="utf-8")
-    from_book, from_csv = (read_orders(spark, str(tmp_path / name), aliases)[1] for name in ("orders.xlsx", "orders.csv"))
+    from_book, from_csv = (
+        read_orders(spark, str(tmp_path / name), aliases)[1] for name in ("orders.xlsx", "orders.csv")
+    )
     assert dicts(from_book.orderBy("row_no").drop("row_no")) == dicts(from_csv.orderBy("row_no").drop("row_no"))

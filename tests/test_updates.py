@@ -96,7 +96,8 @@ def test_a_delivery_counts_once_and_a_lower_row_number_replaces(spark, tmp_path)
     for name, delivery in [("january", first), ("may", second), ("january", first)]:
         order_table(spark, str(tmp_path)).load(name, delivery)
     (order,) = order_table(spark, str(tmp_path)).table.read().collect()
-    assert (order.row_no, order.is_valid, order.times_seen, order.first_received_at) == (2, True, 2, datetime(2024, 1, 9))
+    assert (order.row_no, order.is_valid) == (2, True)
+    assert (order.times_seen, order.first_received_at) == (2, datetime(2024, 1, 9))
 
 
 def test_the_last_listing_wins_as_a_whole_even_if_it_arrived_first(spark, tmp_path):
@@ -126,7 +127,9 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = counting_table(spark, tmp_path)
     table.apply("one", counts(spark, "a"))
     with pytest.raises(Exception, match="stopped for the test"):
-        table.apply("two", counts(spark, "a", "b").withColumn("seen", F.raise_error("stopped for the test").cast("long")))
+        table.apply(
+            "two", counts(spark, "a", "b").withColumn("seen", F.raise_error("stopped for the test").cast("long"))
+        )
     assert by_key(table.read(), "key", "seen") == {"a": 1}
     table.apply("two", counts(spark, "a", "b"))
     assert by_key(table.read(), "key", "seen") == {"a": 2, "b": 1}
