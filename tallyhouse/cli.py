@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.demo import DemoShop
 from tallyhouse.plans import entry_points
-from tallyhouse.plans.outcome import RunResult, verdict
+from tallyhouse.plans.outcome import RunResult
 from tallyhouse.session import build_session
 from tallyhouse.views import View
 
@@ -23,8 +23,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
-    log.setLevel(logging.INFO)
-    spark = build_session()
+    spark = build_session(settings={"spark.log.level": arguments.spark_log_level})
     try:
         if arguments.command == "demo":
             shop = DemoShop(arguments.orders, arguments.products, arguments.seed)
@@ -35,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         log.error("%s", error)
         return REJECTED
     result.summary.show(truncate=60)
-    print(f"Published in {result.folder}; checks {verdict(result.passed)}.")
+    print(f"Published in {result.folder}" + ("" if result.passed else ", where a failed check is recorded"))
     return DONE if result.passed else CHECK_FAILED
 
 
@@ -49,6 +48,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> RunResult:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
+    parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(dest="command", required=True)
     for name, job, chooses in (
         ("analyse", entry_points.analyse, None),

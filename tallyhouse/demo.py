@@ -12,7 +12,6 @@ from tallyhouse.detail.cleaning import clean_orders, is_attributable
 from tallyhouse.functions.measures import named
 from tallyhouse.functions.sampling import draw, draw_below, pick
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.ranking import over_report
 from tallyhouse.schema import CANCELLED, COMPLETED, DETAIL_FIELDS, ON_SALE, REFUNDED, TRAFFIC_FIELDS
 from tallyhouse.sinks.publication import Record, write_json
 from tallyhouse.storage import checkpointed, stored
@@ -97,14 +96,15 @@ class DemoShop:
 
 
 def matching_traffic(orders: DataFrame, seed: int = 1) -> DataFrame:
-    """A raw traffic table for every channel and day of the clean ``orders``, which reconciles with them.
+    """A raw traffic table that reconciles with the clean ``orders``: every channel on every day with an order.
 
     Orders are counted; carts, visitors and exposure are invented on top, each at least the step after it.
     """
     counts = orders.where(is_attributable()).groupBy(day_of("order_ts").alias("day"), "channel")
     counts = checkpointed(counts.agg(F.count("*").alias("orders")))
-    span = F.sequence(over_report(F.min(F.min("day"))), over_report(F.max(F.max("day"))))
-    calendar = counts.groupBy("channel").agg(span.alias("days")).select(F.explode("days").alias("day"), "channel")
+    days = counts.agg(F.collect_set("day")).scalar()
+    calendar = counts.select("channel").distinct().withColumn("days", days)
+    calendar = calendar.select(F.explode("days").alias("day"), "channel")
     cells = calendar.join(counts, ["day", "channel"], "left").fillna({"orders": 0})
     key = F.xxhash64(F.lit(seed), "day", "channel")
     for step, narrower, factor in (("carts", "orders", 3), ("visitors", "carts", 5), ("exposure", "visitors", 6)):

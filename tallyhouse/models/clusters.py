@@ -1,5 +1,7 @@
 """Customer groups learned from recency, frequency and spend."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -31,7 +33,7 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4, seed: int = 1) -> Data
 
 
 def _standardised(customers: DataFrame) -> DataFrame:
-    logs = {name: F.log1p(F.greatest(measure, F.lit(0))) for name, measure in _COORDINATES.items()}
+    logs = {name: F.log1p(_finite_and_not_negative(measure)) for name, measure in _COORDINATES.items()}
     moments = customers.agg(*[F.struct(F.avg(x), F.stddev_pop(x), F.max(x) > F.min(x)) for x in logs.values()]).first()
     scores = [
         ((value - mean) / deviation if varies else F.lit(0.0)).alias(name)
@@ -40,6 +42,10 @@ def _standardised(customers: DataFrame) -> DataFrame:
     return customers.select("user_id", "segment", *scores)
 
 
+def _finite_and_not_negative(measure: str) -> Column:
+    return F.least(F.greatest(measure, F.lit(0)), F.lit(sys.float_info.max))
+
+
 def _squared_distance(centre: list[float]) -> Column:
     offsets = [F.col(name) - position for name, position in zip(_COORDINATES, centre)]
     return sum(offset * offset for offset in offsets)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import exact, total
 from tallyhouse.operators.reshape import as_rows, side_by_side
-from tallyhouse.order_level.metrics import daily, regions
+from tallyhouse.order_level.metrics import daily, region_totals
 
 # Below 1, so counts pass only if they are equal.
 TOLERANCE = Decimal("0.011")
@@ -31,7 +31,7 @@ def order_level_checks(orders: DataFrame) -> DataFrame:
     )
     daily_measures = ("orders", "pay_time_orders", "order_amount", "paid_amount")
     from_days = daily(orders).agg(*[total(measure).alias(f"daily_{measure}") for measure in daily_measures])
-    from_regions = regions(orders).agg(total("orders").alias("region_orders"), F.count("*").alias("regions"))
+    from_regions = region_totals(orders).agg(total("orders").alias("region_orders"), F.count("*").alias("regions"))
 
     always = F.lit(True)
     comparisons = {

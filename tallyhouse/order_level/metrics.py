@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import ratio, to_the_cent, total
 from tallyhouse.functions.times import SECONDS_PER_HOUR, day_of, month_of, seconds_between
 from tallyhouse.operators.quantiles import exact_quantiles
-from tallyhouse.operators.ranking import report_rank
+from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.reshape import as_rows, side_by_side
 from tallyhouse.order_level.cleaning import AMOUNTS
 from tallyhouse.schema import ALL
@@ -69,11 +69,18 @@ def daily(orders: DataFrame) -> DataFrame:
     return days.agg(*_orders_and_amounts(), *_payment_counts())
 
 
+def region_totals(orders: DataFrame) -> DataFrame:
+    """Orders and amounts per province."""
+    return orders.where(F.isnotnull("province")).groupBy("province").agg(*_orders_and_amounts())
+
+
 def regions(orders: DataFrame) -> DataFrame:
-    """The provinces ranked by amount paid, then by orders."""
-    provinces = orders.where(F.isnotnull("province")).groupBy("province").agg(*_orders_and_amounts())
-    rank = report_rank([to_the_cent("paid_amount").desc(), F.desc("orders"), "province"])
-    return provinces.select("province", rank.alias("paid_rank"), "orders", *AMOUNTS)
+    """The provinces ranked by amount paid, then by orders.
+
+    Some platforms put the whole delivery address in this column, so the ranking may be long.
+    """
+    order = [to_the_cent("paid_amount").desc(), F.desc("orders"), "province"]
+    return ranked(region_totals(orders), order, "paid_rank").select("province", "paid_rank", "orders", *AMOUNTS)
 
 
 def amount_structure(orders: DataFrame) -> DataFrame:

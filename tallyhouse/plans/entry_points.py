@@ -1,9 +1,10 @@
 """The runs as functions of an input path and an output folder.
 
-An input is either a folder of raw Parquet tables or an exported file, told apart by the file suffix.
+An input is either a folder of raw Parquet tables or an exported file.
 """
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from tallyhouse.plans.upload_run import run_upload_analysis
 from tallyhouse.plans.view_run import run_filtered_views
 from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.order_files import files_in
-from tallyhouse.sources.sheets import TEXT_SUFFIXES, WORKBOOK_SUFFIX, CsvExport, read_orders
+from tallyhouse.sources.sheets import CsvExport, read_orders
 from tallyhouse.sources.spellings import CATALOG, DETAIL, ORDER_LEVEL, TRAFFIC, UPLOAD
 from tallyhouse.sources.tables import read_optional_table, read_table
 from tallyhouse.storage import matching_paths
@@ -57,8 +58,9 @@ def analyse_order_level(spark: SparkSession, source: str, output_dir: str) -> Ru
 
 def analyse_upload(spark: SparkSession, source: str, output_dir: str, view: View = EVERYTHING) -> RunResult:
     """Analyse a merchant's upload, in which an order may have many lines."""
-    upload = _read_csv(spark, source, UPLOAD) if _is_export(source) else read_table(spark, source, "upload_lines")
-    return run_upload_analysis(upload, output_dir, view)
+    if _is_export(spark, source):
+        return run_upload_analysis(_read_csv(spark, source, UPLOAD), output_dir, view)
+    return run_upload_analysis(read_table(spark, source, "upload_lines"), output_dir, view)
 
 
 def analyse_files(spark: SparkSession, source: str, output_dir: str) -> RunResult:
@@ -69,12 +71,12 @@ def analyse_files(spark: SparkSession, source: str, output_dir: str) -> RunResul
     return run_order_files(files_in(spark, source), HeaderAliases.built_in(spark), output_dir)
 
 
-def _is_export(source: str) -> bool:
-    return source.rstrip("/").lower().endswith((*TEXT_SUFFIXES, WORKBOOK_SUFFIX))
+def _is_export(spark: SparkSession, source: str) -> bool:
+    return not matching_paths(spark, source, "*.parquet")
 
 
 def _orders(spark: SparkSession, source: str, table: str, table_profile: str) -> tuple[str, DataFrame]:
-    if _is_export(source):
+    if _is_export(spark, source):
         return read_orders(spark, source, HeaderAliases.built_in(spark))
     return table_profile, read_table(spark, source, table)
 
@@ -85,8 +87,8 @@ def _read_csv(spark: SparkSession, path: str, profile: str) -> DataFrame:
 
 def _with_companions(sheet: DataFrame, source: str) -> DetailInputs:
     spark = sheet.sparkSession
-    if not _is_export(source):
-        return DetailInputs.of(sheet, lambda name: read_optional_table(spark, source, name))
+    if not _is_export(spark, source):
+        return DetailInputs.of(sheet, partial(read_optional_table, spark, source))
 
     def beside_the_export(name: str) -> DataFrame | None:
         found = matching_paths(spark, posixpath.dirname(source.rstrip("/")) or ".", f"{name}.csv")

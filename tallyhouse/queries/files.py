@@ -14,7 +14,8 @@ from tallyhouse.upload.metrics import refunds_and_gmv
 def order_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run over the files; returns the outcome and totals of each."""
     files = read_table(spark, data_dir, "order_files")
-    return run_order_files(files, header_aliases(spark, data_dir), new_work_folder(spark, "files-run")).summary
+    run = run_order_files(files, header_aliases(spark, data_dir), new_work_folder(spark, "files-run"))
+    return run.summary.drop("file_name")
 
 
 def route_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,10 @@ class View:
     last_day: date | None = None
     choices: tuple[str, ...] | None = None
 
+    def __post_init__(self) -> None:
+        if self.first_day and self.last_day and self.first_day > self.last_day:
+            raise ValueError(f"The window starts on {self.first_day}, after its end on {self.last_day}.")
+
     def keeps(self, dimension: str, time: str = "order_ts", undated: bool = False) -> Column:
         """Whether a row is in the view. ``undated`` says whether rows without a time pass a window."""
         in_window = F.lit(True)

@@ -1,7 +1,9 @@
 """The invented shop is repeatable, and its tables agree with each other."""
 
+from itertools import product
+
 from tallyhouse.demo import DemoShop, matching_traffic
-from tallyhouse.detail.cleaning import clean_orders
+from tallyhouse.detail.cleaning import clean_orders, is_attributable
 from tallyhouse.detail.products import load_catalog, sku_exceptions
 from tallyhouse.detail.traffic import load_traffic, traffic_cell_reconciliation
 from tallyhouse.queries import inputs
@@ -28,7 +30,8 @@ def test_matching_traffic_narrows_and_reconciles_in_every_cell(spark, small_dir)
     orders = inputs.clean_orders(spark, small_dir)
     traffic = load_traffic(matching_traffic(orders))
     cells = traffic.collect()
-    days = {cell.day for cell in cells}
-    assert len(cells) == ((max(days) - min(days)).days + 1) * len({cell.channel for cell in cells})
+    placed = orders.where(is_attributable()).collect()
+    days, channels = {order.order_ts.date() for order in placed}, {order.channel for order in placed}
+    assert sorted((cell.day, cell.channel) for cell in cells) == sorted(product(days, channels))
     assert all(cell.exposure >= cell.visitors >= cell.carts >= cell.orders for cell in cells)
     assert traffic_cell_reconciliation(traffic, orders).where("difference != 0").isEmpty()

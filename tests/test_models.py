@@ -140,3 +140,9 @@ def test_identical_customers_form_one_cluster_at_the_origin(spark):
         clean_orders(sheet(spark, *[{"user_id": f"U{n}", "unit_price": "0.7"} for n in range(7)]))
     )
     assert clusters.rfm_clusters(customers).select(*COORDINATES, "cluster").distinct().collect() == [(0, 0, 0, 0)]
+
+
+def test_an_overflowing_spend_does_not_break_the_clustering(spark):
+    absurd = {"user_id": "typo", "unit_price": "1e308", "quantity": "10"}
+    customers = rfm_customers(clean_orders(sheet(spark, absurd, {"user_id": "A"}, {"user_id": "B"})))
+    assert by_key(clusters.rfm_clusters(customers), "user_id", "cluster") == {"A": 0, "B": 0, "typo": 1}

@@ -161,6 +161,11 @@ def test_a_view_drops_undated_orders_unless_its_window_is_the_full_range(spark,
     assert list(checks["shop"].values()) == ["passed"] * 3 + ["not applicable"] * 2
 
 
+def test_a_window_cannot_end_before_it_starts():
+    with pytest.raises(ValueError, match="after its end"):
+        View("backwards", date(2024, 2, 1), date(2024, 1, 1))
+
+
 def test_a_segment_is_exported_biggest_spender_first(spark, small_dir, tmp_path):
     run = export_segment(inputs.clean_orders(spark, small_dir), HIGH_VALUE, str(tmp_path))
     records = csv_in(run.folder, "customers_csv")
