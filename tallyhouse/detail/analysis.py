@@ -60,7 +60,7 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "category_gmv": lambda data: sales.category_gmv(data.orders),
     "region_gmv": lambda data: sales.region_gmv(data.orders),
     "product_pareto": lambda data: products.product_pareto(data.orders),
-    "top_products": lambda data: data.table("product_pareto").where(F.col("gmv_rank") <= products.TOP_PRODUCTS),
+    "top_products": lambda data: products.top_products(data.orders),
     "brand_top10": lambda data: products.top_brands(data.orders, data.catalog),
     "sell_through": lambda data: products.sell_through(data.orders, data.catalog),
     "sku_exceptions": lambda data: products.sku_exceptions(data.orders, data.catalog),

@@ -1,6 +1,6 @@
 """Which products and brands sell, and which listed products do not."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import valid_orders
@@ -27,22 +27,14 @@ def product_pareto(orders: DataFrame) -> DataFrame:
 
     A product is its normalised name, shown in the spelling that most of its orders use.
     """
-    spellings = valid_orders(orders).groupBy("product_name").agg(*sales_measures(), F.count("*").alias("uses"))
-    products = spellings.groupBy(product_key("product_name").alias("product_key")).agg(
-        F.min_by("product_name", F.struct(-F.col("uses"), "product_name")).alias("product_name"),
-        *[F.sum(name).alias(name) for name in ("gmv", "orders", "quantity")],
-    )
-    products = ranked(products, [to_the_cent("gmv").desc(), "product_key"], "gmv_rank", running=["gmv"])
-    return products.withColumn("all_gmv", grand_total(products, "gmv")).select(
-        "product_key",
-        "product_name",
-        "gmv_rank",
-        "gmv",
-        "orders",
-        "quantity",
-        ratio("gmv", "all_gmv").alias("gmv_share"),
-        ratio("running_gmv", "all_gmv").alias("cumulative_share"),
-    )
+    products = ranked(_product_sales(orders), _best_first(), "gmv_rank", running=["gmv"])
+    return _with_shares(products, grand_total(products, "gmv"))
+
+
+def top_products(orders: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
+    """The first rows of :func:`product_pareto`, without ranking the rest."""
+    products = checkpointed(_product_sales(orders))
+    return _with_shares(top(products, count, _best_first(), "gmv_rank", running=["gmv"]), grand_total(products, "gmv"))
 
 
 def top_brands(orders: DataFrame, catalog: DataFrame, count: int = TOP_BRANDS) -> DataFrame:
@@ -81,6 +73,31 @@ def sku_exceptions(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return _sku_presence(orders, catalog).where("on_sale != ordered").select("product_id", finding)
 
 
+def _product_sales(orders: DataFrame) -> DataFrame:
+    spellings = valid_orders(orders).groupBy("product_name").agg(*sales_measures(), F.count("*").alias("uses"))
+    return spellings.groupBy(product_key("product_name").alias("product_key")).agg(
+        F.min_by("product_name", F.struct(-F.col("uses"), "product_name")).alias("product_name"),
+        *[F.sum(name).alias(name) for name in ("gmv", "orders", "quantity")],
+    )
+
+
+def _best_first() -> list[Column]:
+    return [to_the_cent("gmv").desc(), F.col("product_key")]
+
+
+def _with_shares(products: DataFrame, all_gmv: Column) -> DataFrame:
+    return products.withColumn("all_gmv", all_gmv).select(
+        "product_key",
+        "product_name",
+        "gmv_rank",
+        "gmv",
+        "orders",
+        "quantity",
+        ratio("gmv", "all_gmv").alias("gmv_share"),
+        ratio("running_gmv", "all_gmv").alias("cumulative_share"),
+    )
+
+
 def _sku_presence(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per product id that was ever on sale or is in a valid order, saying which."""
     listed = catalog.where((F.col("sale_status") == ON_SALE) & F.isnotnull("product_id"))

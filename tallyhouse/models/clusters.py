@@ -22,10 +22,12 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     points = _standardised(customers)
     snapped = {name: F.rint(F.col(name) * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for name in _COORDINATES}
     grid = weighted_cells(points.withColumns(snapped), list(_COORDINATES))
-    if grid.count() < 2:
+    clusters = min(clusters, grid.count())
+    if clusters < 2:
         return points.withColumn("cluster", F.lit(0))
 
-    learner = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=100, tol=1e-3)
+    # A far outlier can use up a whole seeding step, so there are as many steps as centres.
+    learner = KMeans(k=clusters, seed=seed, initSteps=clusters, weightCol="weight", maxIter=100, tol=1e-3)
     model = learner.fit(grid.withColumn("features", array_to_vector(F.array(*_COORDINATES))))
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[::-1])
     distances = F.array(*map(_squared_distance, centres))

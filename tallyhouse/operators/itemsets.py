@@ -2,6 +2,7 @@
 
 MLlib's FP-growth cannot stop at a size, so a few large similar baskets make it list every one of their
 exponentially many subsets. Here sets grow one item per level, and only along frequent extensions.
+Occurrences are counted in the task that finds them, so only counts are shuffled.
 """
 
 from pyspark.sql import DataFrame

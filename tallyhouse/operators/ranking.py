@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import ratio
+from tallyhouse.functions.measures import named, ratio
 from tallyhouse.storage import checkpointed
 
 ROWS_PER_SLICE = 250_000
@@ -40,9 +40,9 @@ def grand_total(rows: DataFrame, measure: str) -> Column:
     return rows.agg(F.sum(measure)).scalar()
 
 
-def top(rows: DataFrame, count: int, order: Order, rank: str) -> DataFrame:
-    """The first ``count`` rows with their position as ``rank``. Each task passes on only its best."""
-    return rows.orderBy(*order).limit(count).withColumn(rank, report_rank(order))
+def top(rows: DataFrame, count: int, order: Order, rank: str, running: Sequence[str] = ()) -> DataFrame:
+    """The first ``count`` rows of what :func:`ranked` would give. Each task passes on only its best."""
+    return rows.orderBy(*order).limit(count).withColumns(_sums_so_far(_summands(rank, running), order))
 
 
 def ranked(
@@ -59,21 +59,30 @@ def ranked(
     then shifted by what the slices before it hold.
     """
     rows = checkpointed(rows)
-    summands = {rank: F.lit(1), **{f"running_{measure}": F.col(measure) for measure in running}}
+    summands = _summands(rank, running)
     slices = min(math.ceil(rows.count() / rows_per_slice), MAX_SLICES)
     if slices <= 1:
-        so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return rows.withColumns({name: F.sum(value).over(so_far) for name, value in summands.items()})
+        return rows.withColumns(_sums_so_far(summands, order))
 
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
     sliced = checkpointed(rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()))
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = [F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)).alias(name) for name, value in summands.items()]
-    one_row_per_slice = sliced.groupBy("_slice").agg(F.struct(*shifts).alias("_shift"))
-    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shifts = {name: F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)) for name, value in summands.items()}
+    one_row_per_slice = sliced.groupBy("_slice").agg(F.struct(*named(shifts)).alias("_shift"))
+    in_slice = _sums_so_far(summands, order, within=["_slice"])
     return (
         sliced.join(F.broadcast(one_row_per_slice), "_slice")
         .repartitionById(slices, "_slice")
-        .withColumns({name: F.col("_shift")[name] + F.sum(value).over(so_far) for name, value in summands.items()})
+        .withColumns({name: F.col("_shift")[name] + value for name, value in in_slice.items()})
         .drop("_slice", "_shift")
     )
+
+
+def _summands(rank: str, running: Sequence[str]) -> dict[str, Column]:
+    """What each new column sums up; a rank is a running sum of ones."""
+    return {rank: F.lit(1), **{f"running_{measure}": F.col(measure) for measure in running}}
+
+
+def _sums_so_far(summands: dict[str, Column], order: Order, within: Sequence[str] = ()) -> dict[str, Column]:
+    so_far = Window.partitionBy(*within).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.sum(value).over(so_far) for name, value in summands.items()}

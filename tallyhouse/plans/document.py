@@ -1,10 +1,8 @@
 """The complete detail analysis as one nested JSON document."""
 
-import json
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.detail import findings
@@ -78,12 +76,7 @@ def publish_analysis_document(inputs: DetailInputs, output_dir: str) -> RunResul
         passed = publish_validation(publication, validation["gmv_reconciliation"] + validation["integrity_checks"])
         validation["status"] = verdict(passed)
         publication.json("analysis.json", document)
-    entries = [
-        {"section": section, "entry": entry, "content": json.dumps(content, ensure_ascii=False)}
-        for section, contents in document.items()
-        for entry, content in contents.items()
-    ]
-    return RunResult(publication.folder, spark.createDataFrame(pa.Table.from_pylist(entries)), passed)
+    return RunResult(publication.folder, _entries(spark, publication.path("analysis.json")), passed)
 
 
 def analysis_document(analysis: DetailAnalysis, publication: Publication) -> dict[str, Record]:
@@ -117,3 +110,10 @@ def _tables_with_findings(analysis: DetailAnalysis) -> dict[str, DataFrame]:
         "pareto_summary": findings.pareto_summary(tables["product_pareto"]),
         "fulfilment_trend_summary": findings.fulfilment_trend_summary(tables["fulfilment_monthly"]),
     }
+
+
+def _entries(spark: SparkSession, path: str) -> DataFrame:
+    document = F.from_json("value", "map<string, map<string, variant>>")
+    sections = spark.read.text(path, wholetext=True).select(F.explode(document).alias("section", "entries"))
+    entries = sections.select("section", F.explode("entries").alias("entry", "content"))
+    return entries.withColumn("content", F.to_json("content"))

@@ -21,6 +21,7 @@ class BatchTable:
     ``merge`` folds the rows of one key into one. It must give the same result however the rows are
     grouped, so that storing a batch costs only as much as the batch, however large the table is.
     Reading merges the folders; once there are too many, the result is saved as the next snapshot.
+    Of the folders before a snapshot only the markers are still needed, as the record of their batches.
     Without ``merge``, batches are simply appended.
     """
 

@@ -102,4 +102,10 @@ def as_record(row: DataFrame) -> Record | None:
 
 def _first_records(rows: DataFrame, count: int) -> list[Record]:
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return [json.loads(text) for (text,) in rows.limit(count).select(as_json).collect()]
+    return [json.loads(text, parse_float=_without_noise) for (text,) in rows.limit(count).select(as_json).collect()]
+
+
+def _without_noise(number: str) -> float:
+    """Twelve digits, or to the cent if that is more. The rest would vary with the order of summation."""
+    value = float(number)
+    return float(f"{value:.12g}") if abs(value) < 1e10 else round(value, 2)

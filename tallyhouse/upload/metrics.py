@@ -5,7 +5,7 @@ Rankings break ties by the first line on which a label appears, which is the ord
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail import rfm
@@ -118,8 +118,7 @@ def top_products(lines: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
             total("quantity").alias("quantity"),
         )
     )
-    best = top(products, count, _largest_first("gmv"), "gmv_rank")
-    best = best.withColumn("running_gmv", F.sum("gmv").over(Window.orderBy("gmv_rank")))
+    best = top(products, count, _largest_first("gmv"), "gmv_rank", running=["gmv"])
     share = ratio("running_gmv", grand_total(products, "gmv")).alias("cumulative_share")
     return best.select("product_key", "product_name", "gmv_rank", "gmv", "orders", "quantity", share)
 

@@ -5,8 +5,9 @@ import pytest
 from tallyhouse.detail import checks, customers, findings, fulfilment, products, refunds, rfm, sales
 from tallyhouse.detail.cleaning import clean_orders
 from tallyhouse.detail.traffic import load_traffic
+from tallyhouse.queries import inputs
 from tallyhouse.schema import DETAIL_OPTIONAL, MissingColumnsError
-from tests.support import by_key, frame, sheet
+from tests.support import assert_same_rows, by_key, dicts, frame, sheet
 
 
 @pytest.fixture
@@ -62,6 +63,11 @@ def test_shares_of_a_zero_total_are_null(orders):
     assert tuple(summary) == (2, 2, "Kettle", None, None, None, False)
 
 
+def test_the_top_products_are_the_head_of_the_full_ranking(spark, awkward_dir):
+    clean = inputs.clean_orders(spark, awkward_dir)
+    assert_same_rows(products.top_products(clean), dicts(products.product_pareto(clean).where("gmv_rank <= 15")))
+
+
 def test_a_negative_valid_amount_fails_the_split_check(orders):
     results = by_key(checks.gmv_reconciliation(orders({}, {"quantity": "-1"})), "check_name", "passed")
     assert [name for name, passed in results.items() if not passed] == ["refund_cancel_split"]

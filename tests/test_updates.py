@@ -36,19 +36,29 @@ def catch_up(spark, job, folder):
     return job(spark, str(folder / "job")).catch_up(*streams)
 
 
-def stop_after_first_write(patch):
-    """Make the job stop when one of its tables has a batch that the stream has not yet recorded as done."""
+def with_a_stop_after_every_write(patch, run):
+    """Run a job that stops each time a table has taken a batch, starting it again until it gets through."""
     apply = BatchTable.apply
 
     def apply_and_stop(table, batch, rows):
-        apply(table, batch, rows)
-        raise RuntimeError("stopped for the test")
+        if apply(table, batch, rows):
+            raise RuntimeError("stopped for the test")
+        return False
 
     patch.setattr(BatchTable, "apply", apply_and_stop)
+    for stops in range(10):
+        try:
+            result = run()
+        except StreamingQueryException as error:
+            assert "stopped for the test" in str(error)
+        else:
+            assert stops > 0
+            return result
+    pytest.fail("The job keeps writing the same batches.")
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_a_stream_with_shuffled_batches_and_a_stop_equals_the_batch_result(spark, tmp_path, monkeypatch, job):
+def test_a_stream_with_shuffled_batches_and_stops_equals_the_batch_result(spark, tmp_path, monkeypatch, job):
     tables = awkward_data.tables()
 
     def deliver(part):
@@ -56,13 +66,11 @@ def test_a_stream_with_shuffled_batches_and_a_stop_equals_the_batch_result(spark
             write_table(tmp_path / "in", name, tables[name][part::3])
 
     deliver(0)
-    catch_up(spark, job, tmp_path)
     deliver(1)
+    catch_up(spark, job, tmp_path)
     deliver(2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        stop_after_first_write(patch)
-        catch_up(spark, job, tmp_path)
-    assert_same_rows(catch_up(spark, job, tmp_path), run_sql(tmp_path / "in", statements.statement(JOBS[job])))
+    result = with_a_stop_after_every_write(monkeypatch, lambda: catch_up(spark, job, tmp_path))
+    assert_same_rows(result, run_sql(tmp_path / "in", statements.statement(JOBS[job])))
 
 
 @pytest.mark.parametrize("job", [ChannelDailyGmv, CustomerTotals, LateShipmentAlerts, TrafficConservation])
@@ -84,10 +92,8 @@ def test_file_intake_stores_each_file_once_across_a_stop(spark, tmp_path, monkey
         stream = stream_table(spark, str(tmp_path), "order_files", files_per_batch)
         return FileIntake(spark, str(tmp_path / folder), aliases).catch_up(stream)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
-        stop_after_first_write(patch)
-        take_in("interrupted", 1)
-    assert_same_rows(take_in("interrupted", 1), dicts(take_in("at once", 2)))
+    at_once = dicts(take_in("at once", 2))
+    assert_same_rows(with_a_stop_after_every_write(monkeypatch, lambda: take_in("interrupted", 1)), at_once)
 
 
 def test_a_delivery_counts_once_and_a_lower_row_number_replaces(spark, tmp_path):
