@@ -1,7 +1,6 @@
 """Random draws that depend only on a row's key, so that any partitioning and any retry gives the same."""
 
 from collections.abc import Mapping
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,6 +20,6 @@ def draw(key: Column, purpose: str) -> Column:
 
 
 def pick(weights: Mapping[Any, int], key: Column, purpose: str) -> Column:
-    """One of the keys of ``weights``, in proportion to its weight. Whole weights leave no rounding edge."""
-    ticket = draw_below(sum(weights.values()), key, purpose)
-    return F.coalesce(*[F.when(ticket < bound, value) for value, bound in zip(weights, accumulate(weights.values()))])
+    """One of the keys of ``weights``, drawn from an urn that holds each as often as its small whole weight."""
+    urn = F.concat(*[F.array_repeat(F.lit(value), weight) for value, weight in weights.items()])
+    return urn[draw_below(sum(weights.values()), key, purpose)]
