@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.storage import checkpointed
+from tallyhouse.storage import checkpointed, stored
 
 
 def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -20,7 +20,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     no more than the frequent items; baskets that are then equal are handled once, with a weight.
     """
     singles = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    singles = checkpointed(singles)
+    singles = stored(singles)
     baskets = (
         contents.join(singles, "item", "left_semi")
         .groupBy("basket")
@@ -33,7 +33,7 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
     branches = _grown(checkpointed(baskets).withColumn("prefix", F.slice("rest", 1, 0)))
     for _ in range(2, max_size + 1):
         counts = branches.select("prefix", F.explode("rest").alias("item"), "weight").groupBy("prefix", "item")
-        frequent = checkpointed(counts.agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets))
+        frequent = stored(counts.agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets))
         levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
         extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         pruned = branches.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "extensions"))

@@ -54,7 +54,7 @@ class BatchTable:
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with a row of ``matching`` in all its columns.
+        """The current rows, or just those that agree with one of the distinct rows of ``matching``.
 
         Rows are matched before they are merged, so match only on columns that a key never changes.
         """
@@ -62,7 +62,7 @@ class BatchTable:
         rows = self._scan(folders)
         if matching is not None:
             same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
-            rows = rows.alias("stored").join(matching.distinct().alias("wanted"), same, "left_semi")
+            rows = rows.alias("stored").join(matching.alias("wanted"), same, "left_semi")
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
     def batch_rows(self, batch: int | str) -> DataFrame:

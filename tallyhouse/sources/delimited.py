@@ -18,6 +18,7 @@ DELIMITERS = {"comma": ",", "tab": "\t", "semicolon": ";"}
 # "<D>" stands for the delimiter. All repetition is possessive, so matching is linear and cannot overflow
 # the stack on long cells.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^<D>\r\n]++|\r(?!\n))*+'
+_QUOTED_CELL = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
 _RECORD = rf"({_CELL}(?:<D>{_CELL})*+)(?:\r?\n|\z)"
 
 
@@ -77,7 +78,8 @@ def cells(record: Column, delimiter: Column) -> Column:
 
 
 def _unquoted(cell: Column) -> Column:
-    return F.when(cell.startswith('"'), F.regexp_replace(cell, r'\A"|"("?)', "$1")).otherwise(cell)
+    inside, after = (F.regexp_extract(cell, _QUOTED_CELL, group) for group in (1, 2))
+    return F.when(cell.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
 
 
 def _pattern(template: str, delimiter: Column) -> Column:

@@ -19,7 +19,7 @@ ROUTING_COLUMNS = ("file_id", "encoding", "outcome", "missing_detail", "missing_
 
 
 def files_in(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder or pattern as a table. A file's id is the hash of its path."""
+    """The files under a folder or pattern as a table, but for empty and hidden ones. Ids are hashed paths."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return found.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
 

@@ -112,7 +112,7 @@ def _read_workbook(spark: SparkSession, path: str, aliases: HeaderAliases) -> tu
 def _numbered(records: DataFrame, cells: list[Column]) -> DataFrame:
     """The ``cells`` with a row number that rises with the file name and the position in the file."""
     block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
-    blocks = ranked(records.select(block).distinct(), ["block"], "block_no")
+    blocks = stored(ranked(records.select(block).distinct(), ["block"], "block_no"))
     placed = records.select(block, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"), *cells)
     row_no = (F.col("block_no") - 1) * _ROWS_PER_TASK + F.col("place") + 1
     return placed.join(blocks, "block").select(row_no.alias("row_no"), *placed.columns[2:])

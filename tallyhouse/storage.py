@@ -37,7 +37,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new folder and read them from there.
 
-    Unlike a checkpoint, this lets each of many readers of a wide table scan only its own columns.
+    Unlike a checkpoint, this lets each reader scan only its own columns, and it tells Spark the table's
+    true size: in a join, a small one is then broadcast and a large one is not.
     """
     spark = rows.sparkSession
     path = path or new_work_folder(spark, "stored")

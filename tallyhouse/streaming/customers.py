@@ -7,6 +7,7 @@ from tallyhouse.detail.cleaning import valid_orders
 from tallyhouse.functions.text import is_known
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.sinks.batch_tables import UpsertTable
+from tallyhouse.storage import stored
 from tallyhouse.streaming.job import StreamJob
 from tallyhouse.streaming.ledger import OrderLedger
 
@@ -30,9 +31,10 @@ class CustomerTotals(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         entries = valid_orders(self._ledger.record(rows, batch)).where(is_known("user_id"))
         gained = _as_totals(entries.where("sign > 0"))
-        parts = gained.unionByName(self._customers.read(matching=gained.select("user_id")))
+        parts = gained.unionByName(self._customers.read(matching=gained.select("user_id").distinct()))
         losers = entries.where("sign < 0").select("user_id").distinct()
         if not losers.isEmpty():
+            losers = stored(losers)
             recounted = _as_totals(valid_orders(self._ledger.orders(matching=losers)))
             # The bare ids give a customer with no order left a row of nulls, which retires the stored one.
             parts = stacked([_summed(parts).join(losers, "user_id", "left_anti"), recounted, losers])

@@ -72,6 +72,19 @@ def test_a_bare_sheet_gets_core_metrics_and_reasons_for_the_rest(spark, tmp_path
     assert run.passed and not checked & {"category", "traffic_funnel", "shipped_within_ordered", "sell_through"}
 
 
+def test_companion_files_beside_an_export_are_used(spark, tmp_path):
+    files = {
+        "orders.csv": BARE_SHEET,
+        "traffic_counts.csv": "日期,渠道,曝光数,访客数,加购数,下单数\n2024-01-05,shop,500,60,9,3\nlater,shop,1,1,1,1\n",
+        "product_master.csv": "商品ID,商品名称,品类,品牌,单价,在售状态\nP1,Kettle,,Hob,150,在售\nP9,Lid,,Hob,5,在售\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8-sig")
+    run = entry_points.analyse(spark, str(tmp_path / "orders.csv"), str(tmp_path / "out"))
+    values = by_key(run.summary, "metric", "metric_value")
+    assert (values["order_rate"], values["sell_through_rate"], run.passed) == (0.05, 0.5, True)
+
+
 def test_an_unreadable_companion_table_is_skipped(spark, tmp_path, caplog):
     write_table(tmp_path, "order_sheet", order_rows({}))
     (tmp_path / "traffic_counts.parquet").write_text("made up for the test, and not Parquet")
