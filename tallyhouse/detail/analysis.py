@@ -13,12 +13,13 @@ from tallyhouse.operators.reshape import as_rows, side_by_side
 
 @dataclass(frozen=True)
 class DetailAnalysis:
-    """A raw sheet, its clean orders, and the loaded traffic and product list, empty if not supplied.
+    """A raw sheet with its quality profile and clean orders, and the traffic and product list, which may be empty.
 
     Every result table reads ``orders``, so they should be stored.
     """
 
     sheet: DataFrame
+    profile: DataFrame
     orders: DataFrame
     traffic: DataFrame
     catalog: DataFrame
@@ -51,7 +52,7 @@ class DetailAnalysis:
 
 RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "summary": DetailAnalysis.summary,
-    "raw_quality_profile": lambda data: quality.raw_quality_profile(data.sheet),
+    "raw_quality_profile": lambda data: data.profile,
     "cleaning_log": lambda data: quality.cleaning_log(data.sheet, data.orders),
     "metric_availability": lambda data: quality.metric_availability(data.orders, data.traffic, data.catalog),
     "headline_kpis": lambda data: sales.headline_kpis(data.orders),
@@ -80,5 +81,5 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "carrier_scorecard": lambda data: fulfilment.carrier_scorecard(data.orders),
     "fulfilment_monthly": lambda data: fulfilment.fulfilment_monthly(data.orders),
     "gmv_reconciliation": lambda data: checks.gmv_reconciliation(data.orders),
-    "integrity_checks": lambda data: checks.integrity_checks(data.sheet, data.orders, data.traffic, data.catalog),
+    "integrity_checks": lambda data: checks.integrity_checks(data.profile, data.orders, data.traffic, data.catalog),
 }

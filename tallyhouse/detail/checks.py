@@ -56,16 +56,16 @@ def gmv_reconciliation(orders: DataFrame) -> DataFrame:
     return rows.select("check_name", actual.cast("double"), expected.cast("double"), passed)
 
 
-def integrity_checks(sheet: DataFrame, orders: DataFrame, traffic: DataFrame, catalog: DataFrame) -> DataFrame:
+def integrity_checks(profile: DataFrame, orders: DataFrame, traffic: DataFrame, catalog: DataFrame) -> DataFrame:
     """Whether row counts, amounts, funnels and sell-through are consistent.
 
-    Checks whose input is absent are left out. The :data:`INTEGRITY_COLUMNS` of ``orders`` are read
-    twice and should be stored.
+    ``profile`` is the raw sheet's quality profile. Checks whose input is absent are left out. The
+    :data:`INTEGRITY_COLUMNS` of ``orders`` are read twice and should be stored.
     """
     amount, recomputed = F.col("amount"), F.col("unit_price") * F.col("quantity")
     miscalculated = ~amount.eqNullSafe(recomputed) & F.coalesce(over_a_cent_apart(amount, recomputed), F.lit(True))
     counts = side_by_side(
-        sheet.agg(F.count("*").alias("raw_rows"), F.count_distinct("order_id").alias("raw_ids")),
+        profile.selectExpr("row_count AS raw_rows", "unique_orders AS raw_ids"),
         orders.agg(
             F.count("*").alias("clean_rows"),
             F.count_if(miscalculated).alias("miscalculated"),

@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.detail.analysis import DetailAnalysis
 from tallyhouse.detail.cleaning import clean_orders
 from tallyhouse.detail.products import load_catalog
+from tallyhouse.detail.quality import raw_quality_profile
 from tallyhouse.detail.traffic import load_traffic
 from tallyhouse.operators.reshape import empty_table
+from tallyhouse.session import concurrently
 from tallyhouse.sinks.publication import Publication
 from tallyhouse.sources.tables import SCHEMAS, read_optional_table, read_table
+from tallyhouse.storage import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -46,9 +49,14 @@ class DetailInputs:
         return cls.of(read_table(spark, data_dir, "order_sheet"), partial(read_optional_table, spark, data_dir))
 
     def cleaned_into(self, publication: Publication) -> DetailAnalysis:
-        """Clean the sheet once, into a published table that all results then read."""
-        orders = publication.table("clean_orders", clean_orders(self.sheet))
-        return DetailAnalysis(self.sheet, orders, self.traffic, self.catalog)
+        """Do once what many results need: clean the sheet into a published table, profile it, type the traffic."""
+        orders = clean_orders(self.sheet)
+        jobs = {
+            "orders": lambda: publication.table("clean_orders", orders),
+            "profile": lambda: checkpointed(raw_quality_profile(self.sheet)),
+            "traffic": lambda: checkpointed(self.traffic),
+        }
+        return DetailAnalysis(sheet=self.sheet, catalog=self.catalog, **concurrently(publication.spark, jobs))
 
 
 def _companion(spark: SparkSession, name: str, read: CompanionReader) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.checks import gmv_reconciliation
-from tallyhouse.detail.cleaning import is_attributable, is_dated
+from tallyhouse.detail.cleaning import clean_orders, is_attributable, is_dated
 from tallyhouse.detail.fulfilment import funnel_counts
 from tallyhouse.detail.sales import headline_kpis
 from tallyhouse.detail.traffic import traffic_funnel
@@ -45,7 +45,7 @@ def run_filtered_views(inputs: DetailInputs, views: Sequence[View], output_dir:
     """
     spark = inputs.sheet.sparkSession
     with Publication(spark, output_dir) as publication:
-        all_orders = inputs.cleaned_into(publication).orders
+        all_orders = stored(clean_orders(inputs.sheet))
         all_traffic = checkpointed(inputs.traffic)
         full_range = all_orders.agg(F.min(day_of("order_ts")), F.max(day_of("order_ts"))).first()
         jobs = {}

@@ -58,6 +58,6 @@ def gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether row counts, amounts, funnels, traffic and sell-through are consistent."""
-    sheet = read_table(spark, data_dir, "order_sheet")
-    orders = checkpointed(cleaning.clean_orders(sheet).select(*checks.INTEGRITY_COLUMNS))
-    return checks.integrity_checks(sheet, orders, load_traffic(spark, data_dir), load_catalog(spark, data_dir))
+    profile = raw_quality_profile(spark, data_dir)
+    orders = checkpointed(clean_orders(spark, data_dir).select(*checks.INTEGRITY_COLUMNS))
+    return checks.integrity_checks(profile, orders, load_traffic(spark, data_dir), load_catalog(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Cell parsers and scalar helpers, on hand-written cases."""
+"""Cell parsers and scalar helpers, on cells made up for the tests."""
 
 from collections import Counter
 from datetime import datetime, timedelta

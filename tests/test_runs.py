@@ -21,6 +21,7 @@ from tallyhouse.sinks.publication import Publication, current_outputs
 from tallyhouse.views import View
 from tests.support import assert_same_records, by_key, frame, order_rows, run_sql, write_table
 
+# Orders made up for the tests.
 BARE_SHEET = """订单号,日期,渠道,商品ID,商品名称,单价,数量,金额,用户ID,收货省份,订单状态
 01,2024-01-05,shop,P1,Kettle,¥150,2,300,U1,North,已完成
 02,2024/2/6,shop,P2,Pan,40,1,40,U1,South,已发货

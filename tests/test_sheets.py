@@ -1,4 +1,4 @@
-"""Reading single exports and workbooks from paths."""
+"""Reading single exports and workbooks from paths. All files, the damaged ones too, are made up for the tests."""
 
 import io
 import zipfile
