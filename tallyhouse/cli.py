@@ -11,13 +11,25 @@ from pyspark.sql import SparkSession
 from tallyhouse.demo import DemoShop
 from tallyhouse.plans import entry_points
 from tallyhouse.plans.outcome import RunResult
+from tallyhouse.queries.index import all_queries
 from tallyhouse.session import build_session
+from tallyhouse.sinks.publication import Publication
 from tallyhouse.views import View
 
 log = logging.getLogger("tallyhouse")
 
 DONE, CHECK_FAILED, REJECTED = 0, 1, 2
 
+# Each run with the dimension that it can be filtered by, if any.
+_RUNS = {
+    "analyse": (entry_points.analyse, None),
+    "document": (entry_points.document, None),
+    "view": (entry_points.analyse_view, "channel"),
+    "order-level": (entry_points.analyse_order_level, "region"),
+    "upload": (entry_points.analyse_upload, "channel"),
+    "files": (entry_points.analyse_files, None),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -39,33 +51,35 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> RunResult:
-    options = {}
+    if arguments.command == "query":
+        with Publication(spark, arguments.output) as publication:
+            table = publication.table(arguments.name, all_queries()[arguments.name](spark, arguments.input))
+        return RunResult(publication.folder, table)
     if "choice" in arguments:
         choices = tuple(arguments.choice) if arguments.choice else None
-        options["view"] = View("view", arguments.first_day, arguments.last_day, choices)
-    return arguments.job(spark, arguments.input, arguments.output, **options)
+        view = View("view", arguments.first_day, arguments.last_day, choices)
+        return arguments.job(spark, arguments.input, arguments.output, view)
+    return arguments.job(spark, arguments.input, arguments.output)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--spark-log-level", default="ERROR", choices=("ERROR", "WARN", "INFO"))
     commands = parser.add_subparsers(dest="command", required=True)
-    for name, job, chooses in (
-        ("analyse", entry_points.analyse, None),
-        ("document", entry_points.document, None),
-        ("view", entry_points.analyse_view, "channel"),
-        ("order-level", entry_points.analyse_order_level, None),
-        ("upload", entry_points.analyse_upload, "channel"),
-        ("files", entry_points.analyse_files, None),
-    ):
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.set_defaults(job=job)
-        command.add_argument("--input", required=True, help="a folder of Parquet tables, or an exported file")
-        command.add_argument("--output", required=True, help="the folder to publish into")
-        if chooses:
-            command.add_argument("--from", dest="first_day", type=date.fromisoformat, help="first day, as 2024-10-01")
-            command.add_argument("--to", dest="last_day", type=date.fromisoformat, help="last day, included")
-            command.add_argument(f"--{chooses}", dest="choice", action="append", help="keep only this; repeatable")
+    paths = argparse.ArgumentParser(add_help=False)
+    paths.add_argument("--input", required=True, help="a folder of Parquet tables, or an exported file")
+    paths.add_argument("--output", required=True, help="the folder to publish into")
+
+    for name, (job, dimension) in _RUNS.items():
+        run = commands.add_parser(name, parents=[paths], help=job.__doc__.splitlines()[0], description=job.__doc__)
+        run.set_defaults(job=job)
+        if dimension:
+            run.add_argument("--from", dest="first_day", type=date.fromisoformat, help="first day, as 2024-10-01")
+            run.add_argument("--to", dest="last_day", type=date.fromisoformat, help="last day, included")
+            run.add_argument(f"--{dimension}", dest="choice", action="append", help="keep only this; repeatable")
+
+    query = commands.add_parser("query", parents=[paths], help="Publish one ready-made query over a folder of tables.")
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
 
     demo = commands.add_parser("demo", help="Write the raw tables of an invented shop.")
     demo.add_argument("--output", required=True, help="a new folder for the tables")

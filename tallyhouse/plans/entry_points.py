@@ -50,10 +50,10 @@ def analyse_view(spark: SparkSession, source: str, output_dir: str, view: View)
     return run_filtered_views(_with_companions(sheet, source), [view], output_dir)
 
 
-def analyse_order_level(spark: SparkSession, source: str, output_dir: str) -> RunResult:
+def analyse_order_level(spark: SparkSession, source: str, output_dir: str, view: View = EVERYTHING) -> RunResult:
     """Analyse an order-level export, which has payments but neither products nor buyers."""
     _, export = _orders(spark, source, "platform_orders", ORDER_LEVEL)
-    return run_order_level_analysis(export, output_dir)
+    return run_order_level_analysis(export, output_dir, view)
 
 
 def analyse_upload(spark: SparkSession, source: str, output_dir: str, view: View = EVERYTHING) -> RunResult:

@@ -9,6 +9,7 @@ from tallyhouse.order_level.cleaning import clean_export, cleaning_log
 from tallyhouse.plans.outcome import RunResult, publish_validation
 from tallyhouse.session import concurrently
 from tallyhouse.sinks.publication import Publication, as_record, as_records
+from tallyhouse.views import EVERYTHING, View
 
 DEFINITIONS = {
     "orders": "Distinct order ids.",
@@ -21,20 +22,21 @@ DEFINITIONS = {
 }
 
 
-def run_order_level_analysis(export: DataFrame, output_dir: str) -> RunResult:
-    """Clean the export and publish its rows, figures, log, availability notes and validation.
+def run_order_level_analysis(export: DataFrame, output_dir: str, view: View = EVERYTHING) -> RunResult:
+    """Clean the export and publish its log, and the rows, figures, availability and validation of ``view``.
 
     An export that lacks required columns is rejected. Failed checks are recorded and stop nothing.
     """
     with Publication(export.sparkSession, output_dir) as publication:
-        orders = publication.table("clean_orders", clean_export(export))
+        all_orders = publication.table("clean_orders", clean_export(export))
+        orders = all_orders.where(view.keeps("province", undated=True))
         jobs = {
             "payment_lag": lambda: publication.table("payment_lag", metrics.payment_lag(orders)),
             "headline": lambda: publication.table("headline_figures", metrics.headline_figures(orders)),
             "daily": lambda: publication.table("daily", metrics.daily(orders)),
             "regions": lambda: publication.table("regions", metrics.regions(orders)),
             "csv": lambda: publication.csv("clean_orders_csv", orders),
-            "log": lambda: publication.json("cleaning_log.json", as_record(cleaning_log(export, orders))),
+            "log": lambda: publication.json("cleaning_log.json", as_record(cleaning_log(export, all_orders))),
             "availability": lambda: as_records(metrics.availability(orders)),
             "checks": lambda: as_records(order_level_checks(orders)),
         }

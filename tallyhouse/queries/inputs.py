@@ -30,7 +30,7 @@ def load_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing of the product list."""
+    """Every listing of the product list, with a numeric list price."""
     return products.load_catalog(read_table(spark, data_dir, "product_master"))
 
 

@@ -1,7 +1,6 @@
-SELECT product_id, row_no, product_name, category, brand,
-       CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(t AS DOUBLE))
-            THEN try_cast(t AS DOUBLE) END AS unit_price,
-       sale_status, count(*) OVER (PARTITION BY product_id) AS listings
-FROM (SELECT *, regexp_replace(unit_price, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') AS t FROM product_master)
+-- uses: load_catalog
+SELECT product_id, row_no, product_name, category, brand, unit_price, sale_status,
+       count(*) OVER (PARTITION BY product_id) AS listings
+FROM load_catalog
 WHERE product_id IS NOT NULL
 QUALIFY row_no = max(row_no) OVER (PARTITION BY product_id)

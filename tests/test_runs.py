@@ -106,6 +106,24 @@ def test_a_failed_check_gives_a_failure_status_after_everything_is_published(spa
     assert len(csv_in(folder, "clean_orders_csv")) == 2
 
 
+def test_an_order_level_view_keeps_undated_orders_of_the_chosen_regions(spark, tmp_path):
+    cells = [("North", "2024-01-05"), ("North", "2024-02-05"), ("North", None), ("South", "2024-01-05"), (None, None)]
+    rows = [{"order_id": str(n), "province": province, "order_ts": day} for n, (province, day) in enumerate(cells)]
+    write_table(tmp_path, "platform_orders", rows)
+    paths = ["--input", str(tmp_path), "--output", str(tmp_path / "out")]
+    assert cli.main(["order-level", *paths, "--to", "2024-01-31", "--region", "North"]) == cli.DONE
+    folder = current_outputs(spark, str(tmp_path / "out"))
+    assert sorted(record["order_id"] for record in csv_in(folder, "clean_orders_csv")) == ["0", "2"]
+    assert document_in(folder, "cleaning_log.json")["clean_rows"] == 5
+
+
+def test_any_query_can_be_published_by_name(spark, tmp_path):
+    write_table(tmp_path, "order_sheet", order_rows({}, {}))
+    assert cli.main(["query", "channel_gmv", "--input", str(tmp_path), "--output", str(tmp_path / "out")]) == cli.DONE
+    published = spark.read.parquet(f"{current_outputs(spark, str(tmp_path / 'out'))}/channel_gmv")
+    assert by_key(published, "channel", "gmv") == {"shop": 200}
+
+
 def test_running_again_gives_equal_outputs_and_leaves_the_input_alone(spark, tmp_path):
     source, output = tmp_path / "export.csv", str(tmp_path / "out")
     text = "订单号,订单金额,实付金额,下单时间\nA1,100,90,2020/02/01\n"
