@@ -6,13 +6,13 @@ The result has a text column for each field that the export gives, and a ``row_n
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ranking import ranked
-from tallyhouse.schema import DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_REQUIRED
+from tallyhouse.schema import DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_REQUIRED, text_columns
 from tallyhouse.sources import delimited, workbooks
 from tallyhouse.sources.headers import HeaderAliases
+from tallyhouse.sources.lines import has_open_quote, numbered, whole_records
 from tallyhouse.sources.order_files import files_in
 from tallyhouse.sources.spellings import DETAIL, ORDER_LEVEL
 from tallyhouse.storage import checkpointed, stored
@@ -20,9 +20,6 @@ from tallyhouse.storage import checkpointed, stored
 TEXT_SUFFIXES = (".csv", ".tsv", ".txt")
 WORKBOOK_SUFFIX = ".xlsx"
 
-# Spark numbers the rows of a task in the lower 33 bits of ``monotonically_increasing_id``.
-_ROWS_PER_TASK = 1 << 33
-
 
 @dataclass(frozen=True)
 class CsvExport:
@@ -32,23 +29,25 @@ class CsvExport:
     path: str
     options: dict[str, str | bool]
     headers: list[str]
+    has_large_files: bool
 
     @classmethod
     def inspect(cls, spark: SparkSession, path: str) -> "CsvExport":
-        """Find out how to read ``path``. GB18030 needs the setting ``spark.sql.legacy.javaCharsets``.
-
-        Spark can split a large file only if no cell holds a line break, so that is checked, not assumed.
-        """
+        """Find out how to read ``path``. GB18030 needs the setting ``spark.sql.legacy.javaCharsets``."""
         lines = spark.read.text(path)
-        open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-        is_utf_8, has_line_breaks = lines.agg(F.bool_and(F.is_valid_utf8("value")), F.bool_or(open_quote)).first()
+        is_utf_8, has_line_breaks, has_large_files = lines.agg(
+            F.bool_and(F.is_valid_utf8("value")),
+            F.bool_or(has_open_quote("value")),
+            F.max("_metadata.file_block_start") > 0,
+        ).first()
         if is_utf_8 is None:
             raise ValueError(f"{path} is empty.")
         (delimiter,) = lines.select(delimited.likely_delimiter(F.make_valid_utf8("value"))).first()
         encoding = delimited.UTF_8 if is_utf_8 else delimited.GB18030
         options = {"encoding": encoding, "sep": delimiter, "multiLine": has_line_breaks, "escape": '"'}
-        headers = spark.read.options(**options).csv(path).first() or ()
-        return cls(spark, path, options, [(header or "").lstrip(delimited.BYTE_ORDER_MARK) for header in headers])
+        headers = [header or "" for header in spark.read.options(**options).csv(path).first() or ()]
+        headers = [header.lstrip(delimited.BYTE_ORDER_MARK) for header in headers]
+        return cls(spark, path, options, headers, has_large_files)
 
     def fields(self, aliases: HeaderAliases, profile: str) -> list[str | None]:
         """The field that each column gives in ``profile``."""
@@ -56,7 +55,7 @@ class CsvExport:
         return self.spark.range(1).select(aliases.fields(headers, profile)).first()[0]
 
     def read(self, aliases: HeaderAliases, profile: str) -> DataFrame:
-        """The records under the fields of ``profile``, stored once so that their row numbers are fixed.
+        """The records under the fields of ``profile``, stored for the many readers that follow.
 
         Of two columns for one field a detail sheet uses the left; in other profiles they are an error.
         """
@@ -65,13 +64,37 @@ class CsvExport:
         if repeated and profile != DETAIL:
             rivals = [header for header, field in zip(self.headers, fields) if field in repeated]
             raise ValueError(f"{self.path} has several columns for one field: {', '.join(rivals)}")
+        positions = {field: fields.index(field) for field in fields if field}
+        records = self._read_by_lines(positions) if self.options["multiLine"] and self.has_large_files else None
+        return stored(self._read_as_csv(positions) if records is None else records)
+
+    def _read_as_csv(self, positions: dict[str, int]) -> DataFrame:
         # Spark renames blank and repeated headers, and can compare the parts' headers only without those.
         distinct_headers = len({header.lower() for header in self.headers if header}) == len(self.headers)
         reader = self.spark.read.options(**self.options, header=True, enforceSchema=not distinct_headers)
         records = reader.csv(self.path)
-        columns = {field: records.columns[fields.index(field)] for field in fields if field}
-        cells = [F.col(_quoted(column)).alias(field) for field, column in columns.items()]
-        return stored(_numbered(records, cells))
+        return numbered(records, [F.col(_quoted(records.columns[at])).alias(field) for field, at in positions.items()])
+
+    def _read_by_lines(self, positions: dict[str, int]) -> DataFrame | None:
+        """Read in splits what Spark's CSV reader would give to one task, because cells hold line breaks.
+
+        None unless the quoting is regular and all parts start with the same header line.
+        """
+        scan = self.spark.read.text(self.path, lineSep="\n")
+        text = F.decode(F.col("value").cast("binary"), self.options["encoding"]).alias("value")
+        lines = numbered(scan, [text, "_metadata.file_path"])
+        first_lines = lines.groupBy("file_path").agg(F.min("row_no").alias("row_no"))
+        headers = lines.join(first_lines, "row_no").select("value").distinct().take(2)
+        if len(headers) > 1 or not headers[0].value.strip():
+            return None
+        if (records := whole_records(lines, self.options["sep"])) is None:
+            return None
+
+        record = F.regexp_replace("value", r"\r\z", "")
+        layout = text_columns([f"c{position}" for position in range(len(self.headers))])
+        cells = F.from_csv(record, layout, {"sep": self.options["sep"], "escape": '"'}).alias("cells")
+        data = records.join(first_lines, "row_no", "left_anti").where(record != "").select("row_no", cells)
+        return data.select("row_no", *[F.col(f"cells.c{at}").alias(field) for field, at in positions.items()])
 
 
 def read_orders(spark: SparkSession, path: str, aliases: HeaderAliases) -> tuple[str, DataFrame]:
@@ -109,15 +132,6 @@ def _read_workbook(spark: SparkSession, path: str, aliases: HeaderAliases) -> tu
     return book.outcome, records.drop("file_id").withColumnRenamed("record_no", "row_no")
 
 
-def _numbered(records: DataFrame, cells: list[Column]) -> DataFrame:
-    """The ``cells`` with a row number that rises with the file name and the position in the file."""
-    block = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block")
-    blocks = stored(ranked(records.select(block).distinct(), ["block"], "block_no"))
-    placed = records.select(block, (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("place"), *cells)
-    row_no = (F.col("block_no") - 1) * _ROWS_PER_TASK + F.col("place") + 1
-    return placed.join(blocks, "block").select(row_no.alias("row_no"), *placed.columns[2:])
-
-
 def _fits_no_profile(path: str, for_detail: str, for_order_level: str) -> ValueError:
     return ValueError(f"{path} lacks {for_detail} as a detail sheet, and {for_order_level} as an order-level export.")
 

@@ -1,5 +1,6 @@
 """Reading single exports and workbooks from paths. All files, the damaged ones too, are made up for the tests."""
 
+import csv
 import io
 import zipfile
 
@@ -21,6 +22,14 @@ def aliases(spark):
     return HeaderAliases.built_in(spark)
 
 
+@pytest.fixture(scope="module")
+def splitting(spark):
+    """A session for which a few kilobytes are a large file."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
+    return session
+
+
 def workbook(rows, strings=(), settings=""):
     """A workbook with a cover sheet and then the order sheet, whose rows are given as the XML of their cells."""
     body = "".join(f"<row>{row}</row>" for row in rows)
@@ -67,17 +76,38 @@ def test_an_export_that_is_no_detail_sheet_is_read_as_order_level(spark, aliases
     ).collect() == [("A1", "90", "浙江", "2020/02/01")]
 
 
-def test_row_numbers_follow_file_order_across_parts_and_splits(spark, aliases, tmp_path):
+def test_row_numbers_follow_file_order_across_parts_and_splits(splitting, aliases, tmp_path):
     folder = tmp_path / "orders.csv"
     folder.mkdir()
     for part, numbers in enumerate([range(10), range(10, 900), range(900, 1_000)]):
         (folder / f"part-{part}.csv").write_text(
             "\n".join([HEADER, *[f"{n},{REST}" for n in numbers]]), encoding="utf-8"
         )
-    splitting = spark.newSession()
-    splitting.conf.set("spark.sql.files.maxPartitionBytes", 5_000)
     _, sheet = read_orders(splitting, str(folder), aliases)
-    assert [int(row.order_id) for row in sheet.orderBy("row_no").collect()] == list(range(1_000))
+    assert by_key(sheet, "row_no", "order_id") == {number + 1: str(number) for number in range(1_000)}
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "gb18030"])
+def test_large_files_with_line_breaks_in_cells_are_read_in_splits(splitting, aliases, tmp_path, monkeypatch, encoding):
+    reasons = [None, 'a, "b"', "一\n二", 'x\r\n\n"y"\n', "long\n" * 1_500, None, "z"]
+    expected = [(str(number), reasons[number % 7], reasons[number % 4]) for number in range(60)]
+    (tmp_path / "orders.csv").mkdir()
+    for part, records in enumerate([expected[:25], expected[25:]]):
+        with (tmp_path / "orders.csv" / f"{part}.csv").open("w", encoding=encoding, newline="") as file:
+            rows = [[order_id, *REST.split(","), *texts] for order_id, *texts in records]
+            csv.writer(file).writerows([[*HEADER.split(","), "退款原因", "物流商"], *rows, []])
+    monkeypatch.delattr(CsvExport, "_read_as_csv")
+    _, sheet = read_orders(splitting, str(tmp_path / "orders.csv"), aliases)
+    assert sheet.orderBy("row_no").select("order_id", "refund_reason", "carrier").collect() == expected
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_stray_quotes_join_no_records(splitting, aliases, tmp_path, strays):
+    reasons = ['5" pan'] * strays + ['"two\nlines"'] + ["plain"] * 200
+    records = [f"{number},{REST},{reason}" for number, reason in enumerate(reasons)]
+    (tmp_path / "orders.csv").write_text("\n".join([f"{HEADER},退款原因", *records]), encoding="utf-8")
+    _, sheet = read_orders(splitting, str(tmp_path / "orders.csv"), aliases)
+    assert [row.refund_reason for row in sheet.orderBy("row_no").collect()] == [text.strip('"') for text in reasons]
 
 
 @pytest.mark.parametrize(
