@@ -1,7 +1,6 @@
 """From the raw order sheet to the clean order table that every detail metric reads."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from tallyhouse.schema import (
     require_columns,
     with_absent_as_null,
 )
+from tallyhouse.session import built_once
 
 DIMENSIONS = ("channel", "product_id", "product_name", "user_id", "province", "category", "carrier")
 
@@ -111,7 +111,7 @@ def dated_purchases(orders: DataFrame) -> DataFrame:
     return orders.where(is_sale() & is_dated() & is_known("user_id"))
 
 
-@cache
+@built_once
 def _typed_cells() -> dict[str, Column]:
     return {
         "order_ts_raw": F.col("order_ts"),
@@ -122,7 +122,7 @@ def _typed_cells() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _derived_cells() -> dict[str, Column]:
     return {
         "amount": F.col("unit_price") * F.col("quantity"),

@@ -1,7 +1,5 @@
 """The funnel that the channels report, and how it compares with the order sheet."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +10,7 @@ from tallyhouse.functions.times import day_of, month_of, sheet_time
 from tallyhouse.operators.ranking import report_share
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.schema import FUNNEL_STEPS, TRAFFIC_FIELDS, UNKNOWN, require_columns
+from tallyhouse.session import built_once
 
 # Each rate as (step reached, step it is measured from). Orders are per visitor: not all pass a cart.
 RATES = {
@@ -72,7 +71,7 @@ def traffic_cell_reconciliation(traffic: DataFrame, orders: DataFrame) -> DataFr
     return cells.withColumn("difference", F.col("traffic_orders") - F.col("attributable_orders"))
 
 
-@cache
+@built_once
 def _typed_cells() -> tuple[Column, ...]:
     return (
         sheet_time(F.col("day")).cast("date").alias("day"),

@@ -1,7 +1,6 @@
 """From a raw order-level export to its clean table."""
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tallyhouse.functions.times import sheet_time
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.reshape import side_by_side
 from tallyhouse.schema import ORDER_LEVEL_OPTIONAL, ORDER_LEVEL_REQUIRED, require_columns, with_absent_as_null
+from tallyhouse.session import built_once
 
 AMOUNTS = ("order_amount", "paid_amount", "refund_amount")
 
@@ -57,6 +57,6 @@ def cleaning_log(export: DataFrame, orders: DataFrame) -> DataFrame:
     return side_by_side(raw, clean).select("raw_rows", "raw_unique_ids", "clean_rows", removed, *counts)
 
 
-@cache
+@built_once
 def _typed_cells() -> tuple[Column, ...]:
     return tuple(read(F.col(name)).alias(name) for name, read in _CELL_READERS.items())

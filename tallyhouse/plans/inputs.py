@@ -65,6 +65,11 @@ def _companion(spark: SparkSession, name: str, read: CompanionReader) -> DataFra
         if (raw := read(name)) is not None:
             return load(raw)
         log.warning("Skipping %s: it was not supplied.", name)
-    except (AnalysisException, Py4JJavaError, ValueError) as error:
-        log.warning("Skipping %s: %s", name, str(getattr(error, "java_exception", error)).splitlines()[0])
+    except (AnalysisException, ValueError) as error:
+        log.warning("Skipping %s: %s", name, str(error).splitlines()[0])
+    except Py4JJavaError as error:
+        # Any other failure may be the cluster's, and must not pass for a missing table.
+        if "CANNOT_READ_FILE_FOOTER" not in str(error):
+            raise
+        log.warning("Skipping %s: it is not readable as Parquet.", name)
     return load(empty_table(spark, SCHEMAS[name]))

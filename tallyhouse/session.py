@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import lru_cache, wraps
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 8
@@ -26,6 +27,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def built_once(build: Callable[[], Any]) -> Callable[[], Any]:
+    """Cache the column expressions that ``build`` returns, as each takes many calls into the JVM.
+
+    They live in that JVM, so a new Spark context gets new ones.
+    """
+    for_context = lru_cache(maxsize=1)(lambda context: build())
+    return wraps(build)(lambda: for_context(SparkContext.getOrCreate()))
+
+
 def concurrently(spark: SparkSession, jobs: Mapping[Hashable, Callable[[], Any]]) -> dict[Hashable, Any]:
     """Run independent Spark actions side by side and return their results under the same names.
 

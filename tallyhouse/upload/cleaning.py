@@ -1,7 +1,6 @@
 """From raw uploaded lines to the clean line table."""
 
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +25,7 @@ from tallyhouse.schema import (
     MissingColumnsError,
     with_absent_as_null,
 )
+from tallyhouse.session import built_once
 
 # The words that give a status its label. The first label with a match wins, so "退款成功" is a refund.
 STATUS_WORDS = {
@@ -147,7 +147,7 @@ def _with_rounded_numbers(lines: DataFrame) -> DataFrame:
     return lines.withColumns({f"{name}_rounded": F.round(name, 6) for name in _NUMBERS})
 
 
-@cache
+@built_once
 def _typed_cells() -> tuple[Column, ...]:
     return (
         *[trimmed_or_null(name).alias(name) for name in ("order_id", "status", *_TEXT_FIELDS)],
@@ -158,7 +158,7 @@ def _typed_cells() -> tuple[Column, ...]:
     )
 
 
-@cache
+@built_once
 def _derived_cells() -> dict[str, Column]:
     return {
         "has_id": F.isnotnull("order_id"),
