@@ -53,7 +53,7 @@ def run_filtered_views(inputs: DetailInputs, views: Sequence[View], output_dir:
             effective = view.without_defaults(*full_range)
             orders = all_orders.where(effective.keeps("channel"))
             traffic = all_traffic.where(effective.keeps("channel", time="day"))
-            jobs[view.name] = partial(_publish_view, publication, view, orders, traffic)
+            jobs[view.name] = partial(_publish_view, publication, view.closed(*full_range), orders, traffic)
         results = concurrently(spark, jobs).values()
     summary = stacked(result.summary for result in results)
     return RunResult(publication.folder, summary, all(result.passed for result in results))

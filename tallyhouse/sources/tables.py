@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.schema import CATALOG_FIELDS, DETAIL_FIELDS, ORDER_LEVEL_FIELDS, TRAFFIC_FIELDS, text_columns
+from tallyhouse.schema import (
+    CATALOG_FIELDS,
+    DETAIL_FIELDS,
+    DETAIL_REQUIRED,
+    ORDER_LEVEL_FIELDS,
+    TRAFFIC_FIELDS,
+    require_columns,
+    text_columns,
+)
 from tallyhouse.storage import files_and_bytes, matching_paths
 
 SCHEMAS = {
@@ -15,6 +23,8 @@ SCHEMAS = {
     "header_aliases": "header string, profile string, field string",
 }
 
+_REQUIRED_IN_STREAMS = {"order_sheet": ("row_no", *DETAIL_REQUIRED), "traffic_counts": TRAFFIC_FIELDS}
+
 _WORTH_SPREADING_BYTES = 1 << 20
 _ROW_GROUP_BYTES = 128 << 20
 _FEW_SPLITS = 8
@@ -41,7 +51,13 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000) -> DataFrame:
-    """A table as a stream of its files, with the declared schema."""
+    """A table as a stream of its files, with the declared schema.
+
+    A declared column that the files lack would silently be null, so files already there are checked first.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    if name in _REQUIRED_IN_STREAMS and files_and_bytes(spark, path)[1]:
+        require_columns(spark.read.parquet(path), _REQUIRED_IN_STREAMS[name], f"The table {name}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern. As a pattern, the name also matches a single file.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -35,10 +35,14 @@ class View:
             in_window |= F.isnull(time)
         return in_window if self.choices is None else in_window & F.col(dimension).isin(list(self.choices))
 
+    def closed(self, first_day: date | None, last_day: date | None) -> "View":
+        """The view with these days as its window, if it has none of its own."""
+        return self if self.first_day or self.last_day else replace(self, first_day=first_day, last_day=last_day)
+
     def without_defaults(self, first_day: date | None, last_day: date | None) -> "View":
         """The view with untouched controls opened up: an empty choice, or a window of exactly these days."""
         view = replace(self, choices=self.choices or None)
-        is_full_range = (self.first_day, self.last_day) == (first_day, last_day)
+        is_full_range = (self.first_day or first_day, self.last_day or last_day) == (first_day, last_day)
         return replace(view, first_day=None, last_day=None) if is_full_range else view
 
 

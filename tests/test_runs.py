@@ -187,6 +187,8 @@ def test_a_view_drops_undated_orders_unless_its_window_is_the_full_range(spark,
     run = run_filtered_views(DetailInputs.from_folder(spark, str(tmp_path)), views, str(tmp_path / "out"))
     assert by_key(run.summary, "view_name", "row_count") == {"full": 3, "february": 1, "shop": 2}
     assert [record["order_id"] for record in csv_in(run.folder, "february/orders_csv")] == ["O2"]
+    filters = document_in(run.folder, "shop/view.json")["filters"]
+    assert filters == {"name": "shop", "first_day": "2024-01-05", "last_day": "2024-02-05", "choices": ["shop"]}
     checks = {view.name: document_in(run.folder, f"{view.name}/view.json")["checks"] for view in views}
     assert [check["traffic"] for check in checks.values()] == ["failed", "passed", "not applicable"]
     assert list(checks["shop"]) == ["price", "channel", "month", "traffic", "fulfilment"]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.loads import order_table, product_table
 from tallyhouse.queries import statements
+from tallyhouse.schema import MissingColumnsError
 from tallyhouse.sinks.batch_tables import BatchTable
 from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.tables import stream_table
@@ -83,6 +84,19 @@ def test_results_are_withdrawn_when_earlier_rows_displace_all_their_orders(spark
     assert catch_up(spark, job, tmp_path).count() == 0
 
 
+def test_a_stream_over_a_sheet_without_required_columns_does_not_start(spark, tmp_path):
+    sheet(spark, {}).drop("status").write.parquet(f"{tmp_path}/order_sheet.parquet")
+    with pytest.raises(MissingColumnsError, match="status"):
+        stream_table(spark, str(tmp_path), "order_sheet")
+
+
+def test_a_stream_may_start_before_any_file_has_arrived(spark, tmp_path):
+    (tmp_path / "in" / "order_sheet.parquet").mkdir(parents=True)
+    assert catch_up(spark, ChannelDailyGmv, tmp_path).isEmpty()
+    write_table(tmp_path / "in", "order_sheet", order_rows({}))
+    assert by_key(catch_up(spark, ChannelDailyGmv, tmp_path), "channel", "gmv") == {"shop": 100}
+
+
 def test_file_intake_stores_each_file_once_across_a_stop(spark, tmp_path, monkeypatch):
     files, aliases = awkward_data.file_tables()["order_files"], HeaderAliases.built_in(spark)
     for part in range(2):
