@@ -2,13 +2,14 @@
 
 MLlib's FP-growth cannot stop at a size, so a few large similar baskets make it list every one of their
 exponentially many subsets. Here sets grow one item per level, and only along frequent extensions.
-Occurrences are counted in the task that finds them, so only counts are shuffled.
+Occurrences are counted in the task that finds them, so no set is shuffled once per basket.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import stacked
+from tallyhouse.operators.skew import spread
 from tallyhouse.storage import checkpointed, stored
 
 
@@ -30,7 +31,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataF
         .agg(F.count("*").alias("weight"))
     )
     levels = [singles.select(F.array("item").alias("items"), "baskets")]
-    branches = _grown(checkpointed(baskets).withColumn("prefix", F.slice("rest", 1, 0)))
+    # One branch per basket and first item, dealt out so that a long basket is no single task's work.
+    branches = checkpointed(spread(_grown(baskets.withColumn("prefix", F.slice("rest", 1, 0))), "prefix", "rest"))
     for _ in range(2, max_size + 1):
         counts = branches.select("prefix", F.explode("rest").alias("item"), "weight").groupBy("prefix", "item")
         frequent = stored(counts.agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets))
