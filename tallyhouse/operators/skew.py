@@ -1,8 +1,9 @@
 """Keeping tasks evenly loaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 1_000_000
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
 # Shares reach their tasks by hash, so they must be many and small to even out.
@@ -10,14 +11,25 @@ _SHARES_PER_HOT_ROWS = 8
 _MAX_SHARES = 1_000_000
 
 
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to run in one stage."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Repartition by ``columns`` ahead of a step that costs far more than its input's size suggests.
 
     The explicit number of partitions keeps adaptive execution from merging them by that size.
     """
-    spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *columns)
+    return rows.repartition(task_count(rows.sparkSession), *columns)
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if a count shows that it is short.
+
+    That spares the other side of the join its shuffle. A longer table is joined by shuffling both.
+    """
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def salted_lookup(

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +48,27 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function like :func:`stored` for tables that are not read after the ``with`` block.
+
+    They go to a folder that is made for this block alone and removed when it ends.
+    """
+    folder = new_work_folder(spark, purpose)
+    file_system, own_folder = _locate(spark, folder)
+    file_system.mkdirs(own_folder)
+    try:
+        yield lambda rows: stored(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(own_folder, True)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and authority of the file system that Spark would use for it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match the glob ``pattern``, sorted."""
     literal_folder = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
