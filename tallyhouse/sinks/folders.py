@@ -4,32 +4,35 @@ A writer that stops halfway leaves a folder without the marker. Readers ignore i
 takes the next number, so nothing needs an atomic rename or a clean-up. One writer at a time is assumed.
 """
 
+import re
+
 from pyspark.sql import SparkSession
 
 from tallyhouse.storage import matching_paths
 
 SUCCESS_MARKER = "_SUCCESS"
 
-_DIGITS = 6
-_NUMBERED = "[0-9]" * _DIGITS + "-*"
+_NUMBERED = re.compile(r".*/(?P<number>[0-9]+)-(?P<label>[^/]*)")
 
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The completely written folders in ``parent``, oldest first."""
-    markers = matching_paths(spark, parent, f"{_NUMBERED}/{SUCCESS_MARKER}")
-    return [marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers]
+    markers = matching_paths(spark, parent, f"[0-9]*-*/{SUCCESS_MARKER}")
+    folders = (marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers)
+    return sorted(filter(_NUMBERED.fullmatch, folders), key=number_of)
 
 
 def next_folder(spark: SparkSession, parent: str, label: str) -> str:
     """The path for a new folder in ``parent``, numbered after all that were ever begun."""
-    numbers = [int(_name(path)[:_DIGITS]) for path in matching_paths(spark, parent, _NUMBERED)]
-    return f"{parent}/{max(numbers, default=0) + 1:0{_DIGITS}d}-{label}"
+    begun = filter(_NUMBERED.fullmatch, matching_paths(spark, parent, "[0-9]*-*"))
+    return f"{parent}/{max(map(number_of, begun), default=0) + 1:06d}-{label}"
 
 
-def label_of(folder: str) -> str:
-    """The label that a folder was created with."""
-    return _name(folder)[_DIGITS + 1 :]
+def number_of(folder: str) -> int:
+    """A folder's place in the order of writing."""
+    return int(_NUMBERED.fullmatch(folder)["number"])
 
 
-def _name(path: str) -> str:
-    return path.rsplit("/", 1)[-1]
+def label_of(folder: str) -> str:
+    """The label that a folder was created with."""
+    return _NUMBERED.fullmatch(folder)["label"]
