@@ -17,47 +17,56 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import linear
 from tallyhouse.llm.corpus import texts_of, working_tables
 
-SHORTEST_GRAM, LONGEST_GRAM = 3, 5
-BUCKET_BITS = 22
+LONGEST_GRAM = 8
 
-# A long text is hashed in overlapping pieces, so that the working arrays stay small.
+# A long text is hashed in overlapping pieces, and a task counts this many n-grams at a time.
 _PIECE_CHARACTERS = 1 << 16
+_GRAMS_PER_COUNT = 1 << 23
+_FILTER_SHIFT = 12
 # The odd number nearest to 2 ** 32 over the golden ratio, as in Fibonacci hashing.
 _MULTIPLIER = np.uint32(0x9E3779B9)
 
 
-def gram_buckets(text: str) -> Iterator[np.ndarray]:
-    """The buckets of all n-grams of the lower-cased, single-spaced text, in several arrays and with repeats."""
-    spaced = f" {' '.join(text.lower().split())} "
+def gram_hashes(text: str) -> Iterator[np.ndarray]:
+    """32-bit hashes of the n-grams, from three characters up, of each lower-cased word with a space on either side.
+
+    They come in several arrays and may repeat.
+    """
+    spaced = f" {' '.join(set(text.lower().split()))} "
     for start in range(0, len(spaced), _PIECE_CHARACTERS):
         piece = spaced[start : start + _PIECE_CHARACTERS + LONGEST_GRAM - 1]
         characters = np.frombuffer(piece.encode("utf-32-le"), np.uint32)
-        by_length = [characters * _MULTIPLIER]
-        for shift in range(1, LONGEST_GRAM):
-            by_length.append((by_length[-1][:-1] ^ characters[shift:]) * _MULTIPLIER)
-        yield np.concatenate(by_length[SHORTEST_GRAM - 1 :]) >> (32 - BUCKET_BITS)
+        in_word = characters != ord(" ")
+        hashes = (characters[:-1] * _MULTIPLIER ^ characters[1:]) * _MULTIPLIER
+        unbroken, grams = np.ones(len(hashes), bool), []
+        for last in range(2, LONGEST_GRAM):
+            hashes, unbroken = (hashes[:-1] ^ characters[last:]) * _MULTIPLIER, unbroken[:-1] & in_word[last - 1 : -1]
+            grams.append(hashes[unbroken])
+        yield np.concatenate(grams)
 
 
 @dataclass(frozen=True)
 class ScaledGrams:
-    """The features of a text: which of the chosen ``buckets`` it fills, valued by their log-count ``ratios``."""
+    """The features of a text: which of the sorted ``grams`` it contains, valued by their log-count ``ratios``."""
 
-    buckets: np.ndarray
+    grams: np.ndarray
     ratios: np.ndarray
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        present = np.zeros(len(self.buckets) + 1, bool)
-        for buckets in gram_buckets(text):
-            present[self._places.take(buckets)] = True
-        indices = np.flatnonzero(present[:-1])
+        present = np.zeros(len(self.grams), bool)
+        for hashes in gram_hashes(text):
+            hashes = hashes[self._filter.take(hashes >> _FILTER_SHIFT)]
+            places = self.grams[:-1].searchsorted(hashes)
+            present[places[self.grams[places] == hashes]] = True
+        indices = np.flatnonzero(present)
         return indices, self.ratios[indices]
 
     @cached_property
-    def _places(self) -> np.ndarray:
-        """Each bucket's place among the chosen ones; all others share one more place."""
-        places = np.full(1 << BUCKET_BITS, len(self.buckets), np.min_scalar_type(len(self.buckets)))
-        places[self.buckets] = np.arange(len(self.buckets))
-        return places
+    def _filter(self) -> np.ndarray:
+        """Which leading bits occur among the grams; it spares most hashes the search."""
+        occurs = np.zeros(1 << (32 - _FILTER_SHIFT), bool)
+        occurs[self.grams >> _FILTER_SHIFT] = True
+        return occurs
 
 
 def fit_toxicity(
@@ -66,7 +75,7 @@ def fit_toxicity(
     max_features: int = 20_000,
     min_evidence: float = 15.0,
     smoothing: float = 1.0,
-    penalty: float = 10.0,
+    penalty: float = 1.0,
 ) -> linear.LinearModel:
     """Learn from all ``labels`` with ``doc_id`` and ``toxic``, 0 or 1.
 
@@ -81,11 +90,12 @@ def fit_toxicity(
         chosen = (
             counts.withColumns({"ratio": _log_count_ratio(counts, smoothing), "evidence": _evidence(*class_sizes)})
             .where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), "bucket")
+            .orderBy(F.desc("evidence"), "gram")
             .limit(max_features)
             .toArrow()
+            .sort_by("gram")
         )
-        features = ScaledGrams(chosen["bucket"].to_numpy(), chosen["ratio"].to_numpy())
+        features = ScaledGrams(chosen["gram"].to_numpy().astype(np.uint32), chosen["ratio"].to_numpy())
         return linear.fit(examples, features, len(chosen), grades=2, penalty=penalty, prior_threshold=2.0)
 
 
@@ -98,19 +108,28 @@ def score_toxicity(documents: DataFrame, model: linear.LinearModel) -> DataFrame
 
 
 def gram_counts(examples: DataFrame) -> DataFrame:
-    """For each ``bucket``, the numbers of ``harmless`` and ``toxic`` examples that fill it, summed per task first."""
+    """For each ``gram``, the numbers of ``harmless`` and ``toxic`` examples that contain it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        gathered, sizes = ([], []), [0, 0]
+
+        def counted(label: int) -> pa.RecordBatch:
+            grams, texts = np.unique(np.concatenate(gathered[label]), return_counts=True)
+            gathered[label].clear()
+            sizes[label] = 0
+            return pa.record_batch({"gram": grams.astype("i8"), "harmless": texts * (1 - label), "toxic": texts * label})
+
         for batch in batches:
             for label, text in zip(batch["grade"].to_pylist(), batch["text"]):
-                # An index that occurs several times is incremented once.
-                counts[label][np.concatenate(list(gram_buckets(text.as_py())))] += 1
-        filled = np.flatnonzero(counts[0] | counts[1])
-        yield pa.record_batch({"bucket": filled, "harmless": counts[0, filled], "toxic": counts[1, filled]})
-
-    per_task = examples.select("grade", "text").mapInArrow(count, "bucket long, harmless int, toxic int")
-    return per_task.groupBy("bucket").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
+                hashes = np.sort(np.concatenate(list(gram_hashes(text.as_py()))))
+                gathered[label].extend([hashes[:1].copy(), hashes[1:][hashes[1:] != hashes[:-1]]])
+                sizes[label] += len(hashes)
+                if sizes[label] >= _GRAMS_PER_COUNT:
+                    yield counted(label)
+        yield from (counted(label) for label in (0, 1) if sizes[label])
+
+    per_task = examples.select("grade", "text").mapInArrow(count, "gram long, harmless long, toxic long")
+    return per_task.groupBy("gram").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
 
 
 def _log_count_ratio(counts: DataFrame, smoothing: float) -> Column:
