@@ -51,30 +51,34 @@ def ranked(
     rank: str,
     running: Sequence[str] = (),
     rows_per_slice: int = ROWS_PER_SLICE,
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Number a table of any size from 1 in ``order``, which must leave no ties.
+    """Number a table of any size, or each of its groups ``within``, from 1 in ``order``, which must leave no ties.
 
     For each measure ``m`` in ``running``, ``running_m`` is its sum up to and including the row.
-    A table too long for one task is cut into slices of the order. Each is numbered on its own and
-    then shifted by what the slices before it hold.
+    A table too long for one task is cut into slices of the order, also through a group. Each is numbered on
+    its own and then shifted by what the slices before it hold.
     """
     rows = checkpointed(rows)
     summands = _summands(rank, running)
     slices = min(math.ceil(rows.count() / rows_per_slice), MAX_SLICES)
     if slices <= 1:
-        return rows.withColumns(_sums_so_far(summands, order))
+        return rows.withColumns(_sums_so_far(summands, order, within))
 
     # Range bounds come from a sample, so the slices are fixed before they are read twice.
-    sliced = checkpointed(rows.repartitionByRange(slices, *order).withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = {name: F.coalesce(F.sum(F.sum(value)).over(earlier), F.lit(0)) for name, value in summands.items()}
-    one_row_per_slice = sliced.groupBy("_slice").agg(F.struct(*named(shifts)).alias("_shift"))
-    in_slice = _sums_so_far(summands, order, within=["_slice"])
+    sliced = checkpointed(rows.repartitionByRange(slices, *within, *order).withColumn("_slice", F.spark_partition_id()))
+    earlier = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = F.struct(*named({name: F.sum(F.sum(value)).over(earlier) for name, value in summands.items()}))
+    piece = F.struct("_slice", *within)
+    pieces = sliced.groupBy("_slice", *within).agg(shifts.alias("_shift"))
+    # Only the first group of a slice can have begun earlier.
+    one_row_per_slice = pieces.where(F.col("_shift")[rank] > 0).select(piece.alias("_piece"), "_shift")
+    in_slice = _sums_so_far(summands, order, within=["_slice", *within])
     return (
-        sliced.join(F.broadcast(one_row_per_slice), "_slice")
+        sliced.join(F.broadcast(one_row_per_slice), piece == F.col("_piece"), "left")
         .repartitionById(slices, "_slice")
-        .withColumns({name: F.col("_shift")[name] + value for name, value in in_slice.items()})
-        .drop("_slice", "_shift")
+        .withColumns({name: F.coalesce(F.col("_shift")[name], F.lit(0)) + value for name, value in in_slice.items()})
+        .drop("_slice", "_piece", "_shift")
     )
 
 

@@ -18,10 +18,14 @@ def stacked(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def side_by_side(*single_rows: DataFrame) -> DataFrame:
-    """One row with the columns of several one-row tables, whose column names must differ."""
+def side_by_side(*single_rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row with the columns of several one-row tables, whose column names must differ.
+
+    With ``within``, the same for each group that any of the tables has a row for.
+    """
     together = stacked(single_rows)
-    return together.selectExpr(*[f"first(`{name}`, true) AS `{name}`" for name in together.columns])
+    values = [F.expr(f"first(`{name}`, true) AS `{name}`") for name in together.columns if name not in within]
+    return together.groupBy(*within).agg(*values)
 
 
 def as_rows(columns: Sequence[str], rows: Mapping[str, Sequence[Column | str]]) -> Column:
