@@ -1,6 +1,6 @@
 """The whole detail analysis as a set of named result tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,13 @@ from tallyhouse.operators.reshape import as_rows, side_by_side
 class DetailAnalysis:
     """A raw sheet with its quality profile and clean orders, and the traffic and product list, which may be empty.
 
-    Every result table reads ``orders``, so they should be stored.
+    The additive reports read the orders' ``cells`` and the others the ``orders``, so both should be stored.
     """
 
     sheet: DataFrame
     profile: DataFrame
     orders: DataFrame
+    cells: DataFrame
     traffic: DataFrame
     catalog: DataFrame
 
@@ -43,11 +44,16 @@ class DetailAnalysis:
             self.table("sell_through").select("sell_through_rate"),
             self.table("repurchase_summary").select("repeat_rate"),
         )
-        metrics = {name: [F.col(name).cast("double"), *map(F.lit, texts)] for name, texts in SUMMARY_METRICS.items()}
-        rows = figures.select(as_rows(("metric", "metric_value", "definition", "reason"), metrics))
-        available = F.isnotnull("metric_value")
-        reason = F.when(~available, F.col("reason")).alias("reason")
-        return rows.select("metric", "metric_value", available.alias("available"), "definition", reason)
+        return summary_rows(figures)
+
+
+def summary_rows(figures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Turn a row with a column for each leading metric into a row for each."""
+    metrics = {name: [F.col(name).cast("double"), *map(F.lit, texts)] for name, texts in SUMMARY_METRICS.items()}
+    rows = figures.select(*within, as_rows(("metric", "metric_value", "definition", "reason"), metrics))
+    available = F.isnotnull("metric_value")
+    reason = F.when(~available, F.col("reason")).alias("reason")
+    return rows.select(*within, "metric", "metric_value", available.alias("available"), "definition", reason)
 
 
 RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
@@ -56,9 +62,9 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "cleaning_log": lambda data: quality.cleaning_log(data.sheet, data.orders),
     "metric_availability": lambda data: quality.metric_availability(data.orders, data.traffic, data.catalog),
     "headline_kpis": lambda data: sales.headline_kpis(data.orders),
-    "channel_gmv": lambda data: sales.channel_gmv(data.orders),
-    "monthly_gmv": lambda data: sales.monthly_gmv(data.orders),
-    "category_gmv": lambda data: sales.category_gmv(data.orders),
+    "channel_gmv": lambda data: sales.channel_gmv(data.cells),
+    "monthly_gmv": lambda data: sales.monthly_gmv(data.cells),
+    "category_gmv": lambda data: sales.category_gmv(data.cells),
     "region_gmv": lambda data: sales.region_gmv(data.orders),
     "product_pareto": lambda data: products.product_pareto(data.orders),
     "top_products": lambda data: products.top_products(data.orders),
@@ -73,13 +79,13 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "customer_concentration": lambda data: customers.customer_concentration(data.buyers),
     "customer_acquisition": lambda data: customers.customer_acquisition(data.orders),
     "traffic_funnel": lambda data: traffic.traffic_funnel(data.traffic),
-    "traffic_channel_quality": lambda data: traffic.traffic_channel_quality(data.traffic, data.orders),
+    "traffic_channel_quality": lambda data: traffic.traffic_channel_quality(data.traffic, data.cells),
     "traffic_monthly": lambda data: traffic.traffic_monthly(data.traffic),
     "ship_lag_summary": lambda data: fulfilment.ship_lag_summary(data.orders),
     "ship_lag_histogram": lambda data: fulfilment.ship_lag_histogram(data.orders),
     "delivery_summary": lambda data: fulfilment.delivery_summary(data.orders),
     "carrier_scorecard": lambda data: fulfilment.carrier_scorecard(data.orders),
     "fulfilment_monthly": lambda data: fulfilment.fulfilment_monthly(data.orders),
-    "gmv_reconciliation": lambda data: checks.gmv_reconciliation(data.orders),
+    "gmv_reconciliation": lambda data: checks.gmv_reconciliation(data.cells, data.orders),
     "integrity_checks": lambda data: checks.integrity_checks(data.profile, data.orders, data.traffic, data.catalog),
 }

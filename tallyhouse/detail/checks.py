@@ -1,6 +1,7 @@
 """Checks that the detail analysis agrees with itself. A failed check is a row, not an error."""
 
-from decimal import Decimal
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,51 +10,41 @@ from tallyhouse.detail import sales
 from tallyhouse.detail.cleaning import is_attributable, is_dated, is_refund, is_sale
 from tallyhouse.detail.fulfilment import funnel_counts
 from tallyhouse.detail.products import sell_through
-from tallyhouse.functions.measures import exact, named, over_a_cent_apart, total
+from tallyhouse.functions.measures import exact, named, outsize, over_a_cent_apart, total
 from tallyhouse.functions.times import day_of
+from tallyhouse.operators.reconcile import Part, reconciled
 from tallyhouse.operators.reshape import as_rows, side_by_side
 from tallyhouse.schema import CANCELLED, TIME_FIELDS
-from tallyhouse.storage import checkpointed
 
-MONEY_TOLERANCE = Decimal("0.01")
+MONEY_TOLERANCE = 0.01
 
 INTEGRITY_COLUMNS = ("order_id", "channel", "product_id", "unit_price", "quantity", "amount", "is_valid", *TIME_FIELDS)
 
+_PARTS = {exact: "exact", outsize: "outsize"}
 
-def gmv_reconciliation(orders: DataFrame) -> DataFrame:
-    """Whether every money roll-up adds up to the headline GMV.
 
+def order_cells(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The orders summed per month, channel, category, region and kind of status.
+
+    A cell has the shape of an order, so the very functions that build the reports can roll the
+    cells up, and all additive reports and their checks together cost one pass over the orders.
+    """
+    month = F.trunc(day_of("order_ts"), "month").alias("order_ts")
+    cells = _summed(orders, *within, "channel", "category", "province", month)
+    return cells.withColumn("user_id", F.lit(None).cast("string"))
+
+
+def gmv_reconciliation(cells: DataFrame, orders: DataFrame | None = None, within: Sequence[str] = ()) -> DataFrame:
+    """Whether every money roll-up of the checkpointed :func:`order_cells` adds up to the headline GMV.
+
+    If the stored ``orders`` are given, the expected totals are summed from them and so check the cells too.
     The sums are decimal, because floating-point error alone would exceed a cent on a large sheet.
     The category and region checks are left out when there is no such report.
     """
-    cells = checkpointed(_exact_cells(orders))
-    overall = cells.agg(
-        _amount_where(is_sale()).alias("gmv"),
-        total(F.when(is_sale(), F.col("recomputed"))).alias("recomputed"),
-        _amount_where(is_sale() & ~is_dated()).alias("undated"),
-        total("absolute").alias("absolute"),
-        total(F.when(F.col("refunded"), F.col("absolute"))).alias("refunded"),
-        _amount_where(F.col("cancelled")).alias("cancelled"),
-    )
-    sums = side_by_side(
-        overall,
-        sales.channel_gmv(cells).agg(total("gmv").alias("by_channel")),
-        sales.monthly_gmv(cells).agg(total("gmv").alias("by_month")),
-        sales.category_gmv(cells).agg(F.sum("gmv").alias("by_category")),
-        sales.region_gmv(cells).agg(F.sum("gmv").alias("by_region")),
-    )
-    comparisons = {
-        "price_times_quantity": ("recomputed", "gmv"),
-        "channel": ("by_channel", "gmv"),
-        "month": (F.col("by_month") + F.col("undated"), "gmv"),
-        "category": ("by_category", "gmv"),
-        "region": ("by_region", "gmv"),
-        "refund_cancel_split": (F.col("gmv") + F.col("refunded") + F.col("cancelled"), "absolute"),
-    }
-    actual, expected = F.col("actual"), F.col("expected")
-    passed = (F.abs(actual - expected) <= MONEY_TOLERANCE).alias("passed")
-    rows = sums.select(as_rows(("check_name", "actual", "expected"), comparisons)).where(actual.isNotNull())
-    return rows.select("check_name", actual.cast("double"), expected.cast("double"), passed)
+    totals = cells if orders is None else _summed(orders, *within, F.when(is_dated(), True).alias("order_ts"))
+    any_outsize = not cells.where("outsize.absolute != 0").isEmpty()
+    rows = reconciled(partial(_comparisons, cells, totals, within), any_outsize, [*within, "check_name"])
+    return rows.select(*within, "check_name", "actual", "expected", (F.col("gap") <= MONEY_TOLERANCE).alias("passed"))
 
 
 def integrity_checks(profile: DataFrame, orders: DataFrame, traffic: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -103,23 +94,42 @@ def _amount_where(condition: Column) -> Column:
     return total(F.when(condition, F.col("amount")))
 
 
-def _exact_cells(orders: DataFrame) -> DataFrame:
-    """The orders summed exactly per month, channel, category, region and kind of status.
+def _summed(orders: DataFrame, *keys: Column | str) -> DataFrame:
+    def sums(part: Part) -> Column:
+        amount, recomputed = part(F.col("amount")), part(F.col("unit_price") * F.col("quantity"))
+        values = {"amount": amount, "absolute": F.abs(amount), "recomputed": recomputed}
+        return F.struct(*[F.sum(value).alias(name) for name, value in values.items()])
 
-    A cell has the shape of an order, so the very functions that build the reports can roll the
-    cells up, and all of them together cost one pass over the orders.
-    """
-    keys = {
-        "order_ts": F.trunc(day_of("order_ts"), "month"),
-        "refunded": is_refund(),
-        "cancelled": F.col("status").eqNullSafe(CANCELLED),
+    kinds = {"refunded": is_refund(), "cancelled": F.col("status").eqNullSafe(CANCELLED), "sale": is_sale()}
+    plain = {"amount": F.sum("amount"), "quantity": F.sum("quantity"), sales.ORDERS_IN_CELL: F.count("order_id")}
+    in_parts = {name: sums(part) for part, name in _PARTS.items()}
+    return orders.groupBy(*keys, "is_valid", *named(kinds)).agg(*named(plain), *named(in_parts))
+
+
+def _comparisons(cells: DataFrame, totals: DataFrame, within: Sequence[str], part: Part) -> DataFrame:
+    cells, totals = (rows.drop("amount").select("*", f"{_PARTS[part]}.*") for rows in (cells, totals))
+    overall = totals.groupBy(*within).agg(
+        _amount_where(is_sale()).alias("gmv"),
+        total(F.when(is_sale(), F.col("recomputed"))).alias("recomputed"),
+        _amount_where(is_sale() & ~is_dated()).alias("undated"),
+        total("absolute").alias("absolute"),
+        total(F.when(F.col("refunded"), F.col("absolute"))).alias("refunded"),
+        _amount_where(F.col("cancelled")).alias("cancelled"),
+    )
+    reports = {
+        "by_channel": sales.channel_gmv,
+        "by_month": sales.monthly_gmv,
+        "by_category": sales.category_gmv,
+        "by_region": sales.region_gmv,
     }
-    amount = exact(F.col("amount"))
-    sums = {
-        "amount": F.sum(amount),
-        "absolute": F.sum(F.abs(amount)),
-        "recomputed": F.sum(exact(F.col("unit_price") * F.col("quantity"))),
-        "quantity": F.sum("quantity"),
+    rolled_up = [report(cells, within).groupBy(*within).agg(F.sum("gmv").alias(by)) for by, report in reports.items()]
+    comparisons = {
+        "price_times_quantity": ("recomputed", "gmv"),
+        "channel": (F.zeroifnull("by_channel"), "gmv"),
+        "month": (F.zeroifnull("by_month") + F.col("undated"), "gmv"),
+        "category": ("by_category", "gmv"),
+        "region": ("by_region", "gmv"),
+        "refund_cancel_split": (F.col("gmv") + F.col("refunded") + F.col("cancelled"), "absolute"),
     }
-    cells = orders.groupBy("channel", "category", "province", "is_valid", *named(keys)).agg(*named(sums))
-    return cells.withColumns(dict.fromkeys(("order_id", "user_id"), F.lit(None).cast("string")))
+    sums = side_by_side(overall, *rolled_up, within=within)
+    return sums.select(*within, as_rows(("check_name", "actual", "expected"), comparisons)).where("actual IS NOT NULL")

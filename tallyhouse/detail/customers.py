@@ -1,5 +1,7 @@
 """Repurchase, acquisition, retention and concentration. A customer is a known buyer of a valid order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tallyhouse.detail.cleaning import dated_purchases, valid_orders
 from tallyhouse.functions.measures import ratio
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import day_of, month_of
-from tallyhouse.operators.ranking import over_report
+from tallyhouse.operators.ranking import over_report, ranked
 from tallyhouse.operators.reshape import as_rows
 from tallyhouse.operators.selection import among_lowest
 from tallyhouse.storage import checkpointed
@@ -24,16 +26,16 @@ FREQUENCY_BUCKETS = {
 MIN_CUSTOMERS = 10
 
 
-def buyer_totals(orders: DataFrame) -> DataFrame:
+def buyer_totals(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Valid ``orders`` and ``spend`` per ``user_id``, with one row for all unknown buyers."""
-    buyers = valid_orders(orders).groupBy("user_id")
+    buyers = valid_orders(orders).groupBy(*within, "user_id")
     return buyers.agg(F.count("order_id").alias("orders"), F.sum("amount").alias("spend"))
 
 
-def repurchase_summary(buyers: DataFrame) -> DataFrame:
+def repurchase_summary(buyers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row on how many of the customers in :func:`buyer_totals` ordered again."""
     customers, repeaters = F.count("*"), F.count_if(F.col("orders") >= 2)
-    return buyers.where(is_known("user_id")).agg(
+    return buyers.where(is_known("user_id")).groupBy(*within).agg(
         customers.alias("customers"),
         repeaters.alias("repeat_customers"),
         ratio(repeaters, customers).alias("repeat_rate"),
@@ -69,6 +71,15 @@ def customer_concentration(buyers: DataFrame) -> DataFrame:
     )
 
 
+def top_share_within(buyers: DataFrame, sheet_id: str) -> DataFrame:
+    """The ``top_gmv_share`` of :func:`customer_concentration` for each sheet in the checkpointed ``buyers``."""
+    tenth = F.greatest(F.bround(F.count_if(is_known("user_id")) / 10), F.lit(1))
+    sheets = buyers.groupBy(sheet_id).agg(tenth.alias("tenth"), F.sum("spend").alias("all_spend"))
+    customers = ranked(buyers.where(is_known("user_id")), [F.desc("spend"), "user_id"], "place", within=[sheet_id])
+    top = customers.join(sheets, sheet_id).where("place <= tenth").groupBy(sheet_id)
+    return top.agg(ratio(F.sum("spend"), F.max("all_spend")).alias("top_gmv_share"))
+
+
 def customer_acquisition(orders: DataFrame) -> DataFrame:
     """The customers counted by the month of their first dated valid order."""
     firsts = dated_purchases(orders).groupBy("user_id").agg(F.min("order_ts").alias("first_order"))

@@ -4,6 +4,8 @@ An order is *shipped* if it has an order time and a shipping time, and *delivere
 time and a delivery time. It is *late* or *overdue* if the lag in whole days exceeds its promise.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,12 +64,12 @@ def funnel_counts() -> list[Column]:
     ]
 
 
-def ship_lag_summary(orders: DataFrame) -> DataFrame:
+def ship_lag_summary(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row on the days from order to shipment, and the late rate against the tolerated line."""
     # An exact percentile keeps a count per distinct value, and whole days have few of those.
     quantiles = F.percentile("ship_lag", [0.5, 0.9])
     late_rate = ratio(F.count_if("is_late"), F.count("*"))
-    return shipped_orders(orders).agg(
+    return shipped_orders(orders).groupBy(*within).agg(
         F.count("*").alias("shipped_orders"),
         F.avg("ship_lag").alias("mean_lag"),
         quantiles[0].alias("median_lag"),
@@ -100,12 +102,13 @@ def delivery_summary(orders: DataFrame) -> DataFrame:
     )
 
 
-def carrier_scorecard(orders: DataFrame) -> DataFrame:
+def carrier_scorecard(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The known carriers with a shipped order, the most punctual first."""
-    carriers = with_lags(orders).where(is_known("carrier")).groupBy("carrier").agg(*fulfilment_measures())
+    carriers = with_lags(orders).where(is_known("carrier")).groupBy(*within, "carrier").agg(*fulfilment_measures())
     return carriers.where("shipped_orders > 0").select(
+        *within,
         "carrier",
-        report_rank(["late_rate", "carrier"]).alias("late_rank"),
+        report_rank(["late_rate", "carrier"], within).alias("late_rank"),
         "shipped_orders",
         "mean_ship_lag",
         "late_orders",

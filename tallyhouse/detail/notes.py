@@ -61,11 +61,25 @@ CLEANING_RULES = (
     "A missing dimension becomes 未知, but an optional column that the sheet lacks stays null.",
 )
 
-LIMITATIONS = (
+GENERAL_LIMITATIONS = (
     "Orders without a readable price or quantity have no amount and are missing from every GMV figure.",
     "Refund and fulfilment figures count all orders and sales figures only valid ones; they do not add up.",
     "Undated orders count in the totals, but not in monthly figures or in RFM.",
     "RFM tiers are relative to the customers in this data and cannot be compared between data sets.",
-    "Funnel counts are as the channels report them, and need not equal the order sheet.",
     "There are no costs in the data, so nothing here measures margin, return on spend or cause and effect.",
 )
+
+WITH_TRAFFIC = "Funnel counts are as the channels report them, and need not equal the order sheet."
+WITHOUT_TRAFFIC = "No traffic table was supplied, so there is no funnel and no conversion rate."
+WITHOUT_CATALOG = "No product list was supplied, so there are no brands and no sell-through rate."
+
+# What a sheet without an optional column cannot show.
+WITHOUT_COLUMN = {
+    "category": "sales are not broken down by category",
+    "ship_promise_days": "no shipment counts as late",
+    "carrier": "carriers are not compared",
+    "delivery_promise_days": "no delivery counts as overdue",
+    "ship_ts": "there are no shipping or delivery figures",
+    "delivered_ts": "there are no delivery figures",
+    "refund_reason": "refunds are not broken down by reason",
+}

@@ -37,6 +37,13 @@ def top_products(orders: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
     return _with_shares(top(products, count, _best_first(), "gmv_rank", running=["gmv"]), grand_total(products, "gmv"))
 
 
+def top_products_within(orders: DataFrame, sheet_id: str, count: int = TOP_PRODUCTS) -> DataFrame:
+    """:func:`top_products` for each of the independent sheets that the column ``sheet_id`` tells apart."""
+    products = ranked(_product_sales(orders, sheet_id), _best_first(), "gmv_rank", ["gmv"], within=[sheet_id])
+    totals = products.groupBy(sheet_id).agg(F.sum("gmv").alias("sheet_gmv"))
+    return _with_shares(products.where(F.col("gmv_rank") <= count).join(totals, sheet_id), F.col("sheet_gmv"), sheet_id)
+
+
 def top_brands(orders: DataFrame, catalog: DataFrame, count: int = TOP_BRANDS) -> DataFrame:
     """The brands with the highest GMV. A product's last listing names its brand.
 
@@ -44,7 +51,7 @@ def top_brands(orders: DataFrame, catalog: DataFrame, count: int = TOP_BRANDS) -
     the lookup, so that a best seller is one row of the join.
     """
     brands = catalog.groupBy("product_id").agg(F.max_by("brand", "row_no").alias("brand"))
-    products = valid_orders(orders).groupBy("product_id").agg(*sales_measures())
+    products = valid_orders(orders).groupBy("product_id").agg(*sales_measures(orders))
     sums = products.join(brands, "product_id", "left").groupBy("brand")
     sums = checkpointed(sums.agg(F.sum("gmv").alias("gmv"), F.sum("orders").alias("orders")))
     best = top(sums.where(F.isnotnull("brand")), count, [to_the_cent("gmv").desc(), "brand"], "gmv_rank")
@@ -73,9 +80,10 @@ def sku_exceptions(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return _sku_presence(orders, catalog).where("on_sale != ordered").select("product_id", finding)
 
 
-def _product_sales(orders: DataFrame) -> DataFrame:
-    spellings = valid_orders(orders).groupBy("product_name").agg(*sales_measures(), F.count("*").alias("uses"))
-    return spellings.groupBy(product_key("product_name").alias("product_key")).agg(
+def _product_sales(orders: DataFrame, *within: str) -> DataFrame:
+    spellings = valid_orders(orders).groupBy(*within, "product_name")
+    spellings = spellings.agg(*sales_measures(orders), F.count("*").alias("uses"))
+    return spellings.groupBy(*within, product_key("product_name").alias("product_key")).agg(
         F.min_by("product_name", F.struct(-F.col("uses"), "product_name")).alias("product_name"),
         *[F.sum(name).alias(name) for name in ("gmv", "orders", "quantity")],
     )
@@ -85,8 +93,9 @@ def _best_first() -> list[Column]:
     return [to_the_cent("gmv").desc(), F.col("product_key")]
 
 
-def _with_shares(products: DataFrame, all_gmv: Column) -> DataFrame:
+def _with_shares(products: DataFrame, all_gmv: Column, *within: str) -> DataFrame:
     return products.withColumn("all_gmv", all_gmv).select(
+        *within,
         "product_key",
         "product_name",
         "gmv_rank",

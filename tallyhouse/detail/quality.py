@@ -127,6 +127,12 @@ def duplicate_order_audit(sheet: DataFrame) -> DataFrame:
 
 def metric_availability(orders: DataFrame, traffic: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each source and analysis, the rows it rests on, and why it is unavailable if there are none."""
+    companions = (traffic.agg(F.count("*").alias("traffic")), catalog.agg(F.count("*").alias("catalog")))
+    return availability(side_by_side(*companions, orders.agg(*support_counts())))
+
+
+def support_counts() -> list[Column]:
+    """For each analysis of clean orders, the number of them that it can use."""
     supports = {
         "monthly": is_sale() & is_dated(),
         "category": is_sale() & is_known("category"),
@@ -136,13 +142,13 @@ def metric_availability(orders: DataFrame, traffic: DataFrame, catalog: DataFram
         "fulfilment": F.isnotnull("ship_ts"),
         "refund_reasons": is_refund() & F.isnotnull("refund_reason"),
     }
-    counts = (
-        traffic.agg(F.count("*").alias("traffic")),
-        catalog.agg(F.count("*").alias("catalog")),
-        orders.agg(*[F.count_if(condition).alias(topic) for topic, condition in supports.items()]),
-    )
-    topics = {topic: (topic, F.lit(reason)) for topic, reason in UNAVAILABLE_BECAUSE.items()}
+    return [F.count_if(condition).alias(topic) for topic, condition in supports.items()]
+
+
+def availability(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Turn a row with a count for each topic into the rows of :func:`metric_availability`."""
+    topics = {topic: (F.zeroifnull(topic), F.lit(reason)) for topic, reason in UNAVAILABLE_BECAUSE.items()}
     available = F.col("support_rows") > 0
     reason = F.when(~available, F.col("reason")).alias("reason")
-    rows = side_by_side(*counts).select(as_rows(("topic", "support_rows", "reason"), topics))
-    return rows.select("topic", "support_rows", available.alias("available"), reason)
+    rows = counts.select(*within, as_rows(("topic", "support_rows", "reason"), topics))
+    return rows.select(*within, "topic", "support_rows", available.alias("available"), reason)

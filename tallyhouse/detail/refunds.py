@@ -1,5 +1,7 @@
 """Refunds, measured against all orders: the valid ones by definition contain none."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,16 +16,16 @@ def refund_amount() -> Column:
     return total(F.when(is_refund(), F.abs("amount"))).alias("refund_amount")
 
 
-def refunds_by_channel(orders: DataFrame) -> DataFrame:
+def refunds_by_channel(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Refund count, rate and amount per channel, and always one total row under the channel ``*``."""
-    channels = orders.groupBy("channel").agg(
+    channels = orders.groupBy(*within, "channel").agg(
         F.count("order_id").alias("orders"), F.count_if(is_refund()).alias("refunds"), refund_amount()
     )
-    overall = channels.agg(*[total(name).alias(name) for name in ("orders", "refunds", "refund_amount")])
-    overall = overall.withColumns({"channel": F.lit(ALL), "is_total": F.lit(True)})
+    sums = [total(name).alias(name) for name in ("orders", "refunds", "refund_amount")]
+    overall = channels.groupBy(*within).agg(*sums).withColumns({"channel": F.lit(ALL), "is_total": F.lit(True)})
     rate = ratio("refunds", "orders").alias("refund_rate")
     rows = channels.withColumn("is_total", F.lit(False)).unionByName(overall)
-    return rows.select("is_total", "channel", "orders", "refunds", rate, "refund_amount")
+    return rows.select(*within, "is_total", "channel", "orders", "refunds", rate, "refund_amount")
 
 
 def refund_reasons(orders: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Each measure splits the customers into ranked thirds. Only the customers at the
 found; everyone else is scored by comparison with them, so the customers are never sorted.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import dated_purchases
 from tallyhouse.functions.measures import named, to_the_cent
-from tallyhouse.functions.times import SECONDS_PER_DAY, day_literal, day_of, epoch_seconds
+from tallyhouse.functions.times import SECONDS_PER_DAY, day_literal, day_of, days_between, epoch_seconds
 from tallyhouse.operators.ranking import ranked, report_share
+from tallyhouse.operators.reshape import as_rows
 from tallyhouse.operators.selection import among_lowest
-from tallyhouse.storage import checkpointed
+from tallyhouse.storage import checkpointed, stored
 
 # The four segments: high value, worth winning back, promising, and everyone else.
 HIGH_VALUE = "重要价值客户"
@@ -50,7 +51,7 @@ def scored(histories: DataFrame, whole_days: Rounding = F.floor) -> DataFrame:
     Ties rank by ``user_id``. Rows without a ``last_order`` take no part in the ranking.
     """
     customers, count = with_recency(histories, whole_days)
-    merits = {"r_tier": -F.col("recency_days"), "f_tier": F.col("frequency"), "m_tier": to_the_cent("monetary")}
+    merits = _merits()
     if count < 3:
         tiers = dict.fromkeys(merits, F.lit(1))
     else:
@@ -69,31 +70,54 @@ def rfm_customers(orders: DataFrame) -> DataFrame:
     return scored(checkpointed(purchase_histories(orders)))
 
 
-def rfm_segments(customers: DataFrame) -> DataFrame:
+def rfm_customers_within(orders: DataFrame, sheet_id: str) -> DataFrame:
+    """:func:`rfm_customers` for each of the independent sheets that the column ``sheet_id`` tells apart.
+
+    So many cuts cannot be searched for one by one, so here the customers are ranked, in slices.
+    """
+    histories = stored(dated_purchases(orders).groupBy(sheet_id, "user_id").agg(*_history(F.lit(True))))
+    sheets = histories.groupBy(sheet_id).agg(F.count("*").alias("peers"), F.max("last_order").alias("latest"))
+    customers = histories.join(sheets, sheet_id).withColumn("recency_days", days_between("last_order", "latest"))
+    merits = {tier: [merit.cast("double")] for tier, merit in _merits().items()}
+    contests = customers.select("*", as_rows(("tier", "merit"), merits))
+    placed = ranked(contests, ["merit", "user_id"], "place", within=[sheet_id, "tier"])
+    third = F.expr("if(peers < 3, 1, greatest(1, int(ceil(3 * (place - 1) / (peers - 1)))))")
+    tiers = [F.max(F.when(F.col("tier") == tier, third)).alias(tier) for tier in merits]
+    measures = ("last_order", "frequency", "monetary", "recency_days")
+    return placed.groupBy(sheet_id, "user_id", *measures).agg(*tiers).withColumn("segment", _segment())
+
+
+def rfm_segments(customers: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Size, GMV and mean recency, frequency and spend of each segment that occurs in ``customers``."""
-    segments = customers.groupBy("segment").agg(
+    segments = customers.groupBy(*within, "segment").agg(
         F.count("*").alias("customers"),
         F.sum("monetary").alias("gmv"),
         *[F.avg(name).alias(f"mean_{name}") for name in ("recency_days", "frequency", "monetary")],
     )
     return segments.select(
+        *within,
         "segment",
         "customers",
         "gmv",
-        report_share("customers").alias("customer_share"),
-        report_share("gmv").alias("gmv_share"),
+        report_share("customers", within).alias("customer_share"),
+        report_share("gmv", within).alias("gmv_share"),
         "mean_recency_days",
         "mean_frequency",
         "mean_monetary",
     )
 
 
-def segment_members(customers: DataFrame, segment: str) -> DataFrame:
-    """The scored customers of one segment, with their ``spend_rank`` in it."""
-    if segment not in SEGMENTS:
+def in_segment(segment: str | None) -> Column:
+    """Whether a scored customer is in ``segment``; None stands for all segments."""
+    if segment is not None and segment not in SEGMENTS:
         raise ValueError(f"Unknown segment {segment!r}; choose one of {', '.join(SEGMENTS)}.")
+    return F.lit(True) if segment is None else F.col("segment") == segment
+
+
+def segment_members(customers: DataFrame, segment: str | None) -> DataFrame:
+    """The scored customers of one segment, or with None of all, with their ``spend_rank`` among these."""
     columns = ("last_order_day", "recency_days", "frequency", "monetary", "segment")
-    members = customers.where(F.col("segment") == segment).withColumn("last_order_day", day_of("last_order"))
+    members = customers.where(in_segment(segment)).withColumn("last_order_day", day_of("last_order"))
     members = ranked(members.select("user_id", *columns), [to_the_cent("monetary").desc(), "user_id"], "spend_rank")
     return members.select("user_id", "spend_rank", *columns)
 
@@ -124,6 +148,11 @@ def _history(counts: Column) -> list[Column]:
     ]
 
 
+def _merits() -> dict[str, Column]:
+    """What each tier ranks by, lowest first."""
+    return {"r_tier": -F.col("recency_days"), "f_tier": F.col("frequency"), "m_tier": to_the_cent("monetary")}
+
+
 def _segment() -> Column:
     return (
         F.when(F.expr("r_tier = 3 AND least(f_tier, m_tier) >= 2"), HIGH_VALUE)

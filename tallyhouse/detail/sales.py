@@ -1,5 +1,9 @@
-"""GMV of the valid orders: in total, and by channel, month, category and region."""
+"""GMV of the valid orders: in total, and by channel, month, category and region.
 
+``within`` names columns that tell independent sheets apart, such as a file id; each then gets its own report.
+"""
+
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -14,11 +18,13 @@ from tallyhouse.operators.skew import spread
 from tallyhouse.schema import ALL, UNKNOWN
 
 CUBE_DIMENSIONS = ("order_month", "channel", "category", "province")
+ORDERS_IN_CELL = "orders_in_cell"
 
 
-def sales_measures() -> list[Column]:
-    """GMV, orders and units. Ids are unique after cleaning, so a plain count counts distinct orders."""
-    return [total("amount").alias("gmv"), F.count("order_id").alias("orders"), total("quantity").alias("quantity")]
+def sales_measures(orders: DataFrame) -> list[Column]:
+    """GMV, orders and units of orders or of their cells. Ids are unique after cleaning, so a plain count will do."""
+    count = total(ORDERS_IN_CELL) if ORDERS_IN_CELL in orders.columns else F.count("order_id")
+    return [total("amount").alias("gmv"), count.alias("orders"), total("quantity").alias("quantity")]
 
 
 def known_buyer() -> Column:
@@ -26,40 +32,43 @@ def known_buyer() -> Column:
     return F.when(is_known("user_id"), F.col("user_id"))
 
 
-def headline_kpis(orders: DataFrame) -> DataFrame:
+def headline_kpis(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """One row with GMV, orders, average order value, units, customers and units per order."""
-    sums = valid_orders(orders).agg(*sales_measures(), F.count_distinct(known_buyer()).alias("customers"))
+    customers = F.count_distinct(known_buyer()).alias("customers")
+    sums = valid_orders(orders).groupBy(*within).agg(*sales_measures(orders), customers)
     items_per_order = ratio("quantity", "orders").alias("items_per_order")
-    return sums.select("gmv", "orders", _aov(), "quantity", "customers", items_per_order)
+    return sums.select(*within, "gmv", "orders", _aov(), "quantity", "customers", items_per_order)
 
 
-def channel_gmv(orders: DataFrame) -> DataFrame:
+def channel_gmv(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The sales channels ranked by GMV. 未知 is a channel too, so that the shares add up to 1."""
-    return _ranking(valid_orders(orders).groupBy("channel").agg(*sales_measures()), "channel", "quantity")
+    channels = valid_orders(orders).groupBy(*within, "channel").agg(*sales_measures(orders))
+    return _ranking(channels, within, "channel", "quantity")
 
 
-def monthly_gmv(orders: DataFrame) -> DataFrame:
+def monthly_gmv(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """GMV, orders, units and average order value by month. Undated orders are left out."""
-    months = valid_orders(orders).where(is_dated()).groupBy(month_of("order_ts").alias("order_month"))
-    return months.agg(*sales_measures()).select("*", _aov())
+    months = valid_orders(orders).where(is_dated()).groupBy(*within, month_of("order_ts").alias("order_month"))
+    return months.agg(*sales_measures(orders)).select("*", _aov())
 
 
-def category_gmv(orders: DataFrame) -> DataFrame:
+def category_gmv(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The product categories ranked by GMV; empty if no category is known."""
-    categories = valid_orders(orders).groupBy("category").agg(*sales_measures())
-    return _ranking(_unless_all_unknown(categories, "category"), "category", "quantity")
+    categories = valid_orders(orders).groupBy(*within, "category").agg(*sales_measures(orders))
+    return _ranking(_unless_all_unknown(categories, within, "category"), within, "category", "quantity")
 
 
-def region_gmv(orders: DataFrame) -> DataFrame:
+def region_gmv(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The delivery regions ranked by GMV; empty if no region is known.
 
     ``customers`` counts all unknown buyers as one, and ``known_customers`` leaves them out.
     """
     customers = F.count_distinct("user_id")
     known_customers = customers - F.max((~is_known("user_id")).cast("int"))
-    regions = valid_orders(orders).groupBy("province")
-    regions = regions.agg(*sales_measures(), customers.alias("customers"), known_customers.alias("known_customers"))
-    return _ranking(_unless_all_unknown(regions, "province"), "province", "customers", "known_customers")
+    counts = [customers.alias("customers"), known_customers.alias("known_customers")]
+    regions = valid_orders(orders).groupBy(*within, "province").agg(*sales_measures(orders), *counts)
+    regions = _unless_all_unknown(regions, within, "province")
+    return _ranking(regions, within, "province", "customers", "known_customers")
 
 
 def gmv_cube(orders: DataFrame) -> DataFrame:
@@ -76,7 +85,7 @@ def gmv_cube(orders: DataFrame) -> DataFrame:
         valid_orders(orders)
         .withColumns({"order_month": F.coalesce(month_of("order_ts"), F.lit(UNKNOWN)), "buyer": known_buyer()})
         .groupBy("buyer", *CUBE_DIMENSIONS)
-        .agg(*sales_measures())
+        .agg(*sales_measures(orders))
     )
     grains = ["".join(bits) for bits in product("01", repeat=len(CUBE_DIMENSIONS))]
     sliced = {
@@ -98,11 +107,12 @@ def _aov() -> Column:
     return ratio("gmv", "orders").alias("aov")
 
 
-def _ranking(report: DataFrame, dimension: str, *measures: str) -> DataFrame:
-    rank = report_rank([to_the_cent("gmv").desc(), dimension]).alias("gmv_rank")
-    return report.select(dimension, rank, "gmv", "orders", *measures, _aov(), report_share("gmv").alias("gmv_share"))
+def _ranking(report: DataFrame, within: Sequence[str], dimension: str, *measures: str) -> DataFrame:
+    rank = report_rank([to_the_cent("gmv").desc(), dimension], within).alias("gmv_rank")
+    share = report_share("gmv", within).alias("gmv_share")
+    return report.select(*within, dimension, rank, "gmv", "orders", *measures, _aov(), share)
 
 
-def _unless_all_unknown(report: DataFrame, dimension: str) -> DataFrame:
-    any_known = over_report(F.bool_or(is_known(dimension)))
+def _unless_all_unknown(report: DataFrame, within: Sequence[str], dimension: str) -> DataFrame:
+    any_known = over_report(F.bool_or(is_known(dimension)), within)
     return report.withColumn("_any_known", any_known).where("_any_known").drop("_any_known")

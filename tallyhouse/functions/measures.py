@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(38, 8)"
+EXACT_TYPE = "decimal(38, 8)"
+
 _EXACT_LIMIT = 1e18
 
 
@@ -27,13 +28,22 @@ def over_a_cent_apart(left: Column, right: Column) -> Column:
     return F.abs(left - right) > 0.01 + 1e-9
 
 
+def is_outsize(amount: Column) -> Column:
+    """Whether an amount is too large for decimal sums, as when an order id has slipped into a price cell."""
+    return F.coalesce(F.abs(amount) > _EXACT_LIMIT, F.lit(False))
+
+
 def exact(amount: Column) -> Column:
     """An amount as a decimal, for sums that must agree to the cent over any number of rows.
 
-    Absurd amounts are held at ±1e18, which keeps their sign and keeps the sums from overflowing.
+    An outsize amount gives 0 here. The true total is the sum of this and of :func:`outsize`.
     """
-    held = F.when(F.abs(amount) > _EXACT_LIMIT, F.signum(amount) * _EXACT_LIMIT).otherwise(amount)
-    return held.try_cast(_EXACT)
+    return F.when(is_outsize(amount), 0).otherwise(amount).cast(EXACT_TYPE)
+
+
+def outsize(amount: Column) -> Column:
+    """The part of an amount that :func:`exact` leaves out: all of an outsize one, and else 0."""
+    return F.when(is_outsize(amount), amount).when(amount.isNotNull(), 0.0)
 
 
 def named(columns: dict[str, Column]) -> list[Column]:

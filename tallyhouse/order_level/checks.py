@@ -1,24 +1,32 @@
 """Checks that the order-level tables add up to the clean rows. A failed check is a row, not an error."""
 
-from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import exact, total
+from tallyhouse.functions.measures import is_outsize, outsize, total
+from tallyhouse.operators.reconcile import Part, reconciled
 from tallyhouse.operators.reshape import as_rows, side_by_side
 from tallyhouse.order_level.metrics import daily, region_totals
 
 # Below 1, so counts pass only if they are equal.
-TOLERANCE = Decimal("0.011")
+TOLERANCE = 0.011
 
 
 def order_level_checks(orders: DataFrame) -> DataFrame:
     """Six comparisons in decimal arithmetic; ``passed`` is null for the regions if there are none.
 
-    ``orders`` is read three times and should be stored.
+    ``orders`` is read several times and should be stored.
     """
-    orders = orders.withColumns({amount: exact(F.col(amount)) for amount in ("order_amount", "paid_amount")})
+    any_outsize = not orders.where(is_outsize(F.col("order_amount")) | is_outsize(F.col("paid_amount"))).isEmpty()
+    rows = reconciled(partial(_comparisons, orders), any_outsize, ["check_name"])
+    passed = F.when(F.col("applies"), F.col("gap") < TOLERANCE)
+    return rows.select("check_name", "actual", "expected", passed.alias("passed"))
+
+
+def _comparisons(orders: DataFrame, part: Part) -> DataFrame:
+    orders = orders.withColumns({amount: part(F.col(amount)) for amount in ("order_amount", "paid_amount")})
     dated = F.isnotnull("order_ts")
     from_rows = orders.agg(
         F.count("order_id").alias("ids"),
@@ -40,7 +48,6 @@ def order_level_checks(orders: DataFrame) -> DataFrame:
         "region_orders": ("region_orders", "located_orders", F.col("regions") > 0),
     }
     sums = side_by_side(from_rows, from_days, from_regions)
-    rows = sums.select(as_rows(("check_name", "actual", "expected", "applies"), comparisons))
-    actual, expected = F.col("actual"), F.col("expected")
-    passed = F.when(F.col("applies"), F.abs(actual - expected) < TOLERANCE)
-    return rows.select("check_name", actual.cast("double"), expected.cast("double"), passed.alias("passed"))
+    if part is outsize:
+        comparisons = {name: sides for name, sides in comparisons.items() if name.endswith("amount")}
+    return sums.select(as_rows(("check_name", "actual", "expected", "applies"), comparisons))

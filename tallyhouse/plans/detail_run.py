@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.detail.analysis import DetailAnalysis
 from tallyhouse.detail.cleaning import clean_orders
-from tallyhouse.detail.notes import CLEANING_RULES, DEFINITIONS, LIMITATIONS
+from tallyhouse.detail.notes import CLEANING_RULES, DEFINITIONS
 from tallyhouse.detail.quality import cleaning_log
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.outcome import RunResult, publish_validation
@@ -42,11 +42,12 @@ def run_detail_analysis(inputs: DetailInputs, output_dir: str) -> RunResult:
             **{name: partial(_recorded, analysis, name) for name in _RECORDED_TABLES},
             **{name: partial(_published, analysis, name, publication) for name in PUBLISHED_TABLES},
             "clean_orders_csv": partial(publication.csv, "clean_orders_csv", analysis.orders),
+            "limitations": inputs.limitations,
         }
         done = concurrently(spark, jobs)
         log = cleaning_document(inputs.sheet, *done["cleaning_log"])
         publication.json("cleaning_log.json", {"raw_quality_profile": done["raw_quality_profile"][0], **log})
-        publication.json("notes.json", {"definitions": DEFINITIONS, "limitations": LIMITATIONS})
+        publication.json("notes.json", {"definitions": DEFINITIONS, "limitations": done["limitations"]})
         passed = publish_validation(publication, done["gmv_reconciliation"] + done["integrity_checks"])
     return RunResult(publication.folder, done["summary"], passed)
 

@@ -9,7 +9,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.detail import notes
 from tallyhouse.detail.analysis import DetailAnalysis
+from tallyhouse.detail.checks import order_cells
 from tallyhouse.detail.cleaning import clean_orders
 from tallyhouse.detail.products import load_catalog
 from tallyhouse.detail.quality import raw_quality_profile
@@ -56,7 +58,19 @@ class DetailInputs:
             "profile": lambda: checkpointed(raw_quality_profile(self.sheet)),
             "traffic": lambda: checkpointed(self.traffic),
         }
-        return DetailAnalysis(sheet=self.sheet, catalog=self.catalog, **concurrently(publication.spark, jobs))
+        done = concurrently(publication.spark, jobs)
+        cells = checkpointed(order_cells(done["orders"]))
+        return DetailAnalysis(sheet=self.sheet, catalog=self.catalog, cells=cells, **done)
+
+    def limitations(self) -> list[str]:
+        """What a reader of the results must know, given the tables and columns that were supplied."""
+        absent = {column: lost for column, lost in notes.WITHOUT_COLUMN.items() if column not in self.sheet.columns}
+        return [
+            *notes.GENERAL_LIMITATIONS,
+            notes.WITHOUT_TRAFFIC if self.traffic.isEmpty() else notes.WITH_TRAFFIC,
+            *([notes.WITHOUT_CATALOG] if self.catalog.isEmpty() else []),
+            *(f"The sheet has no {column} column, so {lost}." for column, lost in absent.items()),
+        ]
 
 
 def _companion(spark: SparkSession, name: str, read: CompanionReader) -> DataFrame:

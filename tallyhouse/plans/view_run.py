@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.detail.checks import gmv_reconciliation
+from tallyhouse.detail.checks import gmv_reconciliation, order_cells
 from tallyhouse.detail.cleaning import clean_orders, is_attributable, is_dated
 from tallyhouse.detail.fulfilment import funnel_counts
 from tallyhouse.detail.sales import headline_kpis
@@ -90,7 +90,7 @@ def upload_views(lines: DataFrame, traffic: DataFrame, views: Sequence[View]) ->
 
 def _publish_view(publication: Publication, view: View, orders: DataFrame, traffic: DataFrame) -> RunResult:
     jobs = {
-        "reconciliation": lambda: as_records(gmv_reconciliation(orders)),
+        "reconciliation": lambda: as_records(gmv_reconciliation(checkpointed(order_cells(orders)), orders)),
         "figures": lambda: publication.table(f"{view.name}/figures", _figures(orders, traffic)),
         "csv": lambda: publication.csv(f"{view.name}/orders_csv", orders),
     }

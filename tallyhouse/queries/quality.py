@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import views
 from tallyhouse.detail import checks, cleaning, quality
 from tallyhouse.plans.detail_run import publish_cleaning_log
-from tallyhouse.queries.inputs import clean_orders, load_catalog, load_traffic, order_level_clean, upload_clean_lines
+from tallyhouse.plans.inputs import DetailInputs
+from tallyhouse.queries.inputs import clean_orders, order_level_clean, upload_clean_lines
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage import checkpointed, new_work_folder
 
@@ -38,8 +39,8 @@ def duplicate_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metric_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources and analyses the data supports, and why not."""
-    orders = clean_orders(spark, data_dir)
-    return quality.metric_availability(orders, load_traffic(spark, data_dir), load_catalog(spark, data_dir))
+    supplied = DetailInputs.from_folder(spark, data_dir)
+    return quality.metric_availability(cleaning.clean_orders(supplied.sheet), supplied.traffic, supplied.catalog)
 
 
 def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +54,12 @@ def filter_choices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gmv_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every money roll-up adds up to the headline GMV."""
-    return checks.gmv_reconciliation(clean_orders(spark, data_dir))
+    return checks.gmv_reconciliation(checkpointed(checks.order_cells(clean_orders(spark, data_dir))))
 
 
 def integrity_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether row counts, amounts, funnels, traffic and sell-through are consistent."""
-    profile = raw_quality_profile(spark, data_dir)
-    orders = checkpointed(clean_orders(spark, data_dir).select(*checks.INTEGRITY_COLUMNS))
-    return checks.integrity_checks(profile, orders, load_traffic(spark, data_dir), load_catalog(spark, data_dir))
+    supplied = DetailInputs.from_folder(spark, data_dir)
+    profile = quality.raw_quality_profile(supplied.sheet)
+    orders = checkpointed(cleaning.clean_orders(supplied.sheet).select(*checks.INTEGRITY_COLUMNS))
+    return checks.integrity_checks(profile, orders, supplied.traffic, supplied.catalog)
