@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detail import findings
 from tallyhouse.detail.analysis import DetailAnalysis
-from tallyhouse.detail.notes import DEFINITIONS, LIMITATIONS
+from tallyhouse.detail.notes import DEFINITIONS
 from tallyhouse.detail.products import TOP_PRODUCTS
 from tallyhouse.plans.detail_run import cleaning_document
 from tallyhouse.plans.inputs import DetailInputs
@@ -60,18 +60,21 @@ LAYOUT = {
     "validation": {"gmv_reconciliation": "check_name", "integrity_checks": "check_name"},
 }
 
+# Lists of products and of free text grow with the data, so the document points to them.
+ATTACHED = ("sku_exceptions", "refund_reasons")
+
 _HIGHLIGHTED = ("channel_gmv", "category_gmv", "traffic_channel_quality", "rfm_segments")
 
 
 def publish_analysis_document(inputs: DetailInputs, output_dir: str) -> RunResult:
     """Write ``analysis.json``. The result's summary has a row per entry, with its ``content`` as JSON.
 
-    A list too long for a document, such as the unsold products of a large shop, is stored whole
-    beside it, and the document says where.
+    The :data:`ATTACHED` tables are stored whole beside it, however short they are, and the document says where.
     """
     spark = inputs.sheet.sparkSession
     with Publication(spark, output_dir) as publication:
         document = analysis_document(inputs.cleaned_into(publication), publication)
+        document["notes"] = {"definitions": DEFINITIONS, "limitations": inputs.limitations()}
         validation = document["validation"]
         passed = publish_validation(publication, validation["gmv_reconciliation"] + validation["integrity_checks"])
         validation["status"] = verdict(passed)
@@ -80,18 +83,20 @@ def publish_analysis_document(inputs: DetailInputs, output_dir: str) -> RunResul
 
 
 def analysis_document(analysis: DetailAnalysis, publication: Publication) -> dict[str, Record]:
-    """Every table of :data:`LAYOUT` under its section, followed by definitions and limitations."""
+    """Every table of :data:`LAYOUT` under its section."""
     prepared = _tables_with_findings(analysis)
 
     def content(name: str, order: str | None) -> list[Record] | Record | None:
         table = prepared[name] if name in prepared else analysis.table(name)
-        return publication.embed(name, table.orderBy(F.expr(order))) if order else as_record(table)
+        if order is None:
+            return as_record(table)
+        in_order = table.orderBy(F.expr(order))
+        return publication.attach(name, in_order) if name in ATTACHED else as_records(in_order)
 
     jobs = {name: partial(content, name, order) for tables in LAYOUT.values() for name, order in tables.items()}
     contents = concurrently(publication.spark, jobs)
     contents["cleaning_log"] = cleaning_document(analysis.sheet, contents["cleaning_log"])
-    sections = {section: {name: contents[name] for name in tables} for section, tables in LAYOUT.items()}
-    return {**sections, "notes": {"definitions": DEFINITIONS, "limitations": LIMITATIONS}}
+    return {section: {name: contents[name] for name in tables} for section, tables in LAYOUT.items()}
 
 
 def _tables_with_findings(analysis: DetailAnalysis) -> dict[str, DataFrame]:

@@ -18,26 +18,39 @@ _NEEDS_A_COMPANION = {
     "conversion": "An upload comes without a traffic table.",
     "sell_through": "An upload comes without a product list.",
 }
+_FIGURES_OF = {
+    "refunds": ("refund_orders", "refund_amount", "refund_rate"),
+    "late_rate": ("late_rate",),
+    "overdue_rate": ("overdue_rate",),
+}
 
 
 def run_upload_analysis(upload: DataFrame, output_dir: str, view: View = EVERYTHING) -> RunResult:
     """Clean the upload and publish its quality profile, and the lines and a JSON summary of ``view``.
 
     An upload without order ids, or with neither amounts nor prices and quantities, is rejected.
+    A figure whose columns the upload lacks is null, and the summary says why.
     """
+    unavailable = _unavailable(upload)
+
+    def as_far_as_known(report: DataFrame) -> DataFrame:
+        unknown = {figure for analysis in unavailable for figure in _FIGURES_OF.get(analysis, ())}
+        return report.withColumns({name: F.when(F.lit(False), F.col(name)) for name in unknown & set(report.columns)})
+
     with Publication(upload.sparkSession, output_dir) as publication:
         lines = publication.table("clean_lines", clean_lines(upload).where(view.keeps("channel", undated=True)))
         figures = side_by_side(upload.agg(F.count("*").alias("raw_rows")), metrics.headline_figures(lines))
+        channels = metrics.refunds_and_gmv(lines).orderBy(F.desc("gmv"))
         jobs = {
             "quality_profile": lambda: as_records(publication.table("quality_profile", quality_profile(upload))),
-            "figures": lambda: publication.table("headline_figures", figures),
-            "channels": lambda: publication.embed("channels", metrics.refunds_and_gmv(lines).orderBy(F.desc("gmv"))),
+            "figures": lambda: publication.table("headline_figures", as_far_as_known(figures)),
+            "channels": lambda: as_records(as_far_as_known(channels)),
             "top_products": lambda: as_records(metrics.top_products(lines).orderBy("gmv_rank")),
             "rfm_segments": lambda: as_records(metrics.rfm_segments(lines).orderBy(F.desc("gmv"))),
         }
         done = concurrently(upload.sparkSession, jobs)
         summary = {"filters": asdict(view), **done, "figures": as_record(done["figures"])}
-        publication.json("summary.json", {**summary, "unavailable": _unavailable(upload)})
+        publication.json("summary.json", {**summary, "unavailable": unavailable})
     return RunResult(publication.folder, done["figures"])
 
 

@@ -7,12 +7,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import BYTE_ORDER_MARK
 from tallyhouse.sinks.folders import SUCCESS_MARKER, complete_folders, next_folder
 from tallyhouse.storage import stored, write_text
 
-# A table longer than this is stored beside a document instead of inside it.
-MAX_EMBEDDED_ROWS = 5_000
-
 # RFC 4180, with every character of a cell preserved.
 _CSV_DIALECT = {
     "header": True,
@@ -53,8 +51,14 @@ class Publication:
         return stored(rows, self.path(name))
 
     def csv(self, name: str, rows: DataFrame, quote_all: bool = False) -> DataFrame:
-        """Write a folder of UTF-8 CSV files with headers and return it as stored."""
-        rows.write.options(**_CSV_DIALECT, quoteAll=quote_all).csv(self.path(name))
+        """Write a folder of UTF-8 CSV files with headers and return it as stored.
+
+        Each file starts with a byte order mark, without which spreadsheet programs garble Chinese text.
+        With ``quote_all`` there is none, as it would end up inside the first header's quotes.
+        """
+        first, *others = rows.columns
+        marked = rows if quote_all else rows.toDF(BYTE_ORDER_MARK + first, *others)
+        marked.write.options(**_CSV_DIALECT, quoteAll=quote_all).csv(self.path(name))
         return self.spark.read.schema(rows.schema).options(**_CSV_DIALECT, multiLine=True).csv(self.path(name))
 
     def json(self, name: str, document: Record) -> None:
@@ -65,11 +69,8 @@ class Publication:
         """Write one text file."""
         write_text(self.spark, self.path(name), "".join(f"{line}\n" for line in lines))
 
-    def embed(self, name: str, rows: DataFrame, max_rows: int = MAX_EMBEDDED_ROWS) -> list[Record] | Record:
-        """A table for use in a JSON document: its rows, or if it is too long, where all of it is stored."""
-        head = _first_records(rows, max_rows + 1)
-        if len(head) <= max_rows:
-            return head
+    def attach(self, name: str, rows: DataFrame) -> Record:
+        """Store a table that grows with the data beside a JSON document, and return the entry that points to it."""
         location = f"attachments/{name}"
         return {"stored_in": location, "rows": self.table(location, rows).count()}
 
@@ -87,25 +88,18 @@ def write_json(spark: SparkSession, target: str, document: Record) -> None:
     write_text(spark, target, json.dumps(document, ensure_ascii=False, indent=2, default=str) + "\n")
 
 
-def as_records(rows: DataFrame, max_rows: int = MAX_EMBEDDED_ROWS) -> list[Record]:
-    """The rows as JSON values, for a table whose length is fixed by its definition."""
-    records = _first_records(rows, max_rows + 1)
-    if len(records) > max_rows:
-        raise ValueError(f"Expected at most {max_rows} rows.")
-    return records
+def as_records(report: DataFrame) -> list[Record]:
+    """The rows as JSON values, for a report that more orders do not make longer."""
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    return [json.loads(text, parse_float=_without_noise) for (text,) in report.select(as_json).collect()]
 
 
 def as_record(row: DataFrame) -> Record | None:
     """A table of at most one row as a JSON value."""
-    return next(iter(as_records(row, max_rows=1)), None)
-
-
-def _first_records(rows: DataFrame, count: int) -> list[Record]:
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    return [json.loads(text, parse_float=_without_noise) for (text,) in rows.limit(count).select(as_json).collect()]
+    (record,) = as_records(row) or [None]
+    return record
 
 
 def _without_noise(number: str) -> float:
-    """Twelve digits, or to the cent if that is more. The rest would vary with the order of summation."""
-    value = float(number)
-    return float(f"{value:.12g}") if abs(value) < 1e10 else round(value, 2)
+    """Twelve significant digits. The rest would vary with the order of summation; the tables keep them."""
+    return float(f"{float(number):.12g}")
