@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.detail import products, traffic
+from tallyhouse.detail import traffic
 from tallyhouse.plans.entry_points import analyse_upload
 from tallyhouse.plans.exports import export_upload_view
 from tallyhouse.plans.view_run import upload_views
@@ -75,7 +75,7 @@ def upload_report_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upload_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of the listed products on sale that occur in a valid line."""
-    return products.sell_through(upload_clean_lines(spark, data_dir), load_catalog(spark, data_dir))
+    return metrics.sell_through(upload_clean_lines(spark, data_dir), load_catalog(spark, data_dir))
 
 
 def upload_traffic_channels(spark: SparkSession, data_dir: str) -> DataFrame:

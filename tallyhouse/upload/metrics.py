@@ -13,6 +13,7 @@ from tallyhouse.detail.cleaning import dated_purchases, is_refund
 from tallyhouse.detail.customers import customer_concentration, repurchase_summary
 from tallyhouse.detail.fulfilment import fulfilment_measures, with_lags
 from tallyhouse.detail.products import TOP_BRANDS, TOP_PRODUCTS
+from tallyhouse.detail.products import sell_through as listed_and_sold
 from tallyhouse.detail.refunds import refund_amount
 from tallyhouse.functions.measures import ratio, to_the_cent, total
 from tallyhouse.functions.text import product_key, trimmed, trimmed_or_null
@@ -174,6 +175,12 @@ def report_observations(lines: DataFrame) -> DataFrame:
     )
 
 
+def sell_through(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row on the share of products on sale that sold. The list is trimmed, as the upload's cells are."""
+    listed = catalog.withColumns({name: trimmed_or_null(name) for name in ("product_id", "sale_status")})
+    return listed_and_sold(lines, listed)
+
+
 def _if_valid(value: Column) -> Column:
     return F.when(F.col("is_valid"), value)
 
