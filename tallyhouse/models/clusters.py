@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tallyhouse.models.training import weighted_cells
 
 _COORDINATES = {"recency_z": "recency_days", "frequency_z": "frequency", "monetary_z": "monetary"}
-_CELLS_PER_DEVIATION = 32
+# Ever finer grids, tried in turn until one has enough cells to learn from.
+_CELLS_PER_DEVIATION = (1 << 5, 1 << 10, 1 << 20)
+_ENOUGH_CELLS = 100
 
 
 def rfm_clusters(customers: DataFrame, clusters: int = 4, seed: int = 1) -> DataFrame:
@@ -20,8 +22,7 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     number of customers. Clusters are numbered from the lowest-spending centre up.
     """
     points = _standardised(customers)
-    snapped = {name: F.rint(F.col(name) * _CELLS_PER_DEVIATION) / _CELLS_PER_DEVIATION for name in _COORDINATES}
-    grid = weighted_cells(points.withColumns(snapped), list(_COORDINATES))
+    grid = _grid(points)
     clusters = min(clusters, grid.count())
     if clusters < 2:
         return points.withColumn("cluster", F.lit(0))
@@ -34,6 +35,19 @@ def rfm_clusters(customers: DataFrame, clusters: int = 4, seed: int = 1) -> Data
     return points.withColumn("cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
 
 
+def _grid(points: DataFrame) -> DataFrame:
+    """The coarsest grid that tells the points apart well enough, or the distinct points themselves.
+
+    A far outlier inflates the deviation, and so can squeeze everyone else into a few coarse cells.
+    """
+    for cells in _CELLS_PER_DEVIATION:
+        snapped = {name: F.rint(F.col(name) * cells) / cells for name in _COORDINATES}
+        grid = weighted_cells(points.withColumns(snapped), list(_COORDINATES))
+        if grid.count() >= _ENOUGH_CELLS:
+            return grid
+    return weighted_cells(points, list(_COORDINATES))
+
+
 def _standardised(customers: DataFrame) -> DataFrame:
     logs = {name: F.log1p(_finite_and_not_negative(measure)) for name, measure in _COORDINATES.items()}
     moments = customers.agg(*[F.struct(F.avg(x), F.stddev_pop(x), F.max(x) > F.min(x)) for x in logs.values()]).first()
