@@ -8,46 +8,71 @@ Occurrences are counted in the task that finds them, so no set is shuffled once
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.operators.skew import spread
-from tallyhouse.storage import checkpointed, stored
+from tallyhouse.operators.skew import BROADCAST_ROWS, salted_lookup, spread, task_count
+from tallyhouse.storage import stored
 
+# A longer basket is copied to several tasks, each of which grows the sets of some of its first items.
+_FIRST_ITEMS_PER_TASK = 16
 
-def frequent_sets(contents: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
+
+def frequent_sets(
+    contents: DataFrame, min_baskets: int, max_size: int, broadcast_sets: int = BROADCAST_ROWS
+) -> DataFrame:
     """The sorted ``items`` and the number of ``baskets`` of every set found in at least ``min_baskets``.
 
     ``contents`` has one row per distinct ``basket`` and ``item``. It is read twice and should be
     checkpointed. Rare items go before baskets are assembled, so however long a basket is, it holds
-    no more than the frequent items; baskets that are then equal are handled once, with a weight.
+    no more than the frequent items; baskets that are then equal are stored once, with a weight.
+
+    While a level has no more than ``broadcast_sets`` frequent sets, they come to the baskets. Beyond that the
+    branches are shuffled to meet them, and those of a popular prefix are dealt out over many tasks.
     """
     singles = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    singles = stored(singles)
+    singles = stored(ranked(singles, ["item"], "code"))
+    shares = stored(_basket_shares(contents, singles))
+    first_items = shares.select("*", F.posexplode("rest").alias("place", "code")).where("place % shares = share")
+    branches = _grown(first_items.withColumn("prefix", F.slice("rest", 1, 0)))
+
+    levels = [singles.select(F.array("code").alias("codes"), "baskets")]
+    for _ in range(2, max_size + 1):
+        counts = branches.select("prefix", F.explode("rest").alias("code"), "weight").groupBy("prefix", "code")
+        frequent = stored(counts.agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets))
+        levels.append(frequent.select(F.array_append("prefix", F.col("code")).alias("codes"), "baskets"))
+        by_prefix = frequent.groupBy("prefix")
+        extensions = by_prefix.agg(F.collect_list("code").alias("extensions"), F.sum("baskets").alias("occurrences"))
+        if frequent.count() <= broadcast_sets:
+            extended = branches.join(F.broadcast(extensions), "prefix")
+        else:
+            extended = salted_lookup(branches, stored(extensions), "prefix", "occurrences", spread_by="rest")
+        pruned = extended.select("prefix", F.array_intersect("rest", "extensions").alias("rest"), "weight")
+        branches = _grown(pruned.select("*", F.posexplode("rest").alias("place", "code")))
+
+    members = stacked(levels).withColumn("code", F.explode("codes")).join(singles.select("code", "item"), "code")
+    named = members.groupBy("codes", "baskets").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return named.select("items", "baskets")
+
+
+def _basket_shares(contents: DataFrame, singles: DataFrame) -> DataFrame:
+    """The distinct baskets as sorted item codes, each once for every ``share`` of its work."""
     baskets = (
-        contents.join(singles, "item", "left_semi")
+        contents.join(singles, "item")
         .groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
         .where(F.size("rest") > 1)
         .groupBy("rest")
         .agg(F.count("*").alias("weight"))
     )
-    levels = [singles.select(F.array("item").alias("items"), "baskets")]
-    # One branch per basket and first item, dealt out so that a long basket is no single task's work.
-    branches = checkpointed(spread(_grown(baskets.withColumn("prefix", F.slice("rest", 1, 0))), "prefix", "rest"))
-    for _ in range(2, max_size + 1):
-        counts = branches.select("prefix", F.explode("rest").alias("item"), "weight").groupBy("prefix", "item")
-        frequent = stored(counts.agg(F.sum("weight").alias("baskets")).where(F.col("baskets") >= min_baskets))
-        levels.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
-        extensions = frequent.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        pruned = branches.join(extensions, "prefix").withColumn("rest", F.array_intersect("rest", "extensions"))
-        branches = _grown(pruned)
-    return stacked(levels)
-
-
-def _grown(branches: DataFrame) -> DataFrame:
-    """Move each item of ``rest`` but the last into the ``prefix``, leaving the items after it."""
-    moved = branches.select("prefix", "rest", "weight", F.posexplode("rest").alias("place", "item"))
-    return moved.where(F.col("place") + 1 < F.size("rest")).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"),
+    shares = F.least(F.ceil(F.size("rest") / _FIRST_ITEMS_PER_TASK), F.lit(task_count(contents.sparkSession)))
+    copies = baskets.select("*", shares.alias("shares"), F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"))
+    return spread(copies, "rest", "share")
+
+
+def _grown(choices: DataFrame) -> DataFrame:
+    """Move the ``code`` at ``place`` of ``rest`` into the ``prefix``, leaving the items after it, if there are any."""
+    return choices.where(F.col("place") + 1 < F.size("rest")).select(
+        F.array_append("prefix", F.col("code")).alias("prefix"),
         F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
         "weight",
     )

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_literal, day_of
-from tallyhouse.operators.ranking import over_report
 from tallyhouse.operators.reshape import stacked
+from tallyhouse.storage import checkpointed
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,10 @@ def filter_choices(**sources: tuple[DataFrame, str]) -> DataFrame:
     choices = rows.groupBy("source", "choice").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("day")).alias("undated_rows"),
-        over_report(F.min(F.min("day")), within=["source"]).alias("first_day"),
-        over_report(F.max(F.max("day")), within=["source"]).alias("last_day"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
     )
-    return choices.where(F.isnotnull("choice"))
+    choices = checkpointed(choices)
+    bounds = [F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
+    one_row_per_source = F.broadcast(choices.groupBy("source").agg(*bounds))
+    return choices.where(F.isnotnull("choice")).drop("first_day", "last_day").join(one_row_per_source, "source")
