@@ -1,28 +1,36 @@
 """Parquet tables that take updates in batches, each exactly once."""
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse.operators.dedupe import keep_first
+from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.reshape import empty_table
-from tallyhouse.sinks.folders import complete_folders, label_of, next_folder
+from tallyhouse.sinks.folders import complete_folders, label_of, next_number, numbered_folder
 
-MAX_PENDING_BATCHES = 32
+FOLDERS_PER_COMPACTION = 8
 
-_SNAPSHOT = "snapshot"
+_BATCH, _COMPACTED = "batch-", "last-"
+# Readers skip whole pages by their least and greatest key, so pages are kept short.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.page.row.count.limit": 2_000}
 
 
 class BatchTable:
-    """A table stored as its last snapshot and one folder for each batch since.
+    """A table stored as a folder for each batch. It takes one writer at a time.
 
-    ``merge`` folds the rows of one key into one. It must give the same result however the rows are
-    grouped, so that storing a batch costs only as much as the batch, however large the table is.
-    Reading merges the folders; once there are too many, the result is saved as the next snapshot.
-    Of the folders before a snapshot only the markers are still needed, as the record of their batches.
-    Without ``merge``, batches are simply appended.
+    ``merge`` folds the rows of one key into one. It must give the same result however the rows are grouped,
+    so that storing a batch costs only as much as the batch. Reading merges the folders. Whenever ``fan_in``
+    folders hold equally many batches, they are compacted into one: a row is rewritten only logarithmically often,
+    and only logarithmically many folders are read. Of the compacted ones only the markers are still needed,
+    as the record of their batches. Without ``merge``, batches are simply appended.
+
+    The files are ``sorted_by`` a text column, if one is named, and a lookup on it skips the ranges that it does not
+    ask for. An instance lists the folder once; make a new one to see what another writer has added since.
     """
 
     def __init__(
@@ -31,49 +39,50 @@ class BatchTable:
         folder: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        max_pending: int = MAX_PENDING_BATCHES,
+        sorted_by: str | None = None,
+        fan_in: int = FOLDERS_PER_COMPACTION,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.merge = merge
-        self.max_pending = max_pending
+        self.sorted_by = sorted_by
+        self.fan_in = fan_in
 
     def applied_batches(self) -> list[str]:
         """The names of the batches that the table holds, oldest first."""
-        labels = map(label_of, complete_folders(self.spark, self.folder))
-        return [label.removeprefix("batch-") for label in labels if label != _SNAPSHOT]
+        return list(self._log.batches)
 
     def apply(self, batch: int | str, rows: DataFrame) -> bool:
         """Store a batch of already merged rows. Does nothing and returns False if one of that name is in."""
-        if str(batch) in self.applied_batches():
+        if str(batch) in self._log.batches:
             return False
-        self._write(f"batch-{batch}", rows)
-        if self.merge and len(self._live_folders()) > self.max_pending:
-            self._write(_SNAPSHOT, self.read())
+        self._write(f"{_BATCH}{batch}", rows)
+        while self.merge and (due := self._log.equal_tail(self.fan_in)):
+            self._write(f"{_COMPACTED}{sum(due.values())}", self.merge(self._scan(list(due))))
         return True
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those that agree with one of the distinct rows of ``matching``.
+        """The current rows, or just those that agree with one of the distinct rows of the stored ``matching``.
 
         Rows are matched before they are merged, so match only on columns that a key never changes.
         """
-        folders = self._live_folders()
+        folders = list(self._log.live)
         rows = self._scan(folders)
-        if matching is not None:
+        if folders and matching is not None:
+            if self.sorted_by in matching.columns:
+                rows = rows.where(covering_ranges(matching, self.sorted_by))
             same = [F.col(f"stored.{name}").eqNullSafe(F.col(f"wanted.{name}")) for name in matching.columns]
             rows = rows.alias("stored").join(matching.alias("wanted"), same, "left_semi")
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
     def batch_rows(self, batch: int | str) -> DataFrame:
         """The rows that were stored for one batch."""
-        folders = complete_folders(self.spark, self.folder)
-        return self._scan([folder for folder in folders if label_of(folder) == f"batch-{batch}"])
+        return self._scan([self._log.batches[str(batch)]])
 
-    def _live_folders(self) -> list[str]:
-        folders = complete_folders(self.spark, self.folder)
-        snapshots = [place for place, folder in enumerate(folders) if label_of(folder) == _SNAPSHOT]
-        return folders[max(snapshots, default=0) :]
+    @cached_property
+    def _log(self) -> "_Log":
+        return _Log(complete_folders(self.spark, self.folder), next_number(self.spark, self.folder))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -81,23 +90,62 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _write(self, label: str, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.names).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(next_folder(self.spark, self.folder, label))
+        rows = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
+        if self.sorted_by:
+            rows = rows.orderBy(self.sorted_by)
+        log = self._log
+        folder = numbered_folder(self.folder, log.next_number, label)
+        # Whether a write that fails was committed is unknown, so the folder is then listed anew.
+        del self._log
+        rows.write.options(**_WRITE_OPTIONS).parquet(folder)
+        log.enter(folder)
+        log.next_number += 1
+        self._log = log
+
+
+class _Log:
+    """The folder of each batch, and the ``live`` folders with the number of batches that each holds."""
+
+    def __init__(self, folders: Sequence[str], next_number: int):
+        self.batches: dict[str, str] = {}
+        self.live: dict[str, int] = {}
+        self.next_number = next_number
+        for folder in folders:
+            self.enter(folder)
+
+    def enter(self, folder: str) -> None:
+        label = label_of(folder)
+        if label.startswith(_BATCH):
+            self.batches[label.removeprefix(_BATCH)] = folder
+            self.live[folder] = 1
+            return
+        held = int(label.removeprefix(_COMPACTED))
+        while sum(self.live.values()) + held > len(self.batches):
+            self.live.popitem()
+        self.live[folder] = held
+
+    def equal_tail(self, length: int) -> dict[str, int]:
+        """The newest live folders, if at least ``length`` of them hold no more batches than the last."""
+        newest = next(reversed(self.live.values()))
+        peers = dict(takewhile(lambda entry: entry[1] <= newest, reversed(self.live.items())))
+        return peers if len(peers) >= length else {}
 
 
 class UpsertTable:
     """A table in which the row from the latest batch replaces earlier rows with the same ``keys``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], sorted_by: str | None = None
+    ):
         columns = StructType.fromDDL(schema)
         self.keys = list(keys)
         self.values = [name for name in columns.names if name not in keys]
         stored_schema = StructType([*columns, StructField("batch", LongType())])
-        self._batches = BatchTable(spark, folder, stored_schema, lambda rows: keep_first(rows, keys, F.desc("batch")))
+        self._batches = BatchTable(spark, folder, stored_schema, self._latest, sorted_by)
 
     def upsert(self, batch: int, rows: DataFrame) -> bool:
         """Insert or replace ``rows``. Does nothing and returns False if the batch is already in."""
-        return self._batches.apply(batch, rows.withColumn("batch", F.lit(batch).cast("long")))
+        return self._batches.apply(batch, rows.withColumn("batch", F.lit(batch)))
 
     def add(self, batch: int, increments: DataFrame) -> None:
         """Add ``increments``, which may be negative, to the stored values, and upsert the changed rows."""
@@ -106,9 +154,12 @@ class UpsertTable:
         self.upsert(batch, rows.groupBy(*self.keys).agg(*sums, F.max("changed").alias("changed")).where("changed"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or just those whose keys are in ``matching``."""
+        """The current rows, or just those whose keys are in the stored ``matching``."""
         return self._batches.read(matching).drop("batch")
 
     def changed_rows(self, batch: int) -> DataFrame:
         """The rows that one batch inserted or replaced."""
         return self._batches.batch_rows(batch).drop("batch")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.keys, F.desc("batch"))

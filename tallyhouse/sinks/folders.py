@@ -24,8 +24,18 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def next_folder(spark: SparkSession, parent: str, label: str) -> str:
     """The path for a new folder in ``parent``, numbered after all that were ever begun."""
+    return numbered_folder(parent, next_number(spark, parent), label)
+
+
+def next_number(spark: SparkSession, parent: str) -> int:
+    """One more than the number of any folder that was ever begun in ``parent``."""
     begun = filter(_NUMBERED.fullmatch, matching_paths(spark, parent, "[0-9]*-*"))
-    return f"{parent}/{max(map(number_of, begun), default=0) + 1:06d}-{label}"
+    return max(map(number_of, begun), default=0) + 1
+
+
+def numbered_folder(parent: str, number: int, label: str) -> str:
+    """The path of a folder with this number and label."""
+    return f"{parent}/{number:06d}-{label}"
 
 
 def number_of(folder: str) -> int:

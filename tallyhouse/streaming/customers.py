@@ -6,36 +6,38 @@ from pyspark.sql import functions as F
 from tallyhouse.detail.cleaning import valid_orders
 from tallyhouse.functions.text import is_known
 from tallyhouse.operators.reshape import stacked
-from tallyhouse.sinks.batch_tables import UpsertTable
+from tallyhouse.sinks.batch_tables import BatchTable, UpsertTable
 from tallyhouse.storage import stored
 from tallyhouse.streaming.job import StreamJob
-from tallyhouse.streaming.ledger import OrderLedger
+from tallyhouse.streaming.ledger import OrderLedger, cancel_out
 
 
 class CustomerTotals(StreamJob):
     """Keeps each customer's order count, spend, and first and last order current.
 
     New orders are added to the stored totals. A first or last order cannot be subtracted, so the few
-    customers who lose an order to an earlier row are recounted from the ledger.
+    customers who lose an order to an earlier row are recounted from their purchases, which are sorted by customer.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._ledger = OrderLedger(spark, f"{folder}/ledger", ("user_id", "order_ts", "is_valid", "amount"))
         schema = "user_id string, orders bigint, monetary double, first_order timestamp_ntz, last_order timestamp_ntz"
-        self._customers = UpsertTable(spark, f"{folder}/customers", schema, ["user_id"])
+        self._customers = UpsertTable(spark, f"{folder}/customers", schema, ["user_id"], sorted_by="user_id")
+        self._purchases = BatchTable(spark, f"{folder}/purchases", self._ledger.schema, cancel_out, sorted_by="user_id")
 
     def transform(self, sheet: DataFrame) -> DataFrame:
         return self._ledger.rows_of(sheet)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         entries = valid_orders(self._ledger.record(rows, batch)).where(is_known("user_id"))
+        self._purchases.apply(batch, entries)
         gained = _as_totals(entries.where("sign > 0"))
         parts = gained.unionByName(self._customers.read(matching=gained.select("user_id").distinct()))
         losers = entries.where("sign < 0").select("user_id").distinct()
         if not losers.isEmpty():
             losers = stored(losers)
-            recounted = _as_totals(valid_orders(self._ledger.orders(matching=losers)))
+            recounted = _as_totals(self._purchases.read(matching=losers))
             # The bare ids give a customer with no order left a row of nulls, which retires the stored one.
             parts = stacked([_summed(parts).join(losers, "user_id", "left_anti"), recounted, losers])
         self._customers.upsert(batch, _summed(parts))

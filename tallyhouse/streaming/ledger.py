@@ -18,12 +18,16 @@ class OrderLedger:
 
     An entry has the ``sign`` +1 when a row starts to count and -1 when an earlier row of the same
     order turns up and displaces it. Summing signed entries keeps any total exact.
+
+    The entries are sorted by order id. Where ids count up or start with a date, a batch therefore reads
+    only the stretches of history that its own repeats and late rows fall into.
     """
 
     def __init__(self, spark: SparkSession, folder: str, fields: Sequence[str]):
         self.columns = ("row_no", "order_id", *fields)
         entries = self.rows_of(empty_table(spark, SCHEMAS["order_sheet"])).withColumn("sign", F.lit(1))
-        self._table = BatchTable(spark, folder, entries.schema, self._cancel_out)
+        self.schema = entries.schema
+        self._table = BatchTable(spark, folder, self.schema, cancel_out, sorted_by="order_id")
 
     def rows_of(self, sheet: DataFrame) -> DataFrame:
         """The typed rows of a raw sheet or stream, in the form that :meth:`record` takes."""
@@ -37,18 +41,17 @@ class OrderLedger:
             self._table.apply(batch, self._changes(arrivals) if applied else arrivals)
         return self._table.batch_rows(batch)
 
-    def orders(self, matching: DataFrame) -> DataFrame:
-        """The rows that count now and agree with a row of ``matching``."""
-        return self._table.read(matching)
-
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         # Stored, the batch has a known size, so a small one is broadcast and the ledger is only scanned.
         arrivals = stored(arrivals)
-        held = self.orders(arrivals.select("order_id")).withColumn("sign", F.lit(-1))
+        held = self._table.read(arrivals.select("order_id")).withColumn("sign", F.lit(-1))
         new, old = (rows.select(F.struct("*").alias(name)) for name, rows in (("new", arrivals), ("old", held)))
         pairs = new.join(old, F.expr("new.order_id <=> old.order_id"), "left")
         winners = pairs.where("old IS NULL OR new.row_no < old.row_no")
         return winners.select(F.inline(F.array_compact(F.array("new", "old"))))
 
-    def _cancel_out(self, entries: DataFrame) -> DataFrame:
-        return entries.groupBy(*self.columns).agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")
+
+def cancel_out(entries: DataFrame) -> DataFrame:
+    """The signed entries that have not been taken back."""
+    alike = entries.groupBy(*[name for name in entries.columns if name != "sign"])
+    return alike.agg(F.sum("sign").cast("int").alias("sign")).where("sign != 0")

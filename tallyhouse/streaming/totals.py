@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.detail.cleaning import is_attributable, is_dated, is_refund, is_sale
 from tallyhouse.detail.fulfilment import LATE_LINE, MIN_SHIPMENTS
 from tallyhouse.detail.traffic import load_traffic
-from tallyhouse.functions.measures import ratio, total
+from tallyhouse.functions.measures import EXACT_TYPE, exact, outsize, ratio, total
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import day_of, days_between, month_of
 from tallyhouse.operators.reshape import stacked
@@ -16,31 +16,38 @@ from tallyhouse.streaming.ledger import OrderLedger
 
 
 class ChannelDailyGmv(StreamJob):
-    """Keeps orders, refunds and GMV per day and channel current."""
+    """Keeps orders, refunds and GMV per day and channel current.
+
+    Taking an order back must leave no trace. So amounts are summed as decimals, and the orders with an amount
+    too large for that are counted in a row of their own.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._ledger = OrderLedger(spark, f"{folder}/ledger", ("order_ts", "channel", "status", "is_valid", "amount"))
-        schema = "order_day date, channel string, placed_orders bigint, valid_orders bigint, refunds bigint, gmv double"
-        self._days = UpsertTable(spark, f"{folder}/channel_days", schema, ["order_day", "channel"])
+        counts = "placed_orders bigint, valid_orders bigint, refunds bigint"
+        schema = f"order_day date, channel string, outsize double, {counts}, gmv {EXACT_TYPE}"
+        self._days = UpsertTable(spark, f"{folder}/channel_days", schema, ["order_day", "channel", "outsize"])
 
     def transform(self, sheet: DataFrame) -> DataFrame:
         return self._ledger.rows_of(sheet)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         entries = self._ledger.record(rows, batch).where(is_dated())
-        increments = entries.groupBy(day_of("order_ts").alias("order_day"), "channel").agg(
+        apart = F.zeroifnull(outsize(F.col("amount"))).alias("outsize")
+        increments = entries.groupBy(day_of("order_ts").alias("order_day"), "channel", apart).agg(
             F.sum("sign").alias("placed_orders"),
             _net_count(is_sale()).alias("valid_orders"),
             _net_count(is_refund()).alias("refunds"),
-            total(F.when(is_sale(), F.col("sign") * F.col("amount"))).alias("gmv"),
+            total(F.when(is_sale(), exact(F.col("sign") * F.col("amount")))).alias("gmv"),
         )
         self._days.add(batch, increments)
 
     def result(self) -> DataFrame:
-        # Adding an amount and taking it back can leave floating-point dust.
-        gmv = F.when(F.col("valid_orders") > 0, F.col("gmv")).otherwise(0.0)
-        return self._days.read().where("placed_orders > 0").withColumn("gmv", gmv)
+        counts = [F.sum(name).alias(name) for name in ("placed_orders", "valid_orders", "refunds")]
+        gmv = F.sum("gmv").cast("double") + F.sum(F.expr("if(valid_orders > 0, valid_orders * outsize, 0)"))
+        days = self._days.read().where("placed_orders > 0").groupBy("order_day", "channel")
+        return days.agg(*counts, gmv.alias("gmv"))
 
 
 class LateShipmentAlerts(StreamJob):
