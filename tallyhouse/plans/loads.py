@@ -1,8 +1,9 @@
 """Merging successive deliveries into stored tables. A load can be stopped and repeated at any point."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import CLEAN_COLUMNS, typed_rows
@@ -12,6 +13,19 @@ from tallyhouse.operators.reshape import empty_table
 from tallyhouse.schema import CATALOG_FIELDS
 from tallyhouse.sinks.batch_tables import BatchTable
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.storage import stored
+
+
+class ChangedDeliveryError(ValueError):
+    """A delivery has come again with other rows than were loaded."""
+
+
+class Fingerprint(NamedTuple):
+    """What a delivery held when it was loaded."""
+
+    rows: int
+    last_row_no: int
+    checksum: int
 
 
 class DeliveredTable:
@@ -32,18 +46,44 @@ class DeliveredTable:
         self.table = BatchTable(spark, folder, merge(entries(empty_table(spark, SCHEMAS[source]))).schema, merge)
 
     def load(self, name: str, delivery: DataFrame) -> None:
-        """Merge one delivery into the table, unless one of that name is already in it."""
-        self.table.apply(name, self.table.merge(self._entries(delivery)))
+        """Merge one delivery into the table. A delivery that comes again may have grown by later row numbers.
+
+        Only those rows are then merged. Any other change to it raises :class:`ChangedDeliveryError`.
+        """
+        self._load(name, delivery, Fingerprint(*delivery.agg(*_fingerprint(delivery)).first()))
 
     def load_by_quarter(self, raw: DataFrame) -> DataFrame:
         """Load ``raw`` as one delivery per quarter of ``received_at``, oldest first, and return the table.
 
-        A quarter is loaded once, so pass only quarters that are complete.
+        ``raw`` is scanned twice, however many quarters it has: to find the new ones, and to set their rows apart.
         """
-        for name, entries in _quarters(self._entries(raw)):
-            self.table.apply(name, self.table.merge(entries))
+        day = day_of("received_at")
+        quarter = F.format_string("%04dQ%d", F.year(day), F.quarter(day))
+        found = {name: Fingerprint(*parts) for name, *parts in raw.groupBy(quarter).agg(*_fingerprint(raw)).collect()}
+        if pending := sorted(name for name, fingerprint in found.items() if fingerprint not in self._loaded(name)):
+            start = F.make_timestamp_ntz(*map(F.lit, (int(pending[0][:4]), 3 * int(pending[0][-1]) - 2, 1, 0, 0, 0)))
+            rows = raw.where(F.col("received_at") >= start).withColumn("quarter", quarter)
+            by_quarter = stored(rows.where(F.col("quarter").isin(pending)), partition_by=["quarter"])
+            for name in pending:
+                self._load(name, by_quarter.where(F.col("quarter") == name).drop("quarter"), found[name])
         return self.table.read()
 
+    def _load(self, name: str, delivery: DataFrame, fingerprint: Fingerprint) -> None:
+        loaded = self._loaded(name)
+        if fingerprint in loaded:
+            return
+        if loaded and loaded[-1].rows:
+            is_old = F.col("row_no") <= loaded[-1].last_row_no
+            if tuple(delivery.where(is_old).agg(*_fingerprint(delivery)).first()) != loaded[-1]:
+                raise ChangedDeliveryError(f"Rows of the delivery {name} have changed since it was loaded.")
+            delivery = delivery.where(~is_old)
+        self.table.apply("_".join([name, *map(str, fingerprint)]), self.table.merge(self._entries(delivery)))
+
+    def _loaded(self, name: str) -> list[Fingerprint]:
+        """The states in which a delivery was loaded, oldest first. They are part of the names of its batches."""
+        batches = (batch.rsplit("_", len(Fingerprint._fields)) for batch in self.table.applied_batches())
+        return [Fingerprint(*map(int, parts)) for delivery, *parts in batches if delivery == name]
+
 
 def order_table(spark: SparkSession, folder: str) -> DeliveredTable:
     """The clean orders across all deliveries, each with ``times_seen`` and ``first_received_at``."""
@@ -74,9 +114,6 @@ def _merge_products(entries: DataFrame) -> DataFrame:
     return entries.groupBy("product_id").agg(*last_row, F.sum("listings").alias("listings"))
 
 
-def _quarters(rows: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """Each calendar quarter of ``received_at``, named like ``2024Q3``, with its rows."""
-    day = day_of("received_at")
-    quarter = (F.year(day), F.quarter(day))
-    for year, number in sorted(rows.select(*quarter).distinct().collect()):
-        yield f"{year}Q{number}", rows.where((quarter[0] == year) & (quarter[1] == number))
+def _fingerprint(delivery: DataFrame) -> list[Column]:
+    checksum = F.bit_xor(F.xxhash64(*sorted(delivery.columns)))
+    return [F.count("*"), F.zeroifnull(F.max("row_no")), F.zeroifnull(checksum)]
