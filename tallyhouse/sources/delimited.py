@@ -8,9 +8,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import BYTE_ORDER_MARK
+from tallyhouse.storage import Store
+
 UTF_8 = "utf-8"
 GB18030 = "gb18030"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # In order of preference when a header line has equally many of each.
 DELIMITERS = {"comma": ",", "tab": "\t", "semicolon": ";"}
@@ -22,8 +24,12 @@ _QUOTED_CELL = r'(?s)\A"((?:[^"]++|"")*+)"?+(.*)'
 _RECORD = rf"({_CELL}(?:<D>{_CELL})*+)(?:\r?\n|\z)"
 
 
-def with_text(files: DataFrame) -> DataFrame:
-    """Add the ``encoding`` and the ``text`` of each ``content``; both null unless it is UTF-8 or GB18030."""
+def with_text(files: DataFrame, store: Store = lambda rows: rows) -> DataFrame:
+    """Replace ``content`` by its ``bytes``, ``encoding`` and ``text``; the two are null unless it is UTF-8 or GB18030.
+
+    Only files that are not UTF-8 pass through Python. If ``store`` stores, the raw files are read once and decoded
+    once, however often the result is used.
+    """
 
     # Spark has no GB18030 decoder. Defined here, the function travels with the job and needs no install.
     @F.pandas_udf("string")
@@ -37,17 +43,25 @@ def with_text(files: DataFrame) -> DataFrame:
         return contents.map(decode, na_action="ignore")
 
     as_utf_8 = F.col("content").cast("string")
-    is_utf_8 = F.is_valid_utf8(as_utf_8)
+    is_utf_8 = F.is_valid_utf8(as_utf_8).eqNullSafe(True)
+    files = store(files.withColumns({"bytes": F.octet_length("content").cast("long"), "_is_utf_8": is_utf_8}))
+    native = files.where("_is_utf_8").withColumns({"text": as_utf_8, "encoding": F.lit(UTF_8)})
     # Marked so that Spark does not copy the call into every filter and column that uses the text.
-    fallback = from_gb18030.asNondeterministic()(F.when(~is_utf_8, F.col("content")))
-    decoded = files.withColumns({"_is_utf_8": is_utf_8, "_fallback": fallback})
-    text = F.when(F.col("_is_utf_8"), as_utf_8).otherwise(F.col("_fallback"))
-    return decoded.withColumns(
-        {
-            "encoding": F.when(F.col("_is_utf_8"), UTF_8).when(F.isnotnull("_fallback"), GB18030),
-            "text": F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text),
-        }
-    ).drop("_is_utf_8", "_fallback")
+    foreign = files.where("NOT _is_utf_8").withColumn("text", from_gb18030.asNondeterministic()("content"))
+    foreign = store(foreign.drop("content").withColumn("encoding", F.when(F.isnotnull("text"), GB18030)))
+    decoded = native.drop("content").unionByName(foreign).drop("_is_utf_8")
+    return decoded.withColumn("text", without_byte_order_mark(F.col("text")))
+
+
+def without_byte_order_mark(text: Column) -> Column:
+    """The text without the mark that some programs put before it."""
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+
+
+def ends_in_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a record that starts with this line goes on after it. A quote opens only at the start of a cell."""
+    quoted = '"(?:[^"]++|"")*+'
+    return line.rlike(rf'\A(?:(?:{quoted}"|(?!"))[^{delimiter}]*+{delimiter})*+{quoted}\z')
 
 
 def likely_delimiter(text: Column) -> Column:

@@ -1,7 +1,6 @@
 """Looking up which field a column header stands for."""
 
 import json
-from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,25 +9,22 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import header_key, trimmed
 from tallyhouse.sources.spellings import ORDER_LEVEL, SPELLINGS, UPLOAD, spellings_of
 
-# The alias list is hand-kept configuration. This guards against a data table being passed in its place.
-MAX_ALIASES = 10_000
+# A list up to this long travels inside the expressions, which spares the files a join.
+INLINE_ALIASES = 1_000
 
 # How a profile normalises a header before looking it up. The others match exactly.
 _NORMALISERS = {ORDER_LEVEL: trimmed, UPLOAD: header_key}
 
 
 class HeaderAliases:
-    """Maps headers to fields inside a column expression, so that files are recognised without a shuffle."""
+    """Maps the headers of files to fields, by an alias list of any length."""
 
     def __init__(self, aliases: DataFrame):
         """``aliases`` has a ``header``, ``profile`` and ``field`` per row. Of two fields, the smaller wins."""
         key = F.when(F.col("profile") == UPLOAD, header_key("header")).otherwise(F.col("header"))
-        rows = aliases.select("profile", key, "field").limit(MAX_ALIASES + 1).collect()
-        if len(rows) > MAX_ALIASES:
-            raise ValueError(f"A header alias list may have at most {MAX_ALIASES} rows.")
-        self._fields: dict[str, dict[str, str]] = defaultdict(dict)
-        for profile, header, field in sorted(rows):
-            self._fields[profile].setdefault(header, field)
+        self._aliases = aliases.select("profile", key.alias("key"), "field").dropna()
+        head = self._aliases.take(INLINE_ALIASES + 1)
+        self._inline = sorted(head, reverse=True) if len(head) <= INLINE_ALIASES else None
 
     @classmethod
     def built_in(cls, spark: SparkSession) -> "HeaderAliases":
@@ -41,11 +37,31 @@ class HeaderAliases:
         ]
         return cls(spark.createDataFrame(pa.Table.from_pylist(rows)))
 
-    def fields(self, headers: Column, profile: str) -> Column:
-        """For an array of headers, the array of the fields they give in ``profile``, null where none."""
-        lookup = F.from_json(F.lit(json.dumps(self._fields[profile])), "map<string, string>")
-        normalised = _NORMALISERS.get(profile, lambda header: header)
-        return F.transform(headers, lambda header: F.try_element_at(lookup, normalised(header)))
+    def with_fields(self, files: DataFrame, **profiles: str) -> DataFrame:
+        """Add a column for each keyword: the fields that the array ``headers`` gives in that profile, or nulls."""
+        if self._inline is not None:
+            return files.withColumns({name: self._looked_up(profile) for name, profile in profiles.items()})
+        recognised = files
+        for name, profile in profiles.items():
+            layouts = self._joined(files.select("headers").distinct(), profile).toDF("headers", name)
+            recognised = recognised.join(layouts, "headers", "left").withColumn(name, F.coalesce(name, "headers"))
+        return recognised
+
+    def usual_headers(self, profile: str) -> dict[str, str]:
+        """A header to write for each field, preferably not the field's own name."""
+        by_field = self._aliases.where(F.col("profile") == profile).groupBy("field")
+        return dict(by_field.agg(F.min_by("key", F.struct(F.col("key") == F.col("field"), "key"))).collect())
+
+    def _looked_up(self, profile: str) -> Column:
+        fields = {row.key: row.field for row in self._inline if row.profile == profile}
+        lookup = F.from_json(F.lit(json.dumps(fields)), "map<string, string>")
+        return F.transform("headers", lambda header: F.try_element_at(lookup, _normalised(header, profile)))
+
+    def _joined(self, layouts: DataFrame, profile: str) -> DataFrame:
+        fields = self._aliases.where(F.col("profile") == profile).groupBy("key").agg(F.min("field").alias("field"))
+        cells = layouts.select("headers", F.posexplode("headers").alias("place", "header"))
+        matched = cells.join(fields, _normalised(F.col("header"), profile) == F.col("key"), "left")
+        return matched.groupBy("headers").agg(F.sort_array(F.collect_list(F.struct("place", "field")))["field"])
 
 
 def has_repeats(fields: Column) -> Column:
@@ -57,3 +73,7 @@ def has_repeats(fields: Column) -> Column:
 def position_of(field: str, fields: str) -> Column:
     """The index of the leftmost file column that gives ``field``, or -1."""
     return F.array_position(fields, field).cast("int") - 1
+
+
+def _normalised(header: Column, profile: str) -> Column:
+    return _NORMALISERS[profile](header) if profile in _NORMALISERS else header

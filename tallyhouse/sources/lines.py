@@ -6,11 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ranking import ranked
+from tallyhouse.sources.delimited import ends_in_quotes
 from tallyhouse.storage import stored
 
-# A quote that stays open for longer than this is taken for a stray one.
-MAX_LINES_PER_RECORD = 10_000
-
 
 def numbered(scan: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     """The ``columns`` of a file scan with a ``row_no`` from 1, by file name and then position in the file."""
@@ -23,27 +21,37 @@ def numbered(scan: DataFrame, columns: Sequence[Column | str]) -> DataFrame:
     return placed.join(blocks, "block").select(row_no.alias("row_no"), *placed.columns[2:])
 
 
-def has_open_quote(line: str) -> Column:
-    """Whether a line opens or closes a quoted cell that continues on another line."""
-    return F.regexp_count(line, F.lit('"')) % 2 == 1
-
+def whole_records(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The numbered ``lines`` of each ``file_path``, with those of one record joined into one ``value``.
 
-def whole_records(lines: DataFrame, delimiter: str) -> DataFrame | None:
-    """The numbered ``lines`` with those of one record joined into one ``value``, under its first number.
-
-    Lines with an odd number of quotes alternately open and close such a record. A stray quote in an
-    unquoted cell upsets that; the result is then None, and only reading in order can tell the records.
+    A record has the number of its first line. A quote that is never closed runs to the end of its file.
     """
-    marks = ranked(lines.where(has_open_quote("value")).select("row_no"), ["row_no"], "mark")
-    pairs = marks.groupBy(F.expr("(mark + 1) div 2").alias("pair"))
+    turns = ranked(_quote_turns(lines, delimiter), ["row_no"], "turn")
+    pairs = turns.groupBy(F.expr("(turn + 1) div 2").alias("pair"))
     spans = stored(pairs.agg(F.min("row_no").alias("first"), F.max("row_no").alias("last")))
-    if not spans.where(f"last - first NOT BETWEEN 1 AND {MAX_LINES_PER_RECORD}").isEmpty():
-        return None
-
     members = spans.select("first", F.explode(F.sequence("first", "last")).alias("row_no"))
     text = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"], "\n")
-    joined = stored(lines.join(members, "row_no").groupBy("first").agg(text).toDF("row_no", "value"))
-    cell = rf'(?:"(?:[^"]++|"")*+"|[^"{delimiter}\n]*+)'
-    if not joined.where(~F.col("value").rlike(rf"\A{cell}(?:{delimiter}{cell})*+\r?\z")).isEmpty():
-        return None
-    return lines.select("row_no", "value").join(members, "row_no", "left_anti").unionByName(joined)
+    joined = lines.join(members, "row_no").groupBy("first", "file_path").agg(text).toDF("row_no", "file_path", "value")
+    return lines.join(members, "row_no", "left_anti").unionByName(joined)
+
+
+def _quote_turns(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The lines that open or close a record of several lines.
+
+    Each line is read both as if it began outside quotes and as if inside. Most end as they began. The others
+    either flip that state or settle it, so a line's true state is the last settled one plus the flips since.
+    """
+    file_ends = lines.groupBy("file_path").agg(F.max("row_no").alias("row_no")).toDF("ended_file", "row_no")
+    has_next = F.isnull("ended_file")
+    opens = has_next & ends_in_quotes(F.col("value"), delimiter)
+    stays_open = has_next & ends_in_quotes(F.concat(F.lit('"'), "value"), delimiter)
+    effects = {"opens": opens, "flips": opens & ~stays_open, "settles": opens == stays_open}
+    marks = lines.join(file_ends, "row_no", "left").where(opens | ~stays_open)
+    marks = marks.select("row_no", *[effect.cast("int").alias(name) for name, effect in effects.items()])
+    marks = stored(ranked(marks, ["row_no"], "mark", running=["flips", "settles"]))
+
+    phases = marks.where("settles = 1").selectExpr("running_settles", "opens + running_flips AS phase")
+    inside = F.expr("(coalesce(phase, 0) + running_flips) % 2 AS inside")
+    states = marks.join(phases, "running_settles", "left").select("mark", "row_no", inside)
+    before = states.selectExpr("mark + 1 AS mark", "inside AS was_inside")
+    return states.join(before, "mark", "left").where("inside != coalesce(was_inside, 0)").select("row_no")

@@ -4,7 +4,9 @@
 """
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,24 +16,31 @@ from tallyhouse.schema import DETAIL_FIELDS, DETAIL_OPTIONAL, DETAIL_REQUIRED, O
 from tallyhouse.sources import delimited
 from tallyhouse.sources.headers import HeaderAliases, has_repeats, position_of
 from tallyhouse.sources.spellings import DETAIL, ORDER_LEVEL
+from tallyhouse.storage import Store
 
 ROUTING_COLUMNS = ("file_id", "encoding", "outcome", "missing_detail", "missing_order_level")
 
 
 def files_in(spark: SparkSession, path: str) -> DataFrame:
-    """The files under a folder or pattern as a table, but for empty and hidden ones. Ids are hashed paths."""
+    """The files under a folder or pattern as a table, but for hidden ones. Ids are hashed paths."""
     found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return found.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
+    # Spark lists files without any bytes but does not scan them, and they too must be reported.
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
+    paths = spark.createDataFrame(pa.table({"path": pa.array(listed, pa.string())}))
+    empty = paths.join(found.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    files = found.select("path", "content").union(empty)
+    return files.select(F.xxhash64("path").alias("file_id"), F.col("path").alias("file_name"), "content")
 
 
-def route_files(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
+def route_files(files: DataFrame, aliases: HeaderAliases, store: Store = lambda rows: rows) -> DataFrame:
     """Add each file's ``outcome``: the profile that fits it, or the reason why none does.
 
-    Only order-level exports may be in GB18030. The decoded text stays for the readers below.
+    Only order-level exports may be in GB18030. The decoded text stays for the readers below; to use several of
+    them, pass a ``store``.
     """
     comma = F.lit(",")
     header = delimited.first_record(F.col("text"), comma, skip_empty_lines=True)
-    decoded = delimited.with_text(files).withColumns({"delimiter": comma, "header": header})
+    decoded = delimited.with_text(files, store).withColumns({"delimiter": comma, "header": header})
     is_csv = F.col("file_name").rlike(r"(?i)\.csv\z")
     unreadable = F.when(~is_csv, "bad_suffix").when(F.isnull("encoding"), "bad_encoding")
     return with_outcome(
@@ -48,7 +57,7 @@ def with_outcome(files: DataFrame, aliases: HeaderAliases, unreadable: Column, m
     The detail profile is tried before the order-level one. For the outcome ``missing_columns``, the
     two ``missing_`` columns name what each profile lacks.
     """
-    layouts = {f"{profile}_fields": aliases.fields(F.col("headers"), profile) for profile in (DETAIL, ORDER_LEVEL)}
+    recognised = aliases.with_fields(files, detail_fields=DETAIL, order_level_fields=ORDER_LEVEL)
     lacks = {
         "missing_detail": _listed(F.array_except(F.lit(list(DETAIL_REQUIRED)), "detail_fields")),
         "missing_order_level": _listed(F.array_except(F.lit(list(ORDER_LEVEL_REQUIRED)), "order_level_fields")),
@@ -59,7 +68,7 @@ def with_outcome(files: DataFrame, aliases: HeaderAliases, unreadable: Column, m
         .when(F.col("missing_order_level") != "", "missing_columns")
         .otherwise(ORDER_LEVEL)
     )
-    routed = files.withColumns(layouts).withColumns(lacks).withColumn("outcome", F.coalesce(unreadable, by_headers))
+    routed = recognised.withColumns(lacks).withColumn("outcome", F.coalesce(unreadable, by_headers))
     return routed.withColumns({name: F.when(F.col("outcome") == "missing_columns", F.col(name)) for name in lacks})
 
 
@@ -71,8 +80,7 @@ def is_accepted() -> Column:
 def file_log(routed: DataFrame) -> DataFrame:
     """One row per routed file with its outcome, its size in ``bytes`` and its data ``records``, 0 if rejected."""
     records = F.when(is_accepted(), F.size(delimited.records(F.col("text"), F.col("delimiter"))) - 1).otherwise(0)
-    size = F.octet_length("content").cast("long")
-    return routed.select(*ROUTING_COLUMNS, "file_name", size.alias("bytes"), records.cast("long").alias("records"))
+    return routed.select(*ROUTING_COLUMNS, "file_name", "bytes", records.cast("long").alias("records"))
 
 
 def as_detail_sheets(routed: DataFrame) -> DataFrame:

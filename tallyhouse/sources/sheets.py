@@ -9,13 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_REQUIRED, text_columns
+from tallyhouse.functions.text import BYTE_ORDER_MARK, empty_as_null
+from tallyhouse.operators.ranking import ranked
+from tallyhouse.schema import DETAIL_OPTIONAL, DETAIL_REQUIRED, ORDER_LEVEL_REQUIRED
 from tallyhouse.sources import delimited, workbooks
 from tallyhouse.sources.headers import HeaderAliases
-from tallyhouse.sources.lines import has_open_quote, numbered, whole_records
+from tallyhouse.sources.lines import numbered, whole_records
 from tallyhouse.sources.order_files import files_in
 from tallyhouse.sources.spellings import DETAIL, ORDER_LEVEL
-from tallyhouse.storage import checkpointed, stored
+from tallyhouse.storage import stored
 
 TEXT_SUFFIXES = (".csv", ".tsv", ".txt")
 WORKBOOK_SUFFIX = ".xlsx"
@@ -29,30 +31,28 @@ class CsvExport:
     path: str
     options: dict[str, str | bool]
     headers: list[str]
-    has_large_files: bool
 
     @classmethod
     def inspect(cls, spark: SparkSession, path: str) -> "CsvExport":
         """Find out how to read ``path``. GB18030 needs the setting ``spark.sql.legacy.javaCharsets``."""
         lines = spark.read.text(path)
-        is_utf_8, has_line_breaks, has_large_files = lines.agg(
-            F.bool_and(F.is_valid_utf8("value")),
-            F.bool_or(has_open_quote("value")),
-            F.max("_metadata.file_block_start") > 0,
-        ).first()
-        if is_utf_8 is None:
+        line = F.make_valid_utf8("value")
+        if (first := lines.where("value != ''").select(delimited.likely_delimiter(line)).first()) is None:
             raise ValueError(f"{path} is empty.")
-        (delimiter,) = lines.select(delimited.likely_delimiter(F.make_valid_utf8("value"))).first()
+        (delimiter,) = first
+        is_utf_8, has_line_breaks = lines.agg(
+            F.bool_and(F.is_valid_utf8("value")), F.bool_or(delimited.ends_in_quotes(line, delimiter))
+        ).first()
         encoding = delimited.UTF_8 if is_utf_8 else delimited.GB18030
         options = {"encoding": encoding, "sep": delimiter, "multiLine": has_line_breaks, "escape": '"'}
         headers = [header or "" for header in spark.read.options(**options).csv(path).first() or ()]
-        headers = [header.lstrip(delimited.BYTE_ORDER_MARK) for header in headers]
-        return cls(spark, path, options, headers, has_large_files)
+        headers = [header.lstrip(BYTE_ORDER_MARK) for header in headers]
+        return cls(spark, path, options, headers)
 
     def fields(self, aliases: HeaderAliases, profile: str) -> list[str | None]:
         """The field that each column gives in ``profile``."""
-        headers = F.lit(self.headers).cast("array<string>")
-        return self.spark.range(1).select(aliases.fields(headers, profile)).first()[0]
+        headers = self.spark.range(1).select(F.lit(self.headers).cast("array<string>").alias("headers"))
+        return aliases.with_fields(headers, fields=profile).first().fields
 
     def read(self, aliases: HeaderAliases, profile: str) -> DataFrame:
         """The records under the fields of ``profile``, stored for the many readers that follow.
@@ -65,8 +65,7 @@ class CsvExport:
             rivals = [header for header, field in zip(self.headers, fields) if field in repeated]
             raise ValueError(f"{self.path} has several columns for one field: {', '.join(rivals)}")
         positions = {field: fields.index(field) for field in fields if field}
-        records = self._read_by_lines(positions) if self.options["multiLine"] and self.has_large_files else None
-        return stored(self._read_as_csv(positions) if records is None else records)
+        return stored(self._read_by_lines(positions) if self.options["multiLine"] else self._read_as_csv(positions))
 
     def _read_as_csv(self, positions: dict[str, int]) -> DataFrame:
         # Spark renames blank and repeated headers, and can compare the parts' headers only without those.
@@ -75,26 +74,21 @@ class CsvExport:
         records = reader.csv(self.path)
         return numbered(records, [F.col(_quoted(records.columns[at])).alias(field) for field, at in positions.items()])
 
-    def _read_by_lines(self, positions: dict[str, int]) -> DataFrame | None:
-        """Read in splits what Spark's CSV reader would give to one task, because cells hold line breaks.
-
-        None unless the quoting is regular and all parts start with the same header line.
-        """
-        scan = self.spark.read.text(self.path, lineSep="\n")
-        text = F.decode(F.col("value").cast("binary"), self.options["encoding"]).alias("value")
-        lines = numbered(scan, [text, "_metadata.file_path"])
-        first_lines = lines.groupBy("file_path").agg(F.min("row_no").alias("row_no"))
-        headers = lines.join(first_lines, "row_no").select("value").distinct().take(2)
-        if len(headers) > 1 or not headers[0].value.strip():
-            return None
-        if (records := whole_records(lines, self.options["sep"])) is None:
-            return None
-
+    def _read_by_lines(self, positions: dict[str, int]) -> DataFrame:
+        """Read in splits what Spark's CSV reader would give to one task, because cells hold line breaks."""
+        scan, delimiter = self.spark.read.text(self.path, lineSep="\n"), self.options["sep"]
+        text = delimited.without_byte_order_mark(F.decode(F.col("value").cast("binary"), self.options["encoding"]))
+        records = whole_records(numbered(scan, [text.alias("value"), "_metadata.file_path"]), delimiter)
         record = F.regexp_replace("value", r"\r\z", "")
-        layout = text_columns([f"c{position}" for position in range(len(self.headers))])
-        cells = F.from_csv(record, layout, {"sep": self.options["sep"], "escape": '"'}).alias("cells")
-        data = records.join(first_lines, "row_no", "left_anti").where(record != "").select("row_no", cells)
-        return data.select("row_no", *[F.col(f"cells.c{at}").alias(field) for field, at in positions.items()])
+        cells = delimited.cells(record, F.lit(delimiter)).alias("cells")
+        records = stored(records.where(record != "").select(F.col("row_no").alias("line_no"), "file_path", cells))
+
+        header_lines = records.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+        if records.join(header_lines, "line_no", "left_semi").select("cells").distinct().count() > 1:
+            raise ValueError(f"The parts of {self.path} have different headers.")
+        fields = [empty_as_null(F.get("cells", at)).alias(field) for field, at in positions.items()]
+        data = records.join(header_lines, "line_no", "left_anti").select("line_no", *fields)
+        return ranked(data, ["line_no"], "row_no").select("row_no", *positions)
 
 
 def read_orders(spark: SparkSession, path: str, aliases: HeaderAliases) -> tuple[str, DataFrame]:
@@ -115,10 +109,10 @@ def read_orders(spark: SparkSession, path: str, aliases: HeaderAliases) -> tuple
 
 
 def _read_workbook(spark: SparkSession, path: str, aliases: HeaderAliases) -> tuple[str, DataFrame]:
-    routed = checkpointed(workbooks.route_workbooks(files_in(spark, path), aliases).repartition("chunk"))
+    routed = workbooks.route_workbooks(files_in(spark, path), aliases)
     found = routed.where("chunk = 0").drop("records").take(2)
     if len(found) != 1:
-        raise ValueError(f"{path} must name exactly one workbook.")
+        raise ValueError(f"{path} must name exactly one workbook; a folder of them has its own command.")
     (book,) = found
     if book.outcome == DETAIL:
         absent = [field for field in DETAIL_OPTIONAL if field not in book.detail_fields]

@@ -65,13 +65,13 @@ def upload_records(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
 
 def _recognised(files: DataFrame, aliases: HeaderAliases) -> DataFrame:
     text, delimiter = F.col("text"), F.col("delimiter")
-    return (
+    split = (
         delimited.with_text(files)
         .withColumn("delimiter", delimited.likely_delimiter(text))
         .withColumn("header", delimited.first_record(text, delimiter, skip_empty_lines=False))
         .withColumn("headers", delimited.cells(F.col("header"), delimiter))
-        .withColumn("fields", aliases.fields(F.col("headers"), UPLOAD))
     )
+    return aliases.with_fields(split, fields=UPLOAD)
 
 
 def _judged(files: DataFrame, aliases: HeaderAliases) -> DataFrame:

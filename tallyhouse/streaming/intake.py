@@ -13,6 +13,7 @@ from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.order_files import detail_records, file_log, order_level_records, route_files
 from tallyhouse.sources.spellings import DETAIL, ORDER_LEVEL
 from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.storage import scratch_tables
 from tallyhouse.streaming.job import StreamJob
 
 FILE_LOG = "file_log"
@@ -26,18 +27,20 @@ class FileIntake(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, aliases: HeaderAliases):
         super().__init__(spark, folder)
         self._aliases = aliases
-        no_files = self.transform(empty_table(spark, SCHEMAS["order_files"]))
+        no_files = route_files(empty_table(spark, SCHEMAS["order_files"]), aliases)
         self._tables = {
             name: BatchTable(spark, f"{folder}/{name}", content(no_files).schema)
             for name, content in _CONTENTS.items()
         }
 
     def transform(self, files: DataFrame) -> DataFrame:
-        return route_files(files, self._aliases)
+        return files.select("file_id", "file_name", "content")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        appends = {name: partial(table.apply, batch, _CONTENTS[name](rows)) for name, table in self._tables.items()}
-        concurrently(self.spark, appends)
+        with scratch_tables(self.spark, "file-intake") as store:
+            routed = route_files(rows, self._aliases, store)
+            jobs = {name: partial(table.apply, batch, _CONTENTS[name](routed)) for name, table in self._tables.items()}
+            concurrently(self.spark, jobs)
 
     def table(self, name: str) -> DataFrame:
         """The stored records of the ``detail`` or ``order_level`` profile, or the ``file_log``."""
