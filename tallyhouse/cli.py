@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from tallyhouse.demo import DemoShop
+from tallyhouse.detail.rfm import SEGMENTS
 from tallyhouse.plans import entry_points
 from tallyhouse.plans.outcome import RunResult
 from tallyhouse.queries.index import all_queries
@@ -25,9 +25,13 @@ _RUNS = {
     "analyse": (entry_points.analyse, None),
     "document": (entry_points.document, None),
     "view": (entry_points.analyse_view, "channel"),
+    "filtered": (entry_points.analyse_filtered, "channel"),
+    "export": (entry_points.export_analysis, None),
     "order-level": (entry_points.analyse_order_level, "region"),
     "upload": (entry_points.analyse_upload, "channel"),
     "files": (entry_points.analyse_files, None),
+    "file-reports": (entry_points.report_files, None),
+    "workbooks": (entry_points.analyse_workbooks, None),
 }
 
 
@@ -37,10 +41,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     spark = build_session(settings={"spark.log.level": arguments.spark_log_level})
     try:
-        if arguments.command == "demo":
-            shop = DemoShop(arguments.orders, arguments.products, arguments.seed)
-            print(f"Wrote {shop.write(spark, arguments.output)['rows']} to {arguments.output}")
-            return DONE
         result = _run(spark, arguments)
     except (ValueError, AnalysisException) as error:
         log.error("%s", error)
@@ -55,11 +55,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> RunResult:
         with Publication(spark, arguments.output) as publication:
             table = publication.table(arguments.name, all_queries()[arguments.name](spark, arguments.input))
         return RunResult(publication.folder, table)
+    options = {"segment": arguments.segment} if "segment" in arguments else {}
     if "choice" in arguments:
         choices = tuple(arguments.choice) if arguments.choice else None
-        view = View("view", arguments.first_day, arguments.last_day, choices)
-        return arguments.job(spark, arguments.input, arguments.output, view)
-    return arguments.job(spark, arguments.input, arguments.output)
+        options["view"] = View("view", arguments.first_day, arguments.last_day, choices)
+    return arguments.job(spark, arguments.input, arguments.output, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,12 +77,9 @@ def _parser() -> argparse.ArgumentParser:
             run.add_argument("--from", dest="first_day", type=date.fromisoformat, help="first day, as 2024-10-01")
             run.add_argument("--to", dest="last_day", type=date.fromisoformat, help="last day, included")
             run.add_argument(f"--{dimension}", dest="choice", action="append", help="keep only this; repeatable")
+        if job is entry_points.analyse_filtered:
+            run.add_argument("--segment", choices=SEGMENTS, help="list only the customers of this RFM segment")
 
     query = commands.add_parser("query", parents=[paths], help="Publish one ready-made query over a folder of tables.")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-
-    demo = commands.add_parser("demo", help="Write the raw tables of an invented shop.")
-    demo.add_argument("--output", required=True, help="a new folder for the tables")
-    for option in ("orders", "products", "seed"):
-        demo.add_argument(f"--{option}", type=int, default=getattr(DemoShop, option))
     return parser

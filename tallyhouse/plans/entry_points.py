@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.detail_run import run_detail_analysis
 from tallyhouse.plans.document import publish_analysis_document
-from tallyhouse.plans.files_run import run_order_files
+from tallyhouse.plans.file_reports import run_file_reports
+from tallyhouse.plans.files_run import run_order_files, run_workbooks
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.order_level_run import run_order_level_analysis
 from tallyhouse.plans.outcome import RunResult
 from tallyhouse.plans.upload_run import run_upload_analysis
+from tallyhouse.plans.view_analysis import run_view_analysis
 from tallyhouse.plans.view_run import run_filtered_views
+from tallyhouse.plans.workbook_export import export_workbooks
 from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.order_files import files_in
 from tallyhouse.sources.sheets import CsvExport, read_orders
@@ -50,6 +53,20 @@ def analyse_view(spark: SparkSession, source: str, output_dir: str, view: View)
     return run_filtered_views(_with_companions(sheet, source), [view], output_dir)
 
 
+def analyse_filtered(
+    spark: SparkSession, source: str, output_dir: str, view: View, segment: str | None = None
+) -> RunResult:
+    """Publish the whole analysis for a date window and channels, with the customers of one RFM segment or all."""
+    _, sheet = _orders(spark, source, "order_sheet", DETAIL)
+    return run_view_analysis(_with_companions(sheet, source), view, output_dir, segment)
+
+
+def export_analysis(spark: SparkSession, source: str, output_dir: str) -> RunResult:
+    """Publish the clean orders and the analysis of an order sheet as spreadsheet workbooks with live formulas."""
+    _, sheet = _orders(spark, source, "order_sheet", DETAIL)
+    return export_workbooks(_with_companions(sheet, source), _aliases(spark, source), output_dir)
+
+
 def analyse_order_level(spark: SparkSession, source: str, output_dir: str, view: View = EVERYTHING) -> RunResult:
     """Analyse an order-level export, which has payments but neither products nor buyers."""
     _, export = _orders(spark, source, "platform_orders", ORDER_LEVEL)
@@ -65,10 +82,27 @@ def analyse_upload(spark: SparkSession, source: str, output_dir: str, view: View
 
 def analyse_files(spark: SparkSession, source: str, output_dir: str) -> RunResult:
     """Route and total many order files: the order_files table of a folder, or else the files in it."""
-    if matching_paths(spark, source, "order_files.parquet"):
-        aliases = HeaderAliases(read_table(spark, source, "header_aliases"))
-        return run_order_files(read_table(spark, source, "order_files"), aliases, output_dir)
-    return run_order_files(files_in(spark, source), HeaderAliases.built_in(spark), output_dir)
+    return run_order_files(_files(spark, source), _aliases(spark, source), output_dir)
+
+
+def report_files(spark: SparkSession, source: str, output_dir: str) -> RunResult:
+    """Publish the whole analysis of each detail sheet among many order files."""
+    return run_file_reports(_files(spark, source), _aliases(spark, source), output_dir)
+
+
+def analyse_workbooks(spark: SparkSession, source: str, output_dir: str) -> RunResult:
+    """Route and total a folder of .xlsx workbooks, and list the damaged and rejected ones."""
+    return run_workbooks(files_in(spark, source), HeaderAliases.built_in(spark), output_dir)
+
+
+def _files(spark: SparkSession, source: str) -> DataFrame:
+    table = read_optional_table(spark, source, "order_files")
+    return files_in(spark, source) if table is None else table
+
+
+def _aliases(spark: SparkSession, source: str) -> HeaderAliases:
+    table = read_optional_table(spark, source, "header_aliases")
+    return HeaderAliases.built_in(spark) if table is None else HeaderAliases(table)
 
 
 def _is_export(spark: SparkSession, source: str) -> bool:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.entry_points import report_files
 from tallyhouse.plans.files_run import run_order_files
 from tallyhouse.queries.inputs import header_aliases
 from tallyhouse.sources import order_files, upload_files
@@ -15,7 +16,12 @@ def order_files_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run over the files; returns the outcome and totals of each."""
     files = read_table(spark, data_dir, "order_files")
     run = run_order_files(files, header_aliases(spark, data_dir), new_work_folder(spark, "files-run"))
-    return run.summary.drop("file_name")
+    return run.summary.drop("file_name", "last_order_ts")
+
+
+def detail_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole analysis of every detail sheet on its own; returns the leading figures and limitations of each."""
+    return report_files(spark, data_dir, new_work_folder(spark, "file-reports")).summary
 
 
 def route_order_files(spark: SparkSession, data_dir: str) -> DataFrame:

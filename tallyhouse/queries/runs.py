@@ -4,18 +4,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.entry_points import analyse, document
+from tallyhouse.plans.entry_points import analyse, analyse_filtered, document, export_analysis
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.view_run import run_filtered_views
 from tallyhouse.storage import new_work_folder
 from tallyhouse.views import View
 
 _CHANNELS = ("岚禾商城", "Vornle Mall")
-CHANNEL_VIEWS = (
-    View("default"),
-    View("channels", choices=_CHANNELS),
-    View("quarter", date(2024, 10, 1), date(2024, 12, 31), choices=_CHANNELS),
-)
+QUARTER = View("quarter", date(2024, 10, 1), date(2024, 12, 31), choices=_CHANNELS)
+CHANNEL_VIEWS = (View("default"), View("channels", choices=_CHANNELS), QUARTER)
 
 
 def detail_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +29,13 @@ def filtered_view_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute and export three views: everything, two channels, and their last quarter of 2024."""
     inputs = DetailInputs.from_folder(spark, data_dir)
     return run_filtered_views(inputs, CHANNEL_VIEWS, new_work_folder(spark, "filtered-views")).summary
+
+
+def filtered_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the whole analysis of two channels in the last quarter of 2024; returns every published number."""
+    return analyse_filtered(spark, data_dir, new_work_folder(spark, "filtered-analysis"), QUARTER).summary
+
+
+def analysis_workbook_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the clean orders and the analysis as workbooks; returns the orders as read back from them."""
+    return export_analysis(spark, data_dir, new_work_folder(spark, "workbook-export")).summary

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.demo import matching_traffic
 from tallyhouse.detail import traffic
 from tallyhouse.queries.inputs import clean_orders, load_traffic
 
@@ -25,8 +24,3 @@ def traffic_channel_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_cell_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported against recorded orders for each day and channel."""
     return traffic.traffic_cell_reconciliation(load_traffic(spark, data_dir), clean_orders(spark, data_dir))
-
-
-def demo_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw traffic table that reconciles exactly with the order sheet, for trying out the traffic analyses."""
-    return matching_traffic(clean_orders(spark, data_dir))
