@@ -1,4 +1,4 @@
-"""An invented shop of any size, with the defects of real exports, for trying the library out.
+"""A shop made up for the tests, with the defects of real exports and tables that agree with each other.
 
 Every cell is drawn from the seed and the row's own number, so a seed gives the same data on any cluster.
 """
@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import clean_orders, is_attributable
 from tallyhouse.functions.measures import named
-from tallyhouse.functions.sampling import draw, draw_below, pick
 from tallyhouse.functions.times import day_of
 from tallyhouse.schema import CANCELLED, COMPLETED, DETAIL_FIELDS, ON_SALE, REFUNDED, TRAFFIC_FIELDS
 from tallyhouse.sinks.publication import Record, write_json
 from tallyhouse.storage import checkpointed, stored
+from tests.sampling import draw, draw_below, pick
 
 YEAR = 2024
 SHIPPED = "已发货"

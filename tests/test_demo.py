@@ -2,11 +2,11 @@
 
 from itertools import product
 
-from tallyhouse.demo import DemoShop, matching_traffic
 from tallyhouse.detail.cleaning import clean_orders, is_attributable
 from tallyhouse.detail.products import load_catalog, sku_exceptions
 from tallyhouse.detail.traffic import load_traffic, traffic_cell_reconciliation
 from tallyhouse.queries import inputs
+from tests.demo_shop import DemoShop, matching_traffic
 from tests.support import by_key
 
 

@@ -5,9 +5,14 @@ import pytest
 from tallyhouse.detail import checks, customers, findings, fulfilment, products, refunds, rfm, sales
 from tallyhouse.detail.cleaning import clean_orders
 from tallyhouse.detail.traffic import load_traffic
-from tallyhouse.queries import inputs
+from tallyhouse.queries import inputs, quality
 from tallyhouse.schema import DETAIL_OPTIONAL, MissingColumnsError
-from tests.support import assert_same_rows, by_key, dicts, frame, sheet
+from tallyhouse.storage import checkpointed
+from tests.support import assert_same_rows, by_key, dicts, frame, order_rows, sheet, write_table
+
+
+def reconciliation(clean):
+    return checks.gmv_reconciliation(checkpointed(checks.order_cells(clean)), clean)
 
 
 @pytest.fixture
@@ -52,7 +57,7 @@ def test_a_dimension_that_is_unknown_throughout_has_no_report_and_no_check(order
     clean = orders({"province": None}, {"province": "未知"})
     assert sales.category_gmv(clean).isEmpty()
     assert sales.region_gmv(clean).isEmpty()
-    results = by_key(checks.gmv_reconciliation(clean), "check_name", "passed")
+    results = by_key(reconciliation(clean), "check_name", "passed")
     assert results == dict.fromkeys(["price_times_quantity", "channel", "month", "refund_cancel_split"], True)
 
 
@@ -69,13 +74,13 @@ def test_the_top_products_are_the_head_of_the_full_ranking(spark, awkward_dir):
 
 
 def test_a_negative_valid_amount_fails_the_split_check(orders):
-    results = by_key(checks.gmv_reconciliation(orders({}, {"quantity": "-1"})), "check_name", "passed")
+    results = by_key(reconciliation(orders({}, {"quantity": "-1"})), "check_name", "passed")
     assert [name for name, passed in results.items() if not passed] == ["refund_cancel_split"]
 
 
 def test_money_checks_are_exact_where_floating_point_is_not(orders):
     clean = orders({"unit_price": "1e16"}, *[{"unit_price": "0.07", "channel": f"c{n % 2}"} for n in range(9)])
-    assert all(by_key(checks.gmv_reconciliation(clean), "check_name", "passed").values())
+    assert all(by_key(reconciliation(clean), "check_name", "passed").values())
 
 
 def test_refunds_count_against_all_orders_by_their_size(orders):
@@ -126,3 +131,31 @@ def test_what_moves_gmv_is_named_only_if_both_series_vary(orders, prices_by_mont
         for price in prices
     ]
     assert findings.monthly_trend_drivers(sales.monthly_gmv(orders(*rows))).first().driver == cause
+
+
+def test_an_order_id_in_a_price_cell_is_reconciled_at_its_true_size(orders):
+    clean = orders({"unit_price": "20240101000000000041"}, {"quantity": "-1"})
+    found = by_key(reconciliation(clean), "check_name")
+    assert found["channel"].actual == found["channel"].expected == sales.headline_kpis(clean).first().gmv > 2e19
+    assert [name for name, check in found.items() if not check.passed] == ["refund_cancel_split"]
+
+
+def test_availability_and_integrity_need_only_the_sheet(spark, tmp_path):
+    write_table(tmp_path, "order_sheet", order_rows({}))
+    reasons = by_key(quality.metric_availability(spark, str(tmp_path)), "topic", "reason")
+    assert "No traffic table" in reasons["traffic"] and "No product list" in reasons["catalog"]
+    passed = by_key(quality.integrity_checks(spark, str(tmp_path)), "check_name", "passed")
+    assert passed == {"raw_rows": True, "deduplication": True, "recalculation": True}
+
+
+def test_the_cube_counts_a_customer_once_in_every_slice(orders):
+    cube = sales.gmv_cube(orders({}, {"channel": "app", "quantity": "2"}, {"channel": "app", "user_id": None}))
+    slices = cube.where("grain IN ('0000', '0100')").select("channel", "gmv", "orders", "customers")
+    assert sorted(slices.collect()) == [("*", 400, 3, 1), ("app", 300, 2, 1), ("shop", 100, 1, 1)]
+
+
+def test_a_cohort_is_followed_across_the_turn_of_the_year(orders):
+    purchases = [("A", "2024-11-30"), ("A", "2025-01-02"), ("A", "2025-01-03"), ("B", "2024-11-01"), ("C", "2025-01-09")]
+    cohorts = customers.cohort_retention(orders(*[{"user_id": user, "order_ts": day} for user, day in purchases]))
+    expected = [("2024-11", 0, 2, 2, 1, 200), ("2024-11", 2, 1, 2, 0.5, 200), ("2025-01", 0, 1, 1, 1, 100)]
+    assert sorted(cohorts.collect()) == expected

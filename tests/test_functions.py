@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import measures, numbers, sampling, text, times
+from tallyhouse.functions import measures, numbers, text, times
 from tallyhouse.upload.cleaning import status_label
+from tests import sampling
 from tests.awkward_data import HARD_SPACE, WIDE_SPACE
 
 JUNE_1 = datetime(2024, 6, 1)
@@ -73,9 +74,10 @@ def test_a_difference_of_exactly_one_cent_is_no_mismatch(spark):
     assert tuple(spark.range(1).select(*apart).first()) == (False, True)
 
 
-def test_exact_sums_survive_absurd_amounts(spark):
-    amounts = spark.createDataFrame([(1e300,), (float("-inf"),), (0.1,), (0.2,), (None,)], "amount double")
-    assert float(amounts.agg(F.sum(measures.exact(F.col("amount")))).first()[0]) == 0.3
+def test_every_amount_is_the_sum_of_its_exact_and_its_outsize_part(spark):
+    amounts = [1e300, float("-inf"), 2.02e19, 1e18, 0.1, -0.2, None]
+    parts = measures.exact(F.col("amount")) + measures.outsize(F.col("amount"))
+    assert [value for (value,) in spark.createDataFrame(zip(amounts), "amount double").select(parts).collect()] == amounts
 
 
 def test_weighted_picks_follow_their_weights(spark):

@@ -146,3 +146,15 @@ def test_an_overflowing_spend_does_not_break_the_clustering(spark):
     absurd = {"user_id": "typo", "unit_price": "1e308", "quantity": "10"}
     customers = rfm_customers(clean_orders(sheet(spark, absurd, {"user_id": "A"}, {"user_id": "B"})))
     assert by_key(clusters.rfm_clusters(customers), "user_id", "cluster") == {"A": 0, "B": 0, "typo": 1}
+
+
+def test_a_bulk_buyer_does_not_squeeze_everyone_else_into_too_few_clusters(spark):
+    close = [{"user_id": f"U{n}", "unit_price": f"{100 + n / 100:.2f}"} for n in range(150)]
+    customers = rfm_customers(clean_orders(sheet(spark, *close, {"user_id": "bulk", "unit_price": "1e9"})))
+    assert set(by_key(clusters.rfm_clusters(customers), "user_id", "cluster").values()) == {0, 1, 2, 3}
+
+
+def test_with_thousands_of_orders_the_forecast_beats_the_flat_baseline(spark, large_dir):
+    days = predictions.daily_orders_forecast(spark, large_dir).toPandas()
+    errors = days[["forecast_orders", "baseline_orders"]].sub(days.actual_orders, axis=0).abs().sum()
+    assert days.actual_orders.sum() >= 5_000 and errors.forecast_orders < errors.baseline_orders

@@ -8,14 +8,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import itemsets
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.dedupe import keep_first
 from tallyhouse.operators.itemsets import frequent_sets
+from tallyhouse.operators.key_ranges import covering_ranges
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.reshape import side_by_side
 from tallyhouse.operators.selection import among_lowest
-from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.operators.skew import salted_lookup, task_count
 from tallyhouse.storage import checkpointed
 
 
@@ -86,7 +88,8 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert all(component in nodes for component, nodes in members)
 
 
-def test_frequent_sets_equal_a_count_of_all_subsets(spark):
+@pytest.mark.parametrize("broadcast_sets", [0, 1_000_000])
+def test_frequent_sets_equal_a_count_of_all_subsets(spark, broadcast_sets):
     chance = random.Random(3)
     baskets = [
         set(chance.choices("abcdefghij", weights=range(10, 0, -1), k=chance.randrange(1, 7))) for _ in range(150)
@@ -98,10 +101,34 @@ def test_frequent_sets_equal_a_count_of_all_subsets(spark):
     contents = spark.createDataFrame(
         [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket int, item string"
     )
-    found = {tuple(row["items"]): row.baskets for row in frequent_sets(contents, min_baskets=4, max_size=4).collect()}
+    sets = frequent_sets(contents, min_baskets=4, max_size=4, broadcast_sets=broadcast_sets)
+    found = {tuple(row["items"]): row.baskets for row in sets.collect()}
     assert found == {items: count for items, count in counts.items() if count >= 4}
 
 
 def test_side_by_side_keeps_null_values(spark):
     left, right = spark.sql("SELECT 1 AS a, double(NULL) AS b"), spark.sql("SELECT 'x' AS c")
     assert side_by_side(left, right).first().asDict() == {"a": 1, "b": None, "c": "x"}
+
+
+def test_a_long_basket_is_stored_at_most_once_per_task(spark):
+    contents = spark.range(1_000).selectExpr("0 AS basket", "id AS item")
+    shares = itemsets._basket_shares(contents, contents.selectExpr("item", "item AS code"))
+    assert 1 < shares.count() <= task_count(spark)
+
+
+def test_ranks_and_sums_restart_in_each_group_even_across_slices(spark):
+    rows = [(None if value == 5 else value % 4, name, value) for name, value in tied_values(300)]
+    table = spark.createDataFrame(rows, "team int, name string, value int")
+    found = ranked(table, ["name"], "place", ["value"], rows_per_slice=40, within=["team"]).orderBy("name").collect()
+    assert len(found) == len(rows)
+    for team in (None, 0, 1, 2, 3):
+        own = [row for row in found if row.team == team]
+        assert [row[3:] for row in own] == list(enumerate(accumulate(row.value for row in own), start=1))
+
+
+def test_key_ranges_cover_all_wanted_keys_and_leave_out_the_gaps(spark):
+    wanted = [None, "", *(f"{series}{number:04}" for series in ("A24", "Z25") for number in range(500))]
+    keys = spark.createDataFrame(zip([*wanted, "A230000", "M240000", "Z260000"]), "key string")
+    condition = covering_ranges(spark.createDataFrame(zip(wanted), "key string"), "key", max_ranges=5)
+    assert {row.key for row in keys.where(condition).collect()} == set(wanted)

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from tallyhouse.queries import customers, files, fulfilment, inputs, sales
+from tallyhouse.plans.inputs import DetailInputs
+from tallyhouse.queries import customers, files, fulfilment, inputs, quality, sales
+from tallyhouse.sinks.publication import Publication
+from tallyhouse.sources.order_files import route_files
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage import stored
 
 
 @pytest.fixture
@@ -51,9 +55,25 @@ def test_a_file_is_decoded_once(spark, small_dir, plan, query):
     assert steps(plan(query(spark, small_dir)), "ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize(("parts", "shuffles"), [(1, 1), (8, 0)])
-def test_only_a_table_in_too_few_files_is_spread(spark, tmp_path, plan, parts, shuffles):
-    if spark.sparkContext.defaultParallelism < 8:
-        pytest.skip("With few cores, nothing is spread.")
-    spark.range(300_000, numPartitions=parts).selectExpr("xxhash64(id) AS key").write.parquet(f"{tmp_path}/t.parquet")
-    assert steps(plan(read_table(spark, str(tmp_path), "t")), "Exchange") == shuffles
+def test_a_larger_table_gets_the_same_plan(spark, large_dir, plan):
+    assert steps(plan(inputs.clean_orders(spark, large_dir)), "Exchange") == 1
+
+
+def test_only_files_that_are_not_utf_8_reach_python(spark, small_dir, plan):
+    tree = plan(files.route_order_files(spark, small_dir)).split("\n\n")[0]
+    assert "Union" in tree and re.search(r"ArrowEvalPython[^\n]*\n([^\n]*Project[^\n]*\n)?[^\n]*Filter", tree)
+
+
+def test_stored_routing_never_goes_back_to_the_raw_files(spark, small_dir, plan):
+    routed = route_files(read_table(spark, small_dir, "order_files"), inputs.header_aliases(spark, small_dir), stored)
+    assert "Python" not in plan(routed) and not any("order_files" in path for path in routed.inputFiles())
+
+
+def test_filter_choices_need_no_window(spark, small_dir, plan):
+    assert steps(plan(quality.filter_choices(spark, small_dir)), "Window") == 0
+
+
+def test_the_additive_reports_of_a_run_do_not_read_the_orders_again(spark, small_dir, tmp_path):
+    analysis = DetailInputs.from_folder(spark, small_dir).cleaned_into(Publication(spark, str(tmp_path)))
+    for name in ("channel_gmv", "monthly_gmv", "category_gmv", "traffic_channel_quality"):
+        assert analysis.table(name).inputFiles() == []

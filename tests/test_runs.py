@@ -17,8 +17,9 @@ from tallyhouse.plans.upload_run import run_upload_analysis
 from tallyhouse.plans.view_run import run_filtered_views
 from tallyhouse.queries import inputs, statements
 from tallyhouse.schema import DETAIL_FIELDS, DETAIL_OPTIONAL, MissingColumnsError
-from tallyhouse.sinks.publication import Publication, current_outputs
+from tallyhouse.sinks.publication import Publication, as_records, current_outputs
 from tallyhouse.views import View
+from tests.demo_shop import DemoShop
 from tests.support import assert_same_records, by_key, frame, order_rows, run_sql, write_table
 
 # Orders made up for the tests.
@@ -36,14 +37,14 @@ def document_in(folder, name):
 def csv_in(folder, name):
     records = []
     for part in sorted((Path(folder.removeprefix("file:")) / name).glob("part-*.csv")):
-        with part.open(encoding="utf-8", newline="") as file:
+        with part.open(encoding="utf-8-sig", newline="") as file:
             records += csv.DictReader(file)
     return records
 
 
 def test_the_demo_shop_passes_every_check(spark, tmp_path):
     shop, output = str(tmp_path / "shop"), str(tmp_path / "out")
-    assert cli.main(["demo", "--output", shop, "--orders", "2000"]) == cli.DONE
+    DemoShop(orders=2000).write(spark, shop)
     assert cli.main(["analyse", "--input", shop, "--output", output]) == cli.DONE
     folder = current_outputs(spark, output)
     validation = document_in(folder, "validation.json")
@@ -52,6 +53,7 @@ def test_the_demo_shop_passes_every_check(spark, tmp_path):
     assert (log["clean_rows"], log["duplicates_removed"]) == (2000, document_in(shop, "manifest.json")["repeats"])
     assert all(log["raw_quality_profile"].values())
     assert len(csv_in(folder, "clean_orders_csv")) == 2000
+    assert not any("No " in line or "has no" in line for line in document_in(folder, "notes.json")["limitations"])
     assert not any(spark.read.parquet(f"{folder}/{name}").isEmpty() for name in detail_run.PUBLISHED_TABLES)
 
 
@@ -68,6 +70,8 @@ def test_a_bare_sheet_gets_core_metrics_and_reasons_for_the_rest(spark, tmp_path
     assert values == {"gmv": 340, "orders": 2, "aov": 170, "customers": 1, "items_per_order": 1.5, "repeat_rate": 1}
     assert all(bool(row.reason) != row.available for row in summary.values())
     assert document_in(run.folder, "cleaning_log.json")["optional_columns_absent"] == list(DETAIL_OPTIONAL)
+    limitations = " ".join(document_in(run.folder, "notes.json")["limitations"])
+    assert all(lacking in limitations for lacking in ("no category column", "No product list", "No traffic table"))
     assert {record["category"] for record in csv_in(run.folder, "clean_orders_csv")} == {""}
     checked = {check["check_name"] for check in document_in(run.folder, "validation.json")["checks"]}
     assert run.passed and not checked & {"category", "traffic_funnel", "shipped_within_ordered", "sell_through"}
@@ -152,11 +156,12 @@ def test_a_new_run_replaces_the_current_outputs_only_once_it_is_complete(spark,
     assert document_in(current_outputs(spark, str(tmp_path)), "run.json") == {"number": 2}
 
 
-def test_a_table_too_long_for_a_document_is_stored_whole_beside_it(spark, tmp_path):
+@pytest.mark.parametrize("rows", [0, 5_000, 5_001])
+def test_a_table_has_one_shape_in_a_document_whatever_its_length(spark, tmp_path, rows):
     publication = Publication(spark, str(tmp_path))
-    assert publication.embed("short", spark.range(2), max_rows=2) == [{"id": 0}, {"id": 1}]
-    pointer = publication.embed("long", spark.range(30), max_rows=2)
-    assert spark.read.parquet(publication.path(pointer["stored_in"])).count() == pointer["rows"] == 30
+    assert as_records(spark.range(rows)) == [{"id": number} for number in range(rows)]
+    pointer = publication.attach("growing", spark.range(rows))
+    assert spark.read.parquet(publication.path(pointer["stored_in"])).count() == pointer["rows"] == rows
 
 
 def test_the_document_holds_every_table_as_its_query_gives_it(spark, awkward_dir, tmp_path):
@@ -169,6 +174,8 @@ def test_the_document_holds_every_table_as_its_query_gives_it(spark, awkward_dir
     for section, tables in document.LAYOUT.items():
         for name in tables.keys() - {"top_products"}:
             rows = published[section][name] if tables[name] else [published[section][name]]
+            if name in document.ATTACHED:
+                rows = spark.read.parquet(f"{run.folder}/{rows['stored_in']}").collect()
             expected = run_sql(awkward_dir, statements.statement(name))
             assert_same_records([{column: row[column] for column in expected[0]} for row in rows], expected)
 

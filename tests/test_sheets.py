@@ -2,15 +2,21 @@
 
 import csv
 import io
+import re
 import zipfile
+from pathlib import Path
 
 import pytest
 
+from tallyhouse.plans.entry_points import analyse_workbooks
 from tallyhouse.schema import DETAIL_REQUIRED
 from tallyhouse.sources import workbooks, xlsx
 from tallyhouse.sources.headers import HeaderAliases
+from tallyhouse.sources.order_files import ROUTING_COLUMNS, route_files
 from tallyhouse.sources.sheets import CsvExport, read_orders
-from tests.support import by_key, dicts, frame
+from tallyhouse.sources.upload_files import upload_headers
+from tests import awkward_data
+from tests.support import assert_same_rows, by_key, dicts, frame
 
 HEADER = "订单号,日期,渠道,商品ID,商品名称,单价,数量,金额,用户ID,收货省份,订单状态"
 REST = "2024-01-05,shop,P1,Kettle,10,2,20,U1,North,已完成"
@@ -145,13 +151,13 @@ def test_workbook_cells_of_every_kind_become_text():
     }
     strings = ["<t>00202401010000000041</t>", "<r><t>rich_x000D_</t></r><r><t>text</t></r><rPh><t>hint</t></rPh>"]
     content = workbook(["".join(cells), '<c s="1"/>', '<c r="C3"><v>7</v></c>'], strings)
-    assert xlsx.read_rows(content, "订单明细") == [list(cells.values()), ["", "", "7"]]
-    assert xlsx.read_rows(content, "another name") == [["1"]]
+    assert list(xlsx.Workbook(content).rows("订单明细")) == [list(cells.values()), [None, None, "7"]]
+    assert list(xlsx.Workbook(content).rows("Cover")) == [["1"]]
 
 
 def test_workbooks_may_count_days_from_1904():
     content = workbook(['<c s="1"><v>43982</v></c>'], settings='<workbookPr date1904="1"/>')
-    assert xlsx.read_rows(content, "订单明细") == [["2024-06-01 00:00:00"]]
+    assert list(xlsx.Workbook(content).rows("订单明细")) == [["2024-06-01 00:00:00"]]
 
 
 def test_a_damaged_workbook_does_not_stop_the_others(spark, aliases):
@@ -175,3 +181,46 @@ def test_a_workbook_gives_the_same_sheet_as_its_csv(spark, aliases, tmp_path):
         read_orders(spark, str(tmp_path / name), aliases)[1] for name in ("orders.xlsx", "orders.csv")
     )
     assert dicts(from_book.orderBy("row_no").drop("row_no")) == dicts(from_csv.orderBy("row_no").drop("row_no"))
+
+
+def test_cells_and_row_numbers_do_not_depend_on_the_split_size(spark, splitting, aliases, tmp_path):
+    written = ['"a\r\nb",x', '5" pan,"c\nd"', '"e""\n","\nf"', f'"{chr(10) * 10_001}",', *["plain,y"] * 100, ',"open\nend']
+    records = [f"{number},{REST},{cells}" for number, cells in enumerate(written)]
+    text = "\r\n".join([f"{HEADER},退款原因,物流商", *records])
+    (tmp_path / "orders.csv").write_bytes(text.encode())
+    expected = [(n, *(cell or None for cell in row[-2:])) for n, row in enumerate(csv.reader(io.StringIO(text, "")))]
+    for session in (spark, splitting):
+        _, sheet = read_orders(session, str(tmp_path / "orders.csv"), aliases)
+        assert sheet.orderBy("row_no").select("row_no", "refund_reason", "carrier").collect() == expected[1:]
+
+
+def test_a_long_alias_list_is_joined_and_recognises_the_same(spark):
+    tables = awkward_data.file_tables()
+    unused = [{"header": f"spare {number}", "profile": "detail", "field": "carrier"} for number in range(10_001)]
+    short, long = (HeaderAliases(frame(spark, "header_aliases", more + tables["header_aliases"])) for more in ([], unused))
+    files = frame(spark, "order_files", tables["order_files"])
+    assert_same_rows(upload_headers(files, long), dicts(upload_headers(files, short)))
+    by_join, inline = (route_files(files, aliases).select(*ROUTING_COLUMNS) for aliases in (long, short))
+    assert_same_rows(by_join, dicts(inline))
+
+
+def test_a_folder_of_workbooks_reports_each_kind_of_damage(spark, tmp_path):
+    rows = [text_cells(HEADER), *[text_cells(f"{number % 3},{REST}") for number in range(1_500)]]
+    good = workbook(rows)
+
+    def with_directory_field(offset, value):
+        return re.sub(rb"(?s)(PK\x01\x02.{%d})." % offset, lambda entry: entry[1] + bytes([value]), good)
+
+    contents = {
+        "一月 100%": good,
+        "empty": b"",
+        "encrypted": with_directory_field(4, 1),
+        "unknown compression": with_directory_field(6, 99),
+        "broken at the end": workbook([*rows, "<c>"]),
+    }
+    (tmp_path / "in").mkdir()
+    for name, content in contents.items():
+        (tmp_path / "in" / f"{name}.xlsx").write_bytes(content)
+    run = analyse_workbooks(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    found = {Path(row.file_name).stem: row[2:7] for row in run.summary.collect()}
+    assert found == {**dict.fromkeys(contents, ("bad_workbook", *[None] * 4)), "一月 100%": ("detail", 1_500, 3, 3, 60)}

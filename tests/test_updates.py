@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.loads import order_table, product_table
+from tallyhouse.plans.loads import ChangedDeliveryError, order_table, product_table
 from tallyhouse.queries import statements
 from tallyhouse.schema import MissingColumnsError
 from tallyhouse.sinks.batch_tables import BatchTable
@@ -15,6 +15,7 @@ from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.tables import stream_table
 from tallyhouse.streaming.customers import CustomerTotals
 from tallyhouse.streaming.intake import FileIntake
+from tallyhouse.streaming.ledger import OrderLedger
 from tallyhouse.streaming.orders import CleanOrders, QualityMonitor
 from tallyhouse.streaming.totals import ChannelDailyGmv, LateShipmentAlerts, TrafficConservation
 from tests import awkward_data
@@ -129,7 +130,7 @@ def test_the_last_listing_wins_as_a_whole_even_if_it_arrived_first(spark, tmp_pa
         products = product_table(spark, str(tmp_path))
         (product,) = products.load_by_quarter(frame(spark, "product_master", listings)).collect()
         assert (product.row_no, product.brand, product.unit_price, product.listings) == (8, None, None, 2)
-    assert products.table.applied_batches() == ["2024Q1", "2024Q2"]
+    assert [batch[:6] for batch in products.table.applied_batches()] == ["2024Q1", "2024Q2"]
 
 
 def counts(spark, *keys):
@@ -155,10 +156,72 @@ def test_an_interrupted_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert by_key(table.read(), "key", "seen") == {"a": 2, "b": 1}
 
 
-def test_snapshots_shorten_reads_without_forgetting_batches(spark, tmp_path):
-    table = counting_table(spark, tmp_path, max_pending=2)
+def test_compaction_shortens_reads_without_forgetting_batches(spark, tmp_path):
+    table = counting_table(spark, tmp_path, fan_in=3)
     for batch in [0, 1, 2, 3, 0, 2]:
         table.apply(batch, counts(spark, "a", None))
     assert by_key(table.read(), "key", "seen") == {"a": 4, None: 4}
     assert by_key(table.read(matching=counts(spark, None).select("key")), "key", "seen") == {None: 4}
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+
+
+def test_compaction_leaves_older_and_larger_folders_alone(spark, tmp_path):
+    for batch in range(7):
+        counting_table(spark, tmp_path, fan_in=2).apply(batch, counts(spark, "a"))
+    rows = counting_table(spark, tmp_path).read()
+    assert by_key(rows, "key", "seen") == {"a": 7}
+    assert {Path(file).parent.name[7:] for file in rows.inputFiles()} == {"last-4", "last-2", "batch-6"}
+
+
+def test_the_millionth_folder_is_read(spark, tmp_path):
+    counts(spark, "a").write.parquet(f"{tmp_path}/999999-batch-0")
+    assert counting_table(spark, tmp_path).apply(1, counts(spark, "a"))
+    table = counting_table(spark, tmp_path)
+    assert (table.applied_batches(), by_key(table.read(), "key", "seen")) == (["0", "1"], {"a": 2})
+
+
+def test_a_quarter_that_has_grown_is_topped_up_and_one_that_has_changed_is_refused(spark, tmp_path):
+    def load(*changes):
+        return by_key(order_table(spark, str(tmp_path)).load_by_quarter(sheet(spark, *changes)), "order_id", "times_seen")
+
+    assert load({}) == {"O1": 1}
+    assert load({}, {}) == load({}, {}) == {"O1": 1, "O2": 1}
+    with pytest.raises(ChangedDeliveryError, match="2024Q2"):
+        load({"quantity": "2"}, {}, {})
+
+
+@pytest.mark.parametrize("price", ["20240101000000000041", "9e17", "1e308"])
+def test_a_huge_amount_that_is_displaced_leaves_no_trace(spark, tmp_path, price):
+    job = ChannelDailyGmv(spark, str(tmp_path))
+    mistyped = sheet(spark, {"row_no": 9, "unit_price": price, "quantity": "1.1"}, {"unit_price": "10"})
+    for batch, rows in enumerate([mistyped, sheet(spark, {"unit_price": "19.9"})]):
+        job.apply_batch(job.transform(rows), batch)
+    assert by_key(job.result(), "valid_orders", "gmv") == {2: 29.9}
+
+
+def test_a_lookup_reads_as_little_of_a_history_ten_times_as_long(spark, tmp_path):
+    def orders(first, last):
+        numbers = spark.range(first, last).selectExpr("id AS row_no", "format_string('%09d', id) AS order_id")
+        return numbers.withColumn("order_id", F.expr("if(row_no % 10 = 0, 'X' || order_id, order_id)"))
+
+    def rows_read(history):
+        ledger = OrderLedger(spark, str(tmp_path / str(history)), fields=())
+        ledger.record(orders(0, history), batch=0)
+        found = ledger._table.read(orders(history - 500, history + 500).select("order_id"))
+        assert len(found.collect()) == 500
+        return scanned_rows(found)
+
+    assert rows_read(400_000) <= 2 * rows_read(40_000) < 40_000
+
+
+def scanned_rows(result):
+    """How many rows the Parquet scans of a collected result have read."""
+
+    def below(node):
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        return sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
