@@ -10,9 +10,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, working_tables
+from tallyhouse.llm.corpus import working_tables
 from tallyhouse.operators.skew import broadcast_if_few
-from tallyhouse.storage import stored
+from tallyhouse.storage import Store, stored
 
 # An estimate decides only if it is this many standard errors away from the threshold.
 STANDARD_ERRORS = 6
@@ -59,7 +59,8 @@ def site_spread(occurrences: DataFrame, min_sites: int, sketch_bits: int, store:
     undecided = F.col("sites") <= min_sites + margin
     recounted = on_sites.join(broadcast_if_few(estimated.where(undecided).select("line")), "line", "left_semi")
     counted = recounted.groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    return counted.withColumn("exact", F.lit(True)).union(estimated.where(~undecided).withColumn("exact", F.lit(False)))
+    decided = estimated.where(~undecided)
+    return counted.withColumn("exact", F.lit(True)).union(decided.withColumn("exact", F.lit(False)))
 
 
 def _without_lines(texts: DataFrame) -> DataFrame:

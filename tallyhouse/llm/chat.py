@@ -112,10 +112,8 @@ def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
     if long_ids.isEmpty():
         return messages.withColumn("part", first_part)
     long_ids = broadcast_if_few(long_ids)
-    numbered = stored(ranked(messages.join(long_ids, "conv_id").distinct(), ["conv_id", "message"], "place"))
-    openings = numbered.groupBy("conv_id").agg(F.min("place").alias("opening"))
-    part = F.floor((F.col("place") - F.col("opening")) / max_turns)
-    cut = numbered.join(openings, "conv_id").select("conv_id", "message", part.alias("part"))
+    numbered = ranked(messages.join(long_ids, "conv_id").distinct(), ["message"], "place", within=["conv_id"])
+    cut = numbered.select("conv_id", "message", F.floor((F.col("place") - 1) / max_turns).alias("part"))
     return messages.join(long_ids, "conv_id", "left_anti").withColumn("part", first_part).unionByName(cut)
 
 

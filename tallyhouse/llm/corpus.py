@@ -1,15 +1,13 @@
 """What the operators share: their view of the documents, and their working tables."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import broadcast_if_few
-from tallyhouse.storage import scratch_tables
-
-Store = Callable[[DataFrame], DataFrame]
+from tallyhouse.storage import Store, scratch_tables
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, having_ids, texts_of, working_tables
-from tallyhouse.storage import stored
+from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
+from tallyhouse.storage import Store, stored
 
 # The benchmark's index has rows of a few numbers. A longer one is broadcast in blocks, one per pass over the corpus.
 INDEX_ROWS_PER_PASS = 4_000_000

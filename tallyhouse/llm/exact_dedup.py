@@ -11,9 +11,9 @@ entries of a text, however many copies there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, having_ids, texts_of, working_tables
+from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
 from tallyhouse.operators.skew import salted_lookup, task_count
-from tallyhouse.storage import stored
+from tallyhouse.storage import Store, stored
 
 
 class DigestCollision(RuntimeError):

@@ -162,7 +162,8 @@ def _objective(matrix: _SparseRows, grade: np.ndarray, width: int, penalty: floa
         loss = np.sum(too_low + too_high - np.log1p(-np.exp(low - high))) + penalty * (point @ point) / 2
 
         below, above, squeeze = -np.expm1(-too_low), -np.expm1(-too_high), 1 / np.expm1(high - low)
-        at_bound = np.bincount(grade, below + squeeze, len(bounds)) - np.bincount(grade + 1, above + squeeze, len(bounds))
+        at_bound = np.bincount(grade, below + squeeze, len(bounds))
+        at_bound -= np.bincount(grade + 1, above + squeeze, len(bounds))
         at_free = np.cumsum(at_bound[-2:0:-1])[::-1] * np.concatenate([[1.0], np.exp(free[1:])])
         return loss, np.concatenate([matrix.transposed_times(above - below), at_free]) + penalty * point
 

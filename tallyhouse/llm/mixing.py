@@ -13,10 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, working_tables
+from tallyhouse.llm.corpus import working_tables
 from tallyhouse.operators.ranking import ranked
 from tallyhouse.operators.skew import broadcast_if_few
-from tallyhouse.storage import stored
+from tallyhouse.storage import Store, stored
 
 _BISECTIONS = 50
 
@@ -103,9 +103,9 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Col
         placed = members.withColumn("block_offset", within_block - F.col("n_tokens"))
 
         draws = placed.join(_schedule(members, mixture, store), ["source", "block"])
-        draws = draws.withColumn("source_offset", F.col("before") + F.col("block_offset")).where("source_offset < quota")
-        order = ("epoch", "block", "step", "source_offset")
-        return stored(draws.select("doc_id", "source", "n_tokens", *order, "weight", "quota", "exponent"))
+        order = ("epoch", "block", "step", (F.col("before") + F.col("block_offset")).alias("source_offset"))
+        draws = draws.select("doc_id", "source", "n_tokens", *order, "weight", "quota", "exponent")
+        return stored(draws.where("source_offset < quota"))
 
 
 def mix_documents(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Column | None = None) -> DataFrame:
@@ -123,14 +123,11 @@ def _schedule(members: DataFrame, mixture: Mixture, store: Store) -> DataFrame:
     blocks = members.groupBy("source", "source_tokens", "quota", "block").agg(F.sum("n_tokens").alias("tokens"))
     epochs = F.sequence(F.lit(0), F.ceil(F.col("quota") / F.col("source_tokens")) - 1)
     readings = blocks.where("quota > 0").withColumn("epoch", F.explode(epochs))
-    permuted = ["source", "epoch", F.xxhash64(F.lit(mixture.seed), "source", "epoch", "block"), "block"]
-    in_line = ranked(readings, permuted, "place", running=["tokens"])
-    in_line = store(in_line.withColumn("start", F.col("running_tokens") - F.col("tokens")))
-
-    origins = in_line.groupBy("source").agg(F.min("start").alias("origin"))
-    begun = in_line.join(origins, "source").withColumn("before", F.col("start") - F.col("origin"))
+    permuted = ["epoch", F.xxhash64(F.lit(mixture.seed), "source", "epoch", "block"), "block"]
+    in_line = ranked(readings, permuted, "place", running=["tokens"], within=["source"])
+    begun = in_line.withColumn("before", F.col("running_tokens") - F.col("tokens"))
     progress = (F.col("before") + F.least(F.col("before") + F.col("tokens"), "quota")) / (2 * F.col("quota"))
-    steps = ranked(begun.where("before < quota"), [progress, "place"], "step")
+    steps = ranked(begun.where("before < quota"), [progress, "source", "place"], "step")
     return store(steps.select("source", "block", "epoch", "step", "before"))
 
 

@@ -17,11 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import Store, having_ids, texts_of, working_tables
+from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
 from tallyhouse.llm.sketches import BITMAP_WORDS, exact_overlaps, sampling_allowance, sketch_texts
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import broadcast_if_few, salted_lookup
-from tallyhouse.storage import stored
+from tallyhouse.storage import Store, stored
 
 # Longer lists are cut into blocks of about this many members, and each pair of blocks has its own join key.
 BLOCK_MEMBERS = 1_000

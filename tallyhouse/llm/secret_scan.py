@@ -117,9 +117,9 @@ class BlobLedger:
 
 def _new_entries(unseen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Spark's regular expressions give no positions, so these are running sums over matches and the gaps between."""
-    due = [F.col("due")[number] for number in range(len(rules))]
-    run = F.array_compact(F.array(*(F.when(is_due, rule.version) for is_due, rule in zip(due, rules))))
-    per_rule = [F.when(is_due & F.col("content").rlike(rule.pattern), _matches(rule)) for is_due, rule in zip(due, rules)]
+    due = {rule: F.col("due")[number] for number, rule in enumerate(rules)}
+    run = F.array_compact(F.array(*(F.when(due[rule], rule.version) for rule in rules)))
+    per_rule = [F.when(due[rule] & F.col("content").rlike(rule.pattern), _matches(rule)) for rule in rules]
     all_matches = F.flatten(F.array_compact(F.array(*per_rule)))
     scanned = unseen.select("blob", run.alias("rule_versions"), all_matches.alias("matches"))
     matches = scanned.select("blob", "rule_versions", F.inline_outer("matches")).distinct()

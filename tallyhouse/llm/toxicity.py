@@ -117,7 +117,8 @@ def gram_counts(examples: DataFrame) -> DataFrame:
             grams, texts = np.unique(np.concatenate(gathered[label]), return_counts=True)
             gathered[label].clear()
             sizes[label] = 0
-            return pa.record_batch({"gram": grams.astype("i8"), "harmless": texts * (1 - label), "toxic": texts * label})
+            by_label = {"harmless": texts * (1 - label), "toxic": texts * label}
+            return pa.record_batch({"gram": grams.astype(np.int64), **by_label})
 
         for batch in batches:
             for label, text in zip(batch["grade"].to_pylist(), batch["text"]):

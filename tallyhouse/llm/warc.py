@@ -13,7 +13,6 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from tallyhouse.llm.warc_records import Archive, Member, encode_record
 from tallyhouse.operators.skew import broadcast_if_few, salted_lookup, spread
 from tallyhouse.sinks.folders import SUCCESS_MARKER
 from tallyhouse.storage import matching_paths, qualified, stored, write_text
+from tallyhouse.task_files import locate, write_file
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 DAMAGED = "damaged"
@@ -70,16 +70,10 @@ def write_warc(
 
     def write_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (_page_record(page, folder, date, level) for batch in batches for page in batch.to_pylist())
-        if (first := next(records, None)) is None:
-            return
-        file_system, path = _locate(folder)
-        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-        unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
-        file_system.create_dir(path)
-        with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as archive:
-            archive.writelines(chain([first], records))
-        file_system.move(unfinished, f"{path}/{name}")
-        yield pa.record_batch({"name": [name]})
+        if first := next(records, None):
+            name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
+            write_file(folder, name, chain([first], records))
+            yield pa.record_batch({"name": [name]})
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     contents = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("content"))
@@ -108,7 +102,7 @@ def read_warc(spark: SparkSession, location: str, split_bytes: int = 32 << 20) -
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
         for split in (split for batch in batches for split in batch.to_pylist()):
-            file_system, path = _locate(split["path"])
+            file_system, path = locate(split["path"])
             with io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES) as file:
                 end = min(split["start"] + split_bytes, split["length"])
                 for member in Archive(file, split["length"]).members(split["start"], end):
@@ -184,9 +178,3 @@ def _record_row(path: str, member: Member) -> dict:
         "payload": payload,
         "payload_digest": payload_digest(payload),
     }
-
-
-def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    """The pyarrow file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    scheme, _, rest = location.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")

@@ -90,7 +90,8 @@ class Archive:
             return None
         if headers is None or not inflater.eof or len(record) != expected:
             return None
-        return Member(start, offset - len(inflater.unused_data), headers, bytes(record[block_start : -len(_BLANK_LINE)]))
+        block = bytes(record[block_start : -len(_BLANK_LINE)])
+        return Member(start, offset - len(inflater.unused_data), headers, block)
 
     def _read(self, offset: int, length: int) -> bytes:
         self.file.seek(offset)
