@@ -7,7 +7,13 @@ from tallyhouse.llm.chat import DEFAULT_VOCABULARY, END, START, chat_encoding, r
 from tests.llm.support import with_clashes
 from tests.support import by_key
 
-MEETING = [(1, 2, "Bo", "Late 😀"), (1, 0, "system", "Be brief."), (1, 1, "Ada", "When?"), (1, 3, "Cy", "\nNo"), (1, 4, "Bo", "Yes")]
+MEETING = [
+    (1, 2, "Bo", "Late 😀"),
+    (1, 0, "system", "Be brief."),
+    (1, 1, "Ada", "When?"),
+    (1, 3, "Cy", "\nNo"),
+    (1, 4, "Bo", "Yes"),
+]
 
 
 def turns(spark, rows):
@@ -20,7 +26,8 @@ def trained(example):
 
 def test_each_participant_is_the_assistant_once(spark):
     examples = by_key(rotate_perspectives(turns(spark, MEETING)), "participant")
-    assert {name: trained(row) for name, row in examples.items()} == {"Ada": ["When?"], "Bo": ["Late 😀", "Yes"], "Cy": ["\nNo"]}
+    said = {name: trained(row) for name, row in examples.items()}
+    assert said == {"Ada": ["When?"], "Bo": ["Late 😀", "Yes"], "Cy": ["\nNo"]}
     assert examples["Bo"].text == (
         f"{START}system\nBe brief.{END}\n{START}user name=Ada\nWhen?{END}\n{START}assistant\nLate 😀{END}\n"
         f"{START}user name=Cy\n\nNo{END}\n{START}assistant\nYes{END}\n"

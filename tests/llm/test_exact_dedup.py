@@ -15,7 +15,7 @@ ODD_ROWS = [
     (5, "a\tb"),
     (6, " a b"),
     (7, "A b"),
-    (8, "a b"),
+    (8, "a\N{NO-BREAK SPACE}b"),
     (10, None),
     (11, ""),
     (12, " "),
@@ -55,7 +55,8 @@ def test_dropping_keeps_all_columns_and_a_repeated_row_once(spark):
 
 
 def leaves(spark, *rows):
-    return spark.createDataFrame(rows, "doc_id long, run int, digest binary, witness struct<length: int, checksum: long>")
+    schema = "doc_id long, run int, digest binary, witness struct<length: int, checksum: long>"
+    return spark.createDataFrame(rows, schema)
 
 
 def test_each_level_is_one_exchange_and_a_sorted_merge(spark, monkeypatch):

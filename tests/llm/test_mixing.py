@@ -38,7 +38,8 @@ def test_draws_fill_each_quota_evenly_whatever_the_partitioning(spark, without_b
     rows = [(number, "word " * (1 + number % 9), source) for number, source in enumerate(sources)]
     mixture = Mixture(entropy=0.8, block_tokens=40)
     draws = plan_mixture(corpus(spark, rows), mixture).orderBy("step", "source_offset").collect()
-    assert draws == plan_mixture(corpus(spark, rows[::-1]).repartition(5), mixture).sort("step", "source_offset").collect()
+    from_shuffled = plan_mixture(corpus(spark, rows[::-1]).repartition(5), mixture)
+    assert draws == from_shuffled.orderBy("step", "source_offset").collect()
     assert sum({row.source: row.quota for row in draws}.values()) == pytest.approx(5 * len(rows), abs=2)
 
     for source in set(sources):
@@ -66,4 +67,4 @@ def test_mixed_rows_keep_their_columns_and_take_any_token_count(spark):
     documents = corpus(spark, ["one", "three"])
     mixed = mix_documents(documents, Mixture(budget=16), tokens=F.length("text"))
     assert sorted(mixed.columns) == sorted([*documents.columns, "source_offset"])
-    assert sorted(map(tuple, mixed.select("text", "epoch").collect())) == [("one", 0), ("one", 1), ("three", 0), ("three", 1)]
+    assert sorted(mixed.select("text", "epoch").collect()) == [("one", 0), ("one", 1), ("three", 0), ("three", 1)]
