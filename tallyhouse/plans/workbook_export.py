@@ -130,7 +130,8 @@ def _note_rows(analysis: DetailAnalysis, limitations: list[str]) -> DataFrame:
 def _read_back(files: DataFrame, orders: DataFrame) -> DataFrame:
     def value(name: str) -> Column:
         text = F.get("cells", _COLUMNS.index(name))
-        return text.alias(_READ_BACK_AS[name]) if name in FORMULAS else text.cast(orders.schema[name].dataType).alias(name)
+        typed = text if name in FORMULAS else text.cast(orders.schema[name].dataType)
+        return typed.alias(_READ_BACK_AS.get(name, name))
 
     named = files.select(F.substring_index("file_name", "/", -1).alias("file_id"), "content")
     rows = sheet_rows(named, ORDER_SHEET, formulas=True).withColumnRenamed("file_id", "workbook")

@@ -155,7 +155,8 @@ def test_the_cube_counts_a_customer_once_in_every_slice(orders):
 
 
 def test_a_cohort_is_followed_across_the_turn_of_the_year(orders):
-    purchases = [("A", "2024-11-30"), ("A", "2025-01-02"), ("A", "2025-01-03"), ("B", "2024-11-01"), ("C", "2025-01-09")]
+    purchases = [("A", "2024-11-30"), ("A", "2025-01-02"), ("A", "2025-01-03")]
+    purchases += [("B", "2024-11-01"), ("C", "2025-01-09")]
     cohorts = customers.cohort_retention(orders(*[{"user_id": user, "order_ts": day} for user, day in purchases]))
     expected = [("2024-11", 0, 2, 2, 1, 200), ("2024-11", 2, 1, 2, 0.5, 200), ("2025-01", 0, 1, 1, 1, 100)]
     assert sorted(cohorts.collect()) == expected

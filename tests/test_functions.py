@@ -77,7 +77,7 @@ def test_a_difference_of_exactly_one_cent_is_no_mismatch(spark):
 def test_every_amount_is_the_sum_of_its_exact_and_its_outsize_part(spark):
     amounts = [1e300, float("-inf"), 2.02e19, 1e18, 0.1, -0.2, None]
     parts = measures.exact(F.col("amount")) + measures.outsize(F.col("amount"))
-    assert [value for (value,) in spark.createDataFrame(zip(amounts), "amount double").select(parts).collect()] == amounts
+    assert spark.createDataFrame(zip(amounts), "amount double").select(parts).collect() == list(zip(amounts))
 
 
 def test_weighted_picks_follow_their_weights(spark):

@@ -8,8 +8,10 @@ from tests.support import by_key, order_rows, write_table
 
 
 def test_an_upload_is_matched_with_the_trimmed_product_list(spark, tmp_path):
-    listings = [(" P1\u3000", "在售", " Hob"), ("P2", "在售 ", None), ("P3", "在售", "Lid"), ("P4", "停售", "Lid"), (" ", "在售", "")]
-    write_table(tmp_path, "product_master", [dict(zip(("product_id", "sale_status", "brand"), row)) for row in listings])
+    listings = [(" P1\u3000", "在售", " Hob"), ("P2", "在售 ", None), ("P3", "在售", "Lid")]
+    listings += [("P4", "停售", "Lid"), (" ", "在售", "")]
+    fields = ("product_id", "sale_status", "brand")
+    write_table(tmp_path, "product_master", [dict(zip(fields, row)) for row in listings])
     lines = order_rows({}, {"product_id": " P2", "quantity": "2"}, {"product_id": "P3", "status": "refunded"})
     write_table(tmp_path, "upload_lines", lines)
     rate = upload.upload_sell_through(spark, str(tmp_path)).first()
@@ -28,7 +30,8 @@ def test_a_channels_funnel_stands_beside_its_valid_upload_lines(spark, tmp_path)
 
 def test_order_level_totals_are_checked_at_their_true_size(spark, tmp_path):
     amounts = [("A", "3e19", "60"), ("B", "1e19", "40")]
-    rows = [{**dict(zip(("order_id", "order_amount", "paid_amount"), row)), "order_ts": "2024-01-05"} for row in amounts]
+    fields = ("order_id", "order_amount", "paid_amount")
+    rows = [{**dict(zip(fields, row)), "order_ts": "2024-01-05"} for row in amounts]
     write_table(tmp_path, "platform_orders", rows)
     found = by_key(order_level_checks(inputs.order_level_clean(spark, str(tmp_path))), "check_name")
     assert (found["daily_order_amount"][1:], found["daily_paid_amount"][1:]) == ((4e19, 4e19, True), (100, 100, True))

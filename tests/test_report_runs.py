@@ -109,7 +109,8 @@ def test_each_file_is_reported_as_if_it_were_the_only_sheet(spark, request, tmp_
 
 def test_exported_orders_read_back_unchanged_beside_live_formulas(spark, tmp_path):
     # Cells made up to look like formulas, markup and escapes.
-    odd = {"row_no": 10**6, "order_id": "=1+1", "status": "", "refund_reason": " <a>&_x000D_\x01\r\n😀 ", "ship_ts": "0001-1-1"}
+    odd = {"row_no": 10**6, "order_id": "=1+1", "status": "", "ship_ts": "0001-1-1"}
+    odd["refund_reason"] = " <a>&_x000D_\x01\r\n😀 "
     write_table(tmp_path, "order_sheet", [*awkward_data.tables()["order_sheet"], *order_rows(odd)])
     inputs = DetailInputs.from_folder(spark, str(tmp_path))
     run = export_workbooks(inputs, HeaderAliases.built_in(spark), str(tmp_path / "out"), orders_per_workbook=100)

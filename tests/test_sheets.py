@@ -184,7 +184,8 @@ def test_a_workbook_gives_the_same_sheet_as_its_csv(spark, aliases, tmp_path):
 
 
 def test_cells_and_row_numbers_do_not_depend_on_the_split_size(spark, splitting, aliases, tmp_path):
-    written = ['"a\r\nb",x', '5" pan,"c\nd"', '"e""\n","\nf"', f'"{chr(10) * 10_001}",', *["plain,y"] * 100, ',"open\nend']
+    written = ['"a\r\nb",x', '5" pan,"c\nd"', '"e""\n","\nf"', f'"{chr(10) * 10_001}",']
+    written += ["plain,y"] * 100 + [',"open\nend']
     records = [f"{number},{REST},{cells}" for number, cells in enumerate(written)]
     text = "\r\n".join([f"{HEADER},退款原因,物流商", *records])
     (tmp_path / "orders.csv").write_bytes(text.encode())
@@ -197,7 +198,8 @@ def test_cells_and_row_numbers_do_not_depend_on_the_split_size(spark, splitting,
 def test_a_long_alias_list_is_joined_and_recognises_the_same(spark):
     tables = awkward_data.file_tables()
     unused = [{"header": f"spare {number}", "profile": "detail", "field": "carrier"} for number in range(10_001)]
-    short, long = (HeaderAliases(frame(spark, "header_aliases", more + tables["header_aliases"])) for more in ([], unused))
+    known = tables["header_aliases"]
+    short, long = (HeaderAliases(frame(spark, "header_aliases", rows)) for rows in (known, unused + known))
     files = frame(spark, "order_files", tables["order_files"])
     assert_same_rows(upload_headers(files, long), dicts(upload_headers(files, short)))
     by_join, inline = (route_files(files, aliases).select(*ROUTING_COLUMNS) for aliases in (long, short))

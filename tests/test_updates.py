@@ -182,7 +182,8 @@ def test_the_millionth_folder_is_read(spark, tmp_path):
 
 def test_a_quarter_that_has_grown_is_topped_up_and_one_that_has_changed_is_refused(spark, tmp_path):
     def load(*changes):
-        return by_key(order_table(spark, str(tmp_path)).load_by_quarter(sheet(spark, *changes)), "order_id", "times_seen")
+        orders = order_table(spark, str(tmp_path)).load_by_quarter(sheet(spark, *changes))
+        return by_key(orders, "order_id", "times_seen")
 
     assert load({}) == {"O1": 1}
     assert load({}, {}) == load({}, {}) == {"O1": 1, "O2": 1}
