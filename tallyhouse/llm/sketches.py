@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 BITMAP_WORDS = 4
 
+# The odd number nearest to 2 ** 64 over the golden ratio, as in Fibonacci hashing.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 
 def shingles(text: bytes, width: int) -> Iterator[bytes]:
     """Each sequence of ``width`` words, or all words as one if there are fewer but not none.
@@ -22,6 +25,18 @@ def shingles(text: bytes, width: int) -> Iterator[bytes]:
     return map(b" ".join, zip(*(words[start:] for start in range(min(width, len(words))))))
 
 
+def shingle_values(text: bytes, width: int) -> np.ndarray:
+    """The sorted, distinct 64-bit hashes of :func:`shingles`, folded from those of the words."""
+    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
+    width = max(min(width, len(words)), 1)
+    values = np.zeros(len(words) - width + 1, np.uint64)
+    for start in range(width):
+        values = (values ^ words[start : start + len(values)]) * _MULTIPLIER
+        values ^= values >> 32
+    values = np.sort(values.view(np.int64))
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def sketch_texts(texts: DataFrame, width: int, sketch_size: int) -> DataFrame:
     """Summarise the shingle set of each ``(doc_id, text)``.
 
@@ -30,7 +45,7 @@ def sketch_texts(texts: DataFrame, width: int, sketch_size: int) -> DataFrame:
     """
 
     def summary(text: bytes) -> tuple:
-        hashes = np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, set(shingles(text, width))), np.uint64).view("i8"))
+        hashes = shingle_values(text, width)
         sketch = hashes[:sketch_size].copy()
         bits = np.zeros(64 * BITMAP_WORDS, bool)
         bits[sketch % len(bits)] = True
