@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
 from tallyhouse.llm.sketches import BITMAP_WORDS, exact_overlaps, sampling_allowance, sketch_texts
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.skew import broadcast_if_few, salted_lookup
+from tallyhouse.operators.skew import broadcast_if_few, salted_lookup, spread
 from tallyhouse.storage import Store, stored
 
 # Longer lists are cut into blocks of about this many members, and each pair of blocks has its own join key.
@@ -76,7 +76,8 @@ def find_near_copies(documents: DataFrame, rule: Resemblance = Resemblance()) ->
 
         with_leader = members.where("like_leader").select("leader_id", "doc.id")
         leader_links = _verified(with_leader, sketches, texts, rule, store)
-        other_links = _verified(_open_pairs(members, leader_links, rule), sketches, texts, rule, store)
+        open_lists = store(_open_lists(members, leader_links, sketches))
+        other_links = _verified(_open_pairs(open_lists, rule), sketches, texts, rule, store)
 
         labelled = sets.join(_smallest_reachable(leader_links.union(other_links), store), "doc_id", "left")
         labels = store(labelled.select("fingerprint", "documents", F.coalesce("smallest", "doc_id").alias("label")))
@@ -125,13 +126,18 @@ def _list_members(postings: DataFrame, rule: Resemblance) -> DataFrame:
     return led.select("value", "previous", "doc", "members", F.col("leader.id").alias("leader_id"), like_leader)
 
 
-def _open_pairs(members: DataFrame, leader_links: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs within each list that its leader has not connected: every unlinked member with all others."""
-    links = broadcast_if_few(leader_links)
+def _open_lists(members: DataFrame, leader_links: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The members of the lists that their leader has not wholly connected, each ``linked`` to it or not."""
     to_leader = (F.col("a") == F.col("leader_id")) & (F.col("b") == F.col("doc.id"))
-    marked = members.where("members > 1").join(links, to_leader, "left")
+    marked = members.where("members > 1").join(broadcast_if_few(leader_links), to_leader, "left")
     marked = marked.select("value", "previous", "doc", "members", F.isnotnull("a").alias("linked"))
-    unlinked = marked.where("NOT linked")
+    unlinked = marked.where("NOT linked").groupBy("value").agg(F.count("*").alias("unlinked"))
+    in_open_lists = marked.join(unlinked, "value").join(sketches.select("doc_id", "parity"), F.expr("doc_id = doc.id"))
+    return in_open_lists.withColumn("doc", F.col("doc").withField("parity", F.col("parity"))).drop("doc_id", "parity")
+
+
+def _open_pairs(open_lists: DataFrame, rule: Resemblance) -> DataFrame:
+    """Each unlinked member of a list with those of the others that it may resemble."""
 
     def own_block(count: str) -> Column:
         return F.pmod(F.xxhash64("doc.id"), F.ceil(F.col(count) / BLOCK_MEMBERS))
@@ -139,11 +145,10 @@ def _open_pairs(members: DataFrame, leader_links: DataFrame, rule: Resemblance)
     def every_block(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / BLOCK_MEMBERS) - 1))
 
-    in_open_lists = marked.join(unlinked.groupBy("value").agg(F.count("*").alias("unlinked")), "value")
-    probes = in_open_lists.where("NOT linked").select(
+    probes = open_lists.where("NOT linked").select(
         "value", own_block("unlinked").alias("row"), every_block("members").alias("column"), "previous", "doc"
     )
-    targets = in_open_lists.select(
+    targets = open_lists.select(
         "value",
         every_block("unlinked").alias("row"),
         own_block("members").alias("column"),
@@ -151,13 +156,34 @@ def _open_pairs(members: DataFrame, leader_links: DataFrame, rule: Resemblance)
         F.col("doc").alias("other"),
         "linked",
     )
-    once = F.col("linked") | (F.col("doc.id") < F.col("other.id"))
+    doc, other = F.col("doc"), F.col("other")
+    once = F.col("linked") | (doc["id"] < other["id"])
     met_in_previous_list = F.coalesce(F.col("previous") == F.col("other_previous"), F.lit(False))
-    pairs = probes.join(targets, ["value", "row", "column"])
-    pairs = pairs.where(once & ~met_in_previous_list & _may_resemble(F.col("doc"), F.col("other"), rule))
+    block = ["value", "row", "column"]
+    pairs = spread(probes, *block).join(spread(targets, *block), block)
+    pairs = pairs.where(once & ~met_in_previous_list & _may_resemble(doc, other, rule) & _few_flips(doc, other, rule))
     return pairs.select(F.least("doc.id", "other.id"), F.greatest("doc.id", "other.id"))
 
 
+def _few_flips(one: Column, other: Column, rule: Resemblance) -> Column:
+    """True for all near copies: each bit in which two parities differ is a shingle that only one set has.
+
+    This bound (after Sandes, Teodoro and Melo, 2020) is nearly tight. It rejects the near misses within a large
+    family of texts, which no sample can tell from links. A parity of twice the length is folded in half.
+    """
+    is_shorter = one["size"] <= other["size"]
+    short = F.when(is_shorter, one["parity"]).otherwise(other["parity"])
+    long = F.when(is_shorter, other["parity"]).otherwise(one["parity"])
+
+    def differing_bits(word: Column, place: Column) -> Column:
+        folded = long[place].bitwiseXOR(F.coalesce(F.get(long, place + F.size(short)), F.lit(0)))
+        return F.bit_count(word.bitwiseXOR(folded))
+
+    flips = F.aggregate(F.transform(short, differing_bits), F.lit(0), lambda so_far, more: so_far + more)
+    within_bound = (100 + rule.percent) * flips <= (100 - rule.percent) * (one["size"] + other["size"])
+    return (F.size(long) > 2 * F.size(short)) | within_bound
+
+
 def _may_resemble(one: Column, other: Column, rule: Resemblance) -> Column:
     """False only for sets that the union sketch would reject: a bit that one bitmap lacks is an unshared value."""
 

@@ -9,8 +9,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 BITMAP_WORDS = 4
+_SHINGLES_PER_PARITY_WORD = 16
 
 # The odd number nearest to 2 ** 64 over the golden ratio, as in Fibonacci hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -41,24 +43,28 @@ def sketch_texts(texts: DataFrame, width: int, sketch_size: int) -> DataFrame:
     """Summarise the shingle set of each ``(doc_id, text)``.
 
     ``n_shingles`` is its size, ``fingerprint`` a 128-bit hash of the whole set, ``sketch`` its smallest
-    hash values, and ``bitmap`` has a bit set for each value of the sketch.
+    hash values, and ``bitmap`` has a bit set for each value of the sketch. In ``parity``, whose length is a power
+    of two that grows with the set, each value of the whole set has flipped a bit.
     """
+    longs = pa.list_(pa.int64())
+    kinds = {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "sketch": longs, "bitmap": longs, "parity": longs}
 
     def summary(text: bytes) -> tuple:
         hashes = shingle_values(text, width)
         sketch = hashes[:sketch_size].copy()
         bits = np.zeros(64 * BITMAP_WORDS, bool)
         bits[sketch % len(bits)] = True
-        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketch, np.packbits(bits).view("i8")
+        parity_bits = 64 << (len(hashes) // _SHINGLES_PER_PARITY_WORD).bit_length()
+        flipped = np.bincount(hashes & (parity_bits - 1), minlength=parity_bits).astype(np.uint8) & 1
+        bitmaps = (np.packbits(bits).view("i8"), np.packbits(flipped).view("i8"))
+        return len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketch, *bitmaps
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        longs = pa.list_(pa.int64())
-        kinds = {"n_shingles": pa.int64(), "fingerprint": pa.binary(), "sketch": longs, "bitmap": longs}
         for batch in batches:
             columns = zip(*(summary(text.as_py()) for text in batch["text"]))
             yield pa.record_batch([batch["doc_id"], *map(pa.array, columns, kinds.values())], ["doc_id", *kinds])
 
-    schema = "doc_id bigint, n_shingles bigint, fingerprint binary, sketch array<bigint>, bitmap array<bigint>"
+    schema = from_arrow_schema(pa.schema({"doc_id": pa.int64(), **kinds}))
     return texts.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(summarise, schema)
 
 
