@@ -12,7 +12,8 @@ from tallyhouse.functions.times import day_of, month_of
 from tallyhouse.operators.ranking import over_report, ranked
 from tallyhouse.operators.reshape import as_rows
 from tallyhouse.operators.selection import among_lowest
-from tallyhouse.storage import checkpointed
+from tallyhouse.operators.skew import salted_lookup
+from tallyhouse.storage import checkpointed, stored
 
 # Purchase-frequency buckets, each with the condition on a customer's number of orders.
 FREQUENCY_BUCKETS = {
@@ -72,11 +73,12 @@ def customer_concentration(buyers: DataFrame) -> DataFrame:
 
 
 def top_share_within(buyers: DataFrame, sheet_id: str) -> DataFrame:
-    """The ``top_gmv_share`` of :func:`customer_concentration` for each sheet in the checkpointed ``buyers``."""
-    tenth = F.greatest(F.bround(F.count_if(is_known("user_id")) / 10), F.lit(1))
-    sheets = buyers.groupBy(sheet_id).agg(tenth.alias("tenth"), F.sum("spend").alias("all_spend"))
+    """The ``top_gmv_share`` of :func:`customer_concentration` for each sheet in the stored ``buyers``."""
+    peers = F.count_if(is_known("user_id")).alias("peers")
+    sheets = stored(buyers.groupBy(sheet_id).agg(peers, F.sum("spend").alias("all_spend")))
     customers = ranked(buyers.where(is_known("user_id")), [F.desc("spend"), "user_id"], "place", within=[sheet_id])
-    top = customers.join(sheets, sheet_id).where("place <= tenth").groupBy(sheet_id)
+    with_peers = salted_lookup(customers, sheets, sheet_id, "peers", spread_by="user_id")
+    top = with_peers.where("place <= greatest(bround(peers / 10), 1)").groupBy(sheet_id)
     return top.agg(ratio(F.sum("spend"), F.max("all_spend")).alias("top_gmv_share"))
 
 

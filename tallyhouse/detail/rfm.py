@@ -16,6 +16,7 @@ from tallyhouse.functions.times import SECONDS_PER_DAY, day_literal, day_of, day
 from tallyhouse.operators.ranking import ranked, report_share
 from tallyhouse.operators.reshape import as_rows
 from tallyhouse.operators.selection import among_lowest
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.storage import checkpointed, stored
 
 # The four segments: high value, worth winning back, promising, and everyone else.
@@ -77,7 +78,8 @@ def rfm_customers_within(orders: DataFrame, sheet_id: str) -> DataFrame:
     """
     histories = stored(dated_purchases(orders).groupBy(sheet_id, "user_id").agg(*_history(F.lit(True))))
     sheets = histories.groupBy(sheet_id).agg(F.count("*").alias("peers"), F.max("last_order").alias("latest"))
-    customers = histories.join(sheets, sheet_id).withColumn("recency_days", days_between("last_order", "latest"))
+    with_peers = salted_lookup(histories, stored(sheets), sheet_id, "peers", spread_by="user_id")
+    customers = with_peers.withColumn("recency_days", days_between("last_order", "latest"))
     merits = {tier: [merit.cast("double")] for tier, merit in _merits().items()}
     contests = customers.select("*", as_rows(("tier", "merit"), merits))
     placed = ranked(contests, ["merit", "user_id"], "place", within=[sheet_id, "tier"])
