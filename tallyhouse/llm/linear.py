@@ -64,7 +64,7 @@ def fit(
 ) -> LinearModel:
     """Fit on all stored ``examples``: each shard of bounded size on its own, and then the mean of the fits.
 
-    Averaging needs one pass and no driver-side data (Zhang, Duchi and Wainwright, 2013). Weights are shrunk
+    Averaging needs one pass and collects no examples (Zhang, Duchi and Wainwright, 2013). Weights are shrunk
     towards zero by ``penalty``. The first threshold is drawn weakly to ``prior_threshold``, which decides
     when there are no examples, and keeps the fit finite when a grade does not occur.
     """
