@@ -232,3 +232,11 @@ def test_an_upload_needs_only_order_ids_and_amounts(spark, tmp_path):
     assert {"conversion", "sell_through", "trend", "customers"} <= summary["unavailable"].keys()
     with pytest.raises(MissingColumnsError, match="order_id, amount"):
         run_upload_analysis(upload.select("row_no", "unit_price"), str(tmp_path))
+
+
+def test_an_upload_without_status_and_promises_has_no_rates_rather_than_zeros(spark, tmp_path):
+    shipped = frame(spark, "upload_lines", order_rows({"ship_ts": "2024-01-07"}))
+    run = run_upload_analysis(shipped.drop("status", "ship_promise_days"), str(tmp_path))
+    summary = document_in(run.folder, "summary.json")
+    assert [summary["figures"][name] for name in ("refund_rate", "late_rate", "mean_ship_lag")] == [None, None, 2]
+    assert summary["channels"][0]["refund_rate"] is None and {"refunds", "late_rate"} <= summary["unavailable"].keys()
