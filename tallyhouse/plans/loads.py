@@ -58,8 +58,10 @@ class DeliveredTable:
         ``raw`` is scanned twice, however many quarters it has: to find the new ones, and to set their rows apart.
         """
         day = day_of("received_at")
-        quarter = F.format_string("%04dQ%d", F.year(day), F.quarter(day))
+        quarter = F.when(day.isNotNull(), F.format_string("%04dQ%d", F.year(day), F.quarter(day)))
         found = {name: Fingerprint(*parts) for name, *parts in raw.groupBy(quarter).agg(*_fingerprint(raw)).collect()}
+        if None in found:
+            raise ValueError("Rows without received_at belong to no quarter.")
         if pending := sorted(name for name, fingerprint in found.items() if fingerprint not in self._loaded(name)):
             start = F.make_timestamp_ntz(*map(F.lit, (int(pending[0][:4]), 3 * int(pending[0][-1]) - 2, 1, 0, 0, 0)))
             rows = raw.where(F.col("received_at") >= start).withColumn("quarter", quarter)

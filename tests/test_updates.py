@@ -189,6 +189,8 @@ def test_a_quarter_that_has_grown_is_topped_up_and_one_that_has_changed_is_refus
     assert load({}, {}) == load({}, {}) == {"O1": 1, "O2": 1}
     with pytest.raises(ChangedDeliveryError, match="2024Q2"):
         load({"quantity": "2"}, {}, {})
+    with pytest.raises(ValueError, match="no quarter"):
+        load({}, {}, {"received_at": None})
 
 
 @pytest.mark.parametrize("price", ["20240101000000000041", "9e17", "1e308"])
