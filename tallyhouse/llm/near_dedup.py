@@ -10,6 +10,7 @@
 
 A list is first compared with its leader alone. Members that link to the leader are connected already and
 are never compared with each other, so a large group of near copies costs about one comparison per member.
+The other members meet the rest of their list in blocks, behind bitmap filters that lose no link.
 """
 
 from dataclasses import dataclass
@@ -72,11 +73,11 @@ def find_near_copies(documents: DataFrame, rule: Resemblance = Resemblance()) ->
         sketches = store(sketch_texts(texts, rule.shingle_words, rule.sketch_size))
         by_set = sketches.groupBy("fingerprint", "n_shingles", "bitmap")
         sets = store(by_set.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("documents")))
-        members = store(_list_members(store(_rare_postings(sketches, sets, rule)), rule))
+        members = store(_list_members(store(_rare_postings(sketches, sets, rule, store)), rule, store))
 
         with_leader = members.where("like_leader").select("leader_id", "doc.id")
         leader_links = _verified(with_leader, sketches, texts, rule, store)
-        open_lists = store(_open_lists(members, leader_links, sketches))
+        open_lists = store(_open_lists(members, leader_links, sketches, store))
         other_links = _verified(_open_pairs(open_lists, rule), sketches, texts, rule, store)
 
         labelled = sets.join(_smallest_reachable(leader_links.union(other_links), store), "doc_id", "left")
@@ -93,17 +94,18 @@ def drop_near_copies(documents: DataFrame, rule: Resemblance = Resemblance()) ->
     return having_ids(documents, find_near_copies(documents, rule).where("kept").select("doc_id"))
 
 
-def _rare_postings(sketches: DataFrame, sets: DataFrame, rule: Resemblance) -> DataFrame:
+def _rare_postings(sketches: DataFrame, sets: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """List each distinct set under one more of its rarest values than a near copy may lack.
 
     Rarity is the same order for all sets, so near copies meet under the first value that they share.
     ``own_values`` are in no other sketch: they come first in that order and need no list.
     """
     postings = having_ids(sketches, sets.select("doc_id")).select("doc_id", F.explode("sketch").alias("value"))
-    frequencies = postings.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    frequencies = store(postings.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1"))
+    counted = salted_lookup(postings, frequencies, "value", "frequency", spread_by="doc_id")
     rarest_first = F.sort_array(F.collect_set(F.struct("frequency", "value")))["value"]
     # A set has at most one sketch of postings, scattered over all tasks, so combining them early gains nothing.
-    by_set = postings.join(frequencies, "value").repartition("doc_id").groupBy("doc_id")
+    by_set = counted.repartition("doc_id").groupBy("doc_id")
     shared = by_set.agg(rarest_first.alias("shared")).join(sets, "doc_id")
 
     own_values = F.least("n_shingles", F.lit(rule.sketch_size)) - F.size("shared")
@@ -116,23 +118,25 @@ def _rare_postings(sketches: DataFrame, sets: DataFrame, rule: Resemblance) -> D
     return shared.select(doc.alias("doc"), own_values.alias("own_values"), F.inline(entries))
 
 
-def _list_members(postings: DataFrame, rule: Resemblance) -> DataFrame:
+def _list_members(postings: DataFrame, rule: Resemblance, store: Store) -> DataFrame:
     """The postings beside the leader of their list: the set with the fewest values of its own, hence most typical."""
     leaders = postings.groupBy("value").agg(
         F.min(F.struct("own_values", "doc"))["doc"].alias("leader"), (F.count("*") - 1).alias("members")
     )
-    led = postings.join(leaders.where("members > 0"), "value").where("doc.id != leader.id")
+    in_lists = salted_lookup(postings, store(leaders.where("members > 0")), "value", "members", spread_by="doc.id")
+    led = in_lists.where("doc.id != leader.id")
     like_leader = _may_resemble(F.col("doc"), F.col("leader"), rule).alias("like_leader")
     return led.select("value", "previous", "doc", "members", F.col("leader.id").alias("leader_id"), like_leader)
 
 
-def _open_lists(members: DataFrame, leader_links: DataFrame, sketches: DataFrame) -> DataFrame:
+def _open_lists(members: DataFrame, leader_links: DataFrame, sketches: DataFrame, store: Store) -> DataFrame:
     """The members of the lists that their leader has not wholly connected, each ``linked`` to it or not."""
     to_leader = (F.col("a") == F.col("leader_id")) & (F.col("b") == F.col("doc.id"))
     marked = members.where("members > 1").join(broadcast_if_few(leader_links), to_leader, "left")
     marked = marked.select("value", "previous", "doc", "members", F.isnotnull("a").alias("linked"))
-    unlinked = marked.where("NOT linked").groupBy("value").agg(F.count("*").alias("unlinked"))
-    in_open_lists = marked.join(unlinked, "value").join(sketches.select("doc_id", "parity"), F.expr("doc_id = doc.id"))
+    sizes = store(marked.where("NOT linked").groupBy("value", "members").agg(F.count("*").alias("unlinked")))
+    sized = salted_lookup(marked.drop("members"), sizes, "value", "members", spread_by="doc.id")
+    in_open_lists = sized.join(sketches.select("doc_id", "parity"), F.expr("doc_id = doc.id"))
     return in_open_lists.withColumn("doc", F.col("doc").withField("parity", F.col("parity"))).drop("doc_id", "parity")
 
 
@@ -229,5 +233,6 @@ def _beside(pairs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def _smallest_reachable(links: DataFrame, store: Store) -> DataFrame:
     components = store(connected_components(links))
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    return components.join(smallest, "component").select(F.col("node").alias("doc_id"), "smallest")
+    groups = store(components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("nodes")))
+    labelled = salted_lookup(components, groups, "component", "nodes", spread_by="node")
+    return labelled.select(F.col("node").alias("doc_id"), "smallest")
