@@ -32,14 +32,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def salted_lookup(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    frequency: str,
-    spread_by: str,
-    hot_rows: int = HOT_ROWS,
-) -> DataFrame:
+def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, frequency: str, spread_by: str) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``lookup``, with its columns added. Null keys match each other.
 
     ``lookup`` has one row per key, whose ``frequency`` says how many of ``rows`` have that key; it is
@@ -47,8 +40,8 @@ def salted_lookup(
     ``spread_by``, and each share meets its own copy of the lookup row. Only the most frequent keys are
     broadcast for this; any other is joined whole, and can hold no more than a ten-thousandth of the rows.
     """
-    frequent = lookup.where(F.col(frequency) > hot_rows).orderBy(F.desc(frequency), key).limit(MAX_HOT_KEYS)
-    salts = F.ceil(F.col(frequency) / hot_rows * _SHARES_PER_HOT_ROWS)
+    frequent = lookup.where(F.col(frequency) > HOT_ROWS).orderBy(F.desc(frequency), key).limit(MAX_HOT_KEYS)
+    salts = F.ceil(F.col(frequency) / HOT_ROWS * _SHARES_PER_HOT_ROWS)
     hot = frequent.select(F.col(key).alias("_hot_key"), F.least(salts, F.lit(_MAX_SHARES)).alias("_salts"))
 
     def with_salts(table: DataFrame) -> DataFrame:

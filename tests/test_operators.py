@@ -63,15 +63,14 @@ def test_quantiles_equal_linear_interpolation(spark, count):
     assert list(found) == pytest.approx(np.quantile(values, list(wanted.values())))
 
 
-def test_a_salted_lookup_splits_hot_keys_and_matches_each_row_once(spark):
+def test_a_salted_lookup_splits_hot_keys_and_matches_each_row_once(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.skew.HOT_ROWS", 50)
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     shuffling.conf.set("spark.sql.adaptive.enabled", False)
     rows = shuffling.range(3_000).selectExpr("id", "if(id < 2000, NULL, string(id % 500)) AS key")
     lookup = rows.groupBy("key").agg(F.count("*").alias("uses"), F.min("id").alias("first")).where("first != 2007")
-    joined = salted_lookup(
-        rows, lookup, "key", "uses", "id", hot_rows=50
-    ).withColumn("task", F.spark_partition_id())
+    joined = salted_lookup(rows, lookup, "key", "uses", "id").withColumn("task", F.spark_partition_id())
     found = joined.collect()
     expected = [(number, 0 if number < 2000 else 2000 + number % 500) for number in range(3_000)]
     assert sorted((row.id, row.first) for row in found) == [pair for pair in expected if pair[1] != 2007]
