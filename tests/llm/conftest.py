@@ -5,8 +5,9 @@ from tallyhouse.operators import skew
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
-    """Join as on tables too large to broadcast."""
+    """Join as on tables too large to broadcast, whose frequent keys are salted."""
     monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(skew, "HOT_ROWS", 5)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

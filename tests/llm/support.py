@@ -9,7 +9,7 @@ DOCUMENTS = "doc_id bigint, text string, source string"
 # Names that the operators use for their working and result columns.
 CLASHING = (
     "a b value line site words width position kept digest blob key block step epoch margin score part count _salt "
-    "wanted_id n_tokens message"
+    "wanted_id unwanted_id times_kept uses n_tokens message"
 ).split()
 
 
