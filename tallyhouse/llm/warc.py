@@ -123,7 +123,8 @@ def page_index(records: DataFrame) -> DataFrame:
     """For each response or revisit: ``page_id``, the size and digest of its full payload, and where it is stored.
 
     A revisit ``refers_to`` the page whose response holds the payload. If that response is not among the records,
-    all that comes from it is null. The payloads are read once and not shuffled.
+    all that comes from it is null. The payloads are read once and not shuffled, and the revisits of a very
+    common page are spread over the tasks.
     """
     facts = records.where(F.col("record_type").isin("response", "revisit")).select(
         F.col("headers")[PAGE_ID_HEADER.lower()].try_cast("long").alias("page_id"),
@@ -131,13 +132,17 @@ def page_index(records: DataFrame) -> DataFrame:
         *("payload_digest", "record_type", "record_id", "refers_to", "url", "path", "offset"),
     )
     facts = stored(facts)
-    of_payload = ("payload_bytes", "payload_digest", "path", "offset")
-    responses = facts.where("record_type = 'response'")
-    first_copy = F.min(F.struct(*of_payload, F.col("page_id").alias("original_id")))
-    originals = stored(responses.groupBy(F.col("record_id").alias("refers_to")).agg(first_copy.alias("original")))
-    revisits = facts.where("record_type = 'revisit'").join(originals, "refers_to", "left")
+    is_response = F.col("record_type") == "response"
+    holder = F.when(is_response, F.col("record_id")).otherwise(F.col("refers_to"))
+    payload = F.struct("payload_bytes", "payload_digest", "path", "offset", F.col("page_id").alias("original_id"))
+    originals = facts.groupBy(holder.alias("refers_to")).agg(
+        F.min(F.when(is_response & F.isnotnull("record_id"), payload)).alias("original"),
+        F.count_if(~is_response).alias("revisits"),
+    )
+    revisited = stored(originals.where("revisits > 0"))
+    revisits = salted_lookup(facts.where(~is_response), revisited, "refers_to", "revisits", spread_by="offset")
     resolved = revisits.select("page_id", "record_type", "url", "original.*")
-    both = responses.drop("record_id", "refers_to").unionByName(resolved, allowMissingColumns=True)
+    both = facts.where(is_response).drop("record_id", "refers_to").unionByName(resolved, allowMissingColumns=True)
     return both.withColumnRenamed("original_id", "refers_to")
 
 

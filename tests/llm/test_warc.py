@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm.warc import DAMAGED, page_index, payload_digest, read_warc, write_warc
+from tallyhouse.llm.warc import DAMAGED, PAGE_ID_HEADER, page_index, payload_digest, read_warc, write_warc
 from tallyhouse.llm.warc_records import GZIP_MAGIC, Archive, encode_record
 from tests.llm.support import prose, with_clashes
 
@@ -52,6 +52,20 @@ def test_small_payloads_are_stored_again_rather_than_revisited(spark, tmp_path):
     assert [(row.page_id, row.refers_to) for row in revisits] == [(3, 4)]
 
 
+def test_every_revisit_is_answered_once_whether_its_response_is_common_or_missing(spark, tmp_path, without_broadcasts):
+    def record(page_id, kind, block=b"", **links):
+        named = {f"WARC-{name.replace('_', '-')}": value for name, value in links.items()}
+        return encode_record({"WARC-Type": kind, PAGE_ID_HEADER: page_id, **named}, block, level=1)
+
+    responses = [record(100, "response", b"common", Record_ID="<a>"), record(101, "response", b"without an id")]
+    orphans = [record(102, "revisit", Refers_To="<gone>"), record(103, "revisit")]
+    revisits = [record(number, "revisit", Refers_To="<a>") for number in range(60)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join([*responses, *orphans, *revisits]))
+    index = page_index(read_warc(spark, str(tmp_path))).select("page_id", "payload_bytes", "refers_to")
+    others = [(100, 6, None), (101, 13, None), (102, None, None), (103, None, None)]
+    assert sorted(map(tuple, index.collect())) == [*((number, 6, 100) for number in range(60)), *others]
+
+
 def test_no_pages_give_no_records_and_other_bytes_are_reported(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path))
     assert page_index(read_warc(spark, str(tmp_path))).collect() == []
