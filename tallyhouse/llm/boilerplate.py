@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import working_tables
-from tallyhouse.operators.skew import broadcast_if_few
+from tallyhouse.operators.skew import broadcast_if_few, salted_lookup
 from tallyhouse.storage import Store, stored
 
 # An estimate decides only if it is this many standard errors away from the threshold.
@@ -33,8 +33,8 @@ def strip_boilerplate(
     with working_tables(documents.sparkSession, "boilerplate") as store:
         occurrences = store(line_occurrences(texts))
         spread = site_spread(occurrences, min_sites, sketch_bits, store)
-        widespread = broadcast_if_few(store(spread.where(F.col("sites") >= min_sites).select("line")))
-        unwanted = occurrences.join(widespread, "line", "left_semi")
+        widespread = store(spread.where(F.col("sites") >= min_sites).select("line", "uses"))
+        unwanted = salted_lookup(occurrences, widespread, "line", "uses", spread_by="doc_id")
         removals = stored(unwanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")))
     return _without_lines(texts.join(removals.hint("shuffle_hash"), "doc_id", "left"))
 
@@ -48,19 +48,19 @@ def line_occurrences(texts: DataFrame) -> DataFrame:
 
 
 def site_spread(occurrences: DataFrame, min_sites: int, sketch_bits: int, store: Store = stored) -> DataFrame:
-    """The number of ``sites`` of each ``line`` that may reach ``min_sites``, and whether that number is ``exact``."""
+    """Each ``line`` that may reach ``min_sites``, with its ``uses``, its ``sites`` and whether these are ``exact``."""
     if min_sites < 1:
         raise ValueError("A line is found on at least one site.")
     margin = math.ceil(min_sites * STANDARD_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
-    on_sites = occurrences.where(F.isnotnull("site"))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), sketch_bits))
-    estimated = store(on_sites.groupBy("line").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - margin))
+    sketch = F.hll_sketch_agg(F.when(F.isnotnull("site"), F.xxhash64("site")), sketch_bits)
+    by_line = occurrences.groupBy("line").agg(F.count("*").alias("uses"), F.hll_sketch_estimate(sketch).alias("sites"))
+    estimated = store(by_line.where(F.col("sites") >= min_sites - margin))
 
-    undecided = F.col("sites") <= min_sites + margin
-    recounted = on_sites.join(broadcast_if_few(estimated.where(undecided).select("line")), "line", "left_semi")
-    counted = recounted.groupBy("line").agg(F.count_distinct("site").alias("sites"))
-    decided = estimated.where(~undecided)
-    return counted.withColumn("exact", F.lit(True)).union(decided.withColumn("exact", F.lit(False)))
+    undecided = broadcast_if_few(estimated.where(F.col("sites") <= min_sites + margin).select("line"))
+    # Spark applies a broadcast filter ahead of the distinct. A shuffled one follows it, when no such line is hot.
+    recounted = occurrences.select("line", "site").distinct().join(undecided, "line", "left_semi")
+    counted = estimated.join(recounted.groupBy("line").agg(F.count("site").alias("count")), "line", "left")
+    return counted.withColumns({"sites": F.coalesce("count", "sites"), "exact": F.isnotnull("count")}).drop("count")
 
 
 def _without_lines(texts: DataFrame) -> DataFrame:
