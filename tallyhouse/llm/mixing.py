@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import working_tables
 from tallyhouse.operators.ranking import ranked
-from tallyhouse.operators.skew import broadcast_if_few
+from tallyhouse.operators.skew import broadcast_if_few, salted_lookup
 from tallyhouse.storage import Store, stored
 
 _BISECTIONS = 50
@@ -94,11 +94,12 @@ def plan_mixture(documents: DataFrame, mixture: Mixture = Mixture(), tokens: Col
     by_id = documents.select("doc_id", facts.alias("facts")).groupBy("doc_id").agg(F.max("facts").alias("facts"))
     with working_tables(documents.sparkSession, "mixing") as store:
         sized = store(by_id.select("doc_id", "facts.*").where("doc_id IS NOT NULL AND n_tokens > 0"))
-        sources = source_weights(store(sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"))), mixture)
+        totals = sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("documents"))
+        sources = source_weights(store(totals), mixture)
 
         lot = F.xxhash64(F.lit(mixture.seed), "doc_id")
         block = F.pmod(lot, F.ceil(F.col("source_tokens") / mixture.block_tokens))
-        members = sized.join(broadcast_if_few(sources), "source").withColumn("block", block)
+        members = salted_lookup(sized, sources, "source", "documents", spread_by="doc_id").withColumn("block", block)
         within_block = F.sum("n_tokens").over(Window.partitionBy("source", "block").orderBy(lot, "doc_id"))
         placed = members.withColumn("block_offset", within_block - F.col("n_tokens"))
 
