@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
+from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.storage import Store, stored
 
 # The benchmark's index has rows of a few numbers. A longer one is broadcast in blocks, one per pass over the corpus.
@@ -68,9 +69,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
         frequencies = _in_blocks(store(in_windows.select("shingle").distinct()), count, store)
         prefixes = store(_prefixes(in_windows, frequencies))
         probed = _in_blocks(prefixes, lambda block: probe(in_corpus, block), store)
-
-        differing = F.size(F.array_remove(F.zip_with("found", "window", lambda one, other: one == other), True))
-        hits = probed.join(windows, "window_id").where(differing <= F.col("tolerance"))
+        hits = _verified(probed.where(F.isnotnull("window_id")), windows, store)
         return stored(_verdicts(probed.where("first").select("doc_id", "n_words"), hits, rule))
 
 
@@ -149,6 +148,15 @@ def _in_blocks(index: DataFrame, corpus_pass: Callable[[DataFrame], DataFrame],
     return reduce(DataFrame.union, [store(corpus_pass(F.broadcast(index.where(block == n)))) for n in range(blocks)])
 
 
+def _verified(candidates: DataFrame, windows: DataFrame, store: Store) -> DataFrame:
+    """The candidates whose words are their window's, once for each of its items. A much quoted window is salted."""
+    in_items = F.collect_list(F.struct("item_id", "window", "tolerance")).alias("in_items")
+    sought = windows.groupBy("window_id").agg(in_items).join(candidates.groupBy("window_id").count(), "window_id")
+    beside = salted_lookup(candidates, store(sought), "window_id", "count", spread_by="doc_id")
+    differing = F.size(F.array_remove(F.zip_with("found", "window", lambda one, other: one == other), True))
+    return beside.select("doc_id", "start", "found", F.inline("in_items")).where(differing <= F.col("tolerance"))
+
+
 def _verdicts(sizes: DataFrame, hits: DataFrame, rule: Contamination) -> DataFrame:
     occurrence = F.struct("start", (F.col("start") + F.size("window")).alias("end")).alias("occurrence")
     facts = sizes.unionByName(hits.select("doc_id", "item_id", occurrence), allowMissingColumns=True)

@@ -79,6 +79,12 @@ def test_a_tiny_vocabulary_in_several_passes_equals_brute_force(spark, without_b
     assert found(spark, rows, items, rule) == brute_force(rows, items, rule)
 
 
+def test_a_passage_of_several_items_in_most_documents_is_found_in_each(spark, without_broadcasts):
+    items = [(number, f"{PASSAGE} {prose(5, number)}") for number in (2, 3, 4)]
+    rows = [(number, f"{prose(10 * number, 50 + number)} {PASSAGE * bool(number % 4)}") for number in range(60)]
+    assert found(spark, rows, items, Contamination()) == brute_force(rows, items, Contamination())
+
+
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     assert found(spark, [(1, "two words")], [], Contamination()) == [(1, 2, 0, (), False)]
 
