@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
 from tallyhouse.operators.skew import salted_lookup, task_count
-from tallyhouse.storage import Store, stored
+from tallyhouse.storage import stored
 
 
 class DigestCollision(RuntimeError):
@@ -30,8 +30,8 @@ def find_copies(documents: DataFrame, fan_in: int = 4) -> DataFrame:
 
     Texts are equal if they are identical once :func:`normalised`; null and empty texts form one group.
     The smallest id of a group is kept. A repeated row is a member of its group, and is answered, as often as
-    it occurs. Digests are not taken on trust: each merge compares lengths and a second hash, and each dropped
-    text is finally compared with the kept one. A collision fails the job rather than lose a document.
+    it occurs. Digests are not taken on trust: each merge compares lengths and a second hash, and the texts
+    of each group are finally compared in full. A collision fails the job rather than lose a document.
     """
     if fan_in < 2:
         raise ValueError("A merge takes at least two runs.")
@@ -42,7 +42,7 @@ def find_copies(documents: DataFrame, fan_in: int = 4) -> DataFrame:
         members = salted_lookup(leaves.select("doc_id", "digest"), roots, "digest", "group_size", spread_by="doc_id")
         kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
         copies = stored(members.select("doc_id", "keep_id", "group_size", kept, "digest"))
-        _compare_texts(texts, copies, store)
+        _compare_texts(texts, copies)
     return copies
 
 
@@ -89,11 +89,11 @@ def _merged(runs: DataFrame) -> DataFrame:
     )
 
 
-def _compare_texts(texts: DataFrame, copies: DataFrame, store: Store) -> None:
+def _compare_texts(texts: DataFrame, copies: DataFrame) -> None:
+    """Fail if the distinct texts of the groups share a digest. A task sends a text on once, however often it has it."""
     in_groups = having_ids(texts, copies.where("group_size > 1").select("doc_id"))
-    involved = store(in_groups.withColumn("text", normalised("text")))
-    dropped = copies.where("NOT kept").join(involved, "doc_id")
-    beside_kept = dropped.join(involved.toDF("keep_id", "kept_text"), "keep_id")
-    unequal = beside_kept.where("text != kept_text").agg(F.min("doc_id")).first()[0]
+    distinct = in_groups.groupBy(normalised("text").alias("text")).agg(F.min("doc_id").alias("doc_id"))
+    by_digest = _digests(distinct).groupBy("digest").agg(F.count("*").alias("texts"), F.max("doc_id").alias("doc_id"))
+    unequal = by_digest.where("texts > 1").agg(F.min("doc_id")).first()[0]
     if unequal is not None:
         raise DigestCollision(f"Document {unequal} has the digest of a different text.")

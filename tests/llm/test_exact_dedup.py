@@ -54,6 +54,11 @@ def test_dropping_keeps_all_columns_and_a_repeated_row_once(spark):
     assert (kept.columns, ids_of(kept)) == (documents.columns, [2, 7, 8])
 
 
+def test_an_id_given_to_two_texts_is_not_taken_for_a_collision(spark):
+    rows = [(1, "x"), (2, "y"), (7, "x"), (7, "y")]
+    assert sorted(map(tuple, exact_dedup.find_copies(corpus(spark, rows)).collect())) == brute_force(rows)
+
+
 def leaves(spark, *rows):
     schema = "doc_id long, run int, digest binary, witness struct<length: int, checksum: long>"
     return spark.createDataFrame(rows, schema)
