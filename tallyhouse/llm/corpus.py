@@ -23,6 +23,16 @@ def having_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(wanted, rows["doc_id"] == wanted["wanted_id"], "left_semi")
 
 
+def without_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows``, unchanged, that have a ``doc_id`` which is not in the only column of the stored table ``ids``.
+
+    A filter mostly drops far fewer rows than it keeps, so this spares the texts a shuffle where
+    :func:`having_ids` would not.
+    """
+    unwanted = broadcast_if_few(ids.toDF("unwanted_id"))
+    return rows.where(F.isnotnull("doc_id")).join(unwanted, rows["doc_id"] == unwanted["unwanted_id"], "left_anti")
+
+
 @contextmanager
 def working_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     """Scratch tables in the shared folder, each of which frees its shuffle files once it is written.

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
+from tallyhouse.llm.corpus import texts_of, without_ids, working_tables
 from tallyhouse.operators.skew import salted_lookup
 from tallyhouse.storage import Store, stored
 
@@ -75,8 +75,8 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, rule: Contami
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, rule: Contamination = Contamination()) -> DataFrame:
     """The rows that :func:`find_contamination` does not call contaminated, with all their columns."""
-    clean = find_contamination(documents, benchmark, rule).where("NOT contaminated")
-    return having_ids(documents, clean.select("doc_id"))
+    contaminated = find_contamination(documents, benchmark, rule).where("contaminated")
+    return without_ids(documents, contaminated.select("doc_id"))
 
 
 def corpus_shingles(texts: DataFrame, widths: list[int]) -> DataFrame:

@@ -11,7 +11,7 @@ entries of a text, however many copies there are.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
+from tallyhouse.llm.corpus import having_ids, texts_of, without_ids, working_tables
 from tallyhouse.operators.skew import salted_lookup, task_count
 from tallyhouse.storage import stored
 
@@ -47,9 +47,17 @@ def find_copies(documents: DataFrame, fan_in: int = 4) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame, fan_in: int = 4) -> DataFrame:
-    """The rows that :func:`find_copies` keeps, with all their columns. A repeated row stays once."""
-    keepers = find_copies(documents, fan_in).where("kept").select("doc_id")
-    return having_ids(documents, keepers).dropDuplicates(["doc_id", "text"])
+    """The rows that :func:`find_copies` keeps, with all their columns.
+
+    A repeated row stays once. Its id cannot tell the repeats apart, so such rows, and only they, are grouped.
+    """
+    by_id = find_copies(documents, fan_in).groupBy("doc_id").agg(F.count_if("kept").alias("times_kept"))
+    exceptions = stored(by_id.where("times_kept != 1"))
+    kept_once = without_ids(documents, exceptions.select("doc_id"))
+    repeated = exceptions.where("times_kept > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept_once
+    return kept_once.union(having_ids(documents, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def merge_runs(leaves: DataFrame, fan_in: int) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import having_ids, texts_of, working_tables
+from tallyhouse.llm.corpus import having_ids, texts_of, without_ids, working_tables
 from tallyhouse.llm.sketches import BITMAP_WORDS, exact_overlaps, sampling_allowance, sketch_texts
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import broadcast_if_few, salted_lookup, spread
@@ -91,7 +91,7 @@ def find_near_copies(documents: DataFrame, rule: Resemblance = Resemblance()) ->
 
 def drop_near_copies(documents: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """The rows that :func:`find_near_copies` keeps, with all their columns."""
-    return having_ids(documents, find_near_copies(documents, rule).where("kept").select("doc_id"))
+    return without_ids(documents, find_near_copies(documents, rule).where("NOT kept").select("doc_id"))
 
 
 def _rare_postings(sketches: DataFrame, sets: DataFrame, rule: Resemblance, store: Store) -> DataFrame:

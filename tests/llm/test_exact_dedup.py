@@ -54,6 +54,11 @@ def test_dropping_keeps_all_columns_and_a_repeated_row_once(spark):
     assert (kept.columns, ids_of(kept)) == (documents.columns, [2, 7, 8])
 
 
+def test_dropping_shuffles_no_text_unless_a_row_is_repeated(spark):
+    kept = exact_dedup.drop_copies(corpus(spark, [(3, "x"), (2, "x"), (7, "y"), (None, "z")]))
+    assert "hashpartitioning" not in plan_of(kept) and ids_of(kept) == [2, 7]
+
+
 def test_an_id_given_to_two_texts_is_not_taken_for_a_collision(spark):
     rows = [(1, "x"), (2, "y"), (7, "x"), (7, "y")]
     assert sorted(map(tuple, exact_dedup.find_copies(corpus(spark, rows)).collect())) == brute_force(rows)
