@@ -15,7 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import linear
-from tallyhouse.llm.corpus import texts_of, working_tables
+from tallyhouse.llm.corpus import texts_of, without_ids, working_tables
+from tallyhouse.llm.near_dedup import find_near_copies
+from tallyhouse.operators.skew import broadcast_if_few
+from tallyhouse.storage import Store
 
 LONGEST_GRAM = 8
 
@@ -53,12 +56,12 @@ class ScaledGrams:
     ratios: np.ndarray
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        present = np.zeros(len(self.grams), bool)
+        present = []
         for hashes in gram_hashes(text):
-            hashes = hashes[self._filter.take(hashes >> _FILTER_SHIFT)]
+            hashes = _distinct(hashes[self._filter.take(hashes >> _FILTER_SHIFT)])
             places = self.grams[:-1].searchsorted(hashes)
-            present[places[self.grams[places] == hashes]] = True
-        indices = np.flatnonzero(present)
+            present.append(places[self.grams[places] == hashes])
+        indices = _distinct(np.concatenate(present))
         return indices, self.ratios[indices]
 
     @cached_property
@@ -72,26 +75,26 @@ class ScaledGrams:
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_features: int = 20_000,
     min_evidence: float = 15.0,
     smoothing: float = 1.0,
     penalty: float = 1.0,
 ) -> linear.LinearModel:
     """Learn from all ``labels`` with ``doc_id`` and ``toxic``, 0 or 1.
 
-    The model uses the ``max_features`` n-grams that depend most clearly on the label, as far as their
-    likelihood-ratio statistic reaches ``min_evidence``. Every label is an example, repeated or not. Labels that are
-    null, neither 0 nor 1, or without a document are ignored. Without any example, no text is called toxic.
+    Every n-gram whose likelihood-ratio statistic reaches ``min_evidence`` gets a weight of its own. Exact and near
+    copies with the same label are one example, and so is a repeated label. Labels that are null, neither 0 nor 1,
+    or without a document are ignored. Without any example, no text is called toxic.
     """
     with working_tables(documents.sparkSession, "toxicity") as store:
-        examples = store(linear.graded_texts(documents, labels, "toxic", grades=2))
+        labelled = linear.graded_texts(documents, labels.select("doc_id", "toxic").distinct(), "toxic", grades=2)
+        # The search for copies needs ids that are numbers and stand for one text each.
+        examples = merge_copies(store(labelled.withColumn("doc_id", F.xxhash64("doc_id", "text"))), store)
         class_sizes = examples.agg(*(F.count_if(F.col("grade") == label) for label in (0, 1))).first()
         counts = store(gram_counts(examples))
         chosen = (
             counts.withColumns({"ratio": _log_count_ratio(counts, smoothing), "evidence": _evidence(*class_sizes)})
             .where(F.col("evidence") >= min_evidence)
-            .orderBy(F.desc("evidence"), "gram")
-            .limit(max_features)
+            .select("gram", "ratio")
             .toArrow()
             .sort_by("gram")
         )
@@ -107,6 +110,22 @@ def score_toxicity(documents: DataFrame, model: linear.LinearModel) -> DataFrame
     return texts_of(documents).select("doc_id", model.at_least(1, model.margin("text")).alias("score"))
 
 
+def merge_copies(examples: DataFrame, store: Store) -> DataFrame:
+    """The stored ``examples``, with one row for each group of exact or near copies and ``grade``.
+
+    Copies are not independent evidence: counted one by one, they make all their ordinary words look telling.
+    The text of a group has every word of its members, so an insult that only one of them holds still counts.
+    """
+    groups = find_near_copies(examples).select("doc_id", "component_id")
+    copied = store(groups.groupBy("component_id").count().where("count > 1").select("component_id"))
+    members = store(groups.join(broadcast_if_few(copied), "component_id", "left_semi").distinct())
+    word = F.explode(F.split("text", r"\s+")).alias("word")
+    copies = examples.join(broadcast_if_few(members), "doc_id")
+    words = copies.select(F.col("component_id").alias("doc_id"), "grade", word).distinct()
+    merged = store(words.groupBy("doc_id", "grade").agg(F.array_join(F.collect_list("word"), " ").alias("text")))
+    return without_ids(examples, members.select("doc_id")).unionByName(merged)
+
+
 def gram_counts(examples: DataFrame) -> DataFrame:
     """For each ``gram``, the numbers of ``harmless`` and ``toxic`` examples that contain it."""
 
@@ -133,6 +152,11 @@ def gram_counts(examples: DataFrame) -> DataFrame:
     return per_task.groupBy("gram").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic"))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return np.concatenate([values[:1], values[1:][values[1:] != values[:-1]]])
+
+
 def _log_count_ratio(counts: DataFrame, smoothing: float) -> Column:
     toxic, harmless = F.col("toxic") + smoothing, F.col("harmless") + smoothing
     all_toxic, all_harmless = counts.agg(F.sum(toxic), F.sum(harmless)).first()

@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import linear, quality, toxicity
+from tallyhouse.storage import stored
 from tests.llm.support import corpus, ids_of, plan_of, prose, with_clashes
 from tests.support import by_key
 
@@ -56,6 +58,36 @@ def test_insults_are_found_in_new_forms_and_at_the_end_of_long_texts(spark):
     assert scores.where("score BETWEEN 0 AND 1").count() == 406
 
 
+def test_a_rare_insult_keeps_its_weight_beside_very_many_stronger_grams(spark):
+    words = prose(4_000, seed=1, vocabulary=10**9).split()
+    rants = [" ".join(random.Random(seed).sample(words, len(words))) for seed in range(20)]
+    insults = [f"{prose(40, seed, vocabulary=300)} grobnik" for seed in range(12)]
+    civil = [prose(4_000, seed) if seed % 2 else prose(40, seed, vocabulary=300) for seed in range(100, 300)]
+    known = labels(spark, "toxic", [(number, int(number < 32)) for number in range(232)])
+    named = {"doc_id": F.format_string("text-%d", "doc_id")}
+    model = toxicity.fit_toxicity(corpus(spark, rants + insults + civil).withColumns(named), known.withColumns(named))
+    unseen = prose(40, seed=999, vocabulary=300)
+    scores = toxicity.score_toxicity(corpus(spark, [f"{unseen} grobnik", unseen]), model)
+    assert ids_of(scores.where("score >= 0.5")) == [0]
+    assert len(model.weights) > 50_000
+
+
+def test_copies_with_one_label_become_one_example_with_all_their_words(spark, without_broadcasts):
+    text = prose(200, seed=1)
+    rows = [(1, f"{text} grobnik", 1), (2, f"{text} grobnik", 1), (3, f"{text}\nsnarvel", 1), (4, text, 0)]
+    rows += [(5, "twice", 0), (5, "twice", 0), (6, "alone", 0), (7, "", 0), (7, "", 1)]
+    examples = stored(spark.createDataFrame(rows, "doc_id long, text string, grade int"))
+    merged = toxicity.merge_copies(examples, stored).sort("doc_id", "grade").collect()
+    assert [(row.doc_id, row.grade, set(row.text.split())) for row in merged] == [
+        (1, 0, set(text.split())),
+        (1, 1, {*text.split(), "grobnik", "snarvel"}),
+        (5, 0, {"twice"}),
+        (6, 0, {"alone"}),
+        (7, 0, set()),
+        (7, 1, set()),
+    ]
+
+
 def test_grams_stay_within_words_and_are_counted_once_per_text(spark, monkeypatch):
     text = "Ab ab abcdefghij é"
     padded = [f" {word} " for word in text.lower().split()]

@@ -5,6 +5,7 @@ import zlib
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, statements
 from tallyhouse.sources.tables import read_table
@@ -43,6 +44,24 @@ def test_a_classifier_is_right_on_held_out_labels(spark, medium_dir, query, deci
     assert sum(right) / len(right) >= accuracy
 
 
+@pytest.mark.parametrize("ending", ["", " copy %d"], ids=["exact copies", "near copies"])
+def test_copies_of_a_long_toxic_text_do_not_spoil_held_out_recall(spark, large_dir, tmp_path, ending):
+    documents = read_table(spark, large_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, large_dir, "labels").select("doc_id", "toxic")
+    toxic = documents.join(labels, "doc_id").where("toxic = 1").where(~queries.held_out())
+    longest = toxic.orderBy(F.length("text").desc(), "doc_id").first().text
+    # The copies are made up for the test.
+    text = F.concat(F.lit(longest), F.format_string(ending, "doc_id"))
+    copies = spark.range(10**9, 10**9 + 500).toDF("doc_id")
+    documents.union(copies.withColumn("text", text)).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.union(copies.withColumn("toxic", F.lit(1))).write.parquet(f"{tmp_path}/labels.parquet")
+
+    rows = queries.toxicity_scores(spark, str(tmp_path)).where("held_out").join(labels, "doc_id").collect()
+    found = [row.predicted for row in rows if row.toxic]
+    assert sum(found) / len(found) >= 0.85
+    assert not any(row.predicted for row in rows if not row.toxic)
+
+
 def test_the_mixture_has_the_size_of_the_corpus(spark, small_dir):
     words = sum(len(row.text.encode().split()) for row in read_table(spark, small_dir, "documents").collect())
     quotas = by_key(queries.source_mixture(spark, small_dir), "source", "quota")
