@@ -42,7 +42,8 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the ``speaker`` column. A span covers a message and its end
     marker, in code points from 0 with the end exclusive. The speaker ``system`` keeps that role and has no
     perspective, so a dialogue of nothing else gives no example. A dialogue of more than ``max_turns`` messages
-    continues in further numbered ``part``s, each rendered for those who speak in it.
+    continues in further numbered ``part``s, each rendered for those who speak in it. The system messages that open
+    the dialogue also open each later part, without loss; there they count in ``n_turns`` but not towards ``max_turns``.
 
     Messages are ordered by turn with nulls last, then by speaker and text. Repeated rows count once. A null or
     blank speaker is ``unknown``, a null text is empty, and rows without ``conv_id`` are left out. Markers within a
@@ -113,10 +114,22 @@ def _in_parts(messages: DataFrame, max_turns: int) -> DataFrame:
         return messages.withColumn("part", first_part)
     long_ids = broadcast_if_few(long_ids)
     numbered = ranked(messages.join(long_ids, "conv_id").distinct(), ["message"], "place", within=["conv_id"])
-    cut = numbered.select("conv_id", "message", F.floor((F.col("place") - 1) / max_turns).alias("part"))
+    numbered = stored(numbered.withColumn("part", F.floor((F.col("place") - 1) / max_turns)))
+    cut = numbered.drop("place").unionByName(_repeated_openings(numbered))
     return messages.join(long_ids, "conv_id", "left_anti").withColumn("part", first_part).unionByName(cut)
 
 
+def _repeated_openings(numbered: DataFrame) -> DataFrame:
+    """The system messages that precede a dialogue's first spoken one, once for each later part with a speaker."""
+    is_system = F.col("message.speaker") == SYSTEM
+    spoken = numbered.where(~is_system)
+    starts = spoken.groupBy("conv_id").agg(F.min("place").alias("first_spoken"))
+    openings = numbered.where(is_system).join(starts, "conv_id").where("place < first_spoken")
+    parts = spoken.select("conv_id", "part").distinct()
+    repeated = parts.join(openings.withColumnRenamed("part", "own_part"), "conv_id").where("part > own_part")
+    return repeated.select("conv_id", "message", "part")
+
+
 def _as_seen_by_participant(message: Column) -> Column:
     speaker = message["speaker"]
     own = speaker == F.col("participant")

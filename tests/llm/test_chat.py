@@ -52,6 +52,21 @@ def test_a_long_dialogue_continues_in_parts_without_losing_a_turn(spark, without
         assert said == [text for _, _, role, text in rows if role == speaker]
 
 
+def test_every_part_opens_with_the_system_prompt_which_carries_no_loss(spark, without_broadcasts):
+    rows = [*MEETING, (1, -1, "system", "Be kind."), (1, 5, "system", "Wrap up."), (1, 6, "Ada", "Bye")]
+    rows += [(1, 7, "Bo", "Bye"), (1, 8, "Cy", "Bye")]
+    rows += [(2, 0, "Di", "a"), (2, 1, "system", "Aside."), (2, 2, "Di", "b"), (2, 3, "Di", "c")]
+    examples = rotate_perspectives(turns(spark, rows * 2), max_turns=3).sort("conv_id", "part", "participant").collect()
+    prompt = f"{START}system\nBe kind.{END}\n{START}system\nBe brief.{END}\n"
+    meeting = [row for row in examples if row.conv_id == 1]
+    assert all(row.text.startswith(prompt) and row.text.count("Be brief.") == 1 for row in meeting)
+    assert {row.part: row.n_turns for row in meeting} == {0: 3, 1: 5, 2: 5, 3: 3}
+    assert {row.part for row in meeting if "Wrap up." in row.text} == {2}
+    assert examples[-1].text == f"{START}assistant\nc{END}\n"
+    said = sorted(text for row in examples for text in trained(row))
+    assert said == sorted(text for _, _, role, text in rows if role != "system")
+
+
 def test_tokens_decode_to_the_text_and_the_mask_to_the_own_messages(spark):
     encoding = chat_encoding(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY).read_bytes())
     rows = [*MEETING, (2, 0, "A", "x" * 200_000 + " " * 200_000), (2, 1, "B", "")]
