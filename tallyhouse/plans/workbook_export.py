@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.analysis import DetailAnalysis
@@ -58,41 +58,34 @@ def export_workbooks(
     with Publication(spark, output_dir) as publication:
         analysis = inputs.cleaned_into(publication)
 
-        def write(folder: str, rows: DataFrame) -> None:
-            workbooks.write_files(workbooks.packed(rows), publication.path(folder))
+        def orders() -> DataFrame:
+            folder = publication.path("orders")
+            workbooks.write_files(_order_workbooks(analysis.orders, headers, orders_per_workbook), folder)
+            return stored(_read_back(files_in(spark, folder), analysis.orders))
 
-        jobs = {
-            "orders": lambda: write("orders", _order_rows(analysis.orders, headers, orders_per_workbook)),
-            "report": lambda: write("report", _report_rows(analysis, inputs.limitations())),
-        }
-        concurrently(spark, jobs)
-        read_back = stored(_read_back(files_in(spark, publication.path("orders")), analysis.orders))
+        def report() -> None:
+            rows = _report_rows(analysis, inputs.limitations())
+            workbooks.write_files(workbooks.packed(rows), publication.path("report"))
+
+        read_back = concurrently(spark, {"orders": orders, "report": report})["orders"]
         passed = _audit(read_back, analysis.orders.count(), publication)
     return RunResult(publication.folder, read_back, passed)
 
 
 def _formula(name: str) -> Column:
-    return F.replace(F.lit(FORMULAS[name]), F.lit("#"), F.col("sheet_row").cast("string"))
-
-
-def _titles(titles: list[str]) -> Column:
-    return workbooks.row_of(F.transform(F.lit(titles), workbooks.text_cell))
+    return F.call_function("concat_ws", F.col("sheet_row").cast("string"), *map(F.lit, FORMULAS[name].split("#")))
 
 
-def _order_rows(orders: DataFrame, headers: Mapping[str, str], per_workbook: int) -> DataFrame:
+def _order_workbooks(orders: DataFrame, headers: Mapping[str, str], per_workbook: int) -> DataFrame:
     file_name = F.format_string("orders-%06d.xlsx", F.floor(F.col("row_no") / per_workbook))
-    sheet_row = F.row_number().over(Window.partitionBy("file_name").orderBy("row_no")) + 1
-    placed = orders.withColumn("file_name", file_name).withColumn("sheet_row", sheet_row)
 
     def cell(name: str) -> Column:
         if name in FORMULAS:
             return workbooks.formula_cell(_formula(name))
         return workbooks.typed_cell(F.col(name), orders.schema[name].dataType)
 
-    records = placed.select("file_name", "sheet_row", workbooks.row_of(F.array(*map(cell, _COLUMNS))).alias("cells"))
-    titles = _titles([headers.get(name, name) for name in _COLUMNS])
-    rows = records.union(orders.select(file_name).distinct().select("*", F.lit(1), titles))
-    return rows.withColumns({"sheet_no": F.lit(1), "sheet": F.lit(ORDER_SHEET)})
+    titles, cells = [headers.get(name, name) for name in _COLUMNS], [cell(name) for name in _COLUMNS]
+    return workbooks.packed_table(orders.withColumn("file_name", file_name), ORDER_SHEET, "row_no", titles, cells)
 
 
 def _report_rows(analysis: DetailAnalysis, limitations: list[str]) -> DataFrame:
@@ -105,7 +98,8 @@ def _report_rows(analysis: DetailAnalysis, limitations: list[str]) -> DataFrame:
             cells["metric_value"] = F.coalesce(cells["metric_value"], workbooks.text_cell(F.lit(UNAVAILABLE)))
         place = report_rank([F.expr(_ROW_ORDERS[name])]).alias("sheet_row")
         rows = stored(table.select(place, workbooks.row_of(F.array(*cells.values())).alias("cells")))
-        return rows.union(spark.range(1).select("id", _titles([NO_DATA] if rows.isEmpty() else table.columns)))
+        titles = workbooks.title_row([NO_DATA] if rows.isEmpty() else table.columns)
+        return rows.union(spark.range(1).select("id", titles))
 
     jobs = {name: partial(table_rows, name) for name in PUBLISHED_TABLES}
     sheets = concurrently(spark, {**jobs, "notes": partial(_note_rows, analysis, limitations)})
@@ -141,8 +135,9 @@ def _read_back(files: DataFrame, orders: DataFrame) -> DataFrame:
 def _audit(read_back: DataFrame, orders: int, publication: Publication) -> bool:
     right = sum(F.col(column).eqNullSafe(_formula(name)).cast("int") for name, column in _READ_BACK_AS.items())
     bad_rows = publication.table("bad_formula_rows", read_back.where(right < len(FORMULAS)))
-    rows, formulas = read_back.agg(F.count("*"), total(right)).first()
-    counts = {"rows": (rows, orders), "formulas": (formulas, len(FORMULAS) * orders), "bad_rows": (bad_rows.count(), 0)}
+    rows, (bad, wrong) = read_back.count(), bad_rows.agg(F.count("*"), total(len(FORMULAS) - right)).first()
+    formulas = len(FORMULAS) * rows - wrong
+    counts = {"rows": (rows, orders), "formulas": (formulas, len(FORMULAS) * orders), "bad_rows": (bad, 0)}
     checks = [
         {"check_name": name, "actual": actual, "expected": expected, "passed": actual == expected}
         for name, (actual, expected) in counts.items()

@@ -1,10 +1,15 @@
 """Long and numerous workbooks. All cells and files, the damaged ones too, are made up for the tests."""
 
+import io
 import random
+import zipfile
+from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import task_count
+from tallyhouse.sinks import workbooks as sink
 from tallyhouse.sources import workbooks, xlsx
 from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.order_files import files_in
@@ -89,6 +94,27 @@ def test_records_are_numbered_through_all_blocks_of_a_sheet(spark):
     assert by_key(workbooks.detail_records(routed), "record_no", "order_id") == {n: str(n) for n in range(1, 6_001)}
 
 
+def test_a_table_is_sorted_as_values_and_rendered_afterwards(spark):
+    texts = ["plain words", " padded ", "end ", "", None, "a_x000D_<&>", "\x01\r\n", "line\n"]
+    rows = spark.range(25_000).select(
+        F.concat(F.col("id") % 2, F.lit(".xlsx")).alias("file_name"),
+        (-F.col("id")).alias("place"),
+        F.get(F.lit(texts), F.expr("int(id div 2 % 8)")).alias("text"),
+    )
+    cells = [sink.text_cell(F.col("text")), sink.number_cell(F.col("sheet_row"))]
+    files = sink.packed_table(rows, "Table", "place", ["text", "row"], cells)
+    plan = files._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Sort ") == 1 and "inlineStr" not in plan.partition("Sort ")[2]
+
+    expected = [["text", "row"], *([texts[(12_501 - row) % 8], str(row)] for row in range(2, 12_502))]
+    contents = by_key(files, "file_name", "content")
+    assert {name: list(xlsx.Workbook(content).rows("Table")) for name, content in contents.items()} == {
+        "0.xlsx": expected, "1.xlsx": expected
+    }
+    sheet = ElementTree.fromstring(zipfile.ZipFile(io.BytesIO(contents["0.xlsx"])).read("xl/worksheets/sheet1.xml"))
+    assert {text.text for text in sheet.iterfind(".//{*}t") if not text.attrib} == {"text", "row", "plain words"}
+
+
 def test_many_small_files_share_few_tasks(spark, tmp_path):
     contents = {f"{number} a+b%20.xlsx": b"x" * (number % 5) for number in range(3_000)}
     for name, content in contents.items():
