@@ -94,6 +94,41 @@ def test_records_are_numbered_through_all_blocks_of_a_sheet(spark):
     assert by_key(workbooks.detail_records(routed), "record_no", "order_id") == {n: str(n) for n in range(1, 6_001)}
 
 
+def test_chunks_travel_as_single_values_and_keep_their_own_layouts(spark):
+    titles, rest = HEADER.split(","), REST.split(",")
+    long = [titles, *([str(number), *rest] for number in range(1, 17_001))]
+    mirrored = [titles[::-1], [*rest[::-1], "last"], rest[::-1], [*rest[::-1], ""], [*rest[::-1], "wide", "extra"]]
+    sheets = {1: long, 2: [titles], 3: [titles, ["alone"]], **dict.fromkeys(range(4, 40), mirrored)}
+    contents = {file_id: workbook([text_cells(",".join(row)) for row in rows]) for file_id, rows in sheets.items()}
+    files = frame(spark, "order_files", [{"file_id": key, "content": content} for key, content in contents.items()])
+    records = workbooks.detail_records(workbooks.route_workbooks(files, HeaderAliases.built_in(spark)))
+
+    found = {(row.file_id, row.record_no): row[2:-1] for row in records.collect()}
+    others = found[1, 1][1:]
+    assert sorted(filter(None, others)) == sorted(rest)
+    expected = {(1, number): (str(number), *others) for number in range(1, 17_001)}
+    expected[3, 1] = ("alone", *[None] * len(others))
+    for number, order_id in enumerate(["last", None, None, "wide"], start=1):
+        expected |= {(file_id, number): (order_id, *others) for file_id in range(4, 40)}
+    assert found == expected and records.count() == len(expected)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "records:binary" in plan and "Generate" not in plan
+
+
+@pytest.mark.parametrize("formulas", [False, True])
+def test_bare_formulas_and_padded_dates_are_read_in_long_sheets(formulas):
+    row = '<c><f>A1</f></c><c><v /></c><c s="1"><v> 45444 </v></c><c><f>B1</f></c>'
+    expected = ["=A1" if formulas else None, None, "2024-06-01 00:00:00", "=B1" if formulas else None]
+    assert list(xlsx.Workbook(workbook([row] * 1_000), formulas).rows(SHEET)) == [expected] * 1_000
+
+
+def test_rows_are_numbered_only_for_cells_that_ask_for_it(spark):
+    rows = spark.range(3).withColumn("file_name", F.lit("a.xlsx"))
+    files = sink.packed_table(rows, "Table", "id", ["a & b"], [sink.number_cell(F.col("id"))])
+    assert list(xlsx.Workbook(files.first().content).rows("Table")) == [["a & b"], ["0"], ["1"], ["2"]]
+    assert "Window" not in files._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_table_is_sorted_as_values_and_rendered_afterwards(spark):
     texts = ["plain words", " padded ", "end ", "", None, "a_x000D_<&>", "\x01\r\n", "line\n"]
     rows = spark.range(25_000).select(
