@@ -1,14 +1,17 @@
 """The whole detail analysis as a set of named result tables."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail import checks, customers, fulfilment, products, quality, refunds, rfm, sales, traffic
 from tallyhouse.detail.notes import SUMMARY_METRICS
+from tallyhouse.functions.measures import named
 from tallyhouse.operators.reshape import as_rows, side_by_side
+from tallyhouse.session import concurrently
+from tallyhouse.storage import checkpointed
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,26 @@ class DetailAnalysis:
     cells: DataFrame
     traffic: DataFrame
     catalog: DataFrame
+    subtotals: DataFrame | None = None
+    product_cells: DataFrame | None = None
+
+    def with_subtotals(self) -> "DetailAnalysis":
+        """The same analysis, after summing once what several of its tables would each read the orders for."""
+        jobs = {
+            "subtotals": lambda: checkpointed(_subtotals(self.orders)),
+            "product_cells": lambda: checkpointed(products.product_cells(self.orders)),
+        }
+        return replace(self, **concurrently(self.orders.sparkSession, jobs))
+
+    @property
+    def counted(self) -> DataFrame:
+        """The orders, as subtotals per channel and carrier if there are any."""
+        return self.orders if self.subtotals is None else self.subtotals
+
+    @property
+    def sold(self) -> DataFrame:
+        """The orders, as cells per product id if there are any."""
+        return self.orders if self.product_cells is None else self.product_cells
 
     @property
     def buyers(self) -> DataFrame:
@@ -36,13 +59,13 @@ class DetailAnalysis:
 
     def summary(self) -> DataFrame:
         """The ten leading metrics with their definitions. One without a value says what it lacks."""
-        shipping = fulfilment.with_lags(self.orders).agg(*fulfilment.fulfilment_measures())
         figures = side_by_side(
-            self.table("headline_kpis"),
+            # Cells know no buyers, but the repurchase summary counts the same customers.
+            sales.headline_kpis(self.cells).drop("customers"),
             self.table("traffic_funnel").select("order_rate"),
-            shipping.select("late_rate", "overdue_rate"),
+            fulfilment.fulfilment_by(self.counted).select("late_rate", "overdue_rate"),
             self.table("sell_through").select("sell_through_rate"),
-            self.table("repurchase_summary").select("repeat_rate"),
+            self.table("repurchase_summary").select("customers", "repeat_rate"),
         )
         return summary_rows(figures)
 
@@ -56,10 +79,15 @@ def summary_rows(figures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return rows.select(*within, "metric", "metric_value", available.alias("available"), "definition", reason)
 
 
+def _subtotals(orders: DataFrame) -> DataFrame:
+    sums = {**quality.logged_counts(), **refunds.refund_sums(), **fulfilment.lag_sums()}
+    return fulfilment.with_lags(orders).groupBy("channel", "carrier").agg(*named(sums))
+
+
 RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "summary": DetailAnalysis.summary,
     "raw_quality_profile": lambda data: data.profile,
-    "cleaning_log": lambda data: quality.cleaning_log(data.sheet, data.orders),
+    "cleaning_log": lambda data: quality.cleaning_log(data.sheet, data.counted, data.profile),
     "metric_availability": lambda data: quality.metric_availability(data.orders, data.traffic, data.catalog),
     "headline_kpis": lambda data: sales.headline_kpis(data.orders),
     "channel_gmv": lambda data: sales.channel_gmv(data.cells),
@@ -68,10 +96,10 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "region_gmv": lambda data: sales.region_gmv(data.orders),
     "product_pareto": lambda data: products.product_pareto(data.orders),
     "top_products": lambda data: products.top_products(data.orders),
-    "brand_top10": lambda data: products.top_brands(data.orders, data.catalog),
-    "sell_through": lambda data: products.sell_through(data.orders, data.catalog),
+    "brand_top10": lambda data: products.top_brands(data.sold, data.catalog),
+    "sell_through": lambda data: products.sell_through(data.sold, data.catalog),
     "sku_exceptions": lambda data: products.sku_exceptions(data.orders, data.catalog),
-    "refunds_by_channel": lambda data: refunds.refunds_by_channel(data.orders),
+    "refunds_by_channel": lambda data: refunds.refunds_by_channel(data.counted),
     "refund_reasons": lambda data: refunds.refund_reasons(data.orders),
     "rfm_segments": lambda data: rfm.rfm_segments(rfm.rfm_customers(data.orders)),
     "repurchase_summary": lambda data: customers.repurchase_summary(data.buyers),
@@ -84,7 +112,7 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "ship_lag_summary": lambda data: fulfilment.ship_lag_summary(data.orders),
     "ship_lag_histogram": lambda data: fulfilment.ship_lag_histogram(data.orders),
     "delivery_summary": lambda data: fulfilment.delivery_summary(data.orders),
-    "carrier_scorecard": lambda data: fulfilment.carrier_scorecard(data.orders),
+    "carrier_scorecard": lambda data: fulfilment.carrier_scorecard(data.counted),
     "fulfilment_monthly": lambda data: fulfilment.fulfilment_monthly(data.orders),
     "gmv_reconciliation": lambda data: checks.gmv_reconciliation(data.cells, data.orders),
     "integrity_checks": lambda data: checks.integrity_checks(data.profile, data.orders, data.traffic, data.catalog),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import ratio
+from tallyhouse.functions.measures import added_up, are_subtotals, ratio, total
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import days_between, month_of
 from tallyhouse.operators.ranking import report_rank, report_share
@@ -35,22 +35,42 @@ def shipped_orders(orders: DataFrame) -> DataFrame:
     return with_lags(orders.where("order_ts IS NOT NULL AND ship_ts IS NOT NULL"))
 
 
-def fulfilment_measures() -> list[Column]:
-    """Counts, mean lags and breach rates of shipping and delivery, over rows from :func:`with_lags`."""
-    shipped, late = F.count("ship_lag"), F.count_if("is_late")
-    delivered, overdue = F.count("delivery_lag"), F.count_if("is_overdue")
+def lag_sums() -> dict[str, Column]:
+    """The counts and sums behind :func:`fulfilment_measures`, over rows from :func:`with_lags`."""
+    return {
+        "shipped_orders": F.count("ship_lag"),
+        "ship_days": total("ship_lag"),
+        "late_orders": F.count_if("is_late"),
+        "delivered_orders": F.count("delivery_lag"),
+        "delivery_days": total("delivery_lag"),
+        "overdue_orders": F.count_if("is_overdue"),
+    }
+
+
+def fulfilment_measures(sums: dict[str, Column] | None = None) -> list[Column]:
+    """Counts, mean lags and breach rates of shipping and delivery, from :func:`lag_sums` or like-named ``sums``."""
+    sums = sums or lag_sums()
+    shipped, late = sums["shipped_orders"], sums["late_orders"]
+    delivered, overdue = sums["delivered_orders"], sums["overdue_orders"]
     return [
         shipped.alias("shipped_orders"),
-        F.avg("ship_lag").alias("mean_ship_lag"),
+        ratio(sums["ship_days"], shipped).alias("mean_ship_lag"),
         late.alias("late_orders"),
         ratio(late, shipped).alias("late_rate"),
         delivered.alias("delivered_orders"),
-        F.avg("delivery_lag").alias("mean_delivery_lag"),
+        ratio(sums["delivery_days"], delivered).alias("mean_delivery_lag"),
         overdue.alias("overdue_orders"),
         ratio(overdue, delivered).alias("overdue_rate"),
     ]
 
 
+def fulfilment_by(orders: DataFrame, *keys: str) -> DataFrame:
+    """The :func:`fulfilment_measures` per ``keys``, of orders or of subtotals of their :func:`lag_sums`."""
+    sums = lag_sums()
+    rows = orders if are_subtotals(orders, sums) else with_lags(orders)
+    return rows.groupBy(*keys).agg(*fulfilment_measures(added_up(rows, sums)))
+
+
 def funnel_counts() -> list[Column]:
     """The order ids that were ordered, shipped and delivered, and whether each step is within the last."""
     ordered = F.count("order_id")
@@ -104,7 +124,7 @@ def delivery_summary(orders: DataFrame) -> DataFrame:
 
 def carrier_scorecard(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The known carriers with a shipped order, the most punctual first."""
-    carriers = with_lags(orders).where(is_known("carrier")).groupBy(*within, "carrier").agg(*fulfilment_measures())
+    carriers = fulfilment_by(orders.where(is_known("carrier")), *within, "carrier")
     return carriers.where("shipped_orders > 0").select(
         *within,
         "carrier",

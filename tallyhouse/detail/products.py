@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import valid_orders
-from tallyhouse.detail.sales import sales_measures
+from tallyhouse.detail.sales import ORDERS_IN_CELL, sales_measures
 from tallyhouse.functions.measures import ratio, to_the_cent
 from tallyhouse.functions.numbers import plain_number
 from tallyhouse.functions.text import is_known, product_key
@@ -22,6 +22,12 @@ def load_catalog(listings: DataFrame) -> DataFrame:
     return listings.withColumn("unit_price", plain_number(F.col("unit_price")))
 
 
+def product_cells(orders: DataFrame) -> DataFrame:
+    """The valid orders summed per product id, in the shape of an order, for the reports on brands and sell-through."""
+    cells = valid_orders(orders).groupBy("product_id").agg(*sales_measures(orders))
+    return cells.withColumnsRenamed({"gmv": "amount", "orders": ORDERS_IN_CELL}).withColumn("is_valid", F.lit(True))
+
+
 def product_pareto(orders: DataFrame) -> DataFrame:
     """All products ranked by GMV, with the running share of GMV.
 
@@ -48,12 +54,12 @@ def top_brands(orders: DataFrame, catalog: DataFrame, count: int = TOP_BRANDS) -
     """The brands with the highest GMV. A product's last listing names its brand.
 
     Shares are of all valid orders, with or without a brand. Orders are summed per product before
-    the lookup, so that a best seller is one row of the join.
+    the lookup, so that a best seller is one row of the join; :func:`product_cells` are joined as they are.
     """
     brands = catalog.groupBy("product_id").agg(F.max_by("brand", "row_no").alias("brand"))
-    products = valid_orders(orders).groupBy("product_id").agg(*sales_measures(orders))
+    products = orders if ORDERS_IN_CELL in orders.columns else product_cells(orders)
     sums = products.join(brands, "product_id", "left").groupBy("brand")
-    sums = checkpointed(sums.agg(F.sum("gmv").alias("gmv"), F.sum("orders").alias("orders")))
+    sums = checkpointed(sums.agg(F.sum("amount").alias("gmv"), F.sum(ORDERS_IN_CELL).alias("orders")))
     best = top(sums.where(F.isnotnull("brand")), count, [to_the_cent("gmv").desc(), "brand"], "gmv_rank")
     return best.select("brand", "gmv_rank", "gmv", "orders", ratio("gmv", grand_total(sums, "gmv")).alias("gmv_share"))
 

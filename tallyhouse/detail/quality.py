@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import is_dated, is_refund, is_sale
-from tallyhouse.functions.measures import named, over_a_cent_apart
+from tallyhouse.functions.measures import added_up, named, over_a_cent_apart
 from tallyhouse.functions.numbers import money, plain_number
 from tallyhouse.functions.text import is_known
 from tallyhouse.functions.times import sheet_time
@@ -94,13 +94,20 @@ def cleaning_counts() -> dict[str, Column]:
     }
 
 
-def cleaning_log(sheet: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row on what cleaning removed from ``sheet`` and what remains unresolved in ``orders``."""
-    counts = cleaning_counts()
-    raw = sheet.agg(F.count("*").alias("raw_rows"))
-    clean = orders.agg(F.count("*").alias("clean_rows"), *named(counts))
+def logged_counts() -> dict[str, Column]:
+    """All that :func:`cleaning_log` counts in the clean orders; it also takes subtotals of these."""
+    return {"clean_rows": F.count("*"), **cleaning_counts()}
+
+
+def cleaning_log(sheet: DataFrame, orders: DataFrame, profile: DataFrame | None = None) -> DataFrame:
+    """One row on what cleaning removed from ``sheet`` and what remains unresolved in ``orders``.
+
+    If the sheet's quality ``profile`` is given, the sheet is not counted again.
+    """
+    raw = sheet.agg(F.count("*").alias("raw_rows")) if profile is None else profile.selectExpr("row_count AS raw_rows")
+    clean = orders.agg(*named(added_up(orders, logged_counts())))
     removed = (F.col("raw_rows") - F.col("clean_rows")).alias("duplicates_removed")
-    return side_by_side(raw, clean).select("raw_rows", "clean_rows", removed, *counts)
+    return side_by_side(raw, clean).select("raw_rows", "clean_rows", removed, *cleaning_counts())
 
 
 def duplicate_order_audit(sheet: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.cleaning import is_refund
-from tallyhouse.functions.measures import ratio, total
+from tallyhouse.functions.measures import added_up, named, ratio, total
 from tallyhouse.operators.ranking import grand_total
 from tallyhouse.schema import ALL
 
@@ -16,11 +16,14 @@ def refund_amount() -> Column:
     return total(F.when(is_refund(), F.abs("amount"))).alias("refund_amount")
 
 
+def refund_sums() -> dict[str, Column]:
+    """The counts and sums behind :func:`refunds_by_channel`, which also takes subtotals of them."""
+    return {"orders": F.count("order_id"), "refunds": F.count_if(is_refund()), "refund_amount": refund_amount()}
+
+
 def refunds_by_channel(orders: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Refund count, rate and amount per channel, and always one total row under the channel ``*``."""
-    channels = orders.groupBy(*within, "channel").agg(
-        F.count("order_id").alias("orders"), F.count_if(is_refund()).alias("refunds"), refund_amount()
-    )
+    channels = orders.groupBy(*within, "channel").agg(*named(added_up(orders, refund_sums())))
     sums = [total(name).alias(name) for name in ("orders", "refunds", "refund_amount")]
     overall = channels.groupBy(*within).agg(*sums).withColumns({"channel": F.lit(ALL), "is_total": F.lit(True)})
     rate = ratio("refunds", "orders").alias("refund_rate")

@@ -1,6 +1,6 @@
 """Sums, ratios and money comparisons that all reports share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EXACT_TYPE = "decimal(38, 8)"
@@ -13,6 +13,16 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def are_subtotals(rows: DataFrame, sums: dict[str, Column]) -> bool:
+    """Whether ``rows`` stand for groups of orders, with a column for each of these counts and sums."""
+    return set(sums) <= set(rows.columns)
+
+
+def added_up(rows: DataFrame, sums: dict[str, Column]) -> dict[str, Column]:
+    """The aggregates that give these counts and sums over ``rows``, be they orders or subtotals of orders."""
+    return {name: total(name) for name in sums} if are_subtotals(rows, sums) else sums
+
+
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
     """The quotient, or null if the divisor is 0: a rate of nothing is unknown, not zero."""
     return F.try_divide(dividend, divisor)

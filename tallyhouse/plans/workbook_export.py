@@ -11,7 +11,7 @@ from tallyhouse.detail.analysis import DetailAnalysis
 from tallyhouse.detail.cleaning import CLEAN_COLUMNS
 from tallyhouse.detail.notes import DEFINITIONS
 from tallyhouse.functions.measures import total
-from tallyhouse.operators.ranking import report_rank
+from tallyhouse.operators.ranking import over_report, report_rank
 from tallyhouse.operators.reshape import stacked
 from tallyhouse.plans.detail_run import PUBLISHED_TABLES, cleaning_document
 from tallyhouse.plans.document import LAYOUT
@@ -20,7 +20,7 @@ from tallyhouse.plans.outcome import RunResult, publish_validation
 from tallyhouse.schema import CANCELLED, REFUNDED
 from tallyhouse.session import concurrently
 from tallyhouse.sinks import workbooks
-from tallyhouse.sinks.publication import Publication, as_record
+from tallyhouse.sinks.publication import Publication, Record, as_record
 from tallyhouse.sources.headers import HeaderAliases
 from tallyhouse.sources.order_files import files_in
 from tallyhouse.sources.spellings import DETAIL
@@ -56,7 +56,8 @@ def export_workbooks(
     spark = inputs.sheet.sparkSession
     headers = {**aliases.usual_headers(DETAIL), **_OWN_HEADERS}
     with Publication(spark, output_dir) as publication:
-        analysis = inputs.cleaned_into(publication)
+        analysis = inputs.cleaned_into(publication).with_subtotals()
+        log = as_record(analysis.table("cleaning_log"))
 
         def orders() -> DataFrame:
             folder = publication.path("orders")
@@ -64,11 +65,11 @@ def export_workbooks(
             return stored(_read_back(files_in(spark, folder), analysis.orders))
 
         def report() -> None:
-            rows = _report_rows(analysis, inputs.limitations())
+            rows = _report_rows(analysis, log, inputs.limitations())
             workbooks.write_files(workbooks.packed(rows), publication.path("report"))
 
         read_back = concurrently(spark, {"orders": orders, "report": report})["orders"]
-        passed = _audit(read_back, analysis.orders.count(), publication)
+        passed = _audit(read_back, log["clean_rows"], publication)
     return RunResult(publication.folder, read_back, passed)
 
 
@@ -88,7 +89,7 @@ def _order_workbooks(orders: DataFrame, headers: Mapping[str, str], per_workbook
     return workbooks.packed_table(orders.withColumn("file_name", file_name), ORDER_SHEET, "row_no", titles, cells)
 
 
-def _report_rows(analysis: DetailAnalysis, limitations: list[str]) -> DataFrame:
+def _report_rows(analysis: DetailAnalysis, log: Record, limitations: list[str]) -> DataFrame:
     spark = analysis.orders.sparkSession
 
     def table_rows(name: str) -> DataFrame:
@@ -98,19 +99,20 @@ def _report_rows(analysis: DetailAnalysis, limitations: list[str]) -> DataFrame:
             cells["metric_value"] = F.coalesce(cells["metric_value"], workbooks.text_cell(F.lit(UNAVAILABLE)))
         place = report_rank([F.expr(_ROW_ORDERS[name])]).alias("sheet_row")
         rows = stored(table.select(place, workbooks.row_of(F.array(*cells.values())).alias("cells")))
-        titles = workbooks.title_row([NO_DATA] if rows.isEmpty() else table.columns)
-        return rows.union(spark.range(1).select("id", titles))
+        return rows.union(spark.range(1, numPartitions=1).select("id", workbooks.title_row(table.columns)))
 
     jobs = {name: partial(table_rows, name) for name in PUBLISHED_TABLES}
-    sheets = concurrently(spark, {**jobs, "notes": partial(_note_rows, analysis, limitations)})
-    return stacked(
+    sheets = concurrently(spark, {**jobs, "notes": partial(_note_rows, analysis, log, limitations)})
+    report = stacked(
         rows.withColumns({"file_name": F.lit("analysis.xlsx"), "sheet_no": F.lit(number), "sheet": F.lit(name)})
         for number, (name, rows) in enumerate(sheets.items())
     )
+    only_titles = over_report(F.count("*"), within=["sheet_no"]) == 1
+    return report.withColumn("cells", F.when(only_titles, workbooks.title_row([NO_DATA])).otherwise(F.col("cells")))
 
 
-def _note_rows(analysis: DetailAnalysis, limitations: list[str]) -> DataFrame:
-    cleaning = cleaning_document(analysis.sheet, as_record(analysis.table("cleaning_log")))
+def _note_rows(analysis: DetailAnalysis, log: Record, limitations: list[str]) -> DataFrame:
+    cleaning = cleaning_document(analysis.sheet, log)
     notes = [
         [topic, str(line)]
         for topic, content in {**DEFINITIONS, **cleaning, "limitations": limitations}.items()
@@ -134,9 +136,9 @@ def _read_back(files: DataFrame, orders: DataFrame) -> DataFrame:
 
 def _audit(read_back: DataFrame, orders: int, publication: Publication) -> bool:
     right = sum(F.col(column).eqNullSafe(_formula(name)).cast("int") for name, column in _READ_BACK_AS.items())
-    bad_rows = publication.table("bad_formula_rows", read_back.where(right < len(FORMULAS)))
-    rows, (bad, wrong) = read_back.count(), bad_rows.agg(F.count("*"), total(len(FORMULAS) - right)).first()
-    formulas = len(FORMULAS) * rows - wrong
+    is_bad = right < len(FORMULAS)
+    rows, formulas, bad = read_back.agg(F.count("*"), total(right), F.count_if(is_bad)).first()
+    publication.table("bad_formula_rows", read_back.where(is_bad) if bad else read_back.limit(0))
     counts = {"rows": (rows, orders), "formulas": (formulas, len(FORMULAS) * orders), "bad_rows": (bad, 0)}
     checks = [
         {"check_name": name, "actual": actual, "expected": expected, "passed": actual == expected}
