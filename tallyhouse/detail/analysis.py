@@ -80,7 +80,13 @@ def summary_rows(figures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def _subtotals(orders: DataFrame) -> DataFrame:
-    sums = {**quality.logged_counts(), **refunds.refund_sums(), **fulfilment.lag_sums()}
+    sums = {
+        **quality.logged_counts(),
+        **checks.integrity_counts(),
+        **refunds.refund_sums(),
+        **fulfilment.lag_sums(),
+        **fulfilment.funnel_sums(),
+    }
     return fulfilment.with_lags(orders).groupBy("channel", "carrier").agg(*named(sums))
 
 
@@ -115,5 +121,7 @@ RESULT_TABLES: dict[str, Callable[[DetailAnalysis], DataFrame]] = {
     "carrier_scorecard": lambda data: fulfilment.carrier_scorecard(data.counted),
     "fulfilment_monthly": lambda data: fulfilment.fulfilment_monthly(data.orders),
     "gmv_reconciliation": lambda data: checks.gmv_reconciliation(data.cells, data.orders),
-    "integrity_checks": lambda data: checks.integrity_checks(data.profile, data.orders, data.traffic, data.catalog),
+    "integrity_checks": lambda data: checks.integrity_checks(
+        data.profile, data.counted, data.traffic, data.catalog, data.sold
+    ),
 }

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.detail import sales
 from tallyhouse.detail.cleaning import is_attributable, is_dated, is_refund, is_sale
-from tallyhouse.detail.fulfilment import funnel_counts
+from tallyhouse.detail.fulfilment import funnel_counts, funnel_sums
 from tallyhouse.detail.products import sell_through
-from tallyhouse.functions.measures import exact, named, outsize, over_a_cent_apart, total
+from tallyhouse.functions.measures import added_up, exact, named, outsize, over_a_cent_apart, total
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.reconcile import Part, reconciled
 from tallyhouse.operators.reshape import as_rows, side_by_side
@@ -47,31 +47,38 @@ def gmv_reconciliation(cells: DataFrame, orders: DataFrame | None = None, within
     return rows.select(*within, "check_name", "actual", "expected", (F.col("gap") <= MONEY_TOLERANCE).alias("passed"))
 
 
-def integrity_checks(profile: DataFrame, orders: DataFrame, traffic: DataFrame, catalog: DataFrame) -> DataFrame:
+def integrity_counts() -> dict[str, Column]:
+    """What :func:`integrity_checks` counts in the clean orders, besides their :func:`funnel_sums`."""
+    amount, recomputed = F.col("amount"), F.col("unit_price") * F.col("quantity")
+    miscalculated = ~amount.eqNullSafe(recomputed) & F.coalesce(over_a_cent_apart(amount, recomputed), F.lit(True))
+    return {
+        "clean_rows": F.count("*"),
+        "miscalculated": F.count_if(miscalculated),
+        "attributable": F.count_if(is_attributable()),
+        "rows_with_ship_ts": F.count("ship_ts"),
+    }
+
+
+def integrity_checks(
+    profile: DataFrame, orders: DataFrame, traffic: DataFrame, catalog: DataFrame, sold: DataFrame | None = None
+) -> DataFrame:
     """Whether row counts, amounts, funnels and sell-through are consistent.
 
     ``profile`` is the raw sheet's quality profile. Checks whose input is absent are left out. The
-    :data:`INTEGRITY_COLUMNS` of ``orders`` are read twice and should be stored.
+    :data:`INTEGRITY_COLUMNS` of ``orders`` are read twice and should be stored. If their product cells are
+    given as ``sold``, ``orders`` may be subtotals of the :func:`integrity_counts` and :func:`funnel_sums`.
     """
-    amount, recomputed = F.col("amount"), F.col("unit_price") * F.col("quantity")
-    miscalculated = ~amount.eqNullSafe(recomputed) & F.coalesce(over_a_cent_apart(amount, recomputed), F.lit(True))
     counts = side_by_side(
         profile.selectExpr("row_count AS raw_rows", "unique_orders AS raw_ids"),
-        orders.agg(
-            F.count("*").alias("clean_rows"),
-            F.count_if(miscalculated).alias("miscalculated"),
-            F.count_if(is_attributable()).alias("attributable"),
-            (F.count("ship_ts") > 0).alias("has_shipping"),
-            *funnel_counts(),
-        ),
+        orders.agg(*named(added_up(orders, integrity_counts())), *funnel_counts(added_up(orders, funnel_sums()))),
         traffic.agg(
             F.count_if(F.expr("visitors > exposure OR carts > visitors OR orders > carts")).alias("widening"),
             total("orders").alias("traffic_orders"),
             (F.count("*") > 0).alias("has_traffic"),
         ),
         catalog.agg((F.count("*") > 0).alias("has_catalog")),
-        sell_through(orders, catalog).select("on_sale_skus", "sold_skus"),
-    )
+        sell_through(orders if sold is None else sold, catalog).select("on_sale_skus", "sold_skus"),
+    ).withColumn("has_shipping", F.col("rows_with_ship_ts") > 0)
     checks = {
         "raw_rows": _check("raw_rows", ">=", "clean_rows"),
         "deduplication": _check("clean_rows", "=", "raw_ids"),

@@ -71,11 +71,19 @@ def fulfilment_by(orders: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*fulfilment_measures(added_up(rows, sums)))
 
 
-def funnel_counts() -> list[Column]:
-    """The order ids that were ordered, shipped and delivered, and whether each step is within the last."""
-    ordered = F.count("order_id")
-    shipped = F.count_if(F.isnotnull("order_id") & F.isnotnull("order_ts") & F.isnotnull("ship_ts"))
-    delivered = F.count_if(F.isnotnull("order_id") & F.isnotnull("ship_ts") & F.isnotnull("delivered_ts"))
+def funnel_sums() -> dict[str, Column]:
+    """The numbers of order ids that were ordered, shipped and delivered."""
+    return {
+        "ordered_ids": F.count("order_id"),
+        "shipped_ids": F.count_if(F.isnotnull("order_id") & F.isnotnull("order_ts") & F.isnotnull("ship_ts")),
+        "delivered_ids": F.count_if(F.isnotnull("order_id") & F.isnotnull("ship_ts") & F.isnotnull("delivered_ts")),
+    }
+
+
+def funnel_counts(sums: dict[str, Column] | None = None) -> list[Column]:
+    """The :func:`funnel_sums` or like-named ``sums``, and whether each step is within the last."""
+    sums = sums or funnel_sums()
+    ordered, shipped, delivered = sums["ordered_ids"], sums["shipped_ids"], sums["delivered_ids"]
     return [
         ordered.alias("ordered_ids"),
         shipped.alias("shipped_ids"),

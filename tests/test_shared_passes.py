@@ -4,7 +4,8 @@ import uuid
 
 import pytest
 
-from tallyhouse.detail import fulfilment, products, quality, refunds, sales
+from tallyhouse.detail import checks, fulfilment, products, quality, refunds, sales
+from tallyhouse.plans.detail_run import run_detail_analysis
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.workbook_export import export_workbooks
 from tallyhouse.sinks.publication import Publication
@@ -68,6 +69,7 @@ def test_subtotals_give_the_same_tables_as_the_orders(spark, odd_inputs, tmp_pat
         "carrier_scorecard": fulfilment.carrier_scorecard(orders),
         "brand_top10": products.top_brands(orders, analysis.catalog),
         "sell_through": products.sell_through(orders, analysis.catalog),
+        "integrity_checks": checks.integrity_checks(analysis.profile, orders, analysis.traffic, analysis.catalog),
     }
     for name, table in expected.items():
         shared = analysis.table(name)
@@ -83,3 +85,7 @@ def test_subtotals_give_the_same_tables_as_the_orders(spark, odd_inputs, tmp_pat
 
 def test_the_workbook_export_shares_its_passes(spark, passes):
     assert 0 < passes(lambda inputs, output: export_workbooks(inputs, HeaderAliases.built_in(spark), output)) <= 12
+
+
+def test_the_detail_run_shares_its_passes(passes):
+    assert 0 < passes(run_detail_analysis) <= 12
