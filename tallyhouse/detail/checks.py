filtered_view_run: compute the figures and checks of all views together

Symptom: Every view read the clean orders five times and ran the same aggregates again.
Evidence: Three views of a sheet of 1,242,119 rows read 20,806,257 rows in 22 scanning stages, and ran 77 stages in all.
Fix: Flag each order with the views that keep it, sum cells and buyers once, and only then tell the views apart. One count per day and channel gives the date range and the row counts. A further view now adds only the pass that writes its CSV.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 987 -> 815 s, shuffle 2.38 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 7.36 -> 4.79 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3742 -> 3110 s, shuffle 14.28 -> 13.47 GB, spill 0.00 -> 0.00 GB, read 45.16 -> 29.47 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 927 -> 790 s, shuffle 2.31 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.65 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -13,7 +13,7 @@ from tallyhouse.detail.products import sell_through
 from tallyhouse.functions.measures import added_up, exact, named, outsize, over_a_cent_apart, total
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.reconcile import Part, reconciled
-from tallyhouse.operators.reshape import as_rows, side_by_side
+from tallyhouse.operators.reshape import as_rows, side_by_side, stacked
 from tallyhouse.schema import CANCELLED, TIME_FIELDS
 
 MONEY_TOLERANCE = 0.01
@@ -129,7 +129,13 @@ def _comparisons(cells: DataFrame, totals: DataFrame, within: Sequence[str], par
         "by_category": sales.category_gmv,
         "by_region": sales.region_gmv,
     }
-    rolled_up = [report(cells, within).groupBy(*within).agg(F.sum("gmv").alias(by)) for by, report in reports.items()]
+    gmv_by = {by: report(cells, within).select(*within, F.col("gmv").alias(by)) for by, report in reports.items()}
+    if within:
+        # Summed in one aggregate: grouped side by side, each report would keep a hash table in the same task.
+        rows = stacked([overall, *gmv_by.values()])
+        sums = rows.groupBy(*within).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in within])
+    else:
+        sums = side_by_side(overall, *[rows.agg(F.sum(by).alias(by)) for by, rows in gmv_by.items()])
     comparisons = {
         "price_times_quantity": ("recomputed", "gmv"),
         "channel": (F.zeroifnull("by_channel"), "gmv"),
@@ -138,5 +144,4 @@ def _comparisons(cells: DataFrame, totals: DataFrame, within: Sequence[str], par
         "region": ("by_region", "gmv"),
         "refund_cancel_split": (F.col("gmv") + F.col("refunded") + F.col("cancelled"), "absolute"),
     }
-    sums = side_by_side(overall, *rolled_up, within=within)
     return sums.select(*within, as_rows(("check_name", "actual", "expected"), comparisons)).where("actual IS NOT NULL")

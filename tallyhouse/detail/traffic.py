@@ -1,5 +1,7 @@
 """The funnel that the channels report, and how it compares with the order sheet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,9 +30,9 @@ def load_traffic(counts: DataFrame) -> DataFrame:
     return counts.select(*_typed_cells()).where(F.isnotnull("day"))
 
 
-def traffic_funnel(traffic: DataFrame) -> DataFrame:
-    """One row with the totals from exposure to orders, and the conversion rates between them."""
-    return traffic.agg(*_step_totals()).select("*", *_rates(*RATES))
+def traffic_funnel(traffic: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One row, or one per group ``within``, with the totals from exposure to orders and the rates between them."""
+    return traffic.groupBy(*within).agg(*_step_totals()).select("*", *_rates(*RATES))
 
 
 def traffic_monthly(traffic: DataFrame) -> DataFrame:

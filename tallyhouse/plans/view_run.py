@@ -1,24 +1,26 @@
 """Recomputing the analyses for filtered views."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.detail.checks import gmv_reconciliation, order_cells
-from tallyhouse.detail.cleaning import clean_orders, is_attributable, is_dated
-from tallyhouse.detail.fulfilment import funnel_counts
-from tallyhouse.detail.sales import headline_kpis
+from tallyhouse.detail.cleaning import clean_orders, is_attributable, is_dated, valid_orders
+from tallyhouse.detail.fulfilment import funnel_counts, funnel_sums
+from tallyhouse.detail.sales import headline_kpis, known_buyer
 from tallyhouse.detail.traffic import traffic_funnel
+from tallyhouse.functions.measures import added_up, named
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.reshape import side_by_side, stacked
 from tallyhouse.order_level import metrics as order_level
 from tallyhouse.plans.inputs import DetailInputs
 from tallyhouse.plans.outcome import RunResult, verdict
 from tallyhouse.session import concurrently
-from tallyhouse.sinks.publication import Publication, as_record, as_records
+from tallyhouse.sinks.publication import Publication, Record, as_record, as_records
 from tallyhouse.storage import checkpointed, stored
 from tallyhouse.upload import metrics as upload
 from tallyhouse.views import View
@@ -36,24 +38,31 @@ VIEW_FIGURES = (
     "order_rate",
 )
 
+_VIEW = "view_name"
+_PER_VIEW = [_VIEW]
+_OTHER_SUMS = ("gmv", "orders", "quantity", "customers", "traffic_rows", "visitors", "traffic_orders")
+
 
 def run_filtered_views(inputs: DetailInputs, views: Sequence[View], output_dir: str) -> RunResult:
     """Publish the orders, figures and checks of each view, whose choices are channels.
 
     Orders and traffic are narrowed alike, so that they stay comparable. No channel chosen means all.
     A window drops undated orders, unless it is the full range of order dates and so no filter at all.
+    The figures and checks of all views share their passes over the orders.
     """
     spark = inputs.sheet.sparkSession
+    views = list({view.name: view for view in views}.values())
     with Publication(spark, output_dir) as publication:
         all_orders = stored(clean_orders(inputs.sheet))
         all_traffic = checkpointed(inputs.traffic)
-        full_range = all_orders.agg(F.min(day_of("order_ts")), F.max(day_of("order_ts"))).first()
+        daily = checkpointed(_daily_counts(all_orders))
+        full_range = daily.agg(F.min("day"), F.max("day")).first()
+        effective = [view.without_defaults(*full_range) for view in views]
+        figures, checks = _analyse_views(effective, all_orders, daily, all_traffic)
         jobs = {}
-        for view in views:
-            effective = view.without_defaults(*full_range)
-            orders = all_orders.where(effective.keeps("channel"))
-            traffic = all_traffic.where(effective.keeps("channel", time="day"))
-            jobs[view.name] = partial(_publish_view, publication, view.closed(*full_range), orders, traffic)
+        for view, narrowing in zip(views, effective):
+            orders = all_orders.where(narrowing.keeps("channel"))
+            jobs[view.name] = partial(_publish_view, publication, view.closed(*full_range), orders, figures, checks)
         results = concurrently(spark, jobs).values()
     summary = stacked(result.summary for result in results)
     return RunResult(publication.folder, summary, all(result.passed for result in results))
@@ -88,15 +97,62 @@ def upload_views(lines: DataFrame, traffic: DataFrame, views: Sequence[View]) ->
     return stacked(_labelled(view, figures(view)) for view in views)
 
 
-def _publish_view(publication: Publication, view: View, orders: DataFrame, traffic: DataFrame) -> RunResult:
+def _order_counts() -> dict[str, Column]:
+    return {
+        "row_count": F.count("*"),
+        "undated_rows": F.count_if(~is_dated()),
+        "attributable_orders": F.count_if(is_attributable()),
+        "rows_with_ship_ts": F.count("ship_ts"),
+    }
+
+
+def _daily_counts(orders: DataFrame) -> DataFrame:
+    """Subtotals per day and channel, each of which a view keeps wholly or not at all."""
+    return orders.groupBy(day_of("order_ts").alias("day"), "channel").agg(*named(_order_counts() | funnel_sums()))
+
+
+def _flagged(rows: DataFrame, flags: Mapping[str, View], time: str = "order_ts") -> DataFrame:
+    """The rows that any of the views keeps, with a column for each that says whether it does."""
+    keeps = {flag: view.keeps("channel", time) for flag, view in flags.items()}
+    return rows.where(reduce(or_, keeps.values())).withColumns(keeps)
+
+
+def _per_view(rows: DataFrame, flags: Mapping[str, View]) -> DataFrame:
+    """Each flagged row once for every view that keeps it, with the name of that view."""
+    names = F.array(*[F.when(F.col(flag), view.name) for flag, view in flags.items()])
+    return rows.withColumn(_VIEW, F.explode(names)).where(F.isnotnull(_VIEW)).drop(*flags)
+
+
+def _blank_rows(spark: SparkSession, flags: Mapping[str, View]) -> DataFrame:
+    """A row with only its name for each view, so that one which keeps nothing has figures and checks too."""
+    names = F.lit([view.name for view in flags.values()])
+    return spark.range(1, numPartitions=1).select(F.explode(names).alias(_VIEW))
+
+
+def _analyse_views(
+    views: Sequence[View], orders: DataFrame, daily: DataFrame, traffic: DataFrame
+) -> tuple[DataFrame, list[Record]]:
+    """The figures and the GMV reconciliation of all views, each row with the name of its view."""
+    flags = {f"in_view_{number}": view for number, view in enumerate(views)}
+    orders = _flagged(orders, flags)
+    # Summed before the views are told apart, so that overlapping views do not multiply what is shuffled.
+    cells = _per_view(checkpointed(order_cells(orders, list(flags))), flags)
+    view_orders = stacked([_per_view(orders, flags), _blank_rows(orders.sparkSession, flags)])
     jobs = {
-        "reconciliation": lambda: as_records(gmv_reconciliation(checkpointed(order_cells(orders)), orders)),
-        "figures": lambda: publication.table(f"{view.name}/figures", _figures(orders, traffic)),
-        "csv": lambda: publication.csv(f"{view.name}/orders_csv", orders),
+        "figures": lambda: checkpointed(_figures(flags, orders, cells, daily, traffic)),
+        "reconciliation": lambda: as_records(gmv_reconciliation(cells, view_orders, _PER_VIEW)),
     }
-    done = concurrently(publication.spark, jobs)
-    figures = as_record(done["figures"])
-    reconciled = {check["check_name"]: check["passed"] for check in done["reconciliation"]}
+    done = concurrently(orders.sparkSession, jobs)
+    return done["figures"], done["reconciliation"]
+
+
+def _publish_view(
+    publication: Publication, view: View, orders: DataFrame, all_figures: DataFrame, reconciliation: list[Record]
+) -> RunResult:
+    publication.csv(f"{view.name}/orders_csv", orders)
+    table = publication.table(f"{view.name}/figures", all_figures.where(F.col(_VIEW) == view.name).drop(_VIEW))
+    figures = as_record(table)
+    reconciled = {check["check_name"]: check["passed"] for check in reconciliation if check[_VIEW] == view.name}
     checks = {
         "price": reconciled["price_times_quantity"],
         "channel": reconciled["channel"],
@@ -106,24 +162,30 @@ def _publish_view(publication: Publication, view: View, orders: DataFrame, traff
     }
     verdicts = {name: verdict(passed) for name, passed in checks.items()}
     publication.json(f"{view.name}/view.json", {"filters": asdict(view), "figures": figures, "checks": verdicts})
-    summary = _labelled(view, done["figures"].select(*VIEW_FIGURES))
+    summary = _labelled(view, table.select(*VIEW_FIGURES))
     return RunResult(publication.path(view.name), summary, False not in checks.values())
 
 
-def _figures(orders: DataFrame, traffic: DataFrame) -> DataFrame:
-    return side_by_side(
-        orders.agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~is_dated()).alias("undated_rows"),
-            F.count_if(is_attributable()).alias("attributable_orders"),
-            F.count("ship_ts").alias("rows_with_ship_ts"),
-            *funnel_counts(),
-        ),
-        headline_kpis(orders),
-        traffic.agg(F.count("*").alias("traffic_rows")),
-        traffic_funnel(traffic).selectExpr("visitors", "orders AS traffic_orders", "order_rate"),
+def _figures(
+    flags: Mapping[str, View], orders: DataFrame, cells: DataFrame, daily: DataFrame, traffic: DataFrame
+) -> DataFrame:
+    daily, traffic = (_per_view(_flagged(rows, flags, time="day"), flags) for rows in (daily, traffic))
+    counts = [*named(added_up(daily, _order_counts())), *funnel_counts(added_up(daily, funnel_sums()))]
+    # Cells know no buyers, so customers are counted apart: one row per buyer, flagged with all their views.
+    buyers = valid_orders(orders).groupBy(known_buyer().alias("buyer"))
+    buyers = buyers.agg(*[F.bool_or(flag).alias(flag) for flag in flags])
+    figures = side_by_side(
+        _blank_rows(orders.sparkSession, flags),
+        daily.groupBy(_VIEW).agg(*counts),
+        headline_kpis(cells, _PER_VIEW),
+        _per_view(buyers, flags).groupBy(_VIEW).agg(F.count("buyer").alias("buyers")),
+        traffic.groupBy(_VIEW).agg(F.count("*").alias("traffic_rows")),
+        traffic_funnel(traffic, _PER_VIEW).selectExpr(_VIEW, "visitors", "orders AS traffic_orders", "order_rate"),
+        within=_PER_VIEW,
     )
+    figures = figures.withColumn("customers", F.col("buyers")).drop("buyers").fillna({"funnel_narrows": True})
+    return figures.withColumns({name: F.zeroifnull(name) for name in (*_order_counts(), *funnel_sums(), *_OTHER_SUMS)})
 
 
 def _labelled(view: View, figures: DataFrame) -> DataFrame:
-    return figures.select(F.lit(view.name).alias("view_name"), "*")
+    return figures.select(F.lit(view.name).alias(_VIEW), "*")

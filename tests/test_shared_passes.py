@@ -1,16 +1,21 @@
 """Runs share their passes over the orders, and publish what each report gives on its own."""
 
 import uuid
+from datetime import date
 
 import pytest
 
 from tallyhouse.detail import checks, fulfilment, products, quality, refunds, sales
+from tallyhouse.detail.cleaning import clean_orders
 from tallyhouse.plans.detail_run import run_detail_analysis
 from tallyhouse.plans.inputs import DetailInputs
+from tallyhouse.plans.view_run import run_filtered_views
 from tallyhouse.plans.workbook_export import export_workbooks
 from tallyhouse.sinks.publication import Publication
 from tallyhouse.sources.headers import HeaderAliases
+from tallyhouse.views import View
 from tests.support import PLAIN_ORDER, assert_same_rows, by_key, dicts, order_rows, write_table
+from tests.test_runs import csv_in, document_in
 
 ORDERS = 1_000
 
@@ -30,6 +35,12 @@ ODD_ORDERS = order_rows(
 )
 LISTINGS = [{"product_id": name, "brand": "Acme", "sale_status": "在售"} for name in ("P1", "P1", "P3", None)]
 TRAFFIC = [{"day": "2024-01-05", "channel": name, "visitors": "10", "orders": "2"} for name in ("app", "web", None)]
+VIEWS = [
+    View("all"),
+    View("app", choices=("app",)),
+    View("mid_february", date(2024, 2, 10), date(2024, 2, 20)),
+    View("only_traffic", choices=("web",)),
+]
 
 
 @pytest.fixture(params=[ODD_ORDERS, []], ids=["odd", "empty"])
@@ -89,3 +100,33 @@ def test_the_workbook_export_shares_its_passes(spark, passes):
 
 def test_the_detail_run_shares_its_passes(passes):
     assert 0 < passes(run_detail_analysis) <= 12
+
+
+def test_a_view_adds_only_the_pass_that_exports_its_orders(passes):
+    views = [View(f"view_{number}") for number in range(4)]
+    assert 0 < passes(lambda inputs, output: run_filtered_views(inputs, views, output)) <= 5 + len(views)
+
+
+def test_overlapping_and_empty_views_get_the_figures_of_their_own_rows(odd_inputs, tmp_path):
+    run = run_filtered_views(odd_inputs, [View("app"), *VIEWS], str(tmp_path / "out"))
+    assert run.summary.count() == len(VIEWS)
+    for view in VIEWS:
+        orders = clean_orders(odd_inputs.sheet).where(view.keeps("channel"))
+        rows, traffic = orders.collect(), odd_inputs.traffic.where(view.keeps("channel", time="day")).collect()
+        funnel = orders.agg(*fulfilment.funnel_counts()).first()
+        expected = {
+            "row_count": len(rows),
+            "undated_rows": sum(row.order_ts is None for row in rows),
+            "attributable_orders": sum(row.order_ts is not None and row.channel != "未知" for row in rows),
+            "rows_with_ship_ts": sum(row.ship_ts is not None for row in rows),
+            **funnel.asDict(),
+            **sales.headline_kpis(orders).first().asDict(),
+            "traffic_rows": len(traffic),
+            "visitors": 10 * len(traffic),
+            "traffic_orders": 2 * len(traffic),
+            "order_rate": 0.2 if traffic else None,
+        }
+        published = document_in(run.folder, f"{view.name}/view.json")
+        assert list(published["figures"].items()) == list(expected.items())
+        assert [published["checks"][name] for name in ("price", "channel", "month")] == ["passed"] * 3
+        assert len(csv_in(run.folder, f"{view.name}/orders_csv")) == len(rows)
